@@ -9,27 +9,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.shop import SCHEMAS
 from tillhouse.plain_sql import with_definitions
 
-INPUTS = [
-    "raw_sales",
-    "raw_products",
-    "raw_customers",
-    "raw_suppliers",
-    "raw_inventory",
-    "live_sales",
-    "file_arrivals",
-    "inventory_updates",
-    "product_updates",
-]
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each input in the folder."""
     connection = duckdb.connect()
-    for name in INPUTS:
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

@@ -1,0 +1,37 @@
+"""All ready-made queries by name."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+PACKAGES = (
+    "plans",
+    "quality",
+    "pricing",
+    "inventory",
+    "reporting",
+    "baskets",
+    "streaming",
+    "models",
+)
+
+
+def queries_of(package: str) -> dict[str, Query]:
+    """The public functions of a package's `queries` module; each takes a session and a folder."""
+    module = import_module(f"tillhouse.{package}.queries")
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of all packages."""
+    return {name: query for package in PACKAGES for name, query in queries_of(package).items()}

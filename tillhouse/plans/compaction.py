@@ -33,7 +33,8 @@ def silver_layout(lake: Lakehouse) -> DataFrame:
     """Rows, units, revenue and number of data files of each day in the stored silver sales."""
     per_file = (
         lake.read(SILVER_SALES)
-        .groupBy(DAY, F.col("_metadata.file_path"))
+        .withColumn("file", F.input_file_name())
+        .groupBy(DAY, "file")
         .agg(
             F.count("*").alias("n_rows"),
             F.sum("quantity").alias("units"),

@@ -3,46 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillhouse.plans import bronze, compaction, corrections, gold, history, incremental, merges
-from tillhouse.plans import notices, silver
+from pyspark.sql.types import StructType
+
+from tillhouse.plans import (
+    bronze,
+    compaction,
+    corrections,
+    gold,
+    history,
+    incremental,
+    merges,
+    notices,
+    silver,
+)
+from tillhouse.plans.scratch import (
+    history_and_landed_files,
+    lake_with_history,
+    lake_with_live_sales,
+    lake_with_price_inputs,
+)
+from tillhouse.quality.reconciliation import silver_against_gold
 from tillhouse.quality.rejects import rejected_sales
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import DAILY_TOTALS, SILVER_SALES, Lakehouse
-from tillhouse.sources.landing import Landing, unpack_archive
+from tillhouse.sources.landing import unpack_archive
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.schemas import SALE_COLUMNS
-from tillhouse.quality.reconciliation import silver_against_gold
-
-
-def lake_with_history(raw: RawData) -> Lakehouse:
-    """A new lakehouse whose silver layer holds the history."""
-    lake = Lakehouse.scratch(raw.spark)
-    silver.publish_silver(lake, raw.sales, raw.products, raw.inventory)
-    return lake
-
-
-def lake_with_live_sales(raw: RawData) -> Lakehouse:
-    """A new lakehouse whose silver layer holds the history and all live sales."""
-    lake = lake_with_history(raw)
-    incremental.append_sales(lake, raw.live_sales.select(*SALE_COLUMNS))
-    return lake
-
-
-def history_and_landed_files(
-    raw: RawData, optional_column: str | None = None
-) -> tuple[Lakehouse, Landing]:
-    lake, landing = side_by_side(
-        raw.spark,
-        lambda: lake_with_history(raw),
-        lambda: unpack_archive(raw.live_sales, optional_column),
-    )
-    return lake, landing
-
-
-def _in_two_runs(landing: Landing) -> tuple[list[str], list[str]]:
-    names = landing.names()
-    return names[: len(names) // 2], names[len(names) // 2 :]
+from tillhouse.sources.schemas import LIVE_SALES, evolve
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +122,16 @@ def silver_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load live files of which some bring `sales_channel`; returns silver with that column."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir), "sales_channel")
     incremental.load_sales_files(lake, landing, landing.names(), new_columns=True)
-    return lake.read(SILVER_SALES)
+    stored = lake.read(SILVER_SALES)
+    # The result has the same columns even if no file has brought the new one yet.
+    return stored.to(evolve(stored.schema, StructType([LIVE_SALES["sales_channel"]])))
 
 
 def triggered_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each announced file once into an empty silver table; returns the fate of each file."""
-    raw, lake = RawData(spark, data_dir), Lakehouse.scratch(spark)
-    landing, _ = side_by_side(
-        spark,
-        lambda: unpack_archive(raw.live_sales),
-        lambda: silver.publish_price_inputs(lake, raw.products, raw.inventory),
+    raw = RawData(spark, data_dir)
+    lake, landing = side_by_side(
+        spark, lambda: lake_with_price_inputs(raw), lambda: unpack_archive(raw.live_sales)
     )
     notices.load_announced_files(lake, landing, raw.file_arrivals)
     return notices.file_load_report(lake, raw.file_arrivals, raw.live_sales)
@@ -196,7 +182,8 @@ def rejected_sales_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the live files in several runs, compact silver, and return its layout by day."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
-    for names in _in_two_runs(landing):
-        incremental.append_sales_files(lake, landing, names)
+    names = landing.names()
+    for run in (names[: len(names) // 2], names[len(names) // 2 :]):
+        incremental.append_sales_files(lake, landing, run)
     compaction.compact(lake.open(SILVER_SALES))
     return compaction.silver_layout(lake)

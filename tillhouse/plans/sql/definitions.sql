@@ -1,4 +1,5 @@
 -- The terms that all other statements use.
+-- NaN is told by its text: DuckDB answers isnan() from Parquet statistics, which leave NaN out.
 WITH sales AS (
     SELECT
         *,
@@ -32,7 +33,7 @@ basket_items AS (
     FROM history
     WHERE customer_id IS NOT NULL AND sale_time IS NOT NULL AND product_id IS NOT NULL
 ),
-priced AS (SELECT * FROM raw_products WHERE NOT isnan(base_price)),
+priced AS (SELECT * FROM raw_products WHERE base_price::VARCHAR NOT LIKE '%nan'),
 last_changes AS (
     SELECT * FROM product_updates
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY changed_at DESC, change_id DESC) = 1

@@ -7,5 +7,5 @@ SELECT
 FROM sales s
 JOIN last_changes p ON p.product_id = s.product_id
 LEFT JOIN snapshots i ON i.product_id = s.product_id AND snapshot_date = sales_date_only
-WHERE sales_date_only IS NOT NULL AND NOT is_deleted AND NOT isnan(base_price)
+WHERE sales_date_only IS NOT NULL AND NOT is_deleted AND base_price::VARCHAR NOT LIKE '%nan'
     AND s.product_id NOT IN (SELECT product_id FROM priced)

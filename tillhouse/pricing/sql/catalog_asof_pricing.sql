@@ -12,4 +12,4 @@ SELECT
 FROM live s
 ASOF JOIN states p ON s.product_id = p.product_id AND sale_time >= since
 LEFT JOIN snapshots i ON i.product_id = s.product_id AND snapshot_date = sales_date_only
-WHERE NOT is_deleted AND NOT isnan(base_price)
+WHERE NOT is_deleted AND base_price::VARCHAR NOT LIKE '%nan'

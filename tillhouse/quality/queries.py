@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.gold import refresh_sales_daily
-from tillhouse.plans.queries import lake_with_live_sales
+from tillhouse.plans.scratch import lake_with_live_sales
 from tillhouse.quality import id_reuse, live_feed, profile, reconciliation, rejects
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData

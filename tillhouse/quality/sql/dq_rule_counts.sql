@@ -1,6 +1,6 @@
 SELECT 'missing_base_price' AS rule, count(*) AS n_rows
 FROM raw_products
-WHERE base_price IS NULL OR isnan(base_price)
+WHERE base_price IS NULL OR base_price::VARCHAR LIKE '%nan'
 UNION ALL SELECT 'negative_stock', count(*) FROM raw_inventory WHERE stock_level < 0
 UNION ALL SELECT 'sentinel_date', count(*) FROM raw_sales WHERE sales_date = 'Invalid_Date_String'
 UNION ALL SELECT 'null_date', count(*) FROM raw_sales WHERE sales_date IS NULL

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.enrichment import enrich
 from tillhouse.plans.gold import refresh_gold
-from tillhouse.plans.queries import lake_with_live_sales
+from tillhouse.plans.scratch import lake_with_live_sales
 from tillhouse.reporting import customers, dashboard, products, sketches, trends
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import gold, silver
-from tillhouse.plans.queries import lake_with_history
+from tillhouse.plans.scratch import lake_with_history, lake_with_price_inputs
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import INVENTORY_UPDATES, SALES
@@ -21,16 +21,10 @@ def _count_feed(raw: RawData) -> DataFrame:
     return read_feed(raw.spark, raw.path("inventory_updates"), INVENTORY_UPDATES)
 
 
-def _lake_with_price_inputs(raw: RawData) -> Lakehouse:
-    lake = Lakehouse.scratch(raw.spark)
-    silver.publish_price_inputs(lake, raw.products, raw.inventory)
-    return lake
-
-
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, price and append the live sales to an empty silver table, and return it."""
     raw = RawData(spark, data_dir)
-    lake = _lake_with_price_inputs(raw)
+    lake = lake_with_price_inputs(raw)
     sales.stream_into_silver(lake, _sales_feed(raw), with_gold=False).awaitTermination()
     return lake.read(SILVER_SALES)
 
@@ -54,7 +48,7 @@ def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live revenue per category in windows of fifteen minutes that start every five."""
     raw = RawData(spark, data_dir)
-    lake = _lake_with_price_inputs(raw)
+    lake = lake_with_price_inputs(raw)
     sales.stream_window_totals(lake, _sales_feed(raw)).awaitTermination()
     return lake.read(sales.CATEGORY_WINDOWS)
 
@@ -62,7 +56,7 @@ def stream_category_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current stock, risk status and price of each product after the stream of counts."""
     raw = RawData(spark, data_dir)
-    lake = _lake_with_price_inputs(raw)
+    lake = lake_with_price_inputs(raw)
     stock.stream_current_stock(lake, _count_feed(raw)).awaitTermination()
     return lake.read(stock.CURRENT_STOCK).drop("update_id")
 
@@ -78,7 +72,7 @@ def stream_stock_depletion_alerts(spark: SparkSession, data_dir: str) -> DataFra
 def stream_live_stock_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live sales, each priced by the streamed stock count that was known at its moment."""
     raw = RawData(spark, data_dir)
-    lake = _lake_with_price_inputs(raw)
+    lake = lake_with_price_inputs(raw)
     live_pricing.stream_live_prices(lake, _sales_feed(raw), _count_feed(raw)).awaitTermination()
     return live_pricing.read_live_prices(lake)
 
