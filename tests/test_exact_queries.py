@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillhouse.catalog import PACKAGES, all_queries, queries_of
+from tillhouse.registry import PACKAGES, all_queries, queries_of
 from tillhouse.plain_sql import plain_sql
 
 # These estimate, sample, learn or choose a file layout, and have tests of their own.

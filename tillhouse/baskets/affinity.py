@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.itemsets import frequent_itemsets, item_columns
+from tillhouse.operators.joins import lookup_table
 from tillhouse.plans.cleaning import timed_sales
 from tillhouse.session import materialize
 
@@ -24,6 +25,7 @@ def basket_contents(sales: DataFrame) -> DataFrame:
 def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that share at least `min_baskets` baskets, with the baskets of each and of both."""
     singles, pairs = frequent_itemsets(contents, min_baskets, max_size=2)
+    singles = lookup_table(singles)
     return (
         pairs.toDF("product_a", "product_b", "n_both")
         .join(singles.toDF("product_a", "n_a"), "product_a")
@@ -67,7 +69,7 @@ def product_groups(sales: DataFrame, min_baskets: int = 3, one_in: int = 40) ->
     with_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     links = pair_counts(contents, min_baskets).where(one_in * F.col("n_both") >= with_either)
     members = smallest_connected(links, "product_a", "product_b").toDF("product_id", "group_id")
-    followers = materialize(members.groupBy("group_id").count())
+    followers = lookup_table(members.groupBy("group_id").count())
     return (
         contents.select(F.col("item").alias("product_id"))
         .distinct()

@@ -14,8 +14,8 @@ DAY = "sales_date_only"
 # What a till writes in place of a date when it knows that it has none.
 CORRUPT_DATE = "Invalid_Date_String"
 
-_EXACT_DAY = r"\A\d{4}-\d\d-\d\d\z"
-_EXACT_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+EXACT_DAY = r"\A\d{4}-\d\d-\d\d\z"
+EXACT_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def sale_day(text: str = "sales_date") -> Column:
@@ -25,12 +25,12 @@ def sale_day(text: str = "sales_date") -> Column:
 
 def sale_time(text: str = "sales_date") -> Column:
     """The time, if the text is exactly a valid `yyyy-MM-dd HH:mm:ss`."""
-    return F.when(F.col(text).rlike(_EXACT_TIME), F.col(text).try_cast("timestamp_ntz"))
+    return F.when(F.col(text).rlike(EXACT_TIME), F.col(text).try_cast("timestamp_ntz"))
 
 
 def stock_day(text: str = "inventory_date") -> Column:
     """The date, if the text is exactly a valid `yyyy-MM-dd`."""
-    return F.when(F.col(text).rlike(_EXACT_DAY), F.col(text).try_cast("date"))
+    return F.when(F.col(text).rlike(EXACT_DAY), F.col(text).try_cast("date"))
 
 
 def week_start(day: Column | str) -> Column:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.inventory import replenishment, risk, shortfalls, suppliers, value
+from tillhouse.inventory import (
+    demand_patterns,
+    lead_times,
+    replenishment,
+    risk,
+    shortfalls,
+    suppliers,
+    value,
+)
 from tillhouse.sources.raw import RawData
 
 
@@ -70,3 +78,20 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's sales, stock risk and missing prices."""
     raw = RawData(spark, data_dir)
     return suppliers.rate_suppliers(raw.suppliers, raw.sales, raw.products, raw.inventory)
+
+
+def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each supplier's products stay below their reorder level until restocked."""
+    raw = RawData(spark, data_dir)
+    return lead_times.waits_by_supplier(raw.inventory, raw.products, raw.suppliers)
+
+
+def reorder_level_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's reorder level beside the one that its draw and its waits call for."""
+    return lead_times.review_reorder_levels(RawData(spark, data_dir).inventory)
+
+
+def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product classed by how often it sells and how much its daily units vary."""
+    raw = RawData(spark, data_dir)
+    return demand_patterns.classify_demand(raw.sales, raw.products)

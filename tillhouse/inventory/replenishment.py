@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
 from tillhouse.functions.pricing import OVERSTOCK_MULTIPLE, price_factor
-from tillhouse.operators.latest import latest_per
 from tillhouse.operators.ranking import with_position
-from tillhouse.plans.cleaning import dated_sales, snapshots
+from tillhouse.plans.cleaning import dated_sales, latest_snapshots, snapshots
 from tillhouse.plans.enrichment import with_product
 from tillhouse.plans.product_days import daily_demand, sales_period
 
@@ -24,8 +23,7 @@ def _order_size(stock: Column, reorder: Column) -> Column:
 def reorder_list(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """The products below their reorder level, numbered per supplier from the most urgent."""
     stock, reorder = F.col("stock_level"), F.col("reorder_level")
-    complete = snapshots(inventory.where(stock.isNotNull() & reorder.isNotNull()))
-    latest = latest_per(complete.drop("inventory_date"), ["product_id"], ["snapshot_date"])
+    latest = latest_snapshots(inventory.where(stock.isNotNull() & reorder.isNotNull()))
     _, last_day = sales_period(sales)
     recent = (
         dated_sales(sales)
@@ -51,25 +49,41 @@ def reorder_list(sales: DataFrame, products: DataFrame, inventory: DataFrame) ->
     return with_position(orders, ["supplier_id"], urgency, "priority")
 
 
-def _demand_series(sales: DataFrame, starts: DataFrame, last_day: Column) -> DataFrame:
-    """`starts` with `demands`, an array with an entry for each day from `first_day` on."""
-    days = (
-        daily_demand(sales)
-        .join(starts.select("product_id", "first_day"), "product_id")
-        .where(F.col(DAY) >= F.col("first_day"))
-    )
-    previous_day = F.lag(DAY).over(Window.partitionBy("product_id").orderBy(DAY))
-    quiet_days = F.datediff(DAY, F.coalesce(F.date_add(previous_day, 1), "first_day"))
-    stretch = F.array_append(F.array_repeat(F.lit(0).cast("long"), quiet_days), F.col("demand"))
-    series = (
-        days.withColumn("stretch", stretch)
+def _first_counts(inventory: DataFrame, last_day: Column) -> DataFrame:
+    usable = F.col("stock_level").isNotNull() & (F.col("reorder_level") > 0)
+    return (
+        snapshots(inventory.where(usable), "first_day")
+        .where(F.col("first_day") <= last_day)
         .groupBy("product_id")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct(DAY, "stretch")))["stretch"]).alias("sold"))
+        .agg(
+            F.min("first_day").alias("first_day"),
+            F.min_by("stock_level", "first_day").alias("stock_level"),
+            F.min_by("reorder_level", "first_day").alias("reorder_level"),
+        )
+    )
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _trade_one_day(before: Column, today: Column, lead_days: int) -> Column:
+    """A due order arrives, the stock sets the price and serves demand, and an order may go out."""
+    reorder, due = F.col("reorder_level"), before["due"] <= today["day"]
+    opening = before["stock"] + F.when(due, before["on_order"]).otherwise(0)
+    sold = F.least(opening, today["demand"])
+    closing = opening - sold
+    orders = due & (closing < reorder)
+    still_on_order = F.when(due, 0).otherwise(before["on_order"])
+    return _record(
+        stock=closing,
+        on_order=F.when(orders, _order_size(closing, reorder)).otherwise(still_on_order),
+        due=F.when(orders, F.date_add(today["day"], lead_days)).otherwise(before["due"]),
+        sold=before["sold"] + sold,
+        demand=before["demand"] + today["demand"],
+        n_orders=before["n_orders"] + orders.cast("long"),
+        base_prices_earned=before["base_prices_earned"] + sold * price_factor(opening, reorder),
     )
-    sold = F.coalesce("sold", F.array().cast("array<long>"))
-    days_left = F.datediff(last_day, "first_day") + 1 - F.size(sold)
-    demands = F.concat(sold, F.array_repeat(F.lit(0).cast("long"), days_left))
-    return starts.join(series, "product_id", "left").withColumn("demands", demands)
 
 
 def backtest_reordering(
@@ -77,59 +91,46 @@ def backtest_reordering(
 ) -> DataFrame:
     """Replay the recorded demand against each product's reorder level, from its first count.
 
-    Every day a due order arrives, the stock sets the price, demand is served as far as the
-    stock lasts, and a new order goes out if stock is scarce and none is open. Each day depends
-    on the one before, so the days of a product are folded in order; products run in parallel.
+    Each day depends on the one before, so the days of a product are folded in order, while
+    products run in parallel. A delivery always lifts the stock above the reorder level, so days
+    without demand start no order and are skipped, except for the first and the last.
     """
     if lead_days < 1:
         raise ValueError("An order takes at least one day to arrive.")
     _, last_day = sales_period(sales)
-    reorder = F.col("reorder_level")
-    starts = (
-        snapshots(inventory.where(F.col("stock_level").isNotNull() & (reorder > 0)), "first_day")
-        .where(F.col("first_day") <= last_day)
+    first_day, nothing = F.col("first_day"), F.lit(0).cast("long")
+    # At most one entry per calendar day, however many sales the product has.
+    busy_days = (
+        daily_demand(sales)
         .groupBy("product_id")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.min_by("stock_level", "first_day").alias("stock_level"),
-            F.min_by(reorder, "first_day").alias("reorder_level"),
-        )
+        .agg(F.collect_list(_record(day=F.col(DAY), demand=F.col("demand"))).alias("busy"))
     )
-
-    def state(**fields: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def next_day(before: Column, demand: Column) -> Column:
-        opening = before["stock"] + F.when(before["due_in"] == 1, before["ordered"]).otherwise(0)
-        sold = F.least(opening, demand)
-        closing = opening - sold
-        orders = (before["due_in"] <= 1) & (closing < reorder)
-        return state(
-            stock=closing,
-            ordered=F.when(orders, _order_size(closing, reorder)).otherwise(before["ordered"]),
-            due_in=F.when(orders, lead_days).otherwise(before["due_in"] - 1),
-            sold=before["sold"] + sold,
-            demand=before["demand"] + demand,
-            n_orders=before["n_orders"] + orders.cast("long"),
-            base_prices_earned=before["base_prices_earned"] + sold * price_factor(opening, reorder),
-        )
-
-    nothing = F.lit(0).cast("long")
-    start = state(
+    busy = F.filter(F.coalesce("busy", F.array()), lambda entry: entry["day"] >= first_day)
+    quiet_ends = F.transform(
+        F.array_except(F.array(first_day, last_day), busy["day"]),
+        lambda day: _record(day=day, demand=nothing),
+    )
+    start = _record(
         stock=F.col("stock_level"),
-        ordered=nothing,
-        due_in=nothing,
+        on_order=nothing,
+        due=first_day,
         sold=nothing,
         demand=nothing,
         n_orders=nothing,
         base_prices_earned=F.lit(0.0),
     )
-    series = with_product(_demand_series(sales, starts, last_day), products)
-    return series.withColumn("end", F.aggregate("demands", start, next_day)).select(
-        "product_id",
-        F.col("end.sold").alias("units_sold"),
-        (F.col("end.demand") - F.col("end.sold")).alias("units_lost"),
-        "end.n_orders",
-        F.col("end.stock").alias("final_stock"),
-        (F.col("end.base_prices_earned") * F.col("base_price")).alias("revenue"),
+    days = F.sort_array(F.concat(busy, quiet_ends))
+    end = F.aggregate(days, start, lambda before, today: _trade_one_day(before, today, lead_days))
+    return (
+        with_product(_first_counts(inventory, last_day), products)
+        .join(busy_days, "product_id", "left")
+        .select("product_id", "base_price", F.inline(F.array(end)))
+        .select(
+            "product_id",
+            F.col("sold").alias("units_sold"),
+            (F.col("demand") - F.col("sold")).alias("units_lost"),
+            "n_orders",
+            F.col("stock").alias("final_stock"),
+            (F.col("base_prices_earned") * F.col("base_price")).alias("revenue"),
+        )
     )

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.baskets.affinity import product_pairs
 from tillhouse.functions.dates import DAY
+from tillhouse.operators.joins import lookup_table
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.sequences import count_up_to
 from tillhouse.plans.cleaning import dated_sales, priced_products
 from tillhouse.plans.product_days import sales_period
 from tillhouse.session import materialize, side_by_side
 
-# Two products go together if they share checkouts this many times more often than by chance.
+# A product leads to another if they share checkouts this many times more often than by chance,
+# and in at least this share of its own checkouts. These are the usual tests of an association rule.
 _MIN_LIFT = 3.0
+_MIN_CONFIDENCE = 0.01
 # The weight of a customer's own purchases against popularity. It reaches half of its full value
 # at `_HALF_TRUST` purchases.
 _TASTE_WEIGHT = 0.5
@@ -39,7 +42,8 @@ def _companions(purchases: DataFrame) -> DataFrame:
         for one, other in ("ab", "ba")
     ]
     pairs = product_pairs(purchases).where(F.col("lift") >= _MIN_LIFT)
-    return materialize(pairs.select(F.inline(F.array(*directions))))
+    rules = pairs.select(F.inline(F.array(*directions)))
+    return lookup_table(rules.where(F.col("chance") >= _MIN_CONFIDENCE))
 
 
 def _bonuses(owned: DataFrame, buyers: DataFrame, companions: DataFrame) -> DataFrame:
@@ -88,8 +92,8 @@ def recommend_products(
     per_product = owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
     buyers, chart, n_owned = side_by_side(
         spark,
-        lambda: materialize(per_customer),
-        lambda: materialize(with_position(per_product, [], [F.desc("n_buyers"), "product_id"])),
+        lambda: lookup_table(per_customer),
+        lambda: lookup_table(with_position(per_product, [], [F.desc("n_buyers"), "product_id"])),
         owned.count,
     )
 

@@ -18,6 +18,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup_table
 from tillhouse.session import materialize
 
 NARROW = 64
@@ -61,14 +62,17 @@ def _tiled_pairs(members: DataFrame, group: Sequence[str], narrow: int) -> DataF
     )
 
 
-def _pairs(members: DataFrame, stem: list[str], min_baskets: int, narrow: int) -> DataFrame:
-    """Every meeting of items a < b in a group, at least for all the pairs that are frequent."""
-    group = ["basket", *stem]
+def _wide_groups(members: DataFrame, group: Sequence[str], narrow: int) -> DataFrame | None:
     widths = members.groupBy(*group).agg(F.count("*").alias("width"))
-    wide_groups = materialize(widths.where(F.col("width") > narrow))
-    if wide_groups.isEmpty():
-        return _narrow_pairs(members, group)
+    wide = lookup_table(widths.where(F.col("width") > narrow))
+    return None if wide.isEmpty() else wide
 
+
+def _pruned_pairs(
+    members: DataFrame, wide_groups: DataFrame, stem: list[str], min_baskets: int, narrow: int
+) -> DataFrame:
+    """Every meeting of items a < b in a group, at least for all the pairs that are frequent."""
+    group = ["basket", *stem]
     wide = materialize(members.join(wide_groups, group))
     widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "basket")
     sitting_out = materialize(
@@ -101,6 +105,7 @@ def frequent_itemsets(
     has the `item_columns` of its size and `n_baskets`. `narrow` affects only the speed.
     """
     occurrences = contents.select("basket", F.col("item").alias("item_1"))
+    any_wide = True
     for size in range(1, max_size + 1):
         *stem, last = items = item_columns(size)
         counts = occurrences.groupBy(*items).agg(F.count("*").alias("n_baskets"))
@@ -108,11 +113,19 @@ def frequent_itemsets(
         if size == max_size:
             yield frequent
             return
-        frequent = materialize(frequent)
+        # Nearly every single item is frequent, so pruning by a join pays only from pairs on.
+        if stem:
+            frequent = lookup_table(frequent)
+            occurrences = occurrences.join(frequent, items, "left_semi")
         yield frequent
-        members = occurrences.join(frequent, items, "left_semi").withColumnRenamed(last, "item")
-        occurrences = _pairs(members, stem, min_baskets, narrow).withColumnsRenamed(
-            {"a": last, "b": f"item_{size + 1}"}
-        )
+
+        members, group = occurrences.withColumnRenamed(last, "item"), ["basket", *stem]
+        # Groups only shrink from one size to the next.
+        wide_groups = _wide_groups(members, group, narrow) if any_wide else None
+        if any_wide := wide_groups is not None:
+            pairs = _pruned_pairs(members, wide_groups, stem, min_baskets, narrow)
+        else:
+            pairs = _narrow_pairs(members, group)
+        occurrences = pairs.withColumnsRenamed({"a": last, "b": f"item_{size + 1}"})
         if size + 1 < max_size:
             occurrences = materialize(occurrences)

@@ -1,4 +1,4 @@
-"""Joins on keys in which null is a value of its own."""
+"""Joins in which null is a value of its own, and joins to sides of a measured size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import scratch_folder
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,3 +17,15 @@ def join_null_safe(
     twins = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store the usually small side of a join in the shared folder, so that Spark knows its size.
+
+    Spark cannot foresee the size of an aggregate, and would shuffle the large side before finding
+    out. Stored rows are broadcast if they lie within `spark.sql.autoBroadcastJoinThreshold`.
+    Beyond it they take part in an ordinary join, which Spark splits where it is skewed.
+    """
+    folder = scratch_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

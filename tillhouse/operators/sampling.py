@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, lookup_table
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.sequences import count_up_to
 from tillhouse.session import materialize
@@ -34,7 +34,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
         F.expr(f"(count(*) + {one_in - 1}) div {one_in}").alias("_quota"),
         F.count_if(is_low).alias("_n_low"),
     )
-    contenders = join_null_safe(drawn, materialize(quotas), strata).where(
+    contenders = join_null_safe(drawn, lookup_table(quotas), strata).where(
         is_low | (F.col("_n_low") < F.col("_quota"))
     )
     return (

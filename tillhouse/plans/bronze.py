@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import BRONZE, Lakehouse
 from tillhouse.sources.raw import RawData
+from tillhouse.sources.schemas import HISTORY, evolve, with_snake_case_names
 
 
 def load_bronze(raw: RawData, lake: Lakehouse, subjects: Iterable[str] = tuple(BRONZE)) -> None:
@@ -23,6 +24,12 @@ def load_bronze(raw: RawData, lake: Lakehouse, subjects: Iterable[str] = tuple(B
     side_by_side(lake.spark, *(partial(copy, subject) for subject in subjects))
 
 
+def read_bronze(lake: Lakehouse, subject: str) -> DataFrame:
+    """A bronze table with the declared column names and types, followed by any other columns."""
+    rows = with_snake_case_names(lake.read(BRONZE[subject]))
+    return rows.to(evolve(HISTORY[subject], rows.schema))
+
+
 def bronze_null_counts(lake: Lakehouse) -> DataFrame:
     """Rows and nulls of every column of the stored bronze tables, from one scan of each."""
 

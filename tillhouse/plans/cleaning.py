@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import CORRUPT_DATE, DAY, sale_day, sale_time, stock_day
+from tillhouse.functions.dates import CORRUPT_DATE, DAY, EXACT_DAY, EXACT_TIME, sale_day
 from tillhouse.functions.pricing import is_priced, stock_on_hand
+from tillhouse.sources.schemas import STOCK_LEVELS
+
+
+def _with_parsed(rows: DataFrame, text: str, pattern: str, kind: str, name: str) -> DataFrame:
+    """The rows whose text has the pattern and is a valid value, which they get as `name`.
+
+    The pattern is a filter of its own, so that Spark matches it only once per row.
+    """
+    parsed = rows.where(F.col(text).rlike(pattern)).withColumn(name, F.col(text).try_cast(kind))
+    return parsed.where(F.col(name).isNotNull())
 
 
 def priced_products(products: DataFrame) -> DataFrame:
@@ -21,8 +31,14 @@ def clean_inventory(inventory: DataFrame) -> DataFrame:
 
 def snapshots(inventory: DataFrame, day: str = "snapshot_date") -> DataFrame:
     """The clean stock records whose date is written correctly, with that date as `day`."""
-    dated = clean_inventory(inventory).withColumn(day, stock_day())
-    return dated.where(F.col(day).isNotNull())
+    return _with_parsed(clean_inventory(inventory), "inventory_date", EXACT_DAY, "date", day)
+
+
+def latest_snapshots(inventory: DataFrame) -> DataFrame:
+    """Each product's last snapshot. A product has one per day, so the day alone decides."""
+    levels = [F.max_by(name, "snapshot_date").alias(name) for name in STOCK_LEVELS]
+    latest_day = F.max("snapshot_date").alias("snapshot_date")
+    return snapshots(inventory).groupBy("product_id").agg(latest_day, *levels)
 
 
 def valid_sales(sales: DataFrame) -> DataFrame:
@@ -41,5 +57,5 @@ def dated_sales(sales: DataFrame) -> DataFrame:
 
 def timed_sales(sales: DataFrame) -> DataFrame:
     """The sales that have an exact time, with `sale_time` and their day."""
-    timed = sales.withColumn("sale_time", sale_time()).where(F.col("sale_time").isNotNull())
+    timed = _with_parsed(sales, "sales_date", EXACT_TIME, "timestamp_ntz", "sale_time")
     return timed.withColumn(DAY, F.col("sale_time").cast("date"))

@@ -12,15 +12,14 @@ from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
 from tillhouse.sources.tables import Partition, Table, partition_of
 
 
-def compact(table: Table) -> list[Partition]:
-    """Rewrite the partitions that more than one write has added to, and return them.
+def compact(table: Table, min_writes: int = 2) -> list[Partition]:
+    """Rewrite the partitions that at least `min_writes` writes have added to, and return them.
 
-    Partitions that one write made are already compact and are not even read. Readers see the
-    old files until the new ones are complete. The size of the new files follows
-    `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+    Other partitions are not even read. Readers see the old files until the new ones are
+    complete. The size of the new files follows `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
     """
     writes = Counter(partition_of(folder) for folder in table.folders)
-    scattered = [partition for partition, count in writes.items() if count > 1]
+    scattered = [partition for partition, count in writes.items() if count >= min_writes]
     if scattered:
         rows = table.read(scattered)
         table.replace_partitions(

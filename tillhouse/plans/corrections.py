@@ -12,6 +12,7 @@ from tillhouse.plans.enrichment import with_price
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.incremental import price_new_sales
 from tillhouse.plans.merges import record_stock_counts, unseen_sales
+from tillhouse.quality.rejects import sale_source
 from tillhouse.session import materialize
 from tillhouse.sources.lakehouse import SILVER_PRODUCTS, SILVER_SALES, Lakehouse
 from tillhouse.sources.schemas import SALE_COLUMNS
@@ -49,7 +50,8 @@ def reprice_sales(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     if stale_days:
         silver.replace_partitions(sales.to(silver.schema), stale_days)
     refresh_sales_daily(lake)
-    return sales.where(F.col("counted").isNotNull() & (F.col("old_factor") != price_factor())).select(
+    moved = F.col("counted").isNotNull() & (F.col("old_factor") != price_factor())
+    return sales.where(moved).select(
         "sales_id",
         "product_id",
         DAY,
@@ -71,8 +73,7 @@ def recover_sales(lake: Lakehouse, rejected: DataFrame) -> DataFrame:
     rows with their `source`, 'history' or 'live'.
     """
     silver = lake.open(SILVER_SALES)
-    source = F.when(F.col("file_name").isNull(), "history").otherwise("live")
-    dated = dated_sales(rejected.select(*SALE_COLUMNS, source.alias("source")))
+    dated = dated_sales(rejected.select(*SALE_COLUMNS, sale_source().alias("source")))
     sellable = materialize(dated.join(lake.read(SILVER_PRODUCTS), "product_id", "left_semi"))
     missing = materialize(unseen_sales(silver, sellable))
     recovered = price_new_sales(lake, missing)

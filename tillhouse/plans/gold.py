@@ -46,10 +46,10 @@ def daily_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def _refresh_totals(lake: Lakehouse, silver: Table) -> Table:
+def _refresh_totals(lake: Lakehouse, silver: Table, rebuild: bool) -> Table:
     stored = lake.open(DAILY_TOTALS)
-    covered = stored.notes.get(_SILVER_VERSION, 0)
-    if stored.exists and covered == silver.version:
+    covered = 0 if rebuild else stored.notes.get(_SILVER_VERSION, 0)
+    if covered and covered == silver.version:
         return stored
     new_rows, rewritten_days = silver.changes_since(covered)
     totals = daily_totals(new_rows)
@@ -61,17 +61,18 @@ def _refresh_totals(lake: Lakehouse, silver: Table) -> Table:
     return stored.replace(totals, {_SILVER_VERSION: silver.version})
 
 
-def refresh_sales_daily(lake: Lakehouse) -> Table:
+def refresh_sales_daily(lake: Lakehouse, rebuild: bool = False) -> Table:
     """Bring `gold_sales_daily` up to date with silver.
 
     Days that gained sales are added to, days that were rewritten are summed anew, and all other
     days keep their figures. A table that something else wrote is replaced, schema and all.
+    With `rebuild`, every day is summed anew from all of silver.
     """
     gold, silver = lake.open(GOLD_SALES_DAILY), lake.open(SILVER_SALES)
-    if gold.notes.get(_SILVER_VERSION) == silver.version:
+    if gold.notes.get(_SILVER_VERSION) == silver.version and not rebuild:
         return gold
-    figures = daily_figures(_refresh_totals(lake, silver).read())
-    return gold.replace(figures.sortWithinPartitions(F.desc(DAY)), {_SILVER_VERSION: silver.version})
+    totals = _refresh_totals(lake, silver, rebuild).read().sortWithinPartitions(F.desc(DAY))
+    return gold.replace(daily_figures(totals), {_SILVER_VERSION: silver.version})
 
 
 def read_sales_daily(lake: Lakehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.silver import build_silver
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
+from tillhouse.sources.schemas import with_snake_case_names
 
 # For each table, the columns that hold its units and its revenue.
 _CONTROL_COLUMNS = {
@@ -43,7 +44,7 @@ def control_totals(lake: Lakehouse) -> DataFrame:
     """Rows, units and revenue of the ten stored tables, to check the layers against each other."""
 
     def totals(table: str, units: str | None, revenue: str | None) -> DataFrame:
-        return lake.read(table).agg(
+        return with_snake_case_names(lake.read(table)).agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("n_rows"),
             (F.sum(units) if units else F.lit(None)).cast("long").alias("units"),

@@ -26,11 +26,16 @@ from tillhouse.sources.lakehouse import (
     STOCK_COUNTS,
     Lakehouse,
 )
-from tillhouse.sources.schemas import CHANGE_ORDER, COUNT_ORDER, INVENTORY, PRODUCTS, SALE_COLUMNS
+from tillhouse.sources.schemas import (
+    CHANGE_ORDER,
+    COUNT_ORDER,
+    INVENTORY,
+    PRODUCTS,
+    SALE_COLUMNS,
+    STOCK_KEY,
+)
 from tillhouse.sources.tables import Table
 
-STOCK_KEY = ["inventory_date", "product_id"]
-
 
 def unseen_sales(silver: Table, sales: DataFrame) -> DataFrame:
     """The dated sales of which silver holds no copy. Only their own days are read."""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import DAY
 from tillhouse.plans import (
     bronze,
+    cleaning,
     compaction,
     corrections,
+    enrichment,
     gold,
     history,
     incremental,
@@ -20,15 +23,46 @@ from tillhouse.plans.scratch import (
     history_and_landed_files,
     lake_with_history,
     lake_with_live_sales,
-    lake_with_price_inputs,
+    price_inputs_and_landed_files,
 )
 from tillhouse.quality.reconciliation import silver_against_gold
-from tillhouse.quality.rejects import rejected_sales
+from tillhouse.quality.rejects import quarantine_sales
 from tillhouse.session import side_by_side
-from tillhouse.sources.lakehouse import DAILY_TOTALS, SILVER_SALES, Lakehouse
-from tillhouse.sources.landing import unpack_archive
+from tillhouse.sources.lakehouse import BRONZE, DAILY_TOTALS, SILVER_SALES, Lakehouse
+from tillhouse.sources.landing import LANDED_AS
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.schemas import LIVE_SALES, evolve
+from tillhouse.sources.schemas import LIVE_SALES, STOCK_LEVELS, evolve
+
+
+def _bronze_table(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
+    lake = Lakehouse.scratch(spark)
+    bronze.load_bronze(RawData(spark, data_dir), lake, [subject])
+    return lake.read(BRONZE[subject])
+
+
+def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the sales history into bronze, and return the stored table."""
+    return _bronze_table(spark, data_dir, "sales")
+
+
+def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the catalog into bronze, and return the stored table."""
+    return _bronze_table(spark, data_dir, "products")
+
+
+def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the customer accounts into bronze, and return the stored table."""
+    return _bronze_table(spark, data_dir, "customers")
+
+
+def bronze_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the suppliers into bronze, and return the stored table."""
+    return _bronze_table(spark, data_dir, "suppliers")
+
+
+def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stock records into bronze, and return the stored table."""
+    return _bronze_table(spark, data_dir, "inventory")
 
 
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +72,48 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.bronze_null_counts(lake)
 
 
+def sales_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales whose date the historical load accepts, with their day if it is readable."""
+    return cleaning.valid_sales(RawData(spark, data_dir).sales)
+
+
+def sales_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live sales whose date the incremental load accepts, with their day."""
+    return cleaning.dated_sales(RawData(spark, data_dir).live_sales)
+
+
+def sales_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted sales of priced products, with their catalog columns."""
+    raw = RawData(spark, data_dir)
+    return enrichment.with_product(cleaning.valid_sales(raw.sales), raw.products)
+
+
+def sales_with_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted sales, priced or not, with the stock record of their day where there is one."""
+    raw = RawData(spark, data_dir)
+    return enrichment.with_stock(cleaning.valid_sales(raw.sales), raw.inventory)
+
+
+def silver_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver sales straight from the raw files, to preview a load without storing anything."""
+    raw = RawData(spark, data_dir)
+    return enrichment.enrich(cleaning.valid_sales(raw.sales), raw.products, raw.inventory)
+
+
+def dynamic_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's unit price beside the base price and the stock levels that set it."""
+    return silver_sales_enriched(spark, data_dir).select(
+        "sales_id", "product_id", DAY, "base_price", *STOCK_LEVELS, "dynamic_unit_price"
+    )
+
+
+def total_sale_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's amount beside the quantity, unit price and discount that make it up."""
+    return silver_sales_enriched(spark, data_dir).select(
+        "sales_id", "quantity", "dynamic_unit_price", "discount", "total_sale_amount"
+    )
+
+
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the products that have a price."""
     products = RawData(spark, data_dir).products
@@ -73,6 +149,15 @@ def gold_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.refresh_inventory_risk(lake).read()
 
 
+def roundtrip_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild stock and stock risk twice; returns the risk table by its name in the catalog."""
+    raw, lake = RawData(spark, data_dir), Lakehouse.scratch(spark, in_catalog=True)
+    for _ in range(2):
+        silver.publish_inventory(lake, raw.inventory)
+        risk = gold.refresh_inventory_risk(lake)
+    return spark.table(f"{lake.database}.{risk.spec.name}")
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole historical load; returns the control totals of its ten tables."""
     lake = Lakehouse.scratch(spark, in_catalog=True)
@@ -80,6 +165,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.control_totals(lake)
 
 
+def incremental_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the landed files would add to silver, priced but not appended."""
+    lake, landing = price_inputs_and_landed_files(RawData(spark, data_dir))
+    return incremental.price_new_sales(lake, landing.read(landing.names()).drop(LANDED_AS))
+
+
+def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the live sales to the history with no record of files; returns the silver table."""
+    return lake_with_live_sales(RawData(spark, data_dir)).read(SILVER_SALES)
+
+
+def gold_after_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the live sales, then rebuild daily gold from the whole silver table and return it."""
+    lake = lake_with_live_sales(RawData(spark, data_dir))
+    gold.refresh_sales_daily(lake, rebuild=True)
+    return gold.read_sales_daily(lake)
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all live sales files on top of the history; returns the whole silver table."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
@@ -130,9 +233,7 @@ def silver_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def triggered_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each announced file once into an empty silver table; returns the fate of each file."""
     raw = RawData(spark, data_dir)
-    lake, landing = side_by_side(
-        spark, lambda: lake_with_price_inputs(raw), lambda: unpack_archive(raw.live_sales)
-    )
+    lake, landing = price_inputs_and_landed_files(raw)
     notices.load_announced_files(lake, landing, raw.file_arrivals)
     return notices.file_load_report(lake, raw.file_arrivals, raw.live_sales)
 
@@ -171,12 +272,13 @@ def rejected_sales_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the catalog changes, then append and return the rejected sales they make sellable."""
     raw = RawData(spark, data_dir)
     lake = lake_with_live_sales(raw)
-    side_by_side(
+    quarantined, *_ = side_by_side(
         spark,
+        lambda: quarantine_sales(lake, raw.all_sales, raw.products),
         lambda: gold.refresh_sales_daily(lake),
         lambda: merges.upsert_products(lake, raw.product_updates),
     )
-    return corrections.recover_sales(lake, rejected_sales(raw.all_sales, raw.products))
+    return corrections.recover_sales(lake, quarantined)
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,11 @@ def history_and_landed_files(
         lambda: unpack_archive(raw.live_sales, optional_column),
     )
     return lake, landing
+
+
+def price_inputs_and_landed_files(raw: RawData) -> tuple[Lakehouse, Landing]:
+    """A new lakehouse without sales, and the live sales files waiting to be loaded."""
+    lake, landing = side_by_side(
+        raw.spark, lambda: lake_with_price_inputs(raw), lambda: unpack_archive(raw.live_sales)
+    )
+    return lake, landing

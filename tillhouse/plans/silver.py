@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.cleaning import clean_inventory, priced_products, valid_sales
 from tillhouse.plans.enrichment import enrich
 from tillhouse.session import side_by_side
-from tillhouse.sources.lakehouse import (
-    BRONZE,
-    SILVER_INVENTORY,
-    SILVER_PRODUCTS,
-    SILVER_SALES,
-    Lakehouse,
-)
+from tillhouse.sources.lakehouse import SILVER_INVENTORY, SILVER_PRODUCTS, SILVER_SALES, Lakehouse
 from tillhouse.sources.tables import Table
 
 
@@ -58,7 +53,7 @@ def build_silver(lake: Lakehouse) -> None:
     """Rebuild the silver layer from the stored bronze tables."""
     publish_silver(
         lake,
-        sales=lake.read(BRONZE["sales"]),
-        products=lake.read(BRONZE["products"]),
-        inventory=lake.read(BRONZE["inventory"]),
+        sales=read_bronze(lake, "sales"),
+        products=read_bronze(lake, "products"),
+        inventory=read_bronze(lake, "inventory"),
     )

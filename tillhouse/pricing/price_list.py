@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
 from tillhouse.functions.pricing import dynamic_price, price_factor, price_tier
-from tillhouse.operators.latest import latest_per
-from tillhouse.plans.cleaning import priced_products, snapshots
+from tillhouse.plans.cleaning import latest_snapshots, priced_products, snapshots
 from tillhouse.plans.enrichment import with_product
 
 
 def current_prices(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """The price of every priced product at its latest count; the base price if it has none."""
-    counts = snapshots(inventory).drop("inventory_date")
-    latest = latest_per(counts, ["product_id"], ["snapshot_date"])
     return (
         priced_products(products)
-        .join(latest, "product_id", "left")
+        .join(latest_snapshots(inventory), "product_id", "left")
         .select(
             "product_id",
             "base_price",

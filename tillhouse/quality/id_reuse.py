@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.operators.joins import lookup_table
 from tillhouse.sources.schemas import SALE_COLUMNS
 
 
@@ -23,7 +23,7 @@ def repeated_ids(all_sales: DataFrame) -> DataFrame:
     )
     # Inside a struct null counts as a value, so the history counts as one file.
     return (
-        all_sales.join(materialize(repeated), "sales_id", "left_semi")
+        all_sales.join(lookup_table(repeated), "sales_id", "left_semi")
         .groupBy("sales_id")
         .agg(
             F.count("*").alias("n_rows"),

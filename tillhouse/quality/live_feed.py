@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY, sale_day, sale_time, seconds_between
+from tillhouse.functions.dates import DAY, days_between, sale_day, sale_time, seconds_between
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.cleaning import dated_sales
 from tillhouse.sources.schemas import SALE_COLUMNS
@@ -104,3 +104,22 @@ def feed_drift(live_sales: DataFrame, history: DataFrame, products: DataFrame) -
         )
         .withColumn("overlap", F.when(F.col("overlap") > 1, 1.0).otherwise(F.col("overlap")))
     )
+
+
+def booking_delays(live_sales: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per sale day, the sales whose file came that many days later, and the share in by then.
+
+    It shows how long a day's gold figures keep moving. Files without a notice are left out.
+    """
+    arrivals = notices.groupBy("file_name").agg(F.min("arrived_at").cast("date").alias("arrived"))
+    by_day = Window.partitionBy(DAY)
+    so_far = F.sum("n_sales").over(by_day.orderBy("days_late"))
+    return (
+        dated_sales(live_sales)
+        .groupBy("file_name", DAY)
+        .count()
+        .join(arrivals, "file_name")
+        .groupBy(DAY, days_between(DAY, "arrived").alias("days_late"))
+        .agg(F.count("*").alias("n_files"), F.sum("count").alias("n_sales"))
+        .withColumn("share_booked", so_far / F.sum("n_sales").over(by_day))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.scratch import lake_with_live_sales
-from tillhouse.quality import id_reuse, live_feed, profile, reconciliation, rejects
+from tillhouse.quality import id_reuse, live_feed, plausibility, profile, reconciliation, rejects
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import HISTORY
@@ -27,8 +27,7 @@ def sales_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every sale that the loads drop, with the reason."""
     raw = RawData(spark, data_dir)
-    quarantine = Lakehouse.scratch(spark).open(rejects.SALES_QUARANTINE)
-    return quarantine.replace(rejects.rejected_sales(raw.all_sales, raw.products)).read()
+    return rejects.quarantine_sales(Lakehouse.scratch(spark), raw.all_sales, raw.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +59,29 @@ def live_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each live day differs from the history in quantity, discount and category."""
     raw = RawData(spark, data_dir)
     return live_feed.feed_drift(raw.live_sales, raw.sales, raw.products)
+
+
+def late_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late the live sales of each day arrive, to tell when its figures are final."""
+    raw = RawData(spark, data_dir)
+    return live_feed.booking_delays(raw.live_sales, raw.file_arrivals)
+
+
+def suspect_sale_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd quantities and discounts that pass the cleaning, and what they add to each day."""
+    raw = RawData(spark, data_dir)
+    return plausibility.implausible_sales(raw.sales, raw.products, raw.inventory)
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled categories, segments and countries, each with its usual spelling."""
+    raw = RawData(spark, data_dir)
+    return plausibility.spelling_variants(
+        {"category": raw.products, "segment": raw.customers, "country": raw.suppliers}
+    )
+
+
+def stock_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later counts moved each day's stock records, price tiers and risk labels."""
+    raw = RawData(spark, data_dir)
+    return plausibility.count_corrections(raw.inventory, raw.inventory_updates)

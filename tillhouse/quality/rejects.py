@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CORRUPT_DATE, sale_day
 from tillhouse.functions.pricing import is_priced
+from tillhouse.plans.bronze import read_bronze
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.landing import LANDED_AS, Landing
 from tillhouse.sources.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import TableSpec
 
@@ -65,6 +68,20 @@ def rejected_sales(all_sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_sales(lake: Lakehouse, all_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace the quarantine table with the `rejected_sales`, and return it."""
+    return lake.open(SALES_QUARANTINE).replace(rejected_sales(all_sales, products)).read()
+
+
+def refresh_quarantine(lake: Lakehouse, landing: Landing | None = None) -> DataFrame:
+    """Quarantine from the stored bronze sales and all landed files, by the bronze catalog."""
+    sales = read_bronze(lake, "sales").withColumn("file_name", F.lit(None).cast("string"))
+    if landing:
+        landed = landing.read(landing.names()).withColumnRenamed(LANDED_AS, "file_name")
+        sales = sales.unionByName(landed, allowMissingColumns=True)
+    return quarantine_sales(lake, sales, read_bronze(lake, "products"))
+
+
 def orphaned_sales(all_sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row for each sale and each of its two ids that is null or not on record."""
     sales = all_sales.select(*SALE_COLUMNS, sale_source().alias("source"))

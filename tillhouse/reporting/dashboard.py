@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY, stock_day
 from tillhouse.functions.pricing import HEALTHY, HIGH_RISK, OUT_OF_STOCK
 from tillhouse.operators.sampling import stratified_sample
+from tillhouse.plans.cleaning import valid_sales
+from tillhouse.plans.enrichment import with_price, with_product, with_stock
 from tillhouse.sources.lakehouse import GOLD_INVENTORY_RISK, GOLD_SALES_DAILY, Lakehouse
 from tillhouse.sources.tables import TableSpec
 
@@ -105,8 +107,15 @@ def sales_cube(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFra
     )
 
 
-def exploration_sample(silver_sales: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """A weighted sample of the sales in which every day and category is present."""
+def exploration_sample(
+    sales: DataFrame, products: DataFrame, inventory: DataFrame, one_in: int = 100, seed: int = 0
+) -> DataFrame:
+    """A weighted sample of the silver sales in which every day and category is present.
+
+    The draw does not depend on the stock, so only the drawn sales are joined to it.
+    """
     strata = [DAY, "category"]
-    details = ["sales_id", "product_id", "customer_id", "quantity", "discount", "total_sale_amount"]
-    return stratified_sample(silver_sales.select(*strata, *details), strata, one_in, seed)
+    sale = [*strata, "sales_id", "product_id", "customer_id", "quantity", "discount"]
+    population = with_product(valid_sales(sales), products).select(*sale, "base_price")
+    drawn = stratified_sample(population, strata, one_in, seed)
+    return with_price(with_stock(drawn, inventory)).select(*sale, "total_sale_amount", "weight")

@@ -8,7 +8,7 @@ from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.enrichment import enrich
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.scratch import lake_with_live_sales
-from tillhouse.reporting import customers, dashboard, products, sketches, trends
+from tillhouse.reporting import customers, dashboard, products, sketches, traffic, trends
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
 
@@ -39,7 +39,8 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted one percent sample of the sales that covers every day and category."""
-    return dashboard.exploration_sample(_silver_sales(RawData(spark, data_dir)))
+    raw = RawData(spark, data_dir)
+    return dashboard.exploration_sample(raw.sales, raw.products, raw.inventory)
 
 
 def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,17 @@ def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.flag_anomalies(trends.category_series(raw.sales, raw.products, raw.inventory))
 
 
+def channel_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live sales, revenue and discounts per day and sales channel."""
+    raw = RawData(spark, data_dir)
+    return traffic.sales_by_channel(raw.live_sales, raw.products, raw.inventory)
+
+
+def checkout_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts per weekday and hour, to size the live load and to find its quiet hours."""
+    return traffic.checkouts_by_hour(RawData(spark, data_dir).sales)
+
+
 def top_products_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue in each category and week."""
     raw = RawData(spark, data_dir)

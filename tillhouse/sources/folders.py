@@ -1,10 +1,11 @@
-"""Small file operations on any file system that Spark can reach (local, HDFS, abfss, s3a)."""
+"""Small file operations on any file system or object store that Spark can reach."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,8 @@ class Folder:
     """A folder given by its URI. Credentials come from the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         path = self._new_path(uri)
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(path).toString().rstrip("/")
@@ -26,6 +28,12 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def subfolder(self, name: str) -> Folder:
+        """The folder of that name within this one; it need not exist."""
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        return child
+
     def create(self) -> None:
         """Make the folder and its parents, unless they are there."""
         self._files.mkdirs(self._path(""))
@@ -34,11 +42,14 @@ class Folder:
         """Whether a file or folder of that name lies in this one."""
         return self._files.exists(self._path(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted entries of this folder or a subfolder, without those that Spark ignores."""
-        entries = self._files.listStatus(self._path(subfolder))
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self) -> list[str]:
+        """The sorted entries of this folder, without those that Spark ignores."""
+        entries = self._files.listStatus(self._path(""))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Fetched as one string, because every call into the JVM takes time.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""

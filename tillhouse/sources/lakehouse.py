@@ -1,16 +1,15 @@
-"""The bronze, silver and gold tables under one root, and their names in the Spark catalog."""
+"""The bronze, silver and gold tables of one shop, under one root folder."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import DAY, stock_day, week_start
 from tillhouse.session import scratch_folder
+from tillhouse.sources import metastore
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.schemas import HISTORY
-from tillhouse.sources.tables import Table, TableSpec, partition_of
+from tillhouse.sources.tables import Table, TableSpec
 
 
 def _stock_week() -> Column:
@@ -33,24 +32,18 @@ STOCK_COUNTS = TableSpec("stock_counts", "stock_week", _stock_week)
 CATALOG_CHANGES = TableSpec("catalog_changes")
 
 
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str | None) -> str:
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Lakehouse:
     """All tables of one shop, each in its own folder under `root`.
 
-    With a `database`, every table is also kept as a view of that name in the Spark catalog, so
-    that SQL users and reporting tools can ask for `<database>.gold_sales_daily`.
+    With a `database`, every table that is written also appears in the Spark catalog, so that SQL
+    users and reporting tools can ask for `<database>.gold_sales_daily`. A database serves one
+    lakehouse only.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.home = Folder(spark, str(root))
+        self.root = self.home.uri
         self.database = database
 
     @classmethod
@@ -61,46 +54,19 @@ class Lakehouse:
 
     def create_namespace(self) -> None:
         """Create the root folder and the catalog database, unless they exist."""
-        home = Folder(self.spark, self.root)
-        home.create()
+        self.home.create()
         if self.database:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} LOCATION {_text(home.uri)}"
-            )
+            metastore.create_database(self.spark, self.database, self.root)
 
     def open(self, spec: TableSpec) -> Table:
         """The table at its current version."""
-        on_publish = self._point_view_at if self.database else None
-        return Table(self.spark, f"{self.root}/{spec.name}", spec, on_publish)
+        on_publish = self._register if self.database else None
+        return Table(self.spark, self.home.subfolder(spec.name), spec, on_publish)
 
     def read(self, table: TableSpec | str) -> DataFrame:
         """The current rows of a table."""
         return self.open(TableSpec(table) if isinstance(table, str) else table).read()
 
-    def _point_view_at(self, table: Table) -> None:
+    def _register(self, table: Table) -> None:
         self.create_namespace()
-        partitions = defaultdict(list)
-        for folder in table.folders:
-            partitions[folder.partition("/")[0]].append(partition_of(folder))
-        selects = [_select_from(table, write, values) for write, values in partitions.items()]
-        query = " UNION ALL ".join(selects) or f"SELECT {_columns(table, [])} WHERE false"
-        view = f"{_name(self.database)}.{_name(table.spec.name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-
-def _columns(table: Table, present: list[str]) -> str:
-    return ", ".join(
-        f"CAST({_name(field.name) if field.name in present else 'NULL'}"
-        f" AS {field.dataType.simpleString()}) AS {_name(field.name)}"
-        for field in table.schema
-    )
-
-
-def _select_from(table: Table, write: str, partitions: list[str | None]) -> str:
-    path = f"{table.home.uri}/{write}"
-    columns = _columns(table, table.spark.read.parquet(path).columns)
-    select = f"SELECT {columns} FROM parquet.{_name(path)}"
-    if not table.spec.partition_by:
-        return select
-    value = f"CAST({_name(table.spec.partition_by)} AS STRING)"
-    return f"{select} WHERE coalesce({value}, '') IN ({', '.join(_text(p or '') for p in partitions)})"
+        metastore.register(table, self.database)

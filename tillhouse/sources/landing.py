@@ -14,7 +14,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder, literal_path
-from tillhouse.sources.schemas import SALE_COLUMNS, SALES, SchemaConflict, require
+from tillhouse.sources.schemas import (
+    SALE_COLUMNS,
+    SALES,
+    SchemaConflict,
+    in_both_spellings,
+    require,
+    with_snake_case_names,
+)
+from tillhouse.sources.tables import NULL_PARTITION
 
 LANDED_AS = "_landed_as"
 
@@ -42,22 +50,24 @@ class Landing:
         tells the files apart; `name_of` turns its values into their names.
         """
         paths = [literal_path(f"{self.folder.uri}/{self._entry(name)}") for name in names]
-        schema = require(SALES, self._merged_schema(paths)) if new_columns else SALES
+        schema = self._full_schema(paths) if new_columns else in_both_spellings(SALES)
         depth = len(re.split("/+", self.folder.uri))
         entry = F.split("_metadata.file_path", "/+")[depth]
-        return self.spark.read.schema(schema).parquet(*paths).withColumn(LANDED_AS, entry)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return with_snake_case_names(rows.withColumn(LANDED_AS, entry))
 
     def name_of(self, landed_as: str) -> str:
         """The file name behind a value of the `LANDED_AS` column."""
         return self._name(unquote(landed_as))
 
-    def _merged_schema(self, paths: Sequence[str]) -> StructType:
+    def _full_schema(self, paths: Sequence[str]) -> StructType:
         try:
-            return self.spark.read.option("mergeSchema", True).parquet(*paths).schema
+            found = self.spark.read.option("mergeSchema", True).parquet(*paths).schema
         except (Py4JJavaError, PySparkException) as error:
             if "CANNOT_MERGE" in str(error):
                 raise SchemaConflict("The files disagree on the type of a column.") from error
             raise
+        return require(SALES, found)
 
     def _entry(self, name: str) -> str:
         return name
@@ -70,17 +80,16 @@ class UnpackedArchive(Landing):
     """A landing folder that Spark wrote, with each file in a folder `file_name=<name>`."""
 
     _PREFIX = "file_name="
-    _EMPTY = "__HIVE_DEFAULT_PARTITION__"
     # The characters that Spark percent-encodes in the name of a partition folder.
     _ENCODED = re.compile(r"[\x01-\x1f\"#%'*/:=?\\\x7f{\[\]^]")
 
     def _entry(self, name: str) -> str:
         encoded = self._ENCODED.sub(lambda match: f"%{ord(match[0]):02X}", name)
-        return self._PREFIX + (encoded or self._EMPTY)
+        return self._PREFIX + (encoded or NULL_PARTITION)
 
     def _name(self, entry: str) -> str:
         encoded = entry.removeprefix(self._PREFIX)
-        return "" if encoded == self._EMPTY else unquote(encoded)
+        return "" if encoded == NULL_PARTITION else unquote(encoded)
 
 
 def unpack_archive(archive: DataFrame, optional_column: str | None = None) -> Landing:

@@ -8,55 +8,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import schemas
+from tillhouse.sources.folders import Folder
 
 
 class RawData:
     """A folder with the history (`raw_<subject>.parquet`) and the records of the live feeds.
 
-    Each input may be a single Parquet file or a folder of them. Nothing is opened until used.
+    The history may also come as the shop's own export: `<subject>.parquet`, with column names in
+    CamelCase. Each input may be one Parquet file or a folder of them, and is opened when used.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, str(folder))
+        self._is_export = self.folder.has("sales.parquet")
 
     def path(self, name: str) -> str:
         """Where the input of that name lies."""
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder.uri}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def _history(self, subject: str) -> DataFrame:
+        schema = schemas.HISTORY[subject]
+        if self._is_export:
+            return schemas.with_snake_case_names(self.as_delivered(subject)).to(schema)
+        return self._read(f"raw_{subject}", schema)
+
     def as_delivered(self, subject: str) -> DataFrame:
         """A history file with all of its own columns, after a check against the declared ones."""
-        rows = self.spark.read.parquet(self.path(f"raw_{subject}"))
+        rows = self.spark.read.parquet(self.path(subject if self._is_export else f"raw_{subject}"))
         schemas.require(schemas.HISTORY[subject], rows.schema)
         return rows
 
     @cached_property
     def sales(self) -> DataFrame:
         """The sales history, one row per product sold."""
-        return self._read("raw_sales", schemas.SALES)
+        return self._history("sales")
 
     @cached_property
     def products(self) -> DataFrame:
         """The catalog at the time of the historical load."""
-        return self._read("raw_products", schemas.PRODUCTS)
+        return self._history("products")
 
     @cached_property
     def customers(self) -> DataFrame:
         """The customer accounts."""
-        return self._read("raw_customers", schemas.CUSTOMERS)
+        return self._history("customers")
 
     @cached_property
     def suppliers(self) -> DataFrame:
         """The suppliers."""
-        return self._read("raw_suppliers", schemas.SUPPLIERS)
+        return self._history("suppliers")
 
     @cached_property
     def inventory(self) -> DataFrame:
         """The opening stock per product and day."""
-        return self._read("raw_inventory", schemas.INVENTORY)
+        return self._history("inventory")
 
     @cached_property
     def live_sales(self) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -54,6 +59,9 @@ HISTORY = {
 # Tills reuse their ids, so only all six columns together identify a sale.
 SALE_COLUMNS = SALES.fieldNames()
 
+STOCK_KEY = ["inventory_date", "product_id"]
+STOCK_LEVELS = ["stock_level", "reorder_level"]
+
 # Of several messages about the same thing the last one in this order is in force.
 COUNT_ORDER = ["updated_at", "update_id"]
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -78,10 +86,30 @@ def evolve(current: StructType, incoming: StructType) -> StructType:
     return StructType([*current, *added])
 
 
+def _snake_case(name: str) -> str:
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+
+
+def in_both_spellings(declared: StructType) -> StructType:
+    """The schema for reading files that may name a column `product_id` or `ProductID`."""
+    camel_case = {field.name.title().replace("_", ""): field.dataType for field in declared}
+    return evolve(declared, _schema(**camel_case))
+
+
+def with_snake_case_names(rows: DataFrame) -> DataFrame:
+    """Rename CamelCase columns. Two spellings of one name, from different files, become one."""
+    spellings = defaultdict(list)
+    for name in rows.columns:
+        spellings[_snake_case(name)].append(f"`{name}`")
+    if list(spellings) == rows.columns:
+        return rows
+    return rows.select(*(F.coalesce(*found).alias(name) for name, found in spellings.items()))
+
+
 def require(declared: StructType, incoming: StructType) -> StructType:
-    """Like `evolve`, but `incoming` must also have every declared column."""
-    present = {field.name.lower() for field in incoming}
-    missing = [field.name for field in declared if field.name.lower() not in present]
+    """The schema to read `incoming` with, once it proves to have all declared columns and types."""
+    present = set(map(_snake_case, incoming.names))
+    missing = [name for name in declared.names if name not in present]
     if missing:
         raise SchemaConflict(f"Missing columns: {', '.join(missing)}.")
-    return evolve(declared, incoming)
+    return evolve(in_both_spellings(declared), incoming)

@@ -5,11 +5,12 @@ cannot tell whether it has already happened. So every write goes to a new folder
 visible only when a small numbered manifest names that folder:
 
     silver_sales_enriched/
-        write=v1-5be1c0de/sales_date_only=2024-03-03/part-...parquet
-        write=v2-0c9d44a7/sales_date_only=2024-03-04/part-...parquet
+        write_id=v1-5be1c0de/sales_date_only=2024-03-03/part-...parquet
+        write_id=v2-0c9d44a7/sales_date_only=2024-03-04/part-...parquet
         _manifests/1.json, 2.json
 
 Files are never changed or removed, so a DataFrame keeps showing the version it was read from.
+A table takes any number of readers, and one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.schemas import evolve
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITE = "write_id"
+# What Spark calls the folder of a null or empty partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = str | None
 Notes = Mapping[str, Any] | None
@@ -43,7 +45,7 @@ class ConcurrentWrite(RuntimeError):
 class TableSpec:
     """The name and layout of a table.
 
-    `partition_by` names a date or integer column; `derive` computes it if the rows lack it.
+    `partition_by` names a date column; `derive` computes it if the rows lack it.
     `rebalance` gathers each partition before writing, and splits those too large for one task.
     """
 
@@ -55,14 +57,18 @@ class TableSpec:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
+
+
+def write_of(folder: str) -> str:
+    """The name of the write that made a data folder."""
+    return folder.partition("/")[0].partition("=")[2]
 
 
 def partition_of(folder: str) -> Partition:
     """The partition value in a data folder's name; None for null and for unpartitioned tables."""
     value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else value
+    return None if value in ("", NULL_PARTITION) else value
 
 
 class Table:
@@ -75,13 +81,13 @@ class Table:
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        home: Folder,
         spec: TableSpec,
         on_publish: Callable[[Table], None] | None = None,
     ) -> None:
         self.spark = spark
         self.spec = spec
-        self.home = Folder(spark, location)
+        self.home = home
         self._on_publish = on_publish
         self.version = self._latest_version()
         self._manifest = self._read_manifest(self.version)
@@ -148,9 +154,8 @@ class Table:
         schema = evolve(self.schema, rows.schema)
         dropped = set(partitions)
         kept = [folder for folder in self.folders if partition_of(folder) not in dropped]
-        aligned = no_rows(self.spark, schema).unionByName(rows, allowMissingColumns=True)
-        all_notes = {**self.notes, **(notes or {})}
-        return self._publish(schema, kept + self._write(aligned), all_notes, self.replaced_at)
+        folders = kept + self._write(rows.to(schema))
+        return self._publish(schema, folders, {**self.notes, **(notes or {})}, self.replaced_at)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes = None) -> Table:
         """Insert the rows in place of stored ones with equal keys; other partitions stay put."""
@@ -165,22 +170,23 @@ class Table:
 
         A folder that is still being written is listed too, so expire only old ones.
         """
-        in_use = {folder.partition("/")[0] for folder in self.folders}
-        return [f"{self.home.uri}/{name}" for name in self.home.names() if name not in in_use]
+        in_use = set(map(write_of, self.folders))
+        retired = (name for name in self.home.names() if write_of(name) not in in_use)
+        return [f"{self.home.uri}/{name}" for name in retired]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.home.uri)
-        rows = reader.parquet(*(f"{self.home.uri}/{folder}" for folder in folders))
-        return rows.select(*(f"`{name}`" for name in self.schema.fieldNames()))
+        paths = [literal_path(f"{self.home.uri}/{folder}") for folder in folders]
+        return reader.parquet(*paths).to(self.schema)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         return rows.withColumn(spec.partition_by, spec.derive()) if spec.derive else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        folder = f"{WRITE}=v{self.version + 1}-{uuid.uuid4().hex[:8]}"
         target, column = f"{self.home.uri}/{folder}", self.spec.partition_by
         if not column:
             rows.write.parquet(target)
@@ -189,7 +195,7 @@ class Table:
         if self.spec.rebalance:
             rows = rows.hint("rebalance", column)
         rows.write.partitionBy(column).parquet(target)
-        return [f"{folder}/{name}" for name in self.home.names(folder)]
+        return [f"{folder}/{name}" for name in self.home.subfolder(folder).names()]
 
     def _publish(
         self, schema: StructType, folders: list[str], notes: Mapping[str, Any], replaced_at: int

@@ -11,31 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import DAY
+from tillhouse.functions.dates import DAY, week_start
 from tillhouse.operators.asof import join_as_of_second
 from tillhouse.plans.cleaning import snapshots, timed_sales
 from tillhouse.plans.enrichment import with_price, with_product, with_stock
 from tillhouse.plans.incremental import stock_for
 from tillhouse.sources.lakehouse import SILVER_PRODUCTS, Lakehouse
-from tillhouse.sources.schemas import COUNT_ORDER
+from tillhouse.sources.schemas import COUNT_ORDER, STOCK_LEVELS
 from tillhouse.sources.tables import TableSpec
 from tillhouse.streaming.runner import Batch, start_stream
 
-LIVE_COUNTS = TableSpec("live_stock_counts", DAY)
+LIVE_COUNTS = TableSpec("live_stock_counts", "stock_week", lambda: week_start(DAY))
 LIVE_PRICED_SALES = TableSpec("live_priced_sales", DAY)
 
 _KEY = ["product_id", DAY]
-_LEVELS = ["stock_level", "reorder_level"]
 _SALE = ["sales_id", "product_id", "sale_time", DAY, "quantity", "discount"]
-_PRICE_INPUTS = [*_SALE, "base_price", *_LEVELS]
+_PRICE_INPUTS = [*_SALE, "base_price", *STOCK_LEVELS]
 _COUNT = [*_KEY, *COUNT_ORDER, "counted"]
 
 
 def _priced_by_counts(sales: DataFrame, counts: DataFrame) -> DataFrame:
     """Price sales by the count in force; without one they keep the levels that they have."""
-    in_force = join_as_of_second(sales.select(*_PRICE_INPUTS), counts, _KEY, "sale_time", COUNT_ORDER)
-    levels = F.coalesce("counted", F.struct(*_LEVELS))
-    restocked = in_force.withColumns({name: levels[name] for name in _LEVELS})
+    in_force = join_as_of_second(sales, counts, _KEY, "sale_time", COUNT_ORDER)
+    levels = F.coalesce("counted", F.struct(*STOCK_LEVELS))
+    restocked = in_force.withColumns({name: levels[name] for name in STOCK_LEVELS})
     return with_price(restocked.select(*_PRICE_INPUTS, "update_id"))
 
 
@@ -70,7 +69,7 @@ def stream_live_prices(
         rows = _priced_by_counts(due, all_counts).unionByName(stored.join(recounted, _KEY, "anti"))
         priced.replace_partitions(rows, days, batch.note)
 
-    clean_counts = snapshots(counts, DAY).withColumn("counted", F.struct(*_LEVELS)).select(*_COUNT)
+    clean_counts = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
     both = timed_sales(sales).select(*_SALE).unionByName(clean_counts, allowMissingColumns=True)
     return start_stream(lake, "live_prices", both, price, every)
 
@@ -82,7 +81,7 @@ def read_live_prices(lake: Lakehouse) -> DataFrame:
         "product_id",
         "sale_time",
         "update_id",
-        *_LEVELS,
+        *STOCK_LEVELS,
         "dynamic_unit_price",
         "total_sale_amount",
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.sources.schemas import in_both_spellings, with_snake_case_names
 from tillhouse.sources.tables import Table, no_rows
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -23,7 +24,7 @@ def read_feed(
 
     A backlog is worked off in batches of one input split per core, or of `files_per_batch`.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(in_both_spellings(schema)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -31,7 +32,8 @@ def read_feed(
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     parent, _, name = Folder(spark, str(path)).uri.rpartition("/")
     # Spark streams a single file only if it is given as a pattern.
-    return reader.parquet(f"{literal_path(parent)}/{{{literal_path(name)}}}").select(*schema.names)
+    rows = reader.parquet(f"{literal_path(parent)}/{{{literal_path(name)}}}")
+    return with_snake_case_names(rows).select(*schema.names)
 
 
 @dataclass(frozen=True)

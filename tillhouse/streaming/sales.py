@@ -10,7 +10,10 @@ from tillhouse.functions.pricing import by_price_tier
 from tillhouse.plans.cleaning import timed_sales
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.incremental import price_new_sales
+from tillhouse.plans.notices import load_announced_files
+from tillhouse.session import default_settings
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
+from tillhouse.sources.landing import Landing
 from tillhouse.sources.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import TableSpec
 from tillhouse.streaming.runner import Batch, start_stream
@@ -20,6 +23,14 @@ CATEGORY_WINDOWS = TableSpec(
     "category_windows", "window_day", lambda: F.col("window_start").cast("date")
 )
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def stream_into_silver(
     lake: Lakehouse, sales: DataFrame, every: str | None = None, with_gold: bool = True
@@ -39,12 +50,24 @@ def stream_into_silver(
     return start_stream(lake, "silver_sales", sales, load, every)
 
 
+def stream_announced_files(
+    lake: Lakehouse, landing: Landing, notices: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Load each sales file as its notice arrives, without ever listing the landing folder."""
+
+    def load(batch: Batch) -> None:
+        load_announced_files(lake, landing, batch.rows)
+
+    return start_stream(lake, "announced_files", notices, load, every)
+
+
 def stream_distinct_sales(
     lake: Lakehouse, sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each sale when it is first seen, and drop its repeats however late they come.
 
-    The state holds every sale seen, so run this with the RocksDB state store.
+    The state holds every sale seen, which no heap would. So it is kept in RocksDB, unless the
+    session names another state store.
     """
 
     def append(batch: Batch) -> None:
@@ -53,7 +76,8 @@ def stream_distinct_sales(
             table.append(batch.rows, batch.note)
 
     first_seen = sales.select(*SALE_COLUMNS).dropDuplicates()
-    return start_stream(lake, "distinct_sales", first_seen, append, every)
+    with default_settings(sales.sparkSession, _STATE_ON_DISK):
+        return start_stream(lake, "distinct_sales", first_seen, append, every)
 
 
 def stream_window_totals(

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import DAY
 from tillhouse.functions.pricing import dynamic_price, risk_status
 from tillhouse.operators.latest import latest_per
-from tillhouse.plans.cleaning import snapshots, timed_sales
+from tillhouse.plans.cleaning import latest_snapshots, snapshots, timed_sales
 from tillhouse.plans.enrichment import with_stock
 from tillhouse.plans.incremental import stock_for
 from tillhouse.sources.lakehouse import SILVER_INVENTORY, SILVER_PRODUCTS, Lakehouse
-from tillhouse.sources.schemas import COUNT_ORDER, INVENTORY_UPDATES
+from tillhouse.sources.schemas import COUNT_ORDER, INVENTORY_UPDATES, STOCK_LEVELS
 from tillhouse.sources.tables import TableSpec
 from tillhouse.streaming.runner import Batch, start_stream
 
@@ -24,14 +24,13 @@ DEPLETION_ALERTS = TableSpec("depletion_alerts", DAY)
 # The day comes first, so correcting an old day never displaces a newer one. An opening count has
 # no time, and so loses against any update of its day.
 _COUNT_PRECEDENCE = ["snapshot_date", *COUNT_ORDER]
-_COUNT_COLUMNS = ["product_id", "snapshot_date", "stock_level", "reorder_level", *COUNT_ORDER]
+_COUNT_COLUMNS = ["product_id", "snapshot_date", *STOCK_LEVELS, *COUNT_ORDER]
 
 
-def _current_state(lake: Lakehouse, counts: DataFrame) -> DataFrame:
+def _with_risk_and_price(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     prices = lake.read(SILVER_PRODUCTS).select("product_id", "base_price")
     return (
-        latest_per(counts.select(*_COUNT_COLUMNS), ["product_id"], _COUNT_PRECEDENCE)
-        .join(prices, "product_id", "left")
+        counts.join(prices, "product_id", "left")
         .withColumns({"risk_status": risk_status(), "dynamic_unit_price": dynamic_price()})
         .drop("base_price")
     )
@@ -46,14 +45,16 @@ def stream_current_stock(
     """
     table = lake.open(CURRENT_STOCK)
     if not table.exists:
-        opening = lake.read(SILVER_INVENTORY).to(INVENTORY_UPDATES)
-        table.replace(_current_state(lake, snapshots(opening)))
+        no_update = {name: F.lit(None).cast(INVENTORY_UPDATES[name].dataType) for name in COUNT_ORDER}
+        opening = latest_snapshots(lake.read(SILVER_INVENTORY)).withColumns(no_update)
+        table.replace(_with_risk_and_price(lake, opening))
 
     def upsert(batch: Batch) -> None:
         current = lake.open(CURRENT_STOCK)
         counted = batch.rows.select("product_id").distinct()
         stored = current.read().join(counted, "product_id", "left_semi").select(*_COUNT_COLUMNS)
-        current.upsert(_current_state(lake, stored.unionByName(batch.rows)), ["product_id"])
+        winners = latest_per(stored.unionByName(batch.rows), ["product_id"], _COUNT_PRECEDENCE)
+        current.upsert(_with_risk_and_price(lake, winners), ["product_id"])
 
     dated = snapshots(counts).select(*_COUNT_COLUMNS)
     return start_stream(lake, "current_stock", dated, upsert, every)
