@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tests.shop import SCHEMAS
-from tillhouse.plain_sql import with_definitions
+from tillhouse.plain_sql import plain_sql, with_definitions
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -31,6 +31,12 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(with_definitions(statement)).fetchall()
 
 
+def expected_rows(data_dir: str, package: str, name: str) -> list[tuple]:
+    """The rows that the plain SQL of a ready-made query gives."""
+    with connect(data_dir) as connection:
+        return connection.sql(plain_sql(package, name)).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     numbers = [value for value in row if isinstance(value, float)]
@@ -55,10 +61,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, query: str, data_dir: str) -> None:
-    """The DataFrame has the column names, types and rows of the complete DuckDB query."""
+def assert_matches_sql(actual: DataFrame, query: str, data_dir: str) -> int:
+    """The DataFrame has the columns, types and rows of the DuckDB query; returns how many rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(query)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)

@@ -1,14 +1,18 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark sessions and the data folders that the tests share."""
 
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests.shop import odd_shop, write_shop
 from tillhouse import Lakehouse, RawData, build_session
+from tillhouse.plans.history import load_history
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -17,49 +21,49 @@ def spark(tmp_path_factory):
         "tillhouse-tests",
         "local[*]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             # The clocks of this zone jump on 2024-03-10, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
+            # Thousands of tiny jobs spend their time starting up, which these settings shorten.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for the length of one test."""
-    previous = {}
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that plans as for large inputs: no broadcasts, and no merged shuffle partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
-    def change(settings):
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in previous.items():
-        spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
-@pytest.fixture
-def like_a_cluster(configure):
-    """Plan as for large inputs: nothing is broadcast, and shuffles keep all their partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(scope="session")
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    """Gives the folder of the sample data at a scale such as 'sf0.01'."""
-    return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
+def large_sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
 @pytest.fixture(scope="session")
@@ -72,11 +76,24 @@ def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty_shop"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def raw(spark, odd_dir):
     return RawData(spark, odd_dir)
 
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lakehouse(spark, str(tmp_path / "lake"))
+    return Lakehouse(spark, tmp_path / "lake")
+
+
+@pytest.fixture(scope="session")
+def loaded_root(raw, tmp_path_factory):
+    root = tmp_path_factory.mktemp("loaded")
+    load_history(raw, Lakehouse(raw.spark, root))
+    return root
+
+
+@pytest.fixture
+def loaded(spark, loaded_root, tmp_path):
+    """A lakehouse of the test's own that holds the history of the odd shop."""
+    return Lakehouse(spark, shutil.copytree(loaded_root, tmp_path / "loaded"))

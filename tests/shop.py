@@ -74,6 +74,16 @@ def write_file(path: Path, rows: Sequence[tuple], schema: StructType | str = sch
     pq.write_table(_arrow_table(rows, schema), path)
 
 
+def write_parts(
+    folder: Path, rows: Sequence[tuple], n_parts: int, schema: StructType = schemas.SALES
+) -> list[str]:
+    """Deal the rows out over several files, and return the names of the files."""
+    names = [f"part_{part}.parquet" for part in range(n_parts)]
+    for part, name in enumerate(names):
+        write_file(folder / name, rows[part::n_parts], schema)
+    return names
+
+
 def write_shop(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write all inputs of a shop; those that are not given are empty."""
     for name, schema in SCHEMAS.items():

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillhouse.registry import PACKAGES, all_queries, queries_of
 from tillhouse.plain_sql import plain_sql
+from tillhouse.registry import PACKAGES, all_queries, queries_of
 
 # These estimate, sample, learn or choose a file layout, and have tests of their own.
 WITHOUT_SQL = [
@@ -22,32 +25,40 @@ WITHOUT_SQL = [
     "silver_compaction",
     "stockout_prediction",
 ]
-
-exact_queries = pytest.mark.parametrize(
-    ("package", "name"),
-    [(pkg, name) for pkg in PACKAGES for name in queries_of(pkg) if name not in WITHOUT_SQL],
-)
-
-
-def check(spark, package, name, data_dir):
-    result = queries_of(package)[name](spark, data_dir)
-    assert_matches_sql(result, plain_sql(package, name), data_dir)
-    return result
+PACKAGE_OF = {name: package for package in PACKAGES for name in queries_of(package)}
 
 
-@exact_queries
-def test_sample_data(spark, sample_dir, package, name):
-    check(spark, package, name, sample_dir("sf0.001"))
+def check(spark, name, data_dir):
+    result = all_queries()[name](spark, data_dir)
+    n_rows = assert_matches_sql(result, plain_sql(PACKAGE_OF[name], name), data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    return n_rows
 
 
-@exact_queries
-def test_odd_rows(spark, like_a_cluster, odd_dir, package, name):
-    assert not check(spark, package, name, odd_dir).isEmpty()
+@pytest.fixture(scope="module")
+def checks(request, spark, cluster):
+    """Runs the selected checks a few at a time, since one small query leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, data): pool.submit(
+            check, cluster if data == "odd_dir" else spark, name, request.getfixturevalue(data)
+        )
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@exact_queries
-def test_no_rows(spark, empty_dir, package, name):
-    check(spark, package, name, empty_dir)
+@pytest.mark.parametrize("data", ["small_sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in PACKAGE_OF if name not in WITHOUT_SQL])
+def test_query_matches_its_sql(checks, name, data):
+    n_rows = checks[name, data].result()
+    assert n_rows > 0 or data != "odd_dir"
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
