@@ -25,7 +25,7 @@ from tillhouse.sources.lakehouse import (
 )
 
 SALE = (1, "2024-03-08 10:00:00", 1, 1, 2, 0.0)
-SALE_DDL = schemas.SALES.toDDL()
+SALE_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.SALES)
 
 
 @pytest.fixture
@@ -183,7 +183,7 @@ def test_a_new_column_is_added_only_on_request(loaded, landing, folder):
 
 @pytest.mark.parametrize("names", [["bad"], ["part_0.parquet", "bad"]])
 def test_a_file_that_changes_a_type_is_refused(loaded, landing, folder, names):
-    write_file(folder / "bad", [(*SALE[:5], "none")], SALE_DDL.replace("DOUBLE", "STRING"))
+    write_file(folder / "bad", [(*SALE[:5], "none")], SALE_DDL.replace("double", "string"))
     before = versions(loaded)
     with pytest.raises(schemas.SchemaConflict):
         incremental.load_sales_files(loaded, landing, names, new_columns=True)
