@@ -147,6 +147,13 @@ def test_a_sample_fills_each_quota_and_ignores_the_order_of_rows(spark, cluster,
     assert Counter(draw(spark, rows, seed=2)) != Counter(sample)
 
 
+def test_a_reserve_that_proves_too_small_changes_nothing(spark):
+    rows = spark.range(3000).selectExpr("id % 300 AS stratum", "id AS value")
+    ample, scant = (stratified_sample(rows, ["stratum"], 10, 0, reserve) for reserve in (32, 0))
+    assert ample.count() == 300
+    assert_same_rows(scant, ample)
+
+
 def test_each_copy_of_a_row_has_its_own_chance_to_be_drawn(spark):
     rows = spark.range(60_000).selectExpr("0 AS stratum", "if(id % 3 = 0, -1, id) AS value")
     n_copies = stratified_sample(rows, ["stratum"], 100, seed=0).where("value = -1").count()

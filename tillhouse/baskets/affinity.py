@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.itemsets import frequent_itemsets, item_columns
-from tillhouse.operators.joins import lookup_table
 from tillhouse.plans.cleaning import timed_sales
 from tillhouse.session import materialize
 
+_BASKET = ["customer_id", "sale_time"]
+
 
 def basket_contents(sales: DataFrame) -> DataFrame:
-    """The distinct products (`item`) of each `basket`: one customer at one exact time."""
+    """The distinct products (`item`) of each basket: one customer at one exact time."""
     known = sales.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    lines = timed_sales(known).select("customer_id", "sale_time", "product_id").distinct()
-    basket = F.struct("customer_id", "sale_time")
-    return materialize(lines.select(basket.alias("basket"), F.col("product_id").alias("item")))
+    lines = timed_sales(known).select(*_BASKET, F.col("product_id").alias("item"))
+    return materialize(lines.distinct())
 
 
 def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that share at least `min_baskets` baskets, with the baskets of each and of both."""
     singles, pairs = frequent_itemsets(contents, min_baskets, max_size=2)
-    singles = lookup_table(singles)
+    singles = materialize(singles)
     return (
         pairs.toDF("product_a", "product_b", "n_both")
         .join(singles.toDF("product_a", "n_a"), "product_a")
@@ -37,7 +37,7 @@ def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
 def product_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs bought together, with the `lift`: how many times more often than by chance."""
     contents = basket_contents(sales)
-    n_baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()
+    n_baskets = contents.agg(F.count_distinct(*_BASKET).cast("double")).scalar()
     lift = F.col("n_both") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
     return pair_counts(contents, min_baskets).withColumn("lift", lift)
 
@@ -69,7 +69,7 @@ def product_groups(sales: DataFrame, min_baskets: int = 3, one_in: int = 40) ->
     with_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     links = pair_counts(contents, min_baskets).where(one_in * F.col("n_both") >= with_either)
     members = smallest_connected(links, "product_a", "product_b").toDF("product_id", "group_id")
-    followers = lookup_table(members.groupBy("group_id").count())
+    followers = materialize(members.groupBy("group_id").count())
     return (
         contents.select(F.col("item").alias("product_id"))
         .distinct()

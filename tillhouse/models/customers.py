@@ -32,7 +32,7 @@ def cluster_customers(behaviour: DataFrame, n_clusters: int = 5, seed: int = 0)
 
 
 def _habits(sales: DataFrame, customers: DataFrame, period_days: int) -> DataFrame:
-    """Each customer's purchases before the last period (`periods_back` 1) and the one before (2)."""
+    """Each customer's habits before the last period (`periods_back` 1) and the one before (2)."""
     _, last_day = sales_period(sales)
     cutoff = F.date_sub(last_day, F.col("periods_back") * period_days - 1)
     age = F.col("age")

@@ -1,4 +1,4 @@
-"""How demand responds to the price rule, and the factors that would earn the most.
+"""How demand responds to the price rule.
 
 The rule itself is the experiment: as its stock rises and falls, every product is offered at up
 to three prices. Each product is compared only with itself.
@@ -6,27 +6,15 @@ to three prices. Each product is compared only with itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY
-from tillhouse.functions.pricing import (
-    OVERSTOCK_FACTOR,
-    SCARCE_FACTOR,
-    comparable_money,
-    price_factor,
-)
+from tillhouse.functions.pricing import price_factor
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.plans.cleaning import priced_products
 from tillhouse.plans.enrichment import with_product
 from tillhouse.plans.product_days import counted_days_with_demand
 from tillhouse.session import materialize
 
-PRESENT_SURCHARGE_PCT = round(100 * (SCARCE_FACTOR - 1))
-PRESENT_MARKDOWN_PCT = round(100 * (1 - OVERSTOCK_FACTOR))
-
 
 def _is_on_offer() -> Column:
     return (F.col("stock_level") > 0) & F.col("reorder_level").isNotNull()
@@ -58,54 +46,18 @@ def category_elasticity(sales: DataFrame, products: DataFrame, inventory: DataFr
     )
 
 
-def _offer_days(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The days on offer, with their factor, the stock drawn, and the stock per day left to wait."""
-    stock = F.col("stock_level")
-    forward = Window.partitionBy("product_id").orderBy(DAY)
-    later = (
-        Window.partitionBy("product_id")
-        .orderBy(F.desc(DAY))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    drawn = (F.lag(stock).over(forward) - stock) / F.datediff(DAY, F.lag(DAY).over(forward))
-    next_delivery = F.min(F.when(F.col("drawn") < 0, F.col(DAY))).over(later)
-    return (
-        counted_days_with_demand(sales, inventory)
-        .withColumn("drawn", drawn)
-        .withColumn("ration", stock / F.coalesce(F.datediff(next_delivery, DAY), F.lit(1)))
-        .where(_is_on_offer())
-        .select("product_id", price_factor().alias("factor"), "demand", "drawn", "ration")
-    )
-
-
-def _demand_curves(days: DataFrame, products: DataFrame) -> DataFrame:
-    """A line for each product: demand = rate * (1 + sensitivity * (factor - mean_factor)).
+def _category_slopes(own: DataFrame) -> DataFrame:
+    """Per category: the usual slope, the noise of a day, and the true variety among its products.
 
-    A product's own slope is noisy, so it is shrunk towards that of its category, the more the
-    less evidence it has and the more alike the category's products are (DerSimonian and Laird).
+    These are the moment estimates of DerSimonian and Laird (1986).
     """
-    rate = F.avg("demand")
-    own = materialize(
-        with_product(
-            days.groupBy("product_id").agg(
-                F.count("*").alias("n_days"),
-                rate.alias("rate"),
-                F.avg("factor").alias("mean_factor"),
-                F.avg(F.when(F.col("drawn") >= 0, F.col("drawn"))).alias("daily_draw"),
-                F.try_divide(F.regr_slope("demand", "factor"), rate).alias("slope"),
-                F.try_divide(F.var_samp("demand"), rate).alias("dispersion"),
-                (rate * F.regr_sxx("demand", "factor")).alias("evidence"),
-            ),
-            products,
-        ).drop("product_name", "supplier_id")
-    )
     slope, evidence = F.col("slope"), F.col("evidence")
     total = F.sum(evidence)
     mean = F.sum(evidence * slope) / total
     noise = F.sum(evidence * F.col("dispersion")) / total
     excess = F.sum(evidence * slope * slope) - total * mean * mean - (F.count("*") - 1) * noise
     variety = F.try_divide(excess, total - F.sum(evidence * evidence) / total)
-    categories = materialize(
+    return (
         own.where((evidence > 0) & slope.isNotNull())
         .groupBy("category")
         .agg(
@@ -114,79 +66,34 @@ def _demand_curves(days: DataFrame, products: DataFrame) -> DataFrame:
             F.greatest(F.when(F.count("*") > 1, variety), F.lit(0.0)).alias("variety"),
         )
     )
-    signal = F.col("variety") * evidence
-    trust = F.try_divide(signal, signal + F.col("noise"))
-    shrunk = F.col("usual_slope") + F.zeroifnull(trust * (slope - F.col("usual_slope")))
-    # Demand is not believed to rise with the price.
-    sensitivity = F.least(shrunk, F.lit(0.0))
-    return join_null_safe(own, categories, ["category"]).withColumn("sensitivity", sensitivity)
 
 
-def _expected_revenue(change_pct: int) -> Column:
-    """One day's revenue at a changed price, from the shop's usual share of the day's ration."""
-    factor = 1 + change_pct / 100
-    demand = F.col("rate") * (1 + F.col("sensitivity") * (factor - F.col("mean_factor")))
-    shop_share = F.least(F.try_divide("rate", "daily_draw"), F.lit(1.0))
-    units = F.least(F.greatest(demand, F.lit(0.0)), shop_share * F.col("ration"))
-    return units * factor * F.col("base_price")
+def demand_curves(counted_days: DataFrame, products: DataFrame) -> DataFrame:
+    """A line for each product: daily demand = rate * (1 + sensitivity * (factor - mean_factor)).
 
-
-def optimize_price_factors(
-    sales: DataFrame,
-    products: DataFrame,
-    inventory: DataFrame,
-    surcharges_pct: Sequence[int] = range(0, 31, 5),
-    markdowns_pct: Sequence[int] = range(0, 21, 5),
-) -> DataFrame:
-    """For each priced product, the surcharge and markdown with the most expected revenue.
-
-    Each choice is tried on the product's own scarce or overstocked days. Sales there follow its
-    demand curve, but only as far as the stock lasts until the next delivery, so a surcharge pays
-    where the product would sell out anyway. The choices stay near the observed prices because
-    the curves are not known beyond them. Without evidence a product keeps the present rule.
-
-    `sensitivity` is the relative change in demand per relative change in price. The two revenues
-    are expected over the `n_days` observed, before discounts.
+    A product's own slope is noisy, so it is shrunk towards that of its category, the more the
+    less evidence it has and the more alike the category's products are. A category in which no
+    price ever changed gets no lines.
     """
-
-    def revenue_on(days_with_factor: float, change_pct: int) -> Column:
-        on_those_days = F.when(F.col("factor") == days_with_factor, _expected_revenue(change_pct))
-        return F.zeroifnull(F.sum(on_those_days))
-
-    def best(days_with_factor: float, sign: int, choices: Sequence[int], present: int) -> Column:
-        outcomes = [
-            F.struct(
-                comparable_money(revenue_on(days_with_factor, sign * pct)).alias("revenue"),
-                F.lit(-abs(pct - present)).alias("closeness"),
-                F.lit(pct).alias("pct"),
-            )
-            for pct in sorted({*choices, present})
-        ]
-        return F.array_max(F.array(*outcomes))
-
-    def plan(surcharges: Sequence[int], markdowns: Sequence[int]) -> tuple[Column, Column, Column]:
-        scarce = best(SCARCE_FACTOR, 1, surcharges, PRESENT_SURCHARGE_PCT)
-        overstock = best(OVERSTOCK_FACTOR, -1, markdowns, PRESENT_MARKDOWN_PCT)
-        revenue = scarce["revenue"] + overstock["revenue"] + revenue_on(1.0, 0)
-        return scarce["pct"], overstock["pct"], revenue
-
-    days = materialize(_offer_days(sales, inventory))
-    surcharge, markdown, revenue = plan(surcharges_pct, markdowns_pct)
-    *_, present_revenue = plan([], [])
-    chosen = (
-        days.join(_demand_curves(days, products), "product_id")
-        .groupBy("product_id", "n_days", "sensitivity")
+    rate, factor = F.avg("demand"), price_factor()
+    per_product = (
+        counted_days.where(_is_on_offer())
+        .groupBy("product_id")
         .agg(
-            surcharge.alias("surcharge_pct"),
-            markdown.alias("markdown_pct"),
-            present_revenue.alias("present_revenue"),
-            revenue.alias("optimized_revenue"),
+            F.count("*").alias("n_days"),
+            rate.alias("rate"),
+            F.avg(factor).alias("mean_factor"),
+            F.try_divide(F.regr_slope("demand", factor), rate).alias("slope"),
+            F.try_divide(F.var_samp("demand"), rate).alias("dispersion"),
+            (rate * F.regr_sxx("demand", factor)).alias("evidence"),
         )
     )
-    present_rule = {"surcharge_pct": PRESENT_SURCHARGE_PCT, "markdown_pct": PRESENT_MARKDOWN_PCT}
-    return (
-        priced_products(products)
-        .select("product_id", "category", "base_price")
-        .join(chosen, "product_id", "left")
-        .fillna({"n_days": 0, **present_rule})
+    own = materialize(with_product(per_product, products).select(*per_product.columns, "category"))
+    signal = F.col("variety") * F.col("evidence")
+    trust = F.try_divide(signal, signal + F.col("noise"))
+    shrunk = F.col("usual_slope") + F.zeroifnull(trust * (F.col("slope") - F.col("usual_slope")))
+    # Demand is not believed to rise with the price.
+    sensitivity = F.least(shrunk, F.lit(0.0)).alias("sensitivity")
+    return join_null_safe(own, materialize(_category_slopes(own)), ["category"]).select(
+        "product_id", "n_days", "rate", "mean_factor", sensitivity
     )

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import customers, demand, price_response, recommendations, stockouts
+from tillhouse.models import (
+    customers,
+    demand,
+    price_factors,
+    price_response,
+    recommendations,
+    stockouts,
+)
 from tillhouse.plans.cleaning import dated_sales
 from tillhouse.plans.enrichment import enrich
 from tillhouse.reporting.customers import buying_behaviour
@@ -26,7 +33,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_factor_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the surcharge and markdown that earn the most from its limited stock."""
     raw = RawData(spark, data_dir)
-    return price_response.optimize_price_factors(raw.sales, raw.products, raw.inventory)
+    return price_factors.optimize_price_factors(raw.sales, raw.products, raw.inventory)
 
 
 def stockout_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.baskets.affinity import product_pairs
 from tillhouse.functions.dates import DAY
-from tillhouse.operators.joins import lookup_table
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.sequences import count_up_to
 from tillhouse.plans.cleaning import dated_sales, priced_products
@@ -43,75 +42,96 @@ def _companions(purchases: DataFrame) -> DataFrame:
     ]
     pairs = product_pairs(purchases).where(F.col("lift") >= _MIN_LIFT)
     rules = pairs.select(F.inline(F.array(*directions)))
-    return lookup_table(rules.where(F.col("chance") >= _MIN_CONFIDENCE))
+    return materialize(rules.where(F.col("chance") >= _MIN_CONFIDENCE))
 
 
-def _bonuses(owned: DataFrame, buyers: DataFrame, companions: DataFrame) -> DataFrame:
-    pull = (
-        owned.join(companions, "product_id")
-        .groupBy("customer_id", F.col("companion").alias("product_id"))
-        .agg(F.sum(F.col("n_before") * F.col("chance")).alias("pull"))
-    )
-    bonus = _TASTE_WEIGHT * F.col("pull") / (F.col("n_purchases") + _HALF_TRUST)
-    return pull.join(buyers, "customer_id").select(*_PAIR, bonus.alias("bonus"))
+def _chart(owned: DataFrame) -> DataFrame:
+    """The products by `position`, each with its `popularity`: its share of all first purchases."""
+    per_product = owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
+    ranked = with_position(per_product, [], [F.desc("n_buyers"), "product_id"])
+    popularity = F.col("n_buyers") / max(owned.count(), 1)
+    return materialize(ranked.select("product_id", "position", popularity.alias("popularity")))
+
 
+def _buyers(owned: DataFrame, chart: DataFrame, top: int) -> DataFrame:
+    """Per customer: the `weight` of a purchase, and how far down the chart their list can reach.
 
-def _popular_picks(owned: DataFrame, buyers: DataFrame, chart: DataFrame, top: int) -> DataFrame:
-    """For each customer, a stretch of the chart long enough to hold `top` products they lack."""
+    Down to `depth` the chart holds `top` products that they lack. So nothing that scores less
+    than the popularity there, the `floor`, can be listed.
+    """
+    habits = owned.groupBy("customer_id").agg(
+        F.count("*").alias("n_products"),
+        (_TASTE_WEIGHT / (F.sum("n_before") + _HALF_TRUST)).alias("weight"),
+    )
     in_the_way = F.col("position") <= F.col("n_products") + top
-    depths = (
-        owned.join(chart, "product_id")
-        .join(buyers, "customer_id")
-        .groupBy("customer_id")
+    floors = chart.select("position", "popularity").toDF("depth", "floor")
+    return materialize(
+        owned.join(materialize(habits), "customer_id")
+        .join(chart, "product_id")
+        .groupBy("customer_id", "weight")
         .agg((F.count_if(in_the_way) + top).alias("depth"))
+        .join(floors, "depth", "left")
+    )
+
+
+def _candidates(
+    bought: DataFrame, buyers: DataFrame, chart: DataFrame, companions: DataFrame
+) -> DataFrame:
+    """The products that can make a customer's list, with their `score` and `hit`.
+
+    The purchases join the candidates in one aggregation, which both excludes what a customer
+    already has and marks the hits.
+    """
+    popular = count_up_to(buyers, "depth", "position").join(chart, "position")
+    bonus = (F.col("weight") * F.col("n_before") * F.col("chance")).alias("bonus")
+    related = (
+        bought.where(F.col("n_before") > 0)
+        .join(buyers, "customer_id")
+        .join(companions, "product_id")
+        .select("customer_id", F.col("companion").alias("product_id"), bonus, "floor")
+    )
+    return (
+        popular.select(*_PAIR, F.lit(0.0).alias("bonus"), "floor")
+        .unionByName(related)
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum("bonus").alias("bonus"),
+            F.zeroifnull(F.max("floor")).alias("floor"),
+            F.max("n_before").alias("n_before"),
+        )
+        .where(F.col("bonus").isNotNull() & (F.zeroifnull("n_before") == 0))
+        .join(chart, "product_id")
+        .withColumn("score", F.col("popularity") + F.col("bonus"))
+        .where(F.col("score") >= F.col("floor"))
+        .select(*_PAIR, "score", F.isnotnull("n_before").alias("hit"))
     )
-    picks = count_up_to(depths, "depth", "position").join(chart, "position")
-    return picks.select(*_PAIR, F.lit(0.0).alias("bonus"))
 
 
 def recommend_products(
     sales: DataFrame, customers: DataFrame, products: DataFrame, top: int = 10, test_days: int = 14
 ) -> DataFrame:
     """Recommend from the purchases before the last `test_days`; `hit` tells if it came true."""
-    spark = sales.sparkSession
     is_before = F.datediff(sales_period(sales)[1], DAY) >= test_days
     purchases = (
         dated_sales(sales)
         .join(priced_products(products), "product_id", "left_semi")
         .join(customers, "customer_id", "left_semi")
     )
-    counted = purchases.groupBy(*_PAIR).agg(F.count_if(is_before).alias("n_before"))
-    bought, companions = side_by_side(
-        spark, lambda: materialize(counted), lambda: _companions(purchases.where(is_before))
-    )
 
-    owned = bought.where(F.col("n_before") > 0)
-    per_customer = owned.groupBy("customer_id").agg(
-        F.count("*").alias("n_products"), F.sum("n_before").alias("n_purchases")
-    )
-    per_product = owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-    buyers, chart, n_owned = side_by_side(
-        spark,
-        lambda: lookup_table(per_customer),
-        lambda: lookup_table(with_position(per_product, [], [F.desc("n_buyers"), "product_id"])),
-        owned.count,
-    )
+    def who_bought_what() -> tuple[DataFrame, DataFrame, DataFrame]:
+        bought = materialize(purchases.groupBy(*_PAIR).agg(F.count_if(is_before).alias("n_before")))
+        owned = bought.where(F.col("n_before") > 0)
+        chart = _chart(owned)
+        return bought, _buyers(owned, chart, top), chart
 
-    # The purchases join the candidates in one aggregation, which both excludes what a customer
-    # already has and marks the hits.
-    candidates = (
-        _popular_picks(owned, buyers, chart, top)
-        .unionByName(_bonuses(owned, buyers, companions))
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_PAIR)
-        .agg(F.max("bonus").alias("bonus"), F.max("n_before").alias("n_before"))
-        .where(F.col("bonus").isNotNull() & (F.zeroifnull("n_before") == 0))
+    (bought, buyers, chart), companions = side_by_side(
+        sales.sparkSession, who_bought_what, lambda: _companions(purchases.where(is_before))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        candidates.join(chart.drop("position"), "product_id")
-        .withColumn("score", F.col("n_buyers") / max(n_owned, 1) + F.col("bonus"))
+        _candidates(bought, buyers, chart, companions)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= top)
-        .select("customer_id", "position", "product_id", "score", F.isnotnull("n_before").alias("hit"))
+        .select("customer_id", "position", "product_id", "score", "hit")
     )

@@ -62,7 +62,9 @@ def _features(horizon_days: int) -> list[Column]:
     ]
 
 
-def predict_stockouts(inventory: DataFrame, horizon_days: int = 3, test_days: int = 17) -> DataFrame:
+def predict_stockouts(
+    inventory: DataFrame, horizon_days: int = 3, test_days: int = 17
+) -> DataFrame:
     """For the counts of the last `test_days`: the chance of no stock `horizon_days` later.
 
     The model learns from outcomes before those days. Other outlets draw on the same stock, so

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import splittable
 from tillhouse.session import materialize
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Sets grow one item at a time (Eclat; Zaki, 2000): two frequent sets that a baske
 differ only in their last item give a candidate that is one item longer. The rows that share a
 basket and all but the last item are called a *group* here.
 
-A narrow group pairs its few items in place. A wide one, say a shared account in a busy second,
+A narrow group pairs its few items directly. A wide one, say a shared account in a busy second,
 would give a number of pairs that grows with the square of its size, and nearly all of them would
 be too rare. It is pruned first with the prefix filter of set-similarity joins (Chaudhuri, Ganti
 and Kaushik, 2006): each item sits out its `min_baskets - 1` widest groups. A frequent pair still
@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_table
+from tillhouse.operators.sequences import spread
 from tillhouse.session import materialize
 
 NARROW = 64
@@ -30,13 +30,9 @@ def item_columns(size: int) -> list[str]:
 
 
 def _narrow_pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    lists = members.groupBy(*group).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return (
-        lists.where(F.size("items") > 1)
-        .select(*group, "items", F.posexplode("items").alias("place", "a"))
-        .select(*group, "a", F.explode(later_items).alias("b"))
-    )
+    """The pairs of groups that are known to be narrow, so that an item has only a few partners."""
+    lower, higher = (members.select(*group, F.col("item").alias(name)) for name in "ab")
+    return lower.join(higher, group).where(F.col("a") < F.col("b"))
 
 
 def _tiled_pairs(members: DataFrame, group: Sequence[str], narrow: int) -> DataFrame:
@@ -52,9 +48,10 @@ def _tiled_pairs(members: DataFrame, group: Sequence[str], narrow: int) -> DataF
         F.col("items").alias("others"),
         F.col("tile").alias("other_tile"),
         F.explode(F.sequence(F.lit(0).cast("long"), "tile")).alias("tile"),
-    ).repartition(members.sparkSession.sparkContext.defaultParallelism, *group, "tile")
+    )
     return (
-        partners.join(tiles, [*group, "tile"])
+        spread(partners, *group, "tile")
+        .join(tiles, [*group, "tile"])
         .withColumn("x", F.explode("items"))
         .withColumn("y", F.explode("others"))
         .where((F.col("tile") < F.col("other_tile")) | (F.col("x") < F.col("y")))
@@ -64,17 +61,23 @@ def _tiled_pairs(members: DataFrame, group: Sequence[str], narrow: int) -> DataF
 
 def _wide_groups(members: DataFrame, group: Sequence[str], narrow: int) -> DataFrame | None:
     widths = members.groupBy(*group).agg(F.count("*").alias("width"))
-    wide = lookup_table(widths.where(F.col("width") > narrow))
+    wide = materialize(widths.where(F.col("width") > narrow))
     return None if wide.isEmpty() else wide
 
 
 def _pruned_pairs(
-    members: DataFrame, wide_groups: DataFrame, stem: list[str], min_baskets: int, narrow: int
+    members: DataFrame,
+    wide_groups: DataFrame,
+    basket: Sequence[str],
+    stem: Sequence[str],
+    min_baskets: int,
+    narrow: int,
 ) -> DataFrame:
     """Every meeting of items a < b in a group, at least for all the pairs that are frequent."""
-    group = ["basket", *stem]
+    group = [*basket, *stem]
     wide = materialize(members.join(wide_groups, group))
-    widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "basket")
+    widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), *basket)
+    # Spark applies such a small limit before the shuffle, so a common item fills no task.
     sitting_out = materialize(
         wide.withColumn("place", F.row_number().over(widest_first))
         .where(F.col("place") < min_baskets)
@@ -101,10 +104,12 @@ def frequent_itemsets(
 ) -> Iterator[DataFrame]:
     """For each size from 1 to `max_size`, the sets that at least `min_baskets` baskets contain.
 
-    `contents` has the distinct rows (`basket`, `item`) and is read more than once. Each result
-    has the `item_columns` of its size and `n_baskets`. `narrow` affects only the speed.
+    `contents` has distinct rows of an `item` and the columns that name its basket, and is read
+    more than once. Each result has the `item_columns` of its size and `n_baskets`. `narrow`
+    affects only the speed.
     """
-    occurrences = contents.select("basket", F.col("item").alias("item_1"))
+    basket = contents.drop("item").columns
+    occurrences = contents.withColumnRenamed("item", "item_1")
     any_wide = True
     for size in range(1, max_size + 1):
         *stem, last = items = item_columns(size)
@@ -115,15 +120,15 @@ def frequent_itemsets(
             return
         # Nearly every single item is frequent, so pruning by a join pays only from pairs on.
         if stem:
-            frequent = lookup_table(frequent)
+            frequent = materialize(frequent)
             occurrences = occurrences.join(frequent, items, "left_semi")
         yield frequent
 
-        members, group = occurrences.withColumnRenamed(last, "item"), ["basket", *stem]
+        members, group = occurrences.withColumnRenamed(last, "item"), [*basket, *stem]
         # Groups only shrink from one size to the next.
         wide_groups = _wide_groups(members, group, narrow) if any_wide else None
         if any_wide := wide_groups is not None:
-            pairs = _pruned_pairs(members, wide_groups, stem, min_baskets, narrow)
+            pairs = _pruned_pairs(members, wide_groups, basket, stem, min_baskets, narrow)
         else:
             pairs = _narrow_pairs(members, group)
         occurrences = pairs.withColumnsRenamed({"a": last, "b": f"item_{size + 1}"})

@@ -1,4 +1,4 @@
-"""Joins in which null is a value of its own, and joins to sides of a measured size."""
+"""Joins in which null is a value of its own, and joins that stay splittable under skew."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import scratch_folder
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,13 +17,10 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store the usually small side of a join in the shared folder, so that Spark knows its size.
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate by the join key, made fit to be joined to a side in which one key is hot.
 
-    Spark cannot foresee the size of an aggregate, and would shuffle the large side before finding
-    out. Stored rows are broadcast if they lie within `spark.sql.autoBroadcastJoinThreshold`.
-    Beyond it they take part in an ordinary join, which Spark splits where it is skewed.
+    Spark splits a skewed join only if both sides come straight from a shuffle. Such an aggregate
+    is already partitioned by the key, and would not get one.
     """
-    folder = scratch_folder(rows.sparkSession, "lookup")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return aggregate.hint("rebalance")

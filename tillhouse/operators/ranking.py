@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.session import materialize
 
 _HEATS = 512
@@ -31,34 +32,32 @@ def with_running_totals(
     # Slice boundaries come from a sample, so they are fixed by storing the sliced rows.
     sliced = materialize(
         rows.repartitionByRange(*groups, *order).withColumns(
-            {"_group": F.struct(*groups), "_slice": F.spark_partition_id(), **totals}
+            {"_slice": F.spark_partition_id(), **totals}
         )
     )
+    piece = [*groups, "_slice"]
     earlier_slices = (
-        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carry = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in totals))
     # Only the first group of a slice can continue from an earlier one: one row per slice at most.
     carried = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(*piece)
         .agg(*(F.sum(name).alias(name) for name in totals))
-        .select("_group", "_slice", carry.alias("_carry"))
+        .select(*piece, carry.alias("_carry"))
         .where(F.col("_carry")[next(iter(totals))].isNotNull())
     )
     within_slice = (
-        Window.partitionBy("_group", "_slice")
+        Window.partitionBy(*piece)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {
-        name: F.sum(name).over(within_slice) + F.coalesce(F.col("_carry")[name], F.lit(0))
+        name: F.sum(name).over(within_slice) + F.zeroifnull(F.col("_carry")[name])
         for name in totals
     }
-    return (
-        sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .withColumns(running)
-        .drop("_group", "_slice", "_carry")
-    )
+    shifted = join_null_safe(sliced, F.broadcast(carried), piece, "left")
+    return shifted.withColumns(running).drop("_slice", "_carry")
 
 
 def with_position(

@@ -7,38 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe, lookup_table
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.sequences import count_up_to
 from tillhouse.session import materialize
 
-_LOTS = 2**62
+_LOTS = 2**53
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
-    """Draw ceil(N / `one_in`) of the N rows of each stratum, with a `weight` that adds up to N.
-
-    Each row gets a lot from a hash of its contents, and the lowest lots win. Copies of a row are
-    numbered first, so that each has its own lot. Only lots in the lowest 2 / `one_in` of the
-    range are ranked; a stratum that has too few of those, a small one, ranks all of its rows.
-    """
+def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row a `_lot` in [0, 1) from a hash of its contents and its number as a `_copy`."""
     copies = count_up_to(rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")), "_n", "_copy")
     # The hash skips nulls, so it is also told where they are.
     nulls = [F.isnull(name) for name in rows.columns]
-    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, *nulls, "_copy"), F.lit(_LOTS))
-    drawn = materialize(copies.select(*rows.columns, "_copy", lot.alias("_lot")))
-
-    is_low = F.col("_lot") < min(2 * _LOTS // one_in, _LOTS)
-    quotas = drawn.groupBy(*strata).agg(
-        F.count("*").alias("_size"),
-        F.expr(f"(count(*) + {one_in - 1}) div {one_in}").alias("_quota"),
-        F.count_if(is_low).alias("_n_low"),
-    )
-    contenders = join_null_safe(drawn, lookup_table(quotas), strata).where(
-        is_low | (F.col("_n_low") < F.col("_quota"))
-    )
+    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, *nulls, "_copy"), F.lit(_LOTS)) / _LOTS
+    return copies.select(*rows.columns, "_copy", lot.alias("_lot"))
+
+
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int, reserve: int = 32
+) -> DataFrame:
+    """Draw ceil(N / `one_in`) of the N rows of each stratum, with a `weight` that adds up to N.
+
+    The lowest lots win, and each copy of a row has its own. Only the low end is stored and
+    ranked: about twice the quota plus `reserve` rows. If that leaves a stratum short, which
+    happens to fewer than one in a million, the reserve grows. It never affects who is drawn.
+    """
+    size, quota = F.col("_size"), F.col("_quota")
+    sizes = rows.groupBy(*strata).agg(F.count("*").alias("_size"))
+    quotas = materialize(sizes.withColumn("_quota", F.ceil(size / one_in)))
+    lots = join_null_safe(_with_lots(rows, seed), quotas, strata)
+    while True:
+        contenders = materialize(lots.where(F.col("_lot") * size < 2 * quota + reserve))
+        filled = join_null_safe(quotas, contenders.groupBy(*strata).count(), strata, "left")
+        if filled.where(F.zeroifnull("count") < quota).isEmpty():
+            break
+        reserve = 8 * reserve + 1
     return (
         with_position(contenders, strata, ["_lot", "_copy", *rows.columns], "_position")
-        .where(F.col("_position") <= F.col("_quota"))
-        .select(*rows.columns, (F.col("_size") / F.col("_quota")).alias("weight"))
+        .where(F.col("_position") <= quota)
+        .select(*rows.columns, (size / quota).alias("weight"))
     )

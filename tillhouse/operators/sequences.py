@@ -1,4 +1,4 @@
-"""Repeating rows any number of times."""
+"""Multiplying rows without leaving the work to a few tasks."""
 
 from __future__ import annotations
 
@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply; Spark would merge them by their present size."""
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
 def count_up_to(rows: DataFrame, limit: str, name: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row with the numbers from 1 to its `limit`, which is at least 1, as `name`.
 
     A row with a large limit is first cut into chunks, which are spread over the cluster.
     """
     one, is_large = F.lit(1).cast("long"), F.col(limit) > chunk
-    chunks = (
-        rows.where(is_large)
-        .withColumn("_from", F.explode(F.sequence(one, limit, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_from")
-    )
+    starts = F.explode(F.sequence(one, limit, F.lit(chunk)))
     numbers = F.sequence("_from", F.least(F.col("_from") + chunk - 1, limit))
     return (
         rows.where(~is_large)
         .withColumn("_from", one)
-        .unionByName(chunks)
+        .unionByName(spread(rows.where(is_large).withColumn("_from", starts), "_from"))
         .withColumn(name, F.explode(numbers))
         .drop("_from")
     )

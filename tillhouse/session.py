@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -19,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash the catalog or stock side where its partitions prove small, so sales need no sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Filter stored stock by the products of a new sales file before it is shuffled.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
 }
 
 
@@ -63,9 +68,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -75,9 +79,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
+
+    Spark then also knows their size, which it cannot foresee for an aggregate. As the side of a
+    join they are broadcast if they lie within `spark.sql.autoBroadcastJoinThreshold`. Beyond it
+    they take part in an ordinary join, which Spark splits where it is skewed.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
