@@ -14,7 +14,8 @@ from tests.shop import NAN, frame
 from tillhouse.functions.dates import DAY, sale_day, sale_time, stock_day
 from tillhouse.plans import cleaning, gold
 from tillhouse.plans.enrichment import SILVER_COLUMNS, enrich
-from tillhouse.sources.schemas import INVENTORY, PRODUCTS, SALES, SchemaConflict
+from tillhouse.reporting.customers import buying_behaviour
+from tillhouse.sources.schemas import CUSTOMERS, INVENTORY, PRODUCTS, SALES, SchemaConflict
 
 FIFTH = date(2024, 3, 5)
 
@@ -106,7 +107,8 @@ def test_sales_of_unknown_or_unpriced_products_drop_out(spark):
 
 
 def test_discount_is_a_fraction_and_odd_terms_count_as_they_are(spark):
-    cases = [(3, 0.1, 270.0), (-1, 0.0, -100.0), (1, 1.5, -50.0), (None, 0.0, None), (1, None, None)]
+    cases = [(3, 0.1, 270.0), (-1, 0.0, -100.0), (1, 1.5, -50.0)]
+    cases += [(None, 0.0, None), (1, None, None)]
     priced = silver(spark, [(1, "2024-03-05", 1, 1, *case[:2]) for case in cases])
     assert_same_rows(priced.select("quantity", "discount", "total_sale_amount"), cases)
 
@@ -121,3 +123,9 @@ def test_sales_cannot_bring_their_own_price(raw):
     sales = cleaning.valid_sales(raw.sales).selectExpr("*", "1.0 AS base_price")
     with pytest.raises(SchemaConflict, match="base_price"):
         enrich(sales, raw.products, raw.inventory)
+
+
+def test_recency_ignores_later_sales_to_unknown_customers(spark):
+    sales = [(1, "2024-03-01", 1, 1), (1, "2024-03-05", 1, 2), (1, "2024-03-09", 1, 999)]
+    behaviour = buying_behaviour(silver(spark, sales), frame(spark, [(1,), (2,)], CUSTOMERS))
+    assert_same_rows(behaviour.select("customer_id", "recency_days"), [(1, 4), (2, 0)])

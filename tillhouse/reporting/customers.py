@@ -14,7 +14,10 @@ SCORES = 5
 
 
 def buying_behaviour(silver_sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """`recency_days`, `frequency` (distinct days) and `monetary` of each known buying customer."""
+    """`recency_days`, `frequency` (distinct days) and `monetary` of each known buying customer.
+
+    Recency is counted to the last day on which any of them bought.
+    """
     buyers = materialize(
         silver_sales.where(F.col(DAY).isNotNull())
         .groupBy("customer_id")
@@ -23,9 +26,10 @@ def buying_behaviour(silver_sales: DataFrame, customers: DataFrame) -> DataFrame
             F.count_distinct(DAY).alias("frequency"),
             F.zeroifnull(F.sum("total_sale_amount")).alias("monetary"),
         )
+        .join(customers.select("customer_id", "segment"), "customer_id")
     )
     today = buyers.agg(F.max("last_day")).scalar()
-    return buyers.join(customers, "customer_id").select(
+    return buyers.select(
         "customer_id",
         "segment",
         days_between("last_day", today).alias("recency_days"),
@@ -85,13 +89,14 @@ def cohort_retention(silver_sales: DataFrame) -> DataFrame:
             F.count("*").alias("n_active"), F.sum("revenue").alias("revenue")
         )
     )
+    mondays = F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))
     all_weeks = (
         active.where(F.col("week") == F.col("cohort_week"))
         .withColumn("last_week", active.agg(F.max("week")).scalar())
         .select(
             "cohort_week",
             F.col("n_active").alias("cohort_size"),
-            F.explode(F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week"),
+            F.explode(mondays).alias("week"),
         )
     )
     return (

@@ -2,7 +2,7 @@ WITH buyers AS (
     SELECT
         customer_id,
         segment,
-        (SELECT max(sales_date_only) FROM dated_silver) - max(sales_date_only) AS recency_days,
+        max(max(sales_date_only)) OVER () - max(sales_date_only) AS recency_days,
         count(DISTINCT sales_date_only) AS frequency,
         coalesce(sum(total_sale_amount), 0) AS monetary
     FROM dated_silver JOIN raw_customers USING (customer_id)
