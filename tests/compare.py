@@ -37,6 +37,11 @@ def expected_rows(data_dir: str, package: str, name: str) -> list[tuple]:
         return connection.sql(plain_sql(package, name)).fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action on `rows`, the plan that was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
     numbers = [value for value in row if isinstance(value, float)]

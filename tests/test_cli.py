@@ -57,6 +57,15 @@ def test_watch_catches_up_with_the_landing_folder(run, loaded, odd_dir, tmp_path
     assert_same_rows(loaded.read(GOLD_SALES_DAILY), expected)
 
 
+def test_follow_keeps_a_live_table_and_asks_for_its_feeds(run, loaded, odd_dir):
+    command = ("follow", "current_stock", "--lake", loaded.root)
+    with pytest.raises(SystemExit, match="needs --counts"):
+        run(*command)
+    run(*command, "--counts", Path(odd_dir, "inventory_updates.parquet"))
+    expected = expected_rows(odd_dir, "streaming", "stream_inventory_risk")
+    assert_same_rows(loaded.read("current_stock").drop("update_id"), expected)
+
+
 def test_ready_made_queries_are_listed_and_can_be_stored(run, spark, odd_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
     run("query", "dq_rule_counts", "--raw", odd_dir, "--output", tmp_path / "counts")

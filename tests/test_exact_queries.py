@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tillhouse.plain_sql import plain_sql
 from tillhouse.registry import PACKAGES, all_queries, queries_of
 
@@ -31,8 +31,7 @@ PACKAGE_OF = {name: package for package in PACKAGES for name in queries_of(packa
 def check(spark, name, data_dir):
     result = all_queries()[name](spark, data_dir)
     n_rows = assert_matches_sql(result, plain_sql(PACKAGE_OF[name], name), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
     return n_rows
 
 

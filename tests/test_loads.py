@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import ask, assert_same_rows, expected_rows
+from tests.compare import ask, assert_same_rows, expected_rows, plan_of
 from tests.faults import stops_before_publishing, versions
 from tests.shop import frame, odd_shop, write_file, write_parts, write_shop
 from tillhouse import Lakehouse, Landing, RawData
 from tillhouse.functions.dates import DAY
 from tillhouse.plans import gold, incremental, notices, queries
-from tillhouse.plans.compaction import compact
+from tillhouse.plans.compaction import compact, compact_silver
 from tillhouse.plans.history import control_totals, load_history
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import (
@@ -229,6 +230,39 @@ def test_compaction_changes_no_row_and_later_appends_work(loaded, landing, asser
     assert_fully_loaded(loaded)
 
 
+def test_compaction_leaves_large_files_alone(spark, loaded):
+    def append(n_sales):
+        sales = frame(spark, [(sale, *SALE[1:]) for sale in range(n_sales)], schemas.SALES)
+        return set(incremental.append_sales(loaded, sales).read(["2024-03-08"]).inputFiles())
+
+    large = append(20_000)
+    append(1)
+    gold.refresh_sales_daily(loaded)
+    append(2)
+    assert compact_silver(loaded, small_bytes=20_000) == ["2024-03-08"]
+    files = append(0)
+    assert large < files and len(files - large) == 1
+    day = gold.refresh_sales_daily(loaded).read().where(f"{DAY} = '2024-03-08'").first()
+    assert day.units_sold == 2 * 20_003
+
+
+def test_a_small_load_filters_a_large_stock_table_before_shuffling_it(spark, loaded, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 1)
+    sales = Landing(session, landing.folder.uri).read(landing.names())
+    priced = incremental.price_new_sales(Lakehouse(session, loaded.root), sales)
+    assert re.search(r"Filter .*inventory_date.*might_contain", plan_of(priced))
+
+
+def test_dashboards_can_keep_the_spelling_of_the_export(spark, raw, tmp_path, odd_dir):
+    load_history(raw, Lakehouse(spark, tmp_path / "lake", "export_spelling", camel_case=True))
+    daily = spark.sql("SELECT * FROM export_spelling.gold_sales_daily")
+    assert daily.columns == ["SalesDateOnly", "DailyRevenue", "UnitsSold", "AverageSellingPrice"]
+    assert_same_rows(daily, expected_rows(odd_dir, "plans", "gold_sales_daily"))
+    assert "ProductID" in spark.table("export_spelling.gold_inventory_risk").columns
+
+
 def test_the_compacted_layout_accounts_for_every_sale(spark, odd_dir):
     figures = "sales_date_only, count(*), sum(quantity), sum(total_sale_amount), 1"
     expected = ask(odd_dir, f"SELECT {figures} FROM loaded GROUP BY 1")

@@ -31,9 +31,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_default_settings_give_way_and_leave_no_trace(spark):
     session = spark.newSession()
     session.conf.set("shop.given", "given")
-    with default_settings(session, {"shop.given": "default", "shop.open": "default"}):
-        assert [session.conf.get(key) for key in ("shop.given", "shop.open")] == ["given", "default"]
-    assert [session.conf.get(key, None) for key in ("shop.given", "shop.open")] == ["given", None]
+    defaults = {"shop.given": "default", "shop.open": "default"}
+    with default_settings(session, defaults):
+        assert [session.conf.get(key) for key in defaults] == ["given", "default"]
+    assert [session.conf.get(key, None) for key in defaults] == ["given", None]
 
 
 def test_a_failure_is_raised_once_the_other_jobs_have_finished(spark):

@@ -11,6 +11,7 @@ from tests.compare import ask, assert_same_rows, expected_rows
 from tests.faults import stops_before_publishing, versions
 from tests.shop import frame, odd_shop, write_file, write_parts
 from tillhouse import Landing
+from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.merges import upsert_inventory
 from tillhouse.plans.silver import publish_price_inputs
 from tillhouse.sources import schemas
@@ -74,6 +75,18 @@ def test_sales_reach_silver_and_gold_exactly_once(loaded, feed, run_with_stops,
     assert versions(loaded) == before
 
 
+def test_a_stream_merges_its_small_files_and_gold_stays_current(spark, corner_shop, tmp_path):
+    write_parts(tmp_path / "in", [(1, str(at(9)), 1, 1, 1, 0.0)] * 5, 5)
+    arriving = read_feed(spark, tmp_path / "in", schemas.SALES, files_per_batch=1)
+    sales.stream_into_silver(corner_shop, arriving, compact_after=3).awaitTermination()
+    assert len(corner_shop.read(SILVER_SALES).inputFiles()) == 1
+    assert_same_rows(corner_shop.read(GOLD_SALES_DAILY), [(date(2024, 3, 8), 500.0, 5, 100.0)])
+
+    before = versions(corner_shop)
+    refresh_sales_daily(corner_shop)
+    assert versions(corner_shop) == before
+
+
 def test_a_running_stream_picks_up_new_files_and_new_stock(spark, corner_shop, tmp_path):
     write_file(tmp_path / "in" / "1.parquet", [(1, str(at(9)), 1, 1, 1, 0.0)])
     arriving = read_feed(spark, tmp_path / "in", schemas.SALES)

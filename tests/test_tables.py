@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import date
 
@@ -107,7 +108,9 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake, rows):
 
 def test_only_folders_that_are_out_of_use_count_as_retired(lake, rows):
     table = lake.open(BY_DAY).replace(rows).replace_partitions(rows.limit(1), [str(MONDAY)])
-    assert table.retired_folders() == []
+    (retired,) = table.retired_folders()
+    assert re.search(f"/write_id=v1-[0-9a-f]+/day={MONDAY}$", retired)
+    assert lake.open(FLAT).retired_folders() == [retired]
     assert len(table.replace(rows).retired_folders()) == 2
 
 

@@ -13,12 +13,24 @@ from tillhouse.quality import rejects
 from tillhouse.registry import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
-from tillhouse.sources.lakehouse import LOADED_FILES, SILVER_SALES, Lakehouse
+from tillhouse.sources.lakehouse import LOADED_FILES, Lakehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.tables import TableSpec
+from tillhouse.streaming import best_sellers, live_pricing, sales, stock
 from tillhouse.streaming.runner import read_feed
-from tillhouse.streaming.sales import stream_announced_files, stream_into_silver
+
+_FEEDS = {"sales": schemas.SALES, "counts": schemas.INVENTORY_UPDATES}
+
+# For each live table: the stream that keeps it, and the feeds that the stream reads.
+_LIVE_TABLES = {
+    sales.DISTINCT_SALES.name: (sales.stream_distinct_sales, ["sales"]),
+    sales.CATEGORY_WINDOWS.name: (sales.stream_window_totals, ["sales"]),
+    best_sellers.SALES_COUNTERS.name: (best_sellers.stream_sales_counters, ["sales"]),
+    stock.DEPLETION_ALERTS.name: (stock.stream_depletion_alerts, ["sales"]),
+    stock.CURRENT_STOCK.name: (stock.stream_current_stock, ["counts"]),
+    live_pricing.LIVE_PRICED_SALES.name: (live_pricing.stream_live_prices, ["sales", "counts"]),
+}
 
 
 def _session() -> SparkSession:
@@ -26,7 +38,7 @@ def _session() -> SparkSession:
 
 
 def _lake(args: Namespace) -> Lakehouse:
-    return Lakehouse(_session(), args.lake, args.database)
+    return Lakehouse(_session(), args.lake, args.database, args.camel_case)
 
 
 def _read(path: str, schema: StructType) -> DataFrame:
@@ -61,13 +73,23 @@ def _watch(args: Namespace) -> None:
     if args.notices:
         notices = read_feed(lake.spark, args.notices, schemas.FILE_ARRIVALS)
         landing = Landing(lake.spark, args.landing)
-        stream = stream_announced_files(lake, landing, notices, args.every)
+        stream = sales.stream_announced_files(lake, landing, notices, args.every)
     else:
-        sales = read_feed(lake.spark, args.landing, schemas.SALES)
-        stream = stream_into_silver(lake, sales, args.every)
+        arriving = read_feed(lake.spark, args.landing, schemas.SALES)
+        stream = sales.stream_into_silver(lake, arriving, args.every)
     stream.awaitTermination()
 
 
+def _follow(args: Namespace) -> None:
+    """Keep one of the live tables up to date from arriving sales or stock counts."""
+    start, needed = _LIVE_TABLES[args.table]
+    if missing := [f"--{feed}" for feed in needed if not getattr(args, feed)]:
+        raise SystemExit(f"{args.table} needs {' and '.join(missing)}.")
+    lake = _lake(args)
+    feeds = [read_feed(lake.spark, getattr(args, feed), _FEEDS[feed]) for feed in needed]
+    start(lake, *feeds, every=args.every).awaitTermination()
+
+
 def _restock(args: Namespace) -> None:
     """Merge stock counts into silver and refresh the risk table."""
     lake, counts = _lake(args), _read(args.counts, schemas.INVENTORY_UPDATES)
@@ -102,7 +124,7 @@ def _gold(args: Namespace) -> None:
 def _compact(args: Namespace) -> None:
     """Rewrite the small files that frequent loads leave behind."""
     lake = _lake(args)
-    days = compaction.compact(lake.open(SILVER_SALES), args.min_writes)
+    days = compaction.compact_silver(lake, args.min_writes)
     compaction.compact(lake.open(LOADED_FILES), args.min_writes)
     print(f"Compacted {len(days)} days.")
 
@@ -143,10 +165,12 @@ def _parser() -> ArgumentParser:
         name, summary = run.__name__.lstrip("_"), _summary(run)
         options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(run=run)
+        add = options.add_argument
         if on_lake:
-            options.add_argument("--lake", required=True, help="root folder of the lakehouse")
-            options.add_argument("--database", help="catalog database in which to show the tables")
-        return options.add_argument
+            add("--lake", required=True, help="root folder of the lakehouse")
+            add("--database", help="catalog database in which to show the tables")
+            add("--camel-case", action="store_true", help="name its columns like DailyRevenue")
+        return add
 
     add = command(_history)
     add("--raw", required=True, help="folder with the five raw files")
@@ -162,6 +186,12 @@ def _parser() -> ArgumentParser:
     add("--notices", help="folder in which arrival notices land; load only what they announce")
     add("--every", help="interval such as '1 minute'; by default stop once caught up")
 
+    add = command(_follow)
+    add("table", choices=_LIVE_TABLES)
+    add("--sales", help="folder in which sales files land")
+    add("--counts", help="folder in which stock counts land")
+    add("--every", help="interval such as '1 minute'; by default stop once caught up")
+
     add = command(_restock)
     add("counts", help="Parquet file or folder of stock counts")
     add("--reprice", action="store_true", help="also reprice the stored sales of those days")

@@ -65,6 +65,7 @@ def review_reorder_levels(inventory: DataFrame, service_level: float = 0.95) ->
     Products that have not yet ended a wait, or have fewer than two ordinary days, are left out.
     """
     safety_factor = NormalDist().inv_cdf(service_level)
+    usual_need = F.col("daily_draw") * F.col("lead_days")
     return (
         _movements(inventory)
         .groupBy("product_id")
@@ -76,5 +77,5 @@ def review_reorder_levels(inventory: DataFrame, service_level: float = 0.95) ->
         )
         .dropna()
         .withColumn("safety_stock", safety_factor * F.col("draw_deviation") * F.sqrt("lead_days"))
-        .withColumn("needed_level", F.col("daily_draw") * F.col("lead_days") + F.col("safety_stock"))
+        .withColumn("needed_level", usual_need + F.col("safety_stock"))
     )

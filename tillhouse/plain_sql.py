@@ -10,7 +10,7 @@ from importlib.resources import files
 
 
 def with_definitions(statement: str) -> str:
-    """A complete query, over views named like the raw files, from one that uses the shared terms."""
+    """Complete a statement that uses the shared terms; it reads views named like the raw files."""
     definitions = files("tillhouse.plans").joinpath("sql/definitions.sql").read_text("utf-8")
     return f"{definitions}SELECT * FROM (\n{statement}\n)"
 

@@ -2,30 +2,59 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
+from tillhouse.plans.gold import carry_over
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
 from tillhouse.sources.tables import Partition, Table, partition_of
 
+SMALL_FILE_BYTES = 8 * 2**20
+# A stream compacts a partition once this many batches have left small files in it.
+STREAM_WRITES = 60
 
-def compact(table: Table, min_writes: int = 2) -> list[Partition]:
-    """Rewrite the partitions that at least `min_writes` writes have added to, and return them.
 
-    Other partitions are not even read. Readers see the old files until the new ones are
-    complete. The size of the new files follows `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
+def _scattered(table: Table, min_writes: int, small_bytes: int) -> dict[Partition, list[str]]:
+    """The folders of small files, for each partition that has at least `min_writes` of them."""
+    partitions = defaultdict(list)
+    for folder in table.folders:
+        partitions[partition_of(folder)].append(folder)
+    small = {
+        partition: [name for name in folders if table.home.mean_file_size(name) < small_bytes]
+        for partition, folders in partitions.items()
+        if len(folders) >= min_writes
+    }
+    return {partition: names for partition, names in small.items() if len(names) >= min_writes}
+
+
+def compact(
+    table: Table, min_writes: int = 2, small_bytes: int = SMALL_FILE_BYTES
+) -> list[Partition]:
+    """Merge the small files that `min_writes` or more writes left in a partition; returns those.
+
+    Large files are not even read, so a few late sales never cause a whole day to be rewritten.
+    Readers see the old files until the new ones are complete. The size of the new files follows
+    `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
     """
-    writes = Counter(partition_of(folder) for folder in table.folders)
-    scattered = [partition for partition, count in writes.items() if count >= min_writes]
-    if scattered:
-        rows = table.read(scattered)
-        table.replace_partitions(
-            rows if table.spec.partition_by else rows.hint("rebalance"), scattered
-        )
-    return scattered
+    scattered = _scattered(table, min_writes, small_bytes)
+    if folders := [folder for folders in scattered.values() for folder in folders]:
+        rows = table.read_folders(folders)
+        table.replace_folders(rows if table.spec.partition_by else rows.hint("rebalance"), folders)
+    return list(scattered)
+
+
+def compact_silver(
+    lake: Lakehouse, min_writes: int = 2, small_bytes: int = SMALL_FILE_BYTES
+) -> list[Partition]:
+    """Compact the silver sales, in such a way that gold need not sum those days again."""
+    silver = lake.open(SILVER_SALES)
+    version_before = silver.version
+    if days := compact(silver, min_writes, small_bytes):
+        carry_over(lake, version_before, silver.version)
+    return days
 
 
 def silver_layout(lake: Lakehouse) -> DataFrame:

@@ -75,6 +75,13 @@ def refresh_sales_daily(lake: Lakehouse, rebuild: bool = False) -> Table:
     return gold.replace(daily_figures(totals), {_SILVER_VERSION: silver.version})
 
 
+def carry_over(lake: Lakehouse, silver_version: int, same_rows_at: int) -> None:
+    """Let daily figures that reflect one version of silver stand for a later one with its rows."""
+    for table in map(lake.open, (DAILY_TOTALS, GOLD_SALES_DAILY)):
+        if table.notes.get(_SILVER_VERSION) == silver_version:
+            table.annotate({_SILVER_VERSION: same_rows_at})
+
+
 def read_sales_daily(lake: Lakehouse) -> DataFrame:
     """The stored daily sales, newest day first and the undated sales last."""
     return lake.read(GOLD_SALES_DAILY).orderBy(F.desc_nulls_last(DAY))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import DAY
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.latest import latest_per
 from tillhouse.plans.cleaning import clean_inventory, dated_sales, priced_products
@@ -38,11 +39,18 @@ from tillhouse.sources.tables import Table
 
 
 def unseen_sales(silver: Table, sales: DataFrame) -> DataFrame:
-    """The dated sales of which silver holds no copy. Only their own days are read."""
+    """The dated sales of which silver holds no copy. Only their own days are read.
+
+    Those days hold far more rows than a delivery does. So they are narrowed down by fingerprint
+    as they are scanned, and only the few rows that are left get compared in full.
+    """
     if not silver.exists:
         return sales
-    stored = silver.read(silver.partitions_of(sales)).select(*SALE_COLUMNS)
-    return join_null_safe(sales, stored.distinct(), SALE_COLUMNS, "left_anti")
+    fingerprint = F.xxhash64(*SALE_COLUMNS).alias("fingerprint")
+    offered = materialize(sales.select(DAY, fingerprint).distinct())
+    stored = silver.read(silver.partitions_of(offered)).select(*SALE_COLUMNS, fingerprint)
+    alike = stored.join(offered, "fingerprint", "left_semi").drop("fingerprint")
+    return join_null_safe(sales, materialize(alike.distinct()), SALE_COLUMNS, "left_anti")
 
 
 def merge_new_sales(lake: Lakehouse, sales: DataFrame) -> Table:
@@ -51,8 +59,8 @@ def merge_new_sales(lake: Lakehouse, sales: DataFrame) -> Table:
     Different sales that share an id are all kept, and stored rows are never touched.
     """
     silver = lake.open(SILVER_SALES)
-    offered = dated_sales(sales.select(*SALE_COLUMNS)).distinct()
-    return silver.append(price_new_sales(lake, materialize(unseen_sales(silver, offered))))
+    unseen = unseen_sales(silver, dated_sales(sales.select(*SALE_COLUMNS)))
+    return silver.append(price_new_sales(lake, materialize(unseen.distinct())))
 
 
 def _keep_latest(

@@ -63,7 +63,7 @@ def sales_period(sales: DataFrame) -> tuple[Column, Column]:
 
 
 def counted_days_with_demand(sales: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The counts with a stock level within the period of the sales, each with its day's `demand`."""
+    """The counts with a stock level in the period of the sales, each with its day's `demand`."""
     counts = snapshots(inventory.where(F.col("stock_level").isNotNull()), DAY)
     return (
         counts.where(F.col(DAY).between(*sales_period(sales)))

@@ -86,7 +86,7 @@ def replay_price_rules(
 
 
 def discounts_by_tier(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Sales, units and revenue per category, price tier and discount, and their share of the tier."""
+    """Sales, units and revenue per category, price tier and discount, and the share of the tier."""
     uncounted = F.col("stock_level").isNull() | F.col("reorder_level").isNull()
     tier_keys = ["category", "price_tier"]
     cells = materialize(

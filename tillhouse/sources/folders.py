@@ -51,6 +51,11 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\0"))
         return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
+    def mean_file_size(self, name: str) -> float:
+        """The bytes per file in the folder of that name."""
+        summary = self._files.getContentSummary(self._path(name))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         with closing(self._files.open(self._path(name))) as stream:

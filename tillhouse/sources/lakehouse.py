@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import DAY, stock_day, week_start
 from tillhouse.session import scratch_folder
-from tillhouse.sources import metastore
+from tillhouse.sources import metastore, schemas
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.schemas import HISTORY
 from tillhouse.sources.tables import Table, TableSpec
 
 
@@ -16,7 +15,7 @@ def _stock_week() -> Column:
     return week_start(stock_day())
 
 
-BRONZE = {subject: TableSpec(f"bronze_{subject}") for subject in HISTORY}
+BRONZE = {subject: TableSpec(f"bronze_{subject}") for subject in schemas.HISTORY}
 
 SILVER_SALES = TableSpec("silver_sales_enriched", DAY)
 SILVER_PRODUCTS = TableSpec("silver_products")
@@ -37,14 +36,18 @@ class Lakehouse:
 
     With a `database`, every table that is written also appears in the Spark catalog, so that SQL
     users and reporting tools can ask for `<database>.gold_sales_daily`. A database serves one
-    lakehouse only.
+    lakehouse only. With `camel_case` it names the columns `DailyRevenue` and `ProductID`, for
+    dashboards that were built on the spelling of the shop's own export.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = None, camel_case: bool = False
+    ) -> None:
         self.spark = spark
         self.home = Folder(spark, str(root))
         self.root = self.home.uri
         self.database = database
+        self._spell = schemas.camel_case if camel_case else str
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Lakehouse:
@@ -69,4 +72,4 @@ class Lakehouse:
 
     def _register(self, table: Table) -> None:
         self.create_namespace()
-        metastore.register(table, self.database)
+        metastore.register(table, self.database, self._spell)

@@ -7,7 +7,7 @@ opened for this, so it costs the same whatever the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 
@@ -65,16 +65,17 @@ def _is_current(table: Table, retired: Collection[str]) -> str:
     return f"{condition} AND NOT {rewritten}"
 
 
-def register(table: Table, database: str) -> None:
-    """Make `<database>.<table>` show the table's current version."""
+def register(table: Table, database: str, spell: Callable[[str], str] = str) -> None:
+    """Make `<database>.<table>` show the table's current version, with respelled column names."""
     spark, name = table.spark, table.spec.name
+    columns = (f"{_name(column)} AS {_name(spell(column))}" for column in table.schema.names)
     external = _name(database, f"{name}__folders")
     known, current = _known_folders(table, external), set(table.folders)
     if added := [_partition_clause(table, folder) for folder in current - known]:
         spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(added)}")
     spark.sql(
         f"CREATE OR REPLACE VIEW {_name(database, name)} AS"
-        f" SELECT {', '.join(map(_name, table.schema.names))} FROM {external}"
+        f" SELECT {', '.join(columns)} FROM {external}"
         f" WHERE {_is_current(table, known - current)}"
     )
     if retired := [_partition_clause(table, folder) for folder in known - current]:

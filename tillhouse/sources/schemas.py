@@ -90,10 +90,16 @@ def _snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
 
 
+def camel_case(name: str) -> str:
+    """A column name as the shop's own export spells it, such as `ProductID` for `product_id`."""
+    words = _snake_case(name).split("_")
+    return "".join("ID" if word == "id" else word.capitalize() for word in words)
+
+
 def in_both_spellings(declared: StructType) -> StructType:
     """The schema for reading files that may name a column `product_id` or `ProductID`."""
-    camel_case = {field.name.title().replace("_", ""): field.dataType for field in declared}
-    return evolve(declared, _schema(**camel_case))
+    exported = {camel_case(field.name): field.dataType for field in declared}
+    return evolve(declared, _schema(**exported))
 
 
 def with_snake_case_names(rows: DataFrame) -> DataFrame:

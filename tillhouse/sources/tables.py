@@ -119,16 +119,32 @@ class Table:
         """The version at which the whole table was last replaced."""
         return self._manifest["replaced_at"]
 
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        """The data folders that hold those partitions."""
+        wanted = set(partitions)
+        return [folder for folder in self.folders if partition_of(folder) in wanted]
+
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or only those of some partitions, in which case no others are even listed."""
-        wanted = None if partitions is None else set(partitions)
-        return self._scan([f for f in self.folders if wanted is None or partition_of(f) in wanted])
+        folders = self.folders if partitions is None else self.folders_of(partitions)
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the data folders."""
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.home.uri)
+        paths = [literal_path(f"{self.home.uri}/{folder}") for folder in folders]
+        return reader.parquet(*paths).to(self.schema)
 
     def changes_since(self, version: int) -> tuple[DataFrame, set[Partition]]:
-        """The rows written after a version, and the partitions that lost their rows of then."""
-        before = set(self._read_manifest(version)["folders"])
-        added = [folder for folder in self.folders if folder not in before]
-        return self._scan(added), {partition_of(folder) for folder in before - set(self.folders)}
+        """What a reader who knows an earlier version needs in order to catch up.
+
+        Returns the rows to add, and the rewritten partitions whose earlier rows to forget.
+        """
+        before, now = set(self._read_manifest(version)["folders"]), set(self.folders)
+        rewritten = set(map(partition_of, before - now))
+        return self.read_folders((now - before).union(self.folders_of(rewritten))), rewritten
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong in."""
@@ -143,19 +159,27 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Notes = None) -> Table:
         """Add rows, matching columns by name. New columns read as null in the earlier rows."""
-        return self.replace_partitions(rows, (), notes)
+        return self.replace_folders(rows, (), notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], notes: Notes = None
     ) -> Table:
         """Drop the given partitions and append the rows, in one step."""
+        return self.replace_folders(rows, self.folders_of(partitions), notes)
+
+    def replace_folders(
+        self, rows: DataFrame, folders: Collection[str], notes: Notes = None
+    ) -> Table:
+        """Drop the given data folders and append the rows, in one step."""
         if not self.exists:
             return self.replace(rows, notes)
-        schema = evolve(self.schema, rows.schema)
-        dropped = set(partitions)
-        kept = [folder for folder in self.folders if partition_of(folder) not in dropped]
-        folders = kept + self._write(rows.to(schema))
-        return self._publish(schema, folders, {**self.notes, **(notes or {})}, self.replaced_at)
+        schema, notes = evolve(self.schema, rows.schema), {**self.notes, **(notes or {})}
+        kept = sorted(set(self.folders).difference(folders))
+        return self._publish(schema, kept + self._write(rows.to(schema)), notes, self.replaced_at)
+
+    def annotate(self, notes: Mapping[str, Any]) -> Table:
+        """Add to the notes, and leave the rows as they are."""
+        return self._publish(self.schema, self.folders, {**self.notes, **notes}, self.replaced_at)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes = None) -> Table:
         """Insert the rows in place of stored ones with equal keys; other partitions stay put."""
@@ -166,20 +190,19 @@ class Table:
         return self.replace_partitions(kept.unionByName(rows), touched, notes)
 
     def retired_folders(self) -> list[str]:
-        """Write folders that this version does not use, for a retention policy to expire.
+        """The folders that this version does not use, for a retention policy to expire.
 
         A folder that is still being written is listed too, so expire only old ones.
         """
-        in_use = set(map(write_of, self.folders))
-        retired = (name for name in self.home.names() if write_of(name) not in in_use)
-        return [f"{self.home.uri}/{name}" for name in retired]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.home.uri)
-        paths = [literal_path(f"{self.home.uri}/{folder}") for folder in folders]
-        return reader.parquet(*paths).to(self.schema)
+        in_use, retired = set(self.folders), []
+        writes_in_use = set(map(write_of, in_use))
+        for write in self.home.names():
+            if write_of(write) not in writes_in_use:
+                retired.append(write)
+            elif write not in in_use:
+                partitions = (f"{write}/{name}" for name in self.home.subfolder(write).names())
+                retired += [folder for folder in partitions if folder not in in_use]
+        return [f"{self.home.uri}/{folder}" for folder in retired]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         spec = self.spec

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import DAY, week_start
 from tillhouse.operators.asof import join_as_of_second
+from tillhouse.operators.joins import splittable
 from tillhouse.plans.cleaning import snapshots, timed_sales
 from tillhouse.plans.enrichment import with_price, with_product, with_stock
 from tillhouse.plans.incremental import stock_for
@@ -51,7 +52,7 @@ def stream_live_prices(
         is_count = F.col("counted").isNotNull()
         new_counts = batch.rows.where(is_count).select(*_COUNT)
         if batch.is_new_to(known_counts):
-            known_counts.append(new_counts, batch.note)
+            batch.append_to(known_counts, new_counts)
         if not batch.is_new_to(priced):
             return
 
@@ -63,15 +64,15 @@ def stream_live_prices(
             priced.replace(_priced_by_counts(due, all_counts), batch.note)
             return
 
-        recounted, days = new_counts.select(*_KEY).distinct(), priced.partitions_of(new_counts)
-        stored = priced.read(days)
+        days = priced.partitions_of(new_counts)
+        stored, recounted = priced.read(days), splittable(new_counts.select(*_KEY).distinct())
         due = due.unionByName(stored.join(recounted, _KEY, "left_semi").select(*_PRICE_INPUTS))
         rows = _priced_by_counts(due, all_counts).unionByName(stored.join(recounted, _KEY, "anti"))
         priced.replace_partitions(rows, days, batch.note)
 
-    clean_counts = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
-    both = timed_sales(sales).select(*_SALE).unionByName(clean_counts, allowMissingColumns=True)
-    return start_stream(lake, "live_prices", both, price, every)
+    counted = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
+    both = timed_sales(sales).select(*_SALE).unionByName(counted, allowMissingColumns=True)
+    return start_stream(lake, "live_prices", both, price, every, cache=True)
 
 
 def read_live_prices(lake: Lakehouse) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.plans.compaction import STREAM_WRITES, compact
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.schemas import in_both_spellings, with_snake_case_names
@@ -53,6 +54,10 @@ class Batch:
         """False if the table was already published with this batch's note or a later one."""
         return table.notes.get(f"stream:{self.stream}", -1) < self.number
 
+    def append_to(self, table: Table, rows: DataFrame) -> None:
+        """Append rows with this batch's note, and now and then merge the small files of many."""
+        compact(table.append(rows, self.note), STREAM_WRITES)
+
 
 def start_stream(
     lake: Lakehouse,
@@ -61,17 +66,19 @@ def start_stream(
     handle: Callable[[Batch], object],
     every: str | None = None,
     output_mode: str = "append",
+    cache: bool = False,
 ) -> StreamingQuery:
-    """Call `handle` for each batch: `every` so often, or until the present files are done."""
+    """Call `handle` for each batch: `every` so often, or until the present files are done.
+
+    A `cache` pays for a job that reads its batch more than two or three times.
+    """
 
     def deliver(rows: DataFrame, number: int) -> None:
         # A stream's own session may have adaptive execution off, and with it the handling of
         # skewed joins. A union takes the session of its first side.
-        rows = no_rows(lake.spark, rows.schema).unionByName(rows).persist()
+        rows = no_rows(lake.spark, rows.schema).unionByName(rows)
         try:
-            # Computing the whole batch also commits the state of a stateful stream.
-            rows.count()
-            handle(Batch(rows, name, number))
+            handle(Batch(rows.persist() if cache else rows, name, number))
         finally:
             rows.unpersist()
 

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.pricing import by_price_tier
 from tillhouse.plans.cleaning import timed_sales
+from tillhouse.plans.compaction import STREAM_WRITES, compact, compact_silver
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.incremental import price_new_sales
 from tillhouse.plans.notices import load_announced_files
 from tillhouse.session import default_settings
-from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
+from tillhouse.sources.lakehouse import LOADED_FILES, SILVER_SALES, Lakehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import TableSpec
@@ -33,11 +34,16 @@ _STATE_ON_DISK = {
 
 
 def stream_into_silver(
-    lake: Lakehouse, sales: DataFrame, every: str | None = None, with_gold: bool = True
+    lake: Lakehouse,
+    sales: DataFrame,
+    every: str | None = None,
+    with_gold: bool = True,
+    compact_after: int = STREAM_WRITES,
 ) -> StreamingQuery:
     """Clean, price and append arriving sales to silver, and refresh daily gold after each batch.
 
     Every batch is priced from the silver products and stock as they are stored at that moment.
+    The small files of a day are merged once `compact_after` batches have added to it.
     """
 
     def load(batch: Batch) -> None:
@@ -46,6 +52,7 @@ def stream_into_silver(
             silver.append(price_new_sales(lake, batch.rows), batch.note)
         if with_gold:
             refresh_sales_daily(lake)
+        compact_silver(lake, compact_after)
 
     return start_stream(lake, "silver_sales", sales, load, every)
 
@@ -57,6 +64,8 @@ def stream_announced_files(
 
     def load(batch: Batch) -> None:
         load_announced_files(lake, landing, batch.rows)
+        compact_silver(lake, STREAM_WRITES)
+        compact(lake.open(LOADED_FILES), STREAM_WRITES)
 
     return start_stream(lake, "announced_files", notices, load, every)
 
@@ -66,18 +75,29 @@ def stream_distinct_sales(
 ) -> StreamingQuery:
     """Append each sale when it is first seen, and drop its repeats however late they come.
 
-    The state holds every sale seen, which no heap would. So it is kept in RocksDB, unless the
-    session names another state store.
+    This is an aggregate, because `dropDuplicates` would send every copy of a sale to the one task
+    that holds its state. The state has every sale seen, which no heap would hold. So it is kept
+    in RocksDB, unless the session names another state store.
     """
 
     def append(batch: Batch) -> None:
         table = lake.open(DISTINCT_SALES)
         if batch.is_new_to(table):
-            table.append(batch.rows, batch.note)
-
-    first_seen = sales.select(*SALE_COLUMNS).dropDuplicates()
+            batch.append_to(table, batch.rows)
+        else:
+            # The state of a replayed batch is committed only once all its rows are computed.
+            batch.rows.count()
+
+    # In a stream the current time is the start of the batch, and a replay gets the same one.
+    first_seen = (
+        sales.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*SALE_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch"))
+        .where("only_in_this_batch")
+        .select(*SALE_COLUMNS)
+    )
     with default_settings(sales.sparkSession, _STATE_ON_DISK):
-        return start_stream(lake, "distinct_sales", first_seen, append, every)
+        return start_stream(lake, "distinct_sales", first_seen, append, every, "update")
 
 
 def stream_window_totals(

@@ -45,7 +45,7 @@ def stream_current_stock(
     """
     table = lake.open(CURRENT_STOCK)
     if not table.exists:
-        no_update = {name: F.lit(None).cast(INVENTORY_UPDATES[name].dataType) for name in COUNT_ORDER}
+        no_update = {key: F.lit(None).cast(INVENTORY_UPDATES[key].dataType) for key in COUNT_ORDER}
         opening = latest_snapshots(lake.read(SILVER_INVENTORY)).withColumns(no_update)
         table.replace(_with_risk_and_price(lake, opening))
 
@@ -93,7 +93,7 @@ def stream_depletion_alerts(
         if batch.is_new_to(seconds):
             stocked = with_stock(sold, stock_for(lake, batch.rows)).where(F.col("stock_level") > 0)
             opening = F.col("stock_level").alias("opening_stock")
-            seconds.append(stocked.select(*sold.columns, opening), batch.note)
+            batch.append_to(seconds, stocked.select(*sold.columns, opening))
         touched = seconds.read(seconds.partitions_of(batch.rows)).join(
             batch.rows.select("product_id", DAY).distinct(), ["product_id", DAY], "left_semi"
         )
@@ -102,4 +102,4 @@ def stream_depletion_alerts(
     outgoing = timed_sales(sales.where(F.col("quantity") > 0)).select(
         "product_id", DAY, "sale_time", "quantity"
     )
-    return start_stream(lake, "depletion_alerts", outgoing, revise, every)
+    return start_stream(lake, "depletion_alerts", outgoing, revise, every, cache=True)
