@@ -66,8 +66,17 @@ def test_follow_keeps_a_live_table_and_asks_for_its_feeds(run, loaded, odd_dir):
     assert_same_rows(loaded.read("current_stock").drop("update_id"), expected)
 
 
+def test_reports_are_published_beside_the_gold_tables(run, loaded, odd_dir):
+    run("publish", "--lake", loaded.root, "current_price_list")
+    expected = expected_rows(odd_dir, "pricing", "current_price_list")
+    assert_same_rows(loaded.read("report_current_price_list"), expected)
+    run("gold", "--lake", loaded.root, "--wide")
+    expected = expected_rows(odd_dir, "reporting", "sales_wide_mart")
+    assert_same_rows(loaded.read("gold_sales_wide"), expected)
+
+
 def test_ready_made_queries_are_listed_and_can_be_stored(run, spark, odd_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
-    run("query", "dq_rule_counts", "--raw", odd_dir, "--output", tmp_path / "counts")
+    run("query", "dq_rule_counts", "--data", odd_dir, "--output", tmp_path / "counts")
     stored = spark.read.parquet(str(tmp_path / "counts"))
     assert_same_rows(stored, expected_rows(odd_dir, "quality", "dq_rule_counts"))

@@ -255,3 +255,10 @@ def test_every_priced_product_gets_factors_no_worse_than_the_present_ones(spark,
     assert_same_rows([row[:1] for row in rows], ask(data_dir, "SELECT product_id FROM priced"))
     assert all(0 <= row.surcharge_pct <= 30 and 0 <= row.markdown_pct <= 20 for row in rows)
     assert all(row.optimized_revenue >= row.present_revenue for row in rows if row.n_days)
+
+
+def test_the_revenue_expected_of_the_present_rule_is_near_the_recorded_one(spark, sample_dir):
+    before_discounts = "SELECT sum(quantity * dynamic_unit_price) FROM silver WHERE quantity > 0"
+    ((recorded,),) = ask(sample_dir, before_discounts)
+    factors = queries.price_factor_optimization(spark, sample_dir)
+    assert factors.agg(F.sum("present_revenue")).first()[0] == pytest.approx(recorded, rel=0.1)

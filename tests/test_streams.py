@@ -45,7 +45,8 @@ def run_with_stops(tmp_path):
             receipt.unlink()
         replay = start()
         replay.awaitTermination()
-        assert any(progress.numInputRows for progress in replay.recentProgress)
+        delivered = [run.batchId for run in replay.recentProgress if "addBatch" in run.durationMs]
+        assert delivered == [int(last)] and (commits / last).exists()
 
     return run
 

@@ -1,4 +1,4 @@
-"""Pairs, bundles and groups of products that share checkouts."""
+"""Pairs, bundles and groups of products that share checkouts, all found from `basket_lines`."""
 
 from __future__ import annotations
 
@@ -15,14 +15,17 @@ from tillhouse.session import materialize
 _BASKET = ["customer_id", "sale_time"]
 
 
-def basket_contents(sales: DataFrame) -> DataFrame:
-    """The distinct products (`item`) of each basket: one customer at one exact time."""
+def basket_lines(sales: DataFrame) -> DataFrame:
+    """The distinct products of each basket: one customer at one exact time."""
     known = sales.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    lines = timed_sales(known).select(*_BASKET, F.col("product_id").alias("item"))
-    return materialize(lines.distinct())
+    return timed_sales(known).select(*_BASKET, "product_id").distinct()
 
 
-def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
+def _contents(lines: DataFrame) -> DataFrame:
+    return materialize(lines.select(*_BASKET, F.col("product_id").alias("item")))
+
+
+def _pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that share at least `min_baskets` baskets, with the baskets of each and of both."""
     singles, pairs = frequent_itemsets(contents, min_baskets, max_size=2)
     singles = materialize(singles)
@@ -34,19 +37,19 @@ def pair_counts(contents: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def product_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
+def product_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs bought together, with the `lift`: how many times more often than by chance."""
-    contents = basket_contents(sales)
+    contents = _contents(lines)
     n_baskets = contents.agg(F.count_distinct(*_BASKET).cast("double")).scalar()
     lift = F.col("n_both") * n_baskets / (F.col("n_a").cast("double") * F.col("n_b"))
-    return pair_counts(contents, min_baskets).withColumn("lift", lift)
+    return _pair_counts(contents, min_baskets).withColumn("lift", lift)
 
 
 def bundles(
-    sales: DataFrame, min_baskets: int = 5, min_size: int = 3, max_size: int = 5
+    lines: DataFrame, min_baskets: int = 5, min_size: int = 3, max_size: int = 5
 ) -> DataFrame:
     """Sets of products that at least `min_baskets` baskets contain, as comma-separated ids."""
-    by_size = frequent_itemsets(basket_contents(sales), min_baskets, max_size)
+    by_size = frequent_itemsets(_contents(lines), min_baskets, max_size)
     listed = [
         frequent.select(
             F.concat_ws(",", *item_columns(size)).alias("bundle"),
@@ -59,15 +62,15 @@ def bundles(
     return reduce(DataFrame.unionByName, listed)
 
 
-def product_groups(sales: DataFrame, min_baskets: int = 3, one_in: int = 40) -> DataFrame:
+def product_groups(lines: DataFrame, min_baskets: int = 3, one_in: int = 40) -> DataFrame:
     """Group the products that a chain of links joins; the smallest id names the group.
 
     Two products are linked if they share at least `min_baskets` baskets, and at least one in
     `one_in` of the baskets that hold either.
     """
-    contents = basket_contents(sales)
+    contents = _contents(lines)
     with_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    links = pair_counts(contents, min_baskets).where(one_in * F.col("n_both") >= with_either)
+    links = _pair_counts(contents, min_baskets).where(one_in * F.col("n_both") >= with_either)
     members = smallest_connected(links, "product_a", "product_b").toDF("product_id", "group_id")
     followers = materialize(members.groupBy("group_id").count())
     return (

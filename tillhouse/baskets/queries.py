@@ -1,23 +1,27 @@
-"""The basket analyses, each run on a folder of raw data."""
+"""The basket analyses, each run on a folder of raw data or on a lakehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.baskets import affinity
-from tillhouse.sources.raw import RawData
+from tillhouse.plans.shop import open_shop
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.basket_lines(open_shop(spark, data_dir).sales)
 
 
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that are bought together, and how much more often than by chance."""
-    return affinity.product_pairs(RawData(spark, data_dir).sales)
+    return affinity.product_pairs(_lines(spark, data_dir))
 
 
 def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of three to five products that are often bought in one checkout."""
-    return affinity.bundles(RawData(spark, data_dir).sales)
+    return affinity.bundles(_lines(spark, data_dir))
 
 
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are linked, directly or through others, by being bought together."""
-    return affinity.product_groups(RawData(spark, data_dir).sales)
+    return affinity.product_groups(_lines(spark, data_dir))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.plans import compaction, corrections, gold, history, incremental, merges
+from tillhouse.plans.shop import StoredShop
 from tillhouse.quality import rejects
-from tillhouse.registry import all_queries
+from tillhouse.registry import all_queries, lakehouse_queries
+from tillhouse.reporting.dashboard import publish_wide_sales
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import LOADED_FILES, Lakehouse
@@ -119,6 +121,8 @@ def _gold(args: Namespace) -> None:
     lake = _lake(args)
     gold.refresh_sales_daily(lake, args.rebuild)
     gold.refresh_inventory_risk(lake)
+    if args.wide:
+        publish_wide_sales(lake, StoredShop(lake))
 
 
 def _compact(args: Namespace) -> None:
@@ -143,18 +147,26 @@ def _show(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a ready-made query on a folder of raw data."""
-    result = all_queries()[args.name](_session(), args.raw)
+    """Run a ready-made query on a folder of raw data, or a report or model on a lakehouse."""
+    result = all_queries()[args.name](_session(), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows)
 
 
+def _publish(args: Namespace) -> None:
+    """Run reports or models on the lakehouse, and store each there as `report_<name>`."""
+    lake = _lake(args)
+    for name in args.names:
+        lake.open(TableSpec(f"report_{name}")).replace(all_queries()[name](lake.spark, lake.root))
+
+
 def _queries(args: Namespace) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries; those with a star also run on a lakehouse."""
+    starred = lakehouse_queries()
     for name, query in all_queries().items():
-        print(f"{name:32}{_summary(query)}")
+        print(f"{name:30}{'*' if name in starred else ' '} {_summary(query)}")
 
 
 def _parser() -> ArgumentParser:
@@ -204,6 +216,7 @@ def _parser() -> ArgumentParser:
 
     add = command(_gold)
     add("--rebuild", action="store_true", help="sum every day anew instead of only what changed")
+    add("--wide", action="store_true", help="also rewrite all sales with customer and supplier")
 
     add = command(_compact)
     add("--min-writes", type=int, default=2, help="leave days alone that fewer loads added to")
@@ -216,10 +229,13 @@ def _parser() -> ArgumentParser:
 
     add = command(_query, on_lake=False)
     add("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")
-    add("--raw", required=True, help="folder of raw data")
+    add("--data", required=True, help="folder of raw data, or root folder of a lakehouse")
     add("--output", help="new folder for the whole result as Parquet")
     add("--rows", type=int, default=20, help="number of rows to print without --output")
 
+    add = command(_publish)
+    add("names", nargs="+", choices=lakehouse_queries(), metavar="name", help="as in `queries`")
+
     command(_queries, on_lake=False)
     return parser
 

@@ -1,4 +1,4 @@
-"""The stock reports, each run on a folder of raw data."""
+"""The stock reports, each run on a folder of raw data or on a lakehouse."""
 
 from __future__ import annotations
 
@@ -13,85 +13,87 @@ from tillhouse.inventory import (
     suppliers,
     value,
 )
-from tillhouse.sources.raw import RawData
+from tillhouse.plans.shop import open_shop
 
 
 def current_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present stock risk of each product, how long it has lasted and how old the count is."""
-    return risk.current_risk(RawData(spark, data_dir).inventory)
+    return risk.current_risk(open_shop(spark, data_dir).inventory)
 
 
 def risk_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the products of each category change their risk status overnight."""
-    raw = RawData(spark, data_dir)
-    return risk.status_transitions(raw.inventory, raw.products)
+    shop = open_shop(spark, data_dir)
+    return risk.status_transitions(shop.inventory, shop.products)
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which a product was out of stock, and when it was restocked."""
-    return risk.out_of_stock_spells(RawData(spark, data_dir).inventory)
+    return risk.out_of_stock_spells(open_shop(spark, data_dir).inventory)
 
 
 def stock_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each category's stock on every day, carrying counts over days without one."""
-    raw = RawData(spark, data_dir)
-    return value.daily_stock_value(raw.inventory, raw.products)
+    shop = open_shop(spark, data_dir)
+    return value.daily_stock_value(shop.inventory, shop.products)
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of each product against its average stock."""
-    raw = RawData(spark, data_dir)
-    return value.stock_turnover(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return value.stock_turnover(shop.sales, shop.products, shop.inventory)
 
 
 def inventory_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days without a stock count, and how many sales missed dynamic pricing."""
-    raw = RawData(spark, data_dir)
-    return shortfalls.snapshot_gaps(raw.inventory, raw.sales)
+    shop = open_shop(spark, data_dir)
+    return shortfalls.snapshot_gaps(shop.inventory, shop.sales)
 
 
 def oversold_product_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which more units of a product were sold than were in stock."""
-    raw = RawData(spark, data_dir)
-    return shortfalls.oversold_days(raw.all_sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return shortfalls.oversold_days(shop.all_sales, shop.products, shop.inventory)
 
 
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and list revenue that each product lost while it was out of stock."""
-    raw = RawData(spark, data_dir)
-    return shortfalls.lost_sales(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return shortfalls.lost_sales(shop.sales, shop.products, shop.inventory)
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products to reorder from each supplier, most urgent first, with order quantities."""
-    raw = RawData(spark, data_dir)
-    return replenishment.reorder_list(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return replenishment.reorder_list(shop.sales, shop.products, shop.inventory)
 
 
 def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold and lost, orders and revenue if stock had followed the reorder levels."""
-    raw = RawData(spark, data_dir)
-    return replenishment.backtest_reordering(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return replenishment.backtest_reordering(shop.sales, shop.products, shop.inventory)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's sales, stock risk and missing prices."""
-    raw = RawData(spark, data_dir)
-    return suppliers.rate_suppliers(raw.suppliers, raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return suppliers.rate_suppliers(
+        shop.suppliers, shop.priced_sales, shop.products, shop.inventory
+    )
 
 
 def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each supplier's products stay below their reorder level until restocked."""
-    raw = RawData(spark, data_dir)
-    return lead_times.waits_by_supplier(raw.inventory, raw.products, raw.suppliers)
+    shop = open_shop(spark, data_dir)
+    return lead_times.waits_by_supplier(shop.inventory, shop.products, shop.suppliers)
 
 
 def reorder_level_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's reorder level beside the one that its draw and its waits call for."""
-    return lead_times.review_reorder_levels(RawData(spark, data_dir).inventory)
+    return lead_times.review_reorder_levels(open_shop(spark, data_dir).inventory)
 
 
 def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product classed by how often it sells and how much its daily units vary."""
-    raw = RawData(spark, data_dir)
-    return demand_patterns.classify_demand(raw.sales, raw.products)
+    shop = open_shop(spark, data_dir)
+    return demand_patterns.classify_demand(shop.sales, shop.products)

@@ -17,7 +17,7 @@ def snapshot_gaps(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     Those sales found no stock record and went at the base price.
     """
     counts = snapshots(inventory, DAY).select("product_id", DAY, "stock_level")
-    sold = product_days(sales).select("product_id", DAY, "n_sales").dropna()
+    sold = product_days(dated_sales(sales)).select("product_id", DAY, "n_sales")
     is_count = F.col("n_sales").isNull()
     by_day = Window.partitionBy("product_id").orderBy(DAY)
     after_count = F.when(F.col(DAY) > F.col("counted_on"), F.col("n_sales")).otherwise(0)

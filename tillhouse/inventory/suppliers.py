@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.pricing import HIGH_RISK, OUT_OF_STOCK, is_priced, risk_status
-from tillhouse.plans.product_days import priced_product_days
+from tillhouse.plans.priced_sales import PricedSales
 
 _CATALOG_COUNTS = ["n_products", "n_unpriced"]
 _STOCK_COUNTS = ["n_stock_records", "n_out_of_stock", "n_high_risk"]
 
 
 def rate_suppliers(
-    suppliers: DataFrame, sales: DataFrame, products: DataFrame, inventory: DataFrame
+    suppliers: DataFrame, sales: PricedSales, products: DataFrame, inventory: DataFrame
 ) -> DataFrame:
     """For every supplier: its products, their sales, and the share of their counts at risk."""
     risk = inventory.groupBy("product_id").agg(
@@ -31,7 +31,7 @@ def rate_suppliers(
         )
     )
     sold = (
-        priced_product_days(sales, products, inventory)
+        sales.by_product_day()
         .groupBy("supplier_id")
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )

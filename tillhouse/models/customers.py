@@ -17,7 +17,7 @@ from tillhouse.session import materialize
 
 def cluster_customers(behaviour: DataFrame, n_clusters: int = 5, seed: int = 0) -> DataFrame:
     """Group customers by k-means on the standardised logarithms of their `buying_behaviour`."""
-    rows = materialize(behaviour.select("customer_id", "recency_days", "frequency", "monetary"))
+    rows = behaviour.select("customer_id", "recency_days", "frequency", "monetary")
     spent = F.greatest(comparable_money("monetary"), F.lit(0.0))
     axes = [F.log1p("recency_days"), F.log1p("frequency"), F.log1p(spent)]
     n_rows, *scales = rows.agg(

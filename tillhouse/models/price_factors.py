@@ -68,12 +68,15 @@ def _cycle_revenue() -> Column:
         (scarce, 1 + F.col("surcharge_pct") / 100),
     ]
     other_outlets = F.greatest(F.col("daily_draw") - F.col("rate"), F.lit(0.0))
+    # A best seller's counts fall by less than it sells, because it is topped up during the day.
+    from_stock = F.least(F.try_divide("daily_draw", "rate"), F.lit(1.0))
     days_left, revenue = F.col("cycle_days"), F.lit(0.0)
     for units, factor in tiers:
         response = 1 + F.col("sensitivity") * (factor - F.col("mean_factor"))
         demand = F.col("rate") * F.greatest(response, F.lit(0.0))
+        draw = demand * from_stock + other_outlets
         # Null if nobody draws on the units, and `least` then takes the days that are left.
-        lasts = F.when(units == 0, 0.0).otherwise(F.try_divide(units, demand + other_outlets))
+        lasts = F.when(units == 0, 0.0).otherwise(F.try_divide(units, draw))
         days = F.least(lasts, days_left)
         days_left, revenue = days_left - days, revenue + days * demand * factor
     return revenue

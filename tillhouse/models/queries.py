@@ -1,4 +1,4 @@
-"""The models, each learned from a folder of raw data."""
+"""The models, each learned from a folder of raw data or from a lakehouse."""
 
 from __future__ import annotations
 
@@ -12,49 +12,46 @@ from tillhouse.models import (
     recommendations,
     stockouts,
 )
-from tillhouse.plans.cleaning import dated_sales
-from tillhouse.plans.enrichment import enrich
+from tillhouse.plans.shop import open_shop
 from tillhouse.reporting.customers import buying_behaviour
-from tillhouse.sources.raw import RawData
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's forecast and actual units on the last seven days of the history."""
-    raw = RawData(spark, data_dir)
-    return demand.forecast_last_week(raw.sales, raw.products)
+    shop = open_shop(spark, data_dir)
+    return demand.forecast_last_week(shop.sales, shop.products)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each category's daily units respond to the surcharge and the markdown."""
-    raw = RawData(spark, data_dir)
-    return price_response.category_elasticity(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return price_response.category_elasticity(shop.sales, shop.products, shop.inventory)
 
 
 def price_factor_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product, the surcharge and markdown that earn the most from its limited stock."""
-    raw = RawData(spark, data_dir)
-    return price_factors.optimize_price_factors(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return price_factors.optimize_price_factors(shop.sales, shop.products, shop.inventory)
 
 
 def stockout_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a product in stock is out of stock three days later, and if it was."""
-    return stockouts.predict_stockouts(RawData(spark, data_dir).inventory)
+    return stockouts.predict_stockouts(open_shop(spark, data_dir).inventory)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of customers, learned from how recently, how often and how much they buy."""
-    raw = RawData(spark, data_dir)
-    silver_sales = enrich(dated_sales(raw.sales), raw.products, raw.inventory)
-    return customers.cluster_customers(buying_behaviour(silver_sales, raw.customers))
+    shop = open_shop(spark, data_dir)
+    return customers.cluster_customers(buying_behaviour(shop.priced_sales.rows(), shop.customers))
 
 
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each customer buys again within two weeks, and if they did."""
-    raw = RawData(spark, data_dir)
-    return customers.predict_repeat_purchases(raw.sales, raw.customers)
+    shop = open_shop(spark, data_dir)
+    return customers.predict_repeat_purchases(shop.sales, shop.customers)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products that each customer has not bought yet, and if they went on to buy them."""
-    raw = RawData(spark, data_dir)
-    return recommendations.recommend_products(raw.sales, raw.customers, raw.products)
+    shop = open_shop(spark, data_dir)
+    return recommendations.recommend_products(shop.sales, shop.customers, shop.products)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.affinity import product_pairs
+from tillhouse.baskets.affinity import basket_lines, product_pairs
 from tillhouse.functions.dates import DAY
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.sequences import count_up_to
@@ -30,7 +30,7 @@ _HALF_TRUST = 5
 _PAIR = ["customer_id", "product_id"]
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
+def _companions(lines: DataFrame) -> DataFrame:
     """Rows (`product_id`, `companion`, `chance`): the share of its checkouts that have both."""
     directions = [
         F.struct(
@@ -40,7 +40,7 @@ def _companions(purchases: DataFrame) -> DataFrame:
         )
         for one, other in ("ab", "ba")
     ]
-    pairs = product_pairs(purchases).where(F.col("lift") >= _MIN_LIFT)
+    pairs = product_pairs(lines).where(F.col("lift") >= _MIN_LIFT)
     rules = pairs.select(F.inline(F.array(*directions)))
     return materialize(rules.where(F.col("chance") >= _MIN_CONFIDENCE))
 
@@ -113,20 +113,23 @@ def recommend_products(
 ) -> DataFrame:
     """Recommend from the purchases before the last `test_days`; `hit` tells if it came true."""
     is_before = F.datediff(sales_period(sales)[1], DAY) >= test_days
-    purchases = (
-        dated_sales(sales)
-        .join(priced_products(products), "product_id", "left_semi")
-        .join(customers, "customer_id", "left_semi")
-    )
+    dated = dated_sales(sales)
+
+    def on_record(rows: DataFrame) -> DataFrame:
+        priced = rows.join(priced_products(products), "product_id", "left_semi")
+        return priced.join(customers, "customer_id", "left_semi")
 
     def who_bought_what() -> tuple[DataFrame, DataFrame, DataFrame]:
-        bought = materialize(purchases.groupBy(*_PAIR).agg(F.count_if(is_before).alias("n_before")))
+        counted = dated.groupBy(*_PAIR).agg(F.count_if(is_before).alias("n_before"))
+        bought = materialize(on_record(counted))
         owned = bought.where(F.col("n_before") > 0)
         chart = _chart(owned)
         return bought, _buyers(owned, chart, top), chart
 
     (bought, buyers, chart), companions = side_by_side(
-        sales.sparkSession, who_bought_what, lambda: _companions(purchases.where(is_before))
+        sales.sparkSession,
+        who_bought_what,
+        lambda: _companions(on_record(basket_lines(dated.where(is_before)))),
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

@@ -46,32 +46,34 @@ def join_as_of_day(
     return events.join(found, [*keys, event_day], "left")
 
 
+def _states_day_by_day(
+    moments: DataFrame, states: DataFrame, keys: Sequence[str], at: str
+) -> DataFrame:
+    """Like `_states_at`, but each day has its own window, which opens with the state overnight."""
+    day = F.col(at).cast("date")
+    moments = moments.select(*keys, at).distinct().withColumn("_day", day)
+    overnight = latest_per(states.withColumn("_day", F.date_add(day, 1)), [*keys, "_day"], [at])
+    # The state that a day opens with has no time, so it sorts before the day's own changes.
+    opening = _states_at(moments, overnight.drop(at), keys, "_day")
+    states = states.withColumn("_day", day).unionByName(opening, allowMissingColumns=True)
+    return _states_at(moments, states, [*keys, "_day"], at).drop("_day")
+
+
 def join_as_of_second(
     events: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     event_time: str,
     change_order: Sequence[str],
+    keyed_by_day: bool = False,
 ) -> DataFrame:
     """Add the columns of the latest change at or before each event's time, or nulls.
 
     Events happen on whole seconds. `change_order` starts with the time of a change, which may
-    have a fraction, and goes on with the columns that break ties.
+    have a fraction, and goes on with the columns that break ties. If the events are already
+    `keyed_by_day`, their windows need not be cut into days and linked overnight.
     """
-    day = F.col(event_time).cast("date")
-    moments = events.select(*keys, event_time).distinct().withColumn("_day", day)
-    takes_effect = up_to_whole_second(F.col(change_order[0]))
-    per_second = latest_per(
-        changes.withColumn(event_time, takes_effect), [*keys, event_time], change_order
-    )
-    overnight = latest_per(
-        per_second.withColumn("_day", F.date_add(day, 1)).drop(event_time),
-        [*keys, "_day"],
-        change_order,
-    )
-    # The state that a day opens with has no time, so it sorts before the day's own changes.
-    states = per_second.withColumn("_day", day).unionByName(
-        _states_at(moments, overnight, keys, "_day"), allowMissingColumns=True
-    )
-    found = _states_at(moments, states, [*keys, "_day"], event_time).drop("_day")
-    return events.join(found, [*keys, event_time], "left")
+    timed = changes.withColumn(event_time, up_to_whole_second(F.col(change_order[0])))
+    per_second = latest_per(timed, [*keys, event_time], change_order)
+    find = _states_at if keyed_by_day else _states_day_by_day
+    return events.join(find(events, per_second, keys, event_time), [*keys, event_time], "left")

@@ -17,7 +17,9 @@ _LOTS = 2**53
 
 def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
     """Give each row a `_lot` in [0, 1) from a hash of its contents and its number as a `_copy`."""
-    copies = count_up_to(rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")), "_n", "_copy")
+    # Grouped as one struct, so that Spark cannot reuse a partitioning by a single, hot column.
+    counted = rows.groupBy(F.struct(*rows.columns).alias("_row")).agg(F.count("*").alias("_n"))
+    copies = count_up_to(counted.select("_row.*", "_n"), "_n", "_copy")
     # The hash skips nulls, so it is also told where they are.
     nulls = [F.isnull(name) for name in rows.columns]
     lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, *nulls, "_copy"), F.lit(_LOTS)) / _LOTS

@@ -15,16 +15,16 @@ from tillhouse.plans.merges import record_stock_counts, unseen_sales
 from tillhouse.quality.rejects import sale_source
 from tillhouse.session import materialize
 from tillhouse.sources.lakehouse import SILVER_PRODUCTS, SILVER_SALES, Lakehouse
-from tillhouse.sources.schemas import SALE_COLUMNS
+from tillhouse.sources.schemas import SALE_COLUMNS, STOCK_LEVELS
 
-_STOCK_COLUMNS = ["inventory_date", "stock_level", "reorder_level"]
+_STOCK_COLUMNS = ["inventory_date", *STOCK_LEVELS]
 
 
 def _apply_counts(sales: DataFrame, counted: DataFrame) -> DataFrame:
     """Silver sales with the counted stock where there is one, and their former values."""
     stored = F.struct(*_STOCK_COLUMNS)
     former = {
-        "recounted": F.coalesce(F.col("counted") != stored, F.lit(False)),
+        "recounted": F.col("counted") != stored,
         "old_factor": price_factor(),
         "old_unit_price": F.col("dynamic_unit_price"),
         "old_amount": F.col("total_sale_amount"),
@@ -45,24 +45,25 @@ def reprice_sales(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     )
     silver = lake.open(SILVER_SALES)
     sales = _apply_counts(silver.read(silver.partitions_of(counted)), counted)
-    stale_days = silver.partitions_of(sales.where("recounted"))
-    sales = sales.where(F.col(DAY).cast("string").isin(stale_days))
-    if stale_days:
-        silver.replace_partitions(sales.to(silver.schema), stale_days)
-    refresh_sales_daily(lake)
-    moved = F.col("counted").isNotNull() & (F.col("old_factor") != price_factor())
-    return sales.where(moved).select(
-        "sales_id",
-        "product_id",
-        DAY,
-        "quantity",
-        "stock_level",
-        "reorder_level",
-        "old_unit_price",
-        F.col("dynamic_unit_price").alias("new_unit_price"),
-        "old_amount",
-        F.col("total_sale_amount").alias("new_amount"),
+    changed = materialize(
+        sales.where(F.col("counted").isNotNull() & F.col("recounted")).select(
+            "sales_id",
+            "product_id",
+            DAY,
+            "quantity",
+            *STOCK_LEVELS,
+            "old_unit_price",
+            F.col("dynamic_unit_price").alias("new_unit_price"),
+            "old_amount",
+            F.col("total_sale_amount").alias("new_amount"),
+            (F.col("old_factor") != price_factor()).alias("moved"),
+        )
     )
+    if stale_days := silver.partitions_of(changed):
+        corrected = _apply_counts(silver.read(stale_days), counted)
+        silver.replace_partitions(corrected.to(silver.schema), stale_days)
+    refresh_sales_daily(lake)
+    return changed.where("moved").drop("moved")
 
 
 def recover_sales(lake: Lakehouse, rejected: DataFrame) -> DataFrame:

@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, sale_day
-from tillhouse.functions.pricing import dynamic_price
-from tillhouse.plans.cleaning import snapshots, valid_sales
-from tillhouse.plans.enrichment import with_product, with_stock
+from tillhouse.plans.cleaning import dated_sales, snapshots
 
 
-def product_days(sales: DataFrame, *also_by: str) -> DataFrame:
-    """Per product and day (null for undated sales), and per any further columns:
+def product_days(sales: DataFrame, *also_by: Column | str) -> DataFrame:
+    """Cleaned sales per product and day (null for undated ones), and per any further columns:
 
     n_sales       rows
     units         sum of quantities, so net of returns
@@ -26,35 +24,21 @@ def product_days(sales: DataFrame, *also_by: str) -> DataFrame:
     waived_units  the part of the quantities that the discounts gave away
     """
     quantity = F.col("quantity")
-    return (
-        valid_sales(sales)
-        .groupBy("product_id", DAY, *also_by)
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.sum(quantity).alias("units"),
-            F.sum(F.greatest(quantity, F.lit(0))).alias("demand"),
-            F.sum(quantity * (1 - F.col("discount"))).alias("charged_units"),
-            F.sum(quantity * F.col("discount")).alias("waived_units"),
-        )
+    return sales.groupBy("product_id", DAY, *also_by).agg(
+        F.count("*").alias("n_sales"),
+        F.sum(quantity).alias("units"),
+        F.sum(F.greatest(quantity, F.lit(0))).alias("demand"),
+        F.sum(quantity * (1 - F.col("discount"))).alias("charged_units"),
+        F.sum(quantity * F.col("discount")).alias("waived_units"),
     )
 
 
 def daily_demand(sales: DataFrame) -> DataFrame:
     """The units asked for (`demand`) per product and day, for the days that have dated sales."""
-    days = product_days(sales).where(F.col(DAY).isNotNull() & F.col("product_id").isNotNull())
+    days = product_days(dated_sales(sales.where(F.col("product_id").isNotNull())))
     return days.select("product_id", DAY, "demand")
 
 
-def priced_product_days(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame, *also_by: str
-) -> DataFrame:
-    """`product_days` of the silver sales, with product, stock, unit price and `revenue`."""
-    days = with_product(with_stock(product_days(sales, *also_by), inventory), products)
-    return days.withColumn("dynamic_unit_price", dynamic_price()).withColumn(
-        "revenue", F.col("charged_units") * F.col("dynamic_unit_price")
-    )
-
-
 def sales_period(sales: DataFrame) -> tuple[Column, Column]:
     """The first and the last day of the sales as literals; both are null without a dated sale."""
     day = F.unix_date(sale_day())

@@ -31,7 +31,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import BRONZE, DAILY_TOTALS, SILVER_SALES, Lakehouse
 from tillhouse.sources.landing import LANDED_AS
 from tillhouse.sources.raw import RawData
-from tillhouse.sources.schemas import LIVE_SALES, STOCK_LEVELS, evolve
+from tillhouse.sources.schemas import LIVE_SALES, SALE_COLUMNS, STOCK_LEVELS, evolve
 
 
 def _bronze_table(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
@@ -171,14 +171,20 @@ def incremental_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.price_new_sales(lake, landing.read(landing.names()).drop(LANDED_AS))
 
 
+def _history_with_live_sales_appended(raw: RawData) -> Lakehouse:
+    lake = lake_with_history(raw)
+    incremental.append_sales(lake, raw.live_sales.select(*SALE_COLUMNS))
+    return lake
+
+
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the live sales to the history with no record of files; returns the silver table."""
-    return lake_with_live_sales(RawData(spark, data_dir)).read(SILVER_SALES)
+    return _history_with_live_sales_appended(RawData(spark, data_dir)).read(SILVER_SALES)
 
 
 def gold_after_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the live sales, then rebuild daily gold from the whole silver table and return it."""
-    lake = lake_with_live_sales(RawData(spark, data_dir))
+    lake = _history_with_live_sales_appended(RawData(spark, data_dir))
     gold.refresh_sales_daily(lake, rebuild=True)
     return gold.read_sales_daily(lake)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillhouse.plans.incremental import append_sales
+from tillhouse.plans.cleaning import dated_sales
 from tillhouse.plans.silver import publish_price_inputs, publish_silver
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import Lakehouse
@@ -26,9 +26,9 @@ def lake_with_history(raw: RawData) -> Lakehouse:
 
 
 def lake_with_live_sales(raw: RawData) -> Lakehouse:
-    """A new lakehouse whose silver layer holds the history and all live sales."""
-    lake = lake_with_history(raw)
-    append_sales(lake, raw.live_sales.select(*SALE_COLUMNS))
+    """A new lakehouse whose silver layer is backfilled with the history and all live sales."""
+    lake, live = Lakehouse.scratch(raw.spark), dated_sales(raw.live_sales).select(*SALE_COLUMNS)
+    publish_silver(lake, raw.sales.unionByName(live), raw.products, raw.inventory)
     return lake
 
 

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY, week_start
 from tillhouse.functions.pricing import OVERSTOCK_FACTOR, SCARCE_FACTOR, by_price_tier, price_tier
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.plans.product_days import priced_product_days
+from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.session import materialize
 
 
-def revenue_bridge(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+def revenue_bridge(sales: PricedSales) -> DataFrame:
     """Per day and category: revenue = list value + surcharge - markdown - discounts given.
 
     Sales without an amount, because quantity or discount is missing, are left out.
     """
-    complete = sales.where(F.col("quantity").isNotNull() & F.col("discount").isNotNull())
     list_value = F.col("units") * F.col("base_price")
     surcharge = by_price_tier(scarce=SCARCE_FACTOR - 1, overstock=0.0, base=0.0)
     markdown = by_price_tier(scarce=0.0, overstock=1 - OVERSTOCK_FACTOR, base=0.0)
     return (
-        priced_product_days(complete, products, inventory)
+        sales.with_amount()
+        .by_product_day()
         .groupBy(DAY, "category")
         .agg(
             F.sum("n_sales").alias("n_sales"),
@@ -39,9 +39,7 @@ def revenue_bridge(sales: DataFrame, products: DataFrame, inventory: DataFrame)
 
 
 def replay_price_rules(
-    sales: DataFrame,
-    products: DataFrame,
-    inventory: DataFrame,
+    sales: PricedSales,
     surcharges_pct: Sequence[int] = (0, 10, 20, 30),
     markdowns_pct: Sequence[int] = (0, 10, 20),
     overstock_multiples: Sequence[int] = (2, 3),
@@ -56,7 +54,7 @@ def replay_price_rules(
         for m in overstock_multiples
     ]
     sums = (
-        priced_product_days(sales, products, inventory)
+        sales.by_product_day()
         .groupBy("category", *tiers)
         .agg(
             F.sum("n_sales").alias("n_sales"),
@@ -85,12 +83,12 @@ def replay_price_rules(
     )
 
 
-def discounts_by_tier(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+def discounts_by_tier(sales: PricedSales) -> DataFrame:
     """Sales, units and revenue per category, price tier and discount, and the share of the tier."""
     uncounted = F.col("stock_level").isNull() | F.col("reorder_level").isNull()
     tier_keys = ["category", "price_tier"]
     cells = materialize(
-        priced_product_days(sales, products, inventory, "discount")
+        sales.by_product_day("discount")
         .withColumn("price_tier", F.when(uncounted, "no_stock_data").otherwise(price_tier()))
         .groupBy(*tier_keys, "discount")
         .agg(*(F.sum(name).alias(name) for name in ("n_sales", "units", "revenue")))
@@ -101,16 +99,15 @@ def discounts_by_tier(sales: DataFrame, products: DataFrame, inventory: DataFram
     )
 
 
-def price_and_volume_index(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame
-) -> DataFrame:
+def price_and_volume_index(sales: PricedSales) -> DataFrame:
     """Split each category's growth from week to week into price and volume.
 
     Both indices cover the products that sold in the week and the one before. The price index
     is a Laspeyres and the volume index a Paasche index, so their product is the growth in value.
     """
     weeks = (
-        priced_product_days(sales.where(F.col("quantity") > 0), products, inventory)
+        sales.where(F.col("quantity") > 0)
+        .by_product_day()
         .where(F.col(DAY).isNotNull())
         .repartition("product_id")
         .groupBy("product_id", "category", week_start(DAY).alias("week_start"))

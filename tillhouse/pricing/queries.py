@@ -1,9 +1,10 @@
-"""The pricing reports, each run on a folder of raw data."""
+"""The pricing reports, run on a folder of raw data; those that open a shop also on a lakehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.shop import open_shop
 from tillhouse.pricing import effects, point_in_time, price_list
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
@@ -11,44 +12,40 @@ from tillhouse.sources.raw import RawData
 
 def current_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price at which each product should sell now, from its latest stock count."""
-    raw = RawData(spark, data_dir)
-    return price_list.current_prices(raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return price_list.current_prices(shop.products, shop.inventory)
 
 
 def dynamic_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day on which stock moved a product into another price tier."""
-    raw = RawData(spark, data_dir)
-    return price_list.tier_changes(raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return price_list.tier_changes(shop.products, shop.inventory)
 
 
 def pricing_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day and category as list value, surcharges, markdowns and discounts."""
-    raw = RawData(spark, data_dir)
-    return effects.revenue_bridge(raw.sales, raw.products, raw.inventory)
+    return effects.revenue_bridge(open_shop(spark, data_dir).priced_sales)
 
 
 def pricing_rule_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's revenue under other surcharges, markdowns and overstock thresholds."""
-    raw = RawData(spark, data_dir)
-    return effects.replay_price_rules(raw.sales, raw.products, raw.inventory)
+    return effects.replay_price_rules(open_shop(spark, data_dir).priced_sales)
 
 
 def discount_by_price_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How discounts stack on dynamic prices, per category, price tier and discount."""
-    raw = RawData(spark, data_dir)
-    return effects.discounts_by_tier(raw.sales, raw.products, raw.inventory)
+    return effects.discounts_by_tier(open_shop(spark, data_dir).priced_sales)
 
 
 def weekly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's change from week to week, as a price index and a volume index."""
-    raw = RawData(spark, data_dir)
-    return effects.price_and_volume_index(raw.sales, raw.products, raw.inventory)
+    return effects.price_and_volume_index(open_shop(spark, data_dir).priced_sales)
 
 
 def last_known_stock_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales priced from the last known stock where their own day has no count."""
-    raw = RawData(spark, data_dir)
-    return point_in_time.price_from_last_known_stock(raw.all_sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return point_in_time.price_from_last_known_stock(shop.all_sales, shop.products, shop.inventory)
 
 
 def catalog_asof_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,11 @@ from tillhouse.functions.dates import DAY
 from tillhouse.functions.pricing import price_factor, risk_status
 from tillhouse.operators.latest import latest_per
 from tillhouse.plans.cleaning import snapshots
-from tillhouse.plans.product_days import priced_product_days
+from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.sources.schemas import COUNT_ORDER
 
 
-def implausible_sales(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame, bulk_from: int = 20
-) -> DataFrame:
+def implausible_sales(sales: PricedSales, bulk_from: int = 20) -> DataFrame:
     """Per day and `fault`: the silver sales with an odd quantity or discount, and what they add.
 
     A sale with several faults counts under the first, so that the figures can be added up.
@@ -32,9 +30,9 @@ def implausible_sales(
         .when(discount.isNull(), "missing_discount")
         .when(~discount.between(0, 1), "discount_out_of_range")
     )
-    suspects = sales.withColumn("fault", fault).where(F.col("fault").isNotNull())
     return (
-        priced_product_days(suspects, products, inventory, "fault")
+        sales.where(fault.isNotNull())
+        .by_product_day(fault.alias("fault"))
         .groupBy(DAY, "fault")
         .agg(*(F.sum(name).alias(name) for name in ("n_sales", "units", "revenue")))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.scratch import lake_with_live_sales
+from tillhouse.plans.shop import RawShop
 from tillhouse.quality import id_reuse, live_feed, plausibility, profile, reconciliation, rejects
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
@@ -69,8 +70,7 @@ def late_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_sale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odd quantities and discounts that pass the cleaning, and what they add to each day."""
-    raw = RawData(spark, data_dir)
-    return plausibility.implausible_sales(raw.sales, raw.products, raw.inventory)
+    return plausibility.implausible_sales(RawShop(spark, data_dir).priced_sales)
 
 
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

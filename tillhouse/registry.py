@@ -21,6 +21,16 @@ PACKAGES = (
     "models",
 )
 
+_REPORT_PACKAGES = ("pricing", "inventory", "reporting", "baskets", "models")
+# These need the recorded feeds, which a lakehouse does not keep, or store a table of their own.
+_ONLY_ON_RAW_DATA = {
+    "approx_active_buyers",
+    "base_price_history",
+    "catalog_asof_pricing",
+    "channel_sales_daily",
+    "sales_wide_mart",
+}
+
 
 def queries_of(package: str) -> dict[str, Query]:
     """The public functions of a package's `queries` module; each takes a session and a folder."""
@@ -35,3 +45,9 @@ def queries_of(package: str) -> dict[str, Query]:
 def all_queries() -> dict[str, Query]:
     """The queries of all packages."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def lakehouse_queries() -> list[str]:
+    """The names of the reports and models whose folder may also be the root of a lakehouse."""
+    reports = (name for package in _REPORT_PACKAGES for name in queries_of(package))
+    return [name for name in reports if name not in _ONLY_ON_RAW_DATA]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY, days_between, week_start
+from tillhouse.functions.dates import DAY, week_start
 from tillhouse.functions.pricing import comparable_money
 from tillhouse.operators.ranking import with_running_totals
 from tillhouse.session import materialize
@@ -28,11 +28,11 @@ def buying_behaviour(silver_sales: DataFrame, customers: DataFrame) -> DataFrame
         )
         .join(customers.select("customer_id", "segment"), "customer_id")
     )
-    today = buyers.agg(F.max("last_day")).scalar()
+    today = F.lit(buyers.agg(F.max(F.unix_date("last_day"))).first()[0]).cast("long")
     return buyers.select(
         "customer_id",
         "segment",
-        days_between("last_day", today).alias("recency_days"),
+        (today - F.unix_date("last_day")).alias("recency_days"),
         "frequency",
         "monetary",
     )
@@ -59,9 +59,8 @@ def with_rfm_scores(behaviour: DataFrame) -> DataFrame:
     """Score recency, frequency and spending from 1 to 5 by the share of customers who are worse.
 
     Equal values get equal scores. The exact limits between the scores are found first, so that
-    scoring itself is a comparison with four numbers.
+    scoring itself is a comparison with four numbers. `behaviour` is read several times.
     """
-    behaviour = materialize(behaviour)
     merits = {
         "r_score": -F.col("recency_days").cast("double"),
         "f_score": F.col("frequency").cast("double"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY, stock_day
 from tillhouse.functions.pricing import HEALTHY, HIGH_RISK, OUT_OF_STOCK
 from tillhouse.operators.sampling import stratified_sample
-from tillhouse.plans.cleaning import valid_sales
-from tillhouse.plans.enrichment import with_price, with_product, with_stock
+from tillhouse.plans.priced_sales import PricedSales
+from tillhouse.plans.shop import Shop
 from tillhouse.sources.lakehouse import GOLD_INVENTORY_RISK, GOLD_SALES_DAILY, Lakehouse
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import Table, TableSpec
 
 SALES_WIDE = TableSpec("gold_sales_wide", DAY)
 
@@ -59,6 +59,12 @@ def wide_sales(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFra
     )
 
 
+def publish_wide_sales(lake: Lakehouse, shop: Shop) -> Table:
+    """Replace the stored wide table with the `wide_sales` of the shop."""
+    wide = wide_sales(shop.priced_sales.rows(), shop.customers, shop.suppliers)
+    return lake.open(SALES_WIDE).replace(wide)
+
+
 def sales_cube(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Sales figures for every combination of category, segment and country, with subtotals.
 
@@ -107,15 +113,9 @@ def sales_cube(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFra
     )
 
 
-def exploration_sample(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame, one_in: int = 100, seed: int = 0
-) -> DataFrame:
-    """A weighted sample of the silver sales in which every day and category is present.
-
-    The draw does not depend on the stock, so only the drawn sales are joined to it.
-    """
+def exploration_sample(sales: PricedSales, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """A weighted sample of the silver sales in which every day and category is present."""
     strata = [DAY, "category"]
-    sale = [*strata, "sales_id", "product_id", "customer_id", "quantity", "discount"]
-    population = with_product(valid_sales(sales), products).select(*sale, "base_price")
-    drawn = stratified_sample(population, strata, one_in, seed)
-    return with_price(with_stock(drawn, inventory)).select(*sale, "total_sale_amount", "weight")
+    drawn = sales.pick(lambda rows: stratified_sample(rows, strata, one_in, seed))
+    sale = ["sales_id", "product_id", "customer_id", "quantity", "discount", "total_sale_amount"]
+    return drawn.select(*strata, *sale, "weight")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY, week_start
 from tillhouse.functions.pricing import comparable_money
 from tillhouse.operators.ranking import with_position, with_running_totals
-from tillhouse.plans.product_days import priced_product_days
+from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.session import materialize
 
 # The shares of revenue that the A products, and the A and B products together, fill.
@@ -19,13 +19,11 @@ def _best_first() -> list[Column]:
     return [comparable_money("revenue").desc(), F.col("product_id")]
 
 
-def weekly_top_products(
-    sales: DataFrame, products: DataFrame, inventory: DataFrame, top: int = 10
-) -> DataFrame:
+def weekly_top_products(sales: PricedSales, products: DataFrame, top: int = 10) -> DataFrame:
     """The best products of each category and week, with their place in the week before."""
-    complete = sales.where(F.col("quantity").isNotNull() & F.col("discount").isNotNull())
     weeks = (
-        priced_product_days(complete, products, inventory)
+        sales.with_amount()
+        .by_product_day()
         .where(F.col(DAY).isNotNull())
         .groupBy(week_start(DAY).alias("week_start"), "category", "product_id")
         .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
@@ -53,10 +51,10 @@ def weekly_top_products(
     )
 
 
-def abc_classes(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+def abc_classes(sales: PricedSales) -> DataFrame:
     """Rank the products that earned anything, and class them by the revenue of those ahead."""
     earners = materialize(
-        priced_product_days(sales, products, inventory)
+        sales.by_product_day()
         .groupBy("product_id")
         .agg(F.sum("revenue").alias("revenue"))
         .where(comparable_money("revenue") > 0)

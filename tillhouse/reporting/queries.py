@@ -1,92 +1,86 @@
-"""The dashboard reports, each run on a folder of raw data."""
+"""The sales reports, run on a folder of raw data; those that open a shop also on a lakehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.cleaning import valid_sales
-from tillhouse.plans.enrichment import enrich
 from tillhouse.plans.gold import refresh_gold
+from tillhouse.plans.priced_sales import SalesToPrice
 from tillhouse.plans.scratch import lake_with_live_sales
+from tillhouse.plans.shop import RawShop, StoredShop, open_shop
 from tillhouse.reporting import customers, dashboard, products, sketches, traffic, trends
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
 
 
-def _silver_sales(raw: RawData) -> DataFrame:
-    return enrich(valid_sales(raw.sales), raw.products, raw.inventory)
-
-
 def dashboard_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load history and live sales; returns sales and stock risk per day from both gold tables."""
-    lake = lake_with_live_sales(RawData(spark, data_dir))
+    """Sales and stock risk per day from both gold tables; raw data is first loaded in full."""
+    shop = open_shop(spark, data_dir)
+    if isinstance(shop, StoredShop):
+        return dashboard.daily_overview(shop.lake)
+    lake = lake_with_live_sales(shop)
     refresh_gold(lake)
     return dashboard.daily_overview(lake)
 
 
 def sales_wide_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the silver sales with their customer and supplier."""
-    raw = RawData(spark, data_dir)
-    wide = dashboard.wide_sales(_silver_sales(raw), raw.customers, raw.suppliers)
-    return Lakehouse.scratch(spark).open(dashboard.SALES_WIDE).replace(wide).read()
+    return dashboard.publish_wide_sales(Lakehouse.scratch(spark), RawShop(spark, data_dir)).read()
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales figures by category, customer segment and supplier country, with all subtotals."""
-    raw = RawData(spark, data_dir)
-    return dashboard.sales_cube(_silver_sales(raw), raw.customers, raw.suppliers)
+    shop = open_shop(spark, data_dir)
+    return dashboard.sales_cube(shop.priced_sales.rows(), shop.customers, shop.suppliers)
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted one percent sample of the sales that covers every day and category."""
-    raw = RawData(spark, data_dir)
-    return dashboard.exploration_sample(raw.sales, raw.products, raw.inventory)
+    return dashboard.exploration_sample(open_shop(spark, data_dir).priced_sales)
 
 
 def category_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue, with a seven-day average and the ratio to a week before."""
-    raw = RawData(spark, data_dir)
-    return trends.with_trend(trends.category_series(raw.sales, raw.products, raw.inventory))
+    return trends.with_trend(trends.category_series(open_shop(spark, data_dir).priced_sales))
 
 
 def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue, flagged where it lies far from its recent level."""
-    raw = RawData(spark, data_dir)
-    return trends.flag_anomalies(trends.category_series(raw.sales, raw.products, raw.inventory))
+    return trends.flag_anomalies(trends.category_series(open_shop(spark, data_dir).priced_sales))
 
 
 def channel_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sales, revenue and discounts per day and sales channel."""
     raw = RawData(spark, data_dir)
-    return traffic.sales_by_channel(raw.live_sales, raw.products, raw.inventory)
+    return traffic.sales_by_channel(SalesToPrice(raw.live_sales, raw.products, raw.inventory))
 
 
 def checkout_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkouts per weekday and hour, to size the live load and to find its quiet hours."""
-    return traffic.checkouts_by_hour(RawData(spark, data_dir).sales)
+    return traffic.checkouts_by_hour(open_shop(spark, data_dir).sales)
 
 
 def top_products_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue in each category and week."""
-    raw = RawData(spark, data_dir)
-    return products.weekly_top_products(raw.sales, raw.products, raw.inventory)
+    shop = open_shop(spark, data_dir)
+    return products.weekly_top_products(shop.priced_sales, shop.products)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog divided into A, B and C products by cumulative share of revenue."""
-    raw = RawData(spark, data_dir)
-    return products.abc_classes(raw.sales, raw.products, raw.inventory)
+    return products.abc_classes(open_shop(spark, data_dir).priced_sales)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer scored by how recently, how often and how much they bought."""
-    raw = RawData(spark, data_dir)
-    return customers.with_rfm_scores(customers.buying_behaviour(_silver_sales(raw), raw.customers))
+    shop = open_shop(spark, data_dir)
+    behaviour = customers.buying_behaviour(shop.priced_sales.rows(), shop.customers)
+    return customers.with_rfm_scores(behaviour)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the week of their first purchase: how many buy again, and for how much."""
-    return customers.cohort_retention(_silver_sales(RawData(spark, data_dir)))
+    return customers.cohort_retention(open_shop(spark, data_dir).priced_sales.rows())
 
 
 def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +93,4 @@ def approx_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of sale amounts per week and category."""
-    return sketches.amount_quantiles(_silver_sales(RawData(spark, data_dir)))
+    return sketches.amount_quantiles(open_shop(spark, data_dir).priced_sales.rows())

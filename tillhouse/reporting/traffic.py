@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
 from tillhouse.plans.cleaning import timed_sales
-from tillhouse.plans.product_days import priced_product_days
+from tillhouse.plans.priced_sales import PricedSales
 
 
-def sales_by_channel(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+def sales_by_channel(sales: PricedSales) -> DataFrame:
     """Per day and `sales_channel`: sales, units, revenue and the discounts given.
 
     Sales from files that do not name a channel form the null channel.
     """
     return (
-        priced_product_days(sales, products, inventory, "sales_channel")
+        sales.by_product_day("sales_channel")
         .where(F.col(DAY).isNotNull())
         .groupBy(DAY, "sales_channel")
         .agg(

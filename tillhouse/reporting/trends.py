@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
 from tillhouse.operators.calendar import fill_days
-from tillhouse.plans.product_days import priced_product_days
+from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.session import materialize
 
 # A deviation below one cent is never flagged, even in a series that has been constant.
 _ONE_CENT = 0.01
 
 
-def category_series(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+def category_series(sales: PricedSales) -> DataFrame:
     """The `revenue` of every category on every day of the sales, 0 where it sold nothing."""
     sold = materialize(
-        priced_product_days(sales, products, inventory)
+        sales.by_product_day()
         .where(F.col(DAY).isNotNull())
         .groupBy("category", DAY)
         .agg(F.sum("revenue").alias("revenue"))

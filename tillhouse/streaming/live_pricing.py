@@ -2,7 +2,7 @@
 
 A stream-to-stream join could emit a sale only once no earlier count can arrive any more, and
 here one always can. So a sale is stored at once with the best count known, and priced again
-whenever another count of its product and day comes in.
+whenever a count comes in that was issued before it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from tillhouse.functions.dates import DAY, week_start
 from tillhouse.operators.asof import join_as_of_second
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.cleaning import snapshots, timed_sales
+from tillhouse.plans.compaction import STREAM_WRITES, compact
 from tillhouse.plans.enrichment import with_price, with_product, with_stock
 from tillhouse.plans.incremental import stock_for
 from tillhouse.sources.lakehouse import SILVER_PRODUCTS, Lakehouse
@@ -31,14 +32,31 @@ _PRICE_INPUTS = [*_SALE, "base_price", *STOCK_LEVELS]
 _COUNT = [*_KEY, *COUNT_ORDER, "counted"]
 
 
-def _priced_by_counts(sales: DataFrame, counts: DataFrame) -> DataFrame:
-    """Price sales by the count in force; without one they keep the levels that they have."""
-    in_force = join_as_of_second(sales, counts, _KEY, "sale_time", COUNT_ORDER)
+def _with_count_in_force(sales: DataFrame, counts: DataFrame) -> DataFrame:
+    return join_as_of_second(sales, counts, _KEY, "sale_time", COUNT_ORDER, keyed_by_day=True)
+
+
+def _priced(sales: DataFrame) -> DataFrame:
+    """Price sales by their count in force; without one they keep the levels that they have."""
     levels = F.coalesce("counted", F.struct(*STOCK_LEVELS))
-    restocked = in_force.withColumns({name: levels[name] for name in STOCK_LEVELS})
+    restocked = sales.withColumns({name: levels[name] for name in STOCK_LEVELS})
     return with_price(restocked.select(*_PRICE_INPUTS, "update_id"))
 
 
+def _price_new(lake: Lakehouse, sales: DataFrame, counts: DataFrame) -> DataFrame:
+    stocked = with_stock(_with_count_in_force(sales, counts), stock_for(lake, sales))
+    return _priced(with_product(stocked, lake.read(SILVER_PRODUCTS)))
+
+
+def _price_again(stored: DataFrame, new_counts: DataFrame, counts: DataFrame) -> DataFrame:
+    """All the stored sales; those that a new count precedes go through the pricing once more."""
+    since = splittable(new_counts.groupBy(*_KEY).agg(F.min("updated_at").alias("since")))
+    sales = stored.join(since, _KEY, "left")
+    is_due = F.coalesce(F.col("sale_time") >= F.col("since"), F.lit(False))
+    due = _with_count_in_force(sales.where(is_due).select(*_PRICE_INPUTS), counts)
+    return _priced(due).unionByName(sales.where(~is_due).drop("since"))
+
+
 def stream_live_prices(
     lake: Lakehouse, sales: DataFrame, counts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -56,19 +74,11 @@ def stream_live_prices(
         if not batch.is_new_to(priced):
             return
 
-        new_sales = batch.rows.where(~is_count).select(*_SALE)
-        at_opening_stock = with_stock(new_sales, stock_for(lake, new_sales))
-        due = with_product(at_opening_stock, lake.read(SILVER_PRODUCTS)).select(*_PRICE_INPUTS)
         all_counts = known_counts.read(known_counts.partitions_of(batch.rows))
-        if not priced.exists:
-            priced.replace(_priced_by_counts(due, all_counts), batch.note)
-            return
-
-        days = priced.partitions_of(new_counts)
-        stored, recounted = priced.read(days), splittable(new_counts.select(*_KEY).distinct())
-        due = due.unionByName(stored.join(recounted, _KEY, "left_semi").select(*_PRICE_INPUTS))
-        rows = _priced_by_counts(due, all_counts).unionByName(stored.join(recounted, _KEY, "anti"))
-        priced.replace_partitions(rows, days, batch.note)
+        rows, days = _price_new(lake, batch.rows.where(~is_count).select(*_SALE), all_counts), []
+        if priced.exists and (days := priced.partitions_of(new_counts)):
+            rows = rows.unionByName(_price_again(priced.read(days), new_counts, all_counts))
+        compact(priced.replace_partitions(rows, days, batch.note), STREAM_WRITES)
 
     counted = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
     both = timed_sales(sales).select(*_SALE).unionByName(counted, allowMissingColumns=True)
