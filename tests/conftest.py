@@ -28,7 +28,12 @@ def spark(tmp_path_factory):
             # The clocks of this zone jump on 2024-03-10, which must not show in any result.
             "spark.sql.session.timeZone": "America/New_York",
             # Thousands of tiny jobs spend their time starting up, which these settings shorten.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",

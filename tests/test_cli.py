@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows, expected_rows
 from tests.shop import odd_shop, write_parts
+from tillhouse import Landing
 from tillhouse.cli import main
 from tillhouse.registry import all_queries
 from tillhouse.sources.lakehouse import GOLD_INVENTORY_RISK, GOLD_SALES_DAILY, SILVER_SALES
@@ -50,9 +52,14 @@ def test_load_correct_and_maintain_a_lakehouse(run, lake, odd_dir, tmp_path):
     assert run("relist", *at, changes) == f"Recovered {n_recovered} sales.\n"
 
 
-def test_watch_catches_up_with_the_landing_folder(run, loaded, odd_dir, tmp_path):
-    write_parts(tmp_path / "landing", odd_shop()["live_sales"], 2)
-    run("watch", "--lake", loaded.root, "--landing", tmp_path / "landing")
+def test_watch_takes_only_new_files_from_the_folder_of_the_history(run, loaded, odd_dir, tmp_path):
+    shared = shutil.copytree(odd_dir, tmp_path / "raw and new")
+    write_parts(shared, odd_shop()["live_sales"], 2)
+    command = ("watch", "--lake", loaded.root, "--landing", shared)
+    with pytest.raises(SystemExit, match="holds the history too"):
+        run(*command)
+    run(*command, "--pattern", "part_*")
+    assert Landing(loaded.spark, shared, "part_*").names() == ["part_0.parquet", "part_1.parquet"]
     expected = expected_rows(odd_dir, "streaming", "stream_gold_daily")
     assert_same_rows(loaded.read(GOLD_SALES_DAILY), expected)
 

@@ -15,13 +15,15 @@ from tests.shop import frame, odd_shop, write_file, write_parts, write_shop
 from tillhouse import Lakehouse, Landing, RawData
 from tillhouse.functions.dates import DAY
 from tillhouse.plans import gold, incremental, notices, queries
-from tillhouse.plans.compaction import compact, compact_silver
+from tillhouse.plans.compaction import compact
 from tillhouse.plans.history import control_totals, load_history
+from tillhouse.quality.rejects import refresh_quarantine
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import (
     DAILY_TOTALS,
     GOLD_SALES_DAILY,
     LOADED_FILES,
+    SILVER_PRODUCTS,
     SILVER_SALES,
 )
 
@@ -170,6 +172,15 @@ def test_a_name_that_has_not_landed_is_an_error(loaded, landing, name):
     assert versions(loaded) == before
 
 
+def test_receipts_and_quarantine_name_files_as_they_landed(loaded, landing, folder):
+    name = "till 1+2%20 [a].parquet"
+    write_file(folder / name, [SALE, (2, None, *SALE[2:])])
+    incremental.load_sales_files(loaded, landing, name)
+    assert_same_rows(incremental.loaded_files(loaded).drop("silver_version"), [(name, 2, 1)])
+    named = refresh_quarantine(loaded, landing).select("file_name").distinct()
+    assert {row.file_name for row in named.collect()} == {None, *landing.names()}
+
+
 def test_a_new_column_is_added_only_on_request(loaded, landing, folder):
     for name in ("ignored", "carried [1]"):
         write_file(folder / name, [(name, *SALE)], f"channel string, {SALE_DDL}")
@@ -212,6 +223,27 @@ def test_missing_and_empty_files_hold_up_no_others_and_load_once_they_are_there(
     assert_fully_loaded(loaded)
 
 
+def test_unreadable_files_are_reported_and_hold_up_no_others(
+    spark, loaded, landing, folder, caplog, assert_fully_loaded
+):
+    # Both files are deliberately broken for the test.
+    (folder / "garbled").write_text("made up for the test")
+    write_file(folder / "mistyped", [(*SALE[:5], "none")], SALE_DDL.replace("double", "string"))
+    announced = frame(spark, list(enumerate(landing.names())), schemas.FILE_ARRIVALS)
+    assert notices.load_announced_files(loaded, landing, announced) == 3
+    assert "garbled is not" in caplog.text and "mistyped is not" in caplog.text
+    assert_fully_loaded(loaded)
+
+
+def test_a_damaged_table_is_not_blamed_on_the_files(spark, loaded, landing, tmp_path):
+    for file in (tmp_path / "loaded" / SILVER_PRODUCTS.name).rglob("*.parquet"):
+        # Deliberately corrupted, so that any read of it fails.
+        file.write_text("made up for the test")
+    announced = frame(spark, list(enumerate(landing.names())), schemas.FILE_ARRIVALS)
+    with pytest.raises(Exception, match=SILVER_PRODUCTS.name):
+        notices.load_announced_files(loaded, landing, announced)
+
+
 def test_compaction_changes_no_row_and_later_appends_work(loaded, landing, assert_fully_loaded):
     incremental.load_sales_files(loaded, landing, landing.names()[:2])
     scattered = loaded.read(SILVER_SALES)
@@ -239,7 +271,7 @@ def test_compaction_leaves_large_files_alone(spark, loaded):
     append(1)
     gold.refresh_sales_daily(loaded)
     append(2)
-    assert compact_silver(loaded, small_bytes=20_000) == ["2024-03-08"]
+    assert compact(loaded.open(SILVER_SALES), small_bytes=20_000) == ["2024-03-08"]
     files = append(0)
     assert large < files and len(files - large) == 1
     day = gold.refresh_sales_daily(loaded).read().where(f"{DAY} = '2024-03-08'").first()

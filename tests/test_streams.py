@@ -76,10 +76,11 @@ def test_sales_reach_silver_and_gold_exactly_once(loaded, feed, run_with_stops,
     assert versions(loaded) == before
 
 
-def test_a_stream_merges_its_small_files_and_gold_stays_current(spark, corner_shop, tmp_path):
+def test_a_stream_merges_its_own_small_files(spark, corner_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.runner.BATCHES_PER_COMPACTION", 5)
     write_parts(tmp_path / "in", [(1, str(at(9)), 1, 1, 1, 0.0)] * 5, 5)
     arriving = read_feed(spark, tmp_path / "in", schemas.SALES, files_per_batch=1)
-    sales.stream_into_silver(corner_shop, arriving, compact_after=3).awaitTermination()
+    sales.stream_into_silver(corner_shop, arriving).awaitTermination()
     assert len(corner_shop.read(SILVER_SALES).inputFiles()) == 1
     assert_same_rows(corner_shop.read(GOLD_SALES_DAILY), [(date(2024, 3, 8), 500.0, 5, 100.0)])
 

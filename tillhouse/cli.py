@@ -15,23 +15,23 @@ from tillhouse.registry import all_queries, lakehouse_queries
 from tillhouse.reporting.dashboard import publish_wide_sales
 from tillhouse.session import build_session
 from tillhouse.sources import schemas
-from tillhouse.sources.lakehouse import LOADED_FILES, Lakehouse
+from tillhouse.sources.lakehouse import LOADED_FILES, SILVER_SALES, Lakehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.tables import TableSpec
 from tillhouse.streaming import best_sellers, live_pricing, sales, stock
 from tillhouse.streaming.runner import read_feed
 
-_FEEDS = {"sales": schemas.SALES, "counts": schemas.INVENTORY_UPDATES}
+_HISTORY_FILES = ("sales.parquet", "raw_sales.parquet")
 
 # For each live table: the stream that keeps it, and the feeds that the stream reads.
 _LIVE_TABLES = {
-    sales.DISTINCT_SALES.name: (sales.stream_distinct_sales, ["sales"]),
-    sales.CATEGORY_WINDOWS.name: (sales.stream_window_totals, ["sales"]),
-    best_sellers.SALES_COUNTERS.name: (best_sellers.stream_sales_counters, ["sales"]),
-    stock.DEPLETION_ALERTS.name: (stock.stream_depletion_alerts, ["sales"]),
+    sales.DISTINCT_SALES.name: (sales.stream_distinct_sales, ["landing"]),
+    sales.CATEGORY_WINDOWS.name: (sales.stream_window_totals, ["landing"]),
+    best_sellers.SALES_COUNTERS.name: (best_sellers.stream_sales_counters, ["landing"]),
+    stock.DEPLETION_ALERTS.name: (stock.stream_depletion_alerts, ["landing"]),
     stock.CURRENT_STOCK.name: (stock.stream_current_stock, ["counts"]),
-    live_pricing.LIVE_PRICED_SALES.name: (live_pricing.stream_live_prices, ["sales", "counts"]),
+    live_pricing.LIVE_PRICED_SALES.name: (live_pricing.stream_live_prices, ["landing", "counts"]),
 }
 
 
@@ -43,6 +43,22 @@ def _lake(args: Namespace) -> Lakehouse:
     return Lakehouse(_session(), args.lake, args.database, args.camel_case)
 
 
+def _landing(args: Namespace) -> Landing:
+    landing = Landing(_session(), args.landing, args.pattern)
+    if not getattr(args, "files", None) and any(map(landing.has, _HISTORY_FILES)):
+        raise SystemExit(f"{args.landing} holds the history too. Name new files with --pattern.")
+    return landing
+
+
+def _sales_feed(args: Namespace) -> DataFrame:
+    landing = _landing(args)
+    return read_feed(landing.spark, landing.folder.uri, schemas.SALES, pattern=landing.pattern)
+
+
+def _count_feed(args: Namespace) -> DataFrame:
+    return read_feed(_session(), args.counts, schemas.INVENTORY_UPDATES)
+
+
 def _read(path: str, schema: StructType) -> DataFrame:
     rows = _session().read.parquet(path)
     schemas.require(schema, rows.schema)
@@ -62,8 +78,7 @@ def _history(args: Namespace) -> None:
 
 def _load(args: Namespace) -> None:
     """Append landed sales files to silver, each only once, and refresh daily gold."""
-    lake = _lake(args)
-    landing = Landing(lake.spark, args.landing)
+    lake, landing = _lake(args), _landing(args)
     names = args.files or landing.names()
     loaded = incremental.load_sales_files(lake, landing, names, args.new_columns, args.reload)
     print(f"Loaded {len(loaded)} of {len(names)} files.")
@@ -74,11 +89,9 @@ def _watch(args: Namespace) -> None:
     lake = _lake(args)
     if args.notices:
         notices = read_feed(lake.spark, args.notices, schemas.FILE_ARRIVALS)
-        landing = Landing(lake.spark, args.landing)
-        stream = sales.stream_announced_files(lake, landing, notices, args.every)
+        stream = sales.stream_announced_files(lake, _landing(args), notices, args.every)
     else:
-        arriving = read_feed(lake.spark, args.landing, schemas.SALES)
-        stream = sales.stream_into_silver(lake, arriving, args.every)
+        stream = sales.stream_into_silver(lake, _sales_feed(args), args.every)
     stream.awaitTermination()
 
 
@@ -87,9 +100,8 @@ def _follow(args: Namespace) -> None:
     start, needed = _LIVE_TABLES[args.table]
     if missing := [f"--{feed}" for feed in needed if not getattr(args, feed)]:
         raise SystemExit(f"{args.table} needs {' and '.join(missing)}.")
-    lake = _lake(args)
-    feeds = [read_feed(lake.spark, getattr(args, feed), _FEEDS[feed]) for feed in needed]
-    start(lake, *feeds, every=args.every).awaitTermination()
+    feeds = [_sales_feed(args) if feed == "landing" else _count_feed(args) for feed in needed]
+    start(_lake(args), *feeds, every=args.every).awaitTermination()
 
 
 def _restock(args: Namespace) -> None:
@@ -111,8 +123,7 @@ def _relist(args: Namespace) -> None:
 
 def _quarantine(args: Namespace) -> None:
     """Store the historical and landed sales that the loads refuse, with the reason."""
-    lake = _lake(args)
-    landing = Landing(lake.spark, args.landing) if args.landing else None
+    lake, landing = _lake(args), _landing(args) if args.landing else None
     rejects.refresh_quarantine(lake, landing).groupBy("reason").count().show(truncate=False)
 
 
@@ -127,10 +138,9 @@ def _gold(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Rewrite the small files that frequent loads leave behind."""
-    lake = _lake(args)
-    days = compaction.compact_silver(lake, args.min_writes)
-    compaction.compact(lake.open(LOADED_FILES), args.min_writes)
-    print(f"Compacted {len(days)} days.")
+    tables, small_bytes = [SILVER_SALES, LOADED_FILES], args.small_mb * 2**20
+    compacted = compaction.compact_tables(_lake(args), tables, args.min_writes, small_bytes)
+    print(f"Compacted {compacted[SILVER_SALES.name]} days.")
 
 
 def _retired(args: Namespace) -> None:
@@ -184,23 +194,27 @@ def _parser() -> ArgumentParser:
             add("--camel-case", action="store_true", help="name its columns like DailyRevenue")
         return add
 
+    def add_landing(add: Callable, required: bool) -> None:
+        add("--landing", required=required, help="folder in which sales files land")
+        add("--pattern", default="*", help="their names, such as 'sales_incremental_*'")
+
     add = command(_history)
     add("--raw", required=True, help="folder with the five raw files")
 
     add = command(_load)
-    add("--landing", required=True, help="folder in which sales files land")
+    add_landing(add, required=True)
     add("--new-columns", action="store_true", help="add columns that the files bring to silver")
     add("--reload", action="store_true", help="append files again that were loaded before")
     add("files", nargs="*", help="names of the files; by default all that have landed")
 
     add = command(_watch)
-    add("--landing", required=True, help="folder in which sales files land")
+    add_landing(add, required=True)
     add("--notices", help="folder in which arrival notices land; load only what they announce")
     add("--every", help="interval such as '1 minute'; by default stop once caught up")
 
     add = command(_follow)
     add("table", choices=_LIVE_TABLES)
-    add("--sales", help="folder in which sales files land")
+    add_landing(add, required=False)
     add("--counts", help="folder in which stock counts land")
     add("--every", help="interval such as '1 minute'; by default stop once caught up")
 
@@ -212,7 +226,7 @@ def _parser() -> ArgumentParser:
     add("changes", help="Parquet file or folder of catalog changes")
 
     add = command(_quarantine)
-    add("--landing", help="folder in which sales files land")
+    add_landing(add, required=False)
 
     add = command(_gold)
     add("--rebuild", action="store_true", help="sum every day anew instead of only what changed")
@@ -220,6 +234,7 @@ def _parser() -> ArgumentParser:
 
     add = command(_compact)
     add("--min-writes", type=int, default=2, help="leave days alone that fewer loads added to")
+    add("--small-mb", type=int, default=8, help="leave files of this many megabytes alone")
 
     command(_retired)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY
 from tillhouse.plans.gold import carry_over
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
-from tillhouse.sources.tables import Partition, Table, partition_of
+from tillhouse.sources.tables import Partition, Table, TableSpec, partition_of
 
 SMALL_FILE_BYTES = 8 * 2**20
-# A stream compacts a partition once this many batches have left small files in it.
-STREAM_WRITES = 60
 
 
 def _scattered(table: Table, min_writes: int, small_bytes: int) -> dict[Partition, list[str]]:
@@ -46,15 +45,23 @@ def compact(
     return list(scattered)
 
 
-def compact_silver(
-    lake: Lakehouse, min_writes: int = 2, small_bytes: int = SMALL_FILE_BYTES
-) -> list[Partition]:
-    """Compact the silver sales, in such a way that gold need not sum those days again."""
-    silver = lake.open(SILVER_SALES)
-    version_before = silver.version
-    if days := compact(silver, min_writes, small_bytes):
-        carry_over(lake, version_before, silver.version)
-    return days
+def compact_tables(
+    lake: Lakehouse,
+    specs: Iterable[TableSpec],
+    min_writes: int = 2,
+    small_bytes: int = SMALL_FILE_BYTES,
+) -> dict[str, int]:
+    """Compact the tables, and return for each how many partitions that concerned.
+
+    No sale changes, so daily gold is told that it need not sum those days again.
+    """
+    n_compacted = {}
+    for table in map(lake.open, specs):
+        version_before = table.version
+        n_compacted[table.spec.name] = len(compact(table, min_writes, small_bytes))
+        if table.spec == SILVER_SALES and table.version > version_before:
+            carry_over(lake, version_before, table.version)
+    return n_compacted
 
 
 def silver_layout(lake: Lakehouse) -> DataFrame:

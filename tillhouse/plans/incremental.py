@@ -25,7 +25,7 @@ from tillhouse.sources.lakehouse import (
     SILVER_SALES,
     Lakehouse,
 )
-from tillhouse.sources.landing import LANDED_AS, Landing
+from tillhouse.sources.landing import LANDED_AT, Landing
 from tillhouse.sources.tables import Table
 
 _LAST_LOAD = "last_file_load"
@@ -77,16 +77,19 @@ def _loaded_files(lake: Lakehouse, silver: Table) -> DataFrame:
 
 def _row_counts(lake: Lakehouse, landing: Landing, rows: DataFrame) -> dict[str, tuple[int, int]]:
     """For each file that has rows, how many it has and how many of them silver accepts."""
-    per_product = rows.groupBy(LANDED_AS, "product_id").agg(
+    per_product = rows.groupBy(LANDED_AT, "product_id").agg(
         F.count("*").alias("n_rows"), F.count(sale_day()).alias("n_dated")
     )
     priced = lake.read(SILVER_PRODUCTS).select("product_id", F.lit(True).alias("priced"))
+    accepted = F.when(F.col("priced"), F.col("n_dated")).otherwise(0)
     per_file = (
         per_product.join(priced, "product_id", "left")
-        .groupBy(LANDED_AS)
-        .agg(F.sum("n_rows"), F.sum(F.when(F.col("priced"), F.col("n_dated")).otherwise(0)))
+        .groupBy(LANDED_AT)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum(accepted).alias("n_accepted"))
+        .groupBy(landing.file_name())
+        .sum("n_rows", "n_accepted")
     )
-    return {landing.name_of(file): (total, kept) for file, total, kept in per_file.collect()}
+    return {name: (n_rows, n_accepted) for name, n_rows, n_accepted in per_file.collect()}
 
 
 def append_sales_files(
@@ -114,7 +117,7 @@ def append_sales_files(
     counts, priced = side_by_side(
         lake.spark,
         lambda: _row_counts(lake, landing, rows),
-        lambda: price_new_sales(lake, rows.drop(LANDED_AS)),
+        lambda: price_new_sales(lake, rows.drop(LANDED_AT)),
     )
     # A file without rows gets no receipt, so that it can still be loaded if it is sent again.
     receipts = [
@@ -126,6 +129,12 @@ def append_sales_files(
     return sorted(counts)
 
 
+def catch_up(lake: Lakehouse) -> None:
+    """The second half: bring daily gold and the record of loaded files up to date with silver."""
+    if lake.open(SILVER_SALES).exists:
+        side_by_side(lake.spark, lambda: refresh_sales_daily(lake), lambda: loaded_files(lake))
+
+
 def load_sales_files(
     lake: Lakehouse,
     landing: Landing,
@@ -142,6 +151,5 @@ def load_sales_files(
     """
     names = [names] if isinstance(names, str) else list(names)
     loaded = append_sales_files(lake, landing, names, new_columns, reload)
-    if lake.open(SILVER_SALES).exists:
-        side_by_side(lake.spark, lambda: refresh_sales_daily(lake), lambda: loaded_files(lake))
+    catch_up(lake)
     return loaded

@@ -2,32 +2,54 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.incremental import load_sales_files, loaded_files
+from tillhouse.plans.incremental import append_sales_files, catch_up, loaded_files
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.landing import Landing
 
+_log = logging.getLogger(__name__)
+
+
+def _append_sound_files(lake: Lakehouse, landing: Landing, names: Sequence[str]) -> int:
+    """Append the files, and return how many that were. Bad ones are singled out by halving."""
+    try:
+        return len(append_sales_files(lake, landing, names))
+    except (Py4JJavaError, PySparkException):
+        if landing.are_readable(names):
+            raise
+    if len(names) == 1:
+        _log.error("%s is not a readable sales file, and was not loaded.", names[0])
+        return 0
+    halves = names[: len(names) // 2], names[len(names) // 2 :]
+    return sum(_append_sound_files(lake, landing, half) for half in halves)
+
 
 def load_announced_files(
     lake: Lakehouse, landing: Landing, notices: DataFrame, files_per_load: int = 1000
 ) -> int:
     """Load every announced file that is not loaded yet, and return how many that were.
 
-    Notices come twice, late and for files that never land. A missing or empty file is passed
-    over and tried again by the next run. A backlog is worked off `files_per_load` at a time.
+    Notices come twice, late and for files that never land. A missing, empty or unreadable file
+    holds up no other, and is tried again with its next notice. A backlog is worked off
+    `files_per_load` at a time.
     """
     waiting = notices.select("file_name").distinct().join(loaded_files(lake), "file_name", "anti")
     landed = (row.file_name for row in waiting.toLocalIterator() if landing.has(row.file_name))
-    n_loaded = sum(
-        len(load_sales_files(lake, landing, names)) for names in batched(landed, files_per_load)
-    )
+    n_loaded = 0
+    for names in batched(landed, files_per_load):
+        n_loaded += _append_sound_files(lake, landing, names)
+        catch_up(lake)
     if not n_loaded:
         # Even without a new file, gold may be stale from a run that stopped.
-        load_sales_files(lake, landing, [])
+        catch_up(lake)
     return n_loaded
 
 

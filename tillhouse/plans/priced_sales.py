@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Self, override
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,60 +15,79 @@ from tillhouse.functions.pricing import dynamic_price
 from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.enrichment import enrich, with_price, with_product, with_stock
 from tillhouse.plans.product_days import product_days
-from tillhouse.sources.schemas import SALE_COLUMNS, STOCK_LEVELS
+from tillhouse.sources.schemas import STOCK_LEVELS
 
-_SEEN_WHEN_PICKING = [DAY, "category", *(name for name in SALE_COLUMNS if name != "sales_date")]
+_PICKED_BY = [DAY, "category", "sales_id", "product_id", "customer_id", "quantity", "discount"]
+
+
+def _with_revenue(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("revenue", F.col("charged_units") * F.col("dynamic_unit_price"))
 
 
 @dataclass(frozen=True)
-class PricedSales:
-    """Stored silver sales. They keep the prices at which they were loaded, and need no join."""
+class PricedSales(ABC):
+    """Silver sales that can be read row by row, or summed at the grain at which prices are set."""
 
     sales: DataFrame
 
     def where(self, condition: Column) -> Self:
-        """Only the sales that meet a condition on their own six columns."""
+        """Only the sales that meet a condition on the columns that the tills send."""
         return replace(self, sales=self.sales.where(condition))
 
     def with_amount(self) -> Self:
         """Only the sales that have an amount, for which they need a quantity and a discount."""
         return self.where(F.col("quantity").isNotNull() & F.col("discount").isNotNull())
 
+    @abstractmethod
     def rows(self) -> DataFrame:
         """One row per sale, with the columns of the silver table."""
-        return self.sales
-
-    def pick(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The sales that `choose` keeps, going by their numbers, day and category, with amounts."""
-        return choose(self.sales.select(*_SEEN_WHEN_PICKING, "total_sale_amount"))
 
+    @abstractmethod
     def by_product_day(self, *also_by: Column | str) -> DataFrame:
         """The sums of `product_days` with their category, supplier, stock, prices and `revenue`."""
-        revenue = F.col("charged_units") * F.col("dynamic_unit_price")
-        return self._priced_sums(*also_by).withColumn("revenue", revenue)
 
-    def _priced_sums(self, *also_by: Column | str) -> DataFrame:
+    @abstractmethod
+    def pick(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The sales that `choose` keeps, going by their day, category and numbers, with amounts."""
+
+
+@dataclass(frozen=True)
+class StoredSales(PricedSales):
+    """Rows of the silver table. They keep the prices they were loaded at, and need no join."""
+
+    @override
+    def rows(self) -> DataFrame:
+        return self.sales
+
+    @override
+    def by_product_day(self, *also_by: Column | str) -> DataFrame:
         terms = ["category", "supplier_id", "base_price", *STOCK_LEVELS, "dynamic_unit_price"]
-        return product_days(self.sales, *terms, *also_by)
+        return _with_revenue(product_days(self.sales, *terms, *also_by))
+
+    @override
+    def pick(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return choose(self.sales.select(*_PICKED_BY, "total_sale_amount"))
 
 
 @dataclass(frozen=True)
 class SalesToPrice(PricedSales):
-    """Raw sales, which are cleaned and priced as they are read, and summed before that if asked."""
+    """Raw sales. They are summed or picked first, so that fewer rows are joined to the stock."""
 
     products: DataFrame
     inventory: DataFrame
 
+    @override
     def rows(self) -> DataFrame:
-        """One row per sale, with the columns of the silver table."""
         return enrich(valid_sales(self.sales), self.products, self.inventory)
 
+    @override
+    def by_product_day(self, *also_by: Column | str) -> DataFrame:
+        sums = with_stock(product_days(valid_sales(self.sales), *also_by), self.inventory)
+        priced = with_product(sums, self.products).withColumn("dynamic_unit_price", dynamic_price())
+        return _with_revenue(priced)
+
+    @override
     def pick(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The sales that `choose` keeps. Only those are joined to the stock."""
         sellable = with_product(valid_sales(self.sales), self.products)
-        chosen = choose(sellable.select(*_SEEN_WHEN_PICKING, "base_price"))
+        chosen = choose(sellable.select(*_PICKED_BY, "base_price"))
         return with_price(with_stock(chosen, self.inventory))
-
-    def _priced_sums(self, *also_by: Column | str) -> DataFrame:
-        sums = with_stock(product_days(valid_sales(self.sales), *also_by), self.inventory)
-        return with_product(sums, self.products).withColumn("dynamic_unit_price", dynamic_price())

@@ -29,7 +29,7 @@ from tillhouse.quality.reconciliation import silver_against_gold
 from tillhouse.quality.rejects import quarantine_sales
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import BRONZE, DAILY_TOTALS, SILVER_SALES, Lakehouse
-from tillhouse.sources.landing import LANDED_AS
+from tillhouse.sources.landing import LANDED_AT
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import LIVE_SALES, SALE_COLUMNS, STOCK_LEVELS, evolve
 
@@ -168,7 +168,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the landed files would add to silver, priced but not appended."""
     lake, landing = price_inputs_and_landed_files(RawData(spark, data_dir))
-    return incremental.price_new_sales(lake, landing.read(landing.names()).drop(LANDED_AS))
+    return incremental.price_new_sales(lake, landing.read(landing.names()).drop(LANDED_AT))
 
 
 def _history_with_live_sales_appended(raw: RawData) -> Lakehouse:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.bronze import read_bronze
-from tillhouse.plans.priced_sales import PricedSales, SalesToPrice
+from tillhouse.plans.priced_sales import PricedSales, SalesToPrice, StoredSales
 from tillhouse.sources.lakehouse import CATALOG_CHANGES, SILVER_INVENTORY, SILVER_SALES, Lakehouse
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import HISTORY, INVENTORY, PRODUCTS, SALE_COLUMNS
@@ -35,7 +35,7 @@ class StoredShop:
     @cached_property
     def priced_sales(self) -> PricedSales:
         """The stored silver sales."""
-        return PricedSales(self.lake.read(SILVER_SALES))
+        return StoredSales(self.lake.read(SILVER_SALES))
 
     @cached_property
     def sales(self) -> DataFrame:

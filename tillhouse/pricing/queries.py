@@ -1,4 +1,4 @@
-"""The pricing reports, run on a folder of raw data; those that open a shop also on a lakehouse."""
+"""The pricing reports, each run on a folder of raw data. Most also run on a lakehouse."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import CORRUPT_DATE, sale_day
 from tillhouse.functions.pricing import is_priced
 from tillhouse.plans.bronze import read_bronze
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.landing import LANDED_AS, Landing
+from tillhouse.sources.landing import LANDED_AT, Landing
 from tillhouse.sources.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import TableSpec
 
@@ -76,10 +76,13 @@ def quarantine_sales(lake: Lakehouse, all_sales: DataFrame, products: DataFrame)
 def refresh_quarantine(lake: Lakehouse, landing: Landing | None = None) -> DataFrame:
     """Quarantine from the stored bronze sales and all landed files, by the bronze catalog."""
     sales = read_bronze(lake, "sales").withColumn("file_name", F.lit(None).cast("string"))
-    if landing:
-        landed = landing.read(landing.names()).withColumnRenamed(LANDED_AS, "file_name")
-        sales = sales.unionByName(landed, allowMissingColumns=True)
-    return quarantine_sales(lake, sales, read_bronze(lake, "products"))
+    catalog = read_bronze(lake, "products")
+    if not landing or not (names := landing.names()):
+        return quarantine_sales(lake, sales, catalog)
+    landed = landing.read(names).withColumnRenamed(LANDED_AT, "file_name")
+    rejected = rejected_sales(sales.unionByName(landed, allowMissingColumns=True), catalog)
+    named = rejected.withColumn("file_name", landing.file_name("file_name"))
+    return lake.open(SALES_QUARANTINE).replace(named).read()
 
 
 def orphaned_sales(all_sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

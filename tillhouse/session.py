@@ -17,6 +17,8 @@ from tillhouse.sources.folders import literal_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
+    # Stock compresses so well that its size on disk would let millions of rows be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # Split the partition of a best seller even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash the catalog or stock side where its partitions prove small, so sales need no sort.

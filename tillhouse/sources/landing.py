@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from typing import override
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,41 +26,62 @@ from tillhouse.sources.schemas import (
 )
 from tillhouse.sources.tables import NULL_PARTITION
 
-LANDED_AS = "_landed_as"
+LANDED_AT = "_landed_at"
+
+_SIGNS_OF_A_BAD_FILE = ("PARQUET_COLUMN_DATA_TYPE_MISMATCH", "is not a Parquet file")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 class Landing:
-    """A folder of sales files. Each is a Parquet file, or a folder of parts if it is large."""
+    """A folder of sales files. Each is a Parquet file, or a folder of parts if it is large.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    If the folder holds other things too, a `pattern` such as `sales_incremental_*` picks them out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*") -> None:
         self.spark = spark
         self.folder = Folder(spark, str(folder))
+        self.pattern = pattern
 
     def names(self) -> list[str]:
         """The names of all files that have landed."""
-        return [self._name(entry) for entry in self.folder.names()]
+        names = map(self._name, self.folder.names())
+        return [name for name in names if fnmatchcase(name, self.pattern)]
 
     def has(self, name: str) -> bool:
         """Whether that file has landed. A name that leads out of the folder never has."""
         entry = self._entry(name)
-        return bool(re.fullmatch(r"[^/_.][^/]*", entry)) and self.folder.has(entry)
+        is_sales_file = fnmatchcase(name, self.pattern) and re.fullmatch(r"[^/_.][^/]*", entry)
+        return bool(is_sales_file) and self.folder.has(entry)
 
     def read(self, names: Sequence[str], new_columns: bool = False) -> DataFrame:
         """The sales in the named files, and in no others.
 
-        Columns beyond the sales schema are read only with `new_columns`. The column `LANDED_AS`
-        tells the files apart; `name_of` turns its values into their names.
+        Columns beyond the sales schema are read only with `new_columns`. The column `LANDED_AT`
+        has the path that a row came from, which `file_name` turns into the name of its file.
         """
         paths = [literal_path(f"{self.folder.uri}/{self._entry(name)}") for name in names]
         schema = self._full_schema(paths) if new_columns else in_both_spellings(SALES)
-        depth = len(re.split("/+", self.folder.uri))
-        entry = F.split("_metadata.file_path", "/+")[depth]
         rows = self.spark.read.schema(schema).parquet(*paths)
-        return with_snake_case_names(rows.withColumn(LANDED_AS, entry))
+        return with_snake_case_names(rows.withColumn(LANDED_AT, F.col("_metadata.file_path")))
 
-    def name_of(self, landed_as: str) -> str:
-        """The file name behind a value of the `LANDED_AS` column."""
-        return self._name(unquote(landed_as))
+    def are_readable(self, names: Sequence[str]) -> bool:
+        """Read the files through; false if one is no Parquet or has a column of the wrong type."""
+        try:
+            self.read(names).write.format("noop").mode("append").save()
+        except (Py4JJavaError, PySparkException) as error:
+            if any(sign in str(error) for sign in _SIGNS_OF_A_BAD_FILE):
+                return False
+            raise
+        return True
+
+    def file_name(self, landed_at: str = LANDED_AT) -> Column:
+        """The name of the file behind a path. It is costly, so take it of as few rows as can be."""
+        depth = len(re.split("/+", self.folder.uri))
+        return _percent_decoded(F.split(landed_at, "/+")[depth])
 
     def _full_schema(self, paths: Sequence[str]) -> StructType:
         try:
@@ -83,10 +106,17 @@ class UnpackedArchive(Landing):
     # The characters that Spark percent-encodes in the name of a partition folder.
     _ENCODED = re.compile(r"[\x01-\x1f\"#%'*/:=?\\\x7f{\[\]^]")
 
+    @override
+    def file_name(self, landed_at: str = LANDED_AT) -> Column:
+        encoded = F.substr(super().file_name(landed_at), F.lit(len(self._PREFIX) + 1))
+        return F.when(encoded == NULL_PARTITION, "").otherwise(_percent_decoded(encoded))
+
+    @override
     def _entry(self, name: str) -> str:
         encoded = self._ENCODED.sub(lambda match: f"%{ord(match[0]):02X}", name)
         return self._PREFIX + (encoded or NULL_PARTITION)
 
+    @override
     def _name(self, entry: str) -> str:
         encoded = entry.removeprefix(self._PREFIX)
         return "" if encoded == NULL_PARTITION else unquote(encoded)

@@ -15,7 +15,6 @@ from tillhouse.functions.dates import DAY, week_start
 from tillhouse.operators.asof import join_as_of_second
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.cleaning import snapshots, timed_sales
-from tillhouse.plans.compaction import STREAM_WRITES, compact
 from tillhouse.plans.enrichment import with_price, with_product, with_stock
 from tillhouse.plans.incremental import stock_for
 from tillhouse.sources.lakehouse import SILVER_PRODUCTS, Lakehouse
@@ -70,7 +69,7 @@ def stream_live_prices(
         is_count = F.col("counted").isNotNull()
         new_counts = batch.rows.where(is_count).select(*_COUNT)
         if batch.is_new_to(known_counts):
-            batch.append_to(known_counts, new_counts)
+            known_counts.append(new_counts, batch.note)
         if not batch.is_new_to(priced):
             return
 
@@ -78,11 +77,12 @@ def stream_live_prices(
         rows, days = _price_new(lake, batch.rows.where(~is_count).select(*_SALE), all_counts), []
         if priced.exists and (days := priced.partitions_of(new_counts)):
             rows = rows.unionByName(_price_again(priced.read(days), new_counts, all_counts))
-        compact(priced.replace_partitions(rows, days, batch.note), STREAM_WRITES)
+        priced.replace_partitions(rows, days, batch.note)
 
     counted = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
     both = timed_sales(sales).select(*_SALE).unionByName(counted, allowMissingColumns=True)
-    return start_stream(lake, "live_prices", both, price, every, cache=True)
+    tables = [LIVE_COUNTS, LIVE_PRICED_SALES]
+    return start_stream(lake, "live_prices", both, price, every, cache=True, appends_to=tables)
 
 
 def read_live_prices(lake: Lakehouse) -> DataFrame:

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.plans.compaction import STREAM_WRITES, compact
+from tillhouse.plans.compaction import compact_tables
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.schemas import in_both_spellings, with_snake_case_names
-from tillhouse.sources.tables import Table, no_rows
+from tillhouse.sources.tables import Table, TableSpec, no_rows
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+# An hour's worth of batches, at one a minute.
+BATCHES_PER_COMPACTION = 60
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    pattern: str = "*",
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or the one file that `path` names.
 
-    A backlog is worked off in batches of one input split per core, or of `files_per_batch`.
+    Only files whose name fits the `pattern` are read. A backlog is worked off in batches of one
+    input split per core, or of `files_per_batch`.
     """
     reader = spark.readStream.schema(in_both_spellings(schema)).option("maxFileAge", "36500d")
     if files_per_batch:
@@ -31,9 +38,9 @@ def read_feed(
     else:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
-    parent, _, name = Folder(spark, str(path)).uri.rpartition("/")
+    parent, _, name = literal_path(Folder(spark, str(path)).uri).rpartition("/")
     # Spark streams a single file only if it is given as a pattern.
-    rows = reader.parquet(f"{literal_path(parent)}/{{{literal_path(name)}}}")
+    rows = reader.parquet(f"{parent}/{{{name}}}" + ("" if pattern == "*" else f"/{pattern}"))
     return with_snake_case_names(rows).select(*schema.names)
 
 
@@ -54,10 +61,6 @@ class Batch:
         """False if the table was already published with this batch's note or a later one."""
         return table.notes.get(f"stream:{self.stream}", -1) < self.number
 
-    def append_to(self, table: Table, rows: DataFrame) -> None:
-        """Append rows with this batch's note, and now and then merge the small files of many."""
-        compact(table.append(rows, self.note), STREAM_WRITES)
-
 
 def start_stream(
     lake: Lakehouse,
@@ -67,10 +70,12 @@ def start_stream(
     every: str | None = None,
     output_mode: str = "append",
     cache: bool = False,
+    appends_to: Sequence[TableSpec] = (),
 ) -> StreamingQuery:
     """Call `handle` for each batch: `every` so often, or until the present files are done.
 
-    A `cache` pays for a job that reads its batch more than two or three times.
+    A `cache` pays for a job that reads its batch more than two or three times. The stream is the
+    only writer of the tables that it `appends_to`, so it also merges their small files.
     """
 
     def deliver(rows: DataFrame, number: int) -> None:
@@ -81,6 +86,8 @@ def start_stream(
             handle(Batch(rows.persist() if cache else rows, name, number))
         finally:
             rows.unpersist()
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact_tables(lake, appends_to)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

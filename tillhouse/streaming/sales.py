@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.pricing import by_price_tier
 from tillhouse.plans.cleaning import timed_sales
-from tillhouse.plans.compaction import STREAM_WRITES, compact, compact_silver
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.incremental import price_new_sales
 from tillhouse.plans.notices import load_announced_files
@@ -34,16 +33,11 @@ _STATE_ON_DISK = {
 
 
 def stream_into_silver(
-    lake: Lakehouse,
-    sales: DataFrame,
-    every: str | None = None,
-    with_gold: bool = True,
-    compact_after: int = STREAM_WRITES,
+    lake: Lakehouse, sales: DataFrame, every: str | None = None, with_gold: bool = True
 ) -> StreamingQuery:
     """Clean, price and append arriving sales to silver, and refresh daily gold after each batch.
 
     Every batch is priced from the silver products and stock as they are stored at that moment.
-    The small files of a day are merged once `compact_after` batches have added to it.
     """
 
     def load(batch: Batch) -> None:
@@ -52,9 +46,8 @@ def stream_into_silver(
             silver.append(price_new_sales(lake, batch.rows), batch.note)
         if with_gold:
             refresh_sales_daily(lake)
-        compact_silver(lake, compact_after)
 
-    return start_stream(lake, "silver_sales", sales, load, every)
+    return start_stream(lake, "silver_sales", sales, load, every, appends_to=[SILVER_SALES])
 
 
 def stream_announced_files(
@@ -64,10 +57,9 @@ def stream_announced_files(
 
     def load(batch: Batch) -> None:
         load_announced_files(lake, landing, batch.rows)
-        compact_silver(lake, STREAM_WRITES)
-        compact(lake.open(LOADED_FILES), STREAM_WRITES)
 
-    return start_stream(lake, "announced_files", notices, load, every)
+    tables = [SILVER_SALES, LOADED_FILES]
+    return start_stream(lake, "announced_files", notices, load, every, appends_to=tables)
 
 
 def stream_distinct_sales(
@@ -83,7 +75,7 @@ def stream_distinct_sales(
     def append(batch: Batch) -> None:
         table = lake.open(DISTINCT_SALES)
         if batch.is_new_to(table):
-            batch.append_to(table, batch.rows)
+            table.append(batch.rows, batch.note)
         else:
             # The state of a replayed batch is committed only once all its rows are computed.
             batch.rows.count()
@@ -97,7 +89,9 @@ def stream_distinct_sales(
         .select(*SALE_COLUMNS)
     )
     with default_settings(sales.sparkSession, _STATE_ON_DISK):
-        return start_stream(lake, "distinct_sales", first_seen, append, every, "update")
+        return start_stream(
+            lake, "distinct_sales", first_seen, append, every, "update", appends_to=[DISTINCT_SALES]
+        )
 
 
 def stream_window_totals(

@@ -93,7 +93,7 @@ def stream_depletion_alerts(
         if batch.is_new_to(seconds):
             stocked = with_stock(sold, stock_for(lake, batch.rows)).where(F.col("stock_level") > 0)
             opening = F.col("stock_level").alias("opening_stock")
-            batch.append_to(seconds, stocked.select(*sold.columns, opening))
+            seconds.append(stocked.select(*sold.columns, opening), batch.note)
         touched = seconds.read(seconds.partitions_of(batch.rows)).join(
             batch.rows.select("product_id", DAY).distinct(), ["product_id", DAY], "left_semi"
         )
@@ -102,4 +102,6 @@ def stream_depletion_alerts(
     outgoing = timed_sales(sales.where(F.col("quantity") > 0)).select(
         "product_id", DAY, "sale_time", "quantity"
     )
-    return start_stream(lake, "depletion_alerts", outgoing, revise, every, cache=True)
+    return start_stream(
+        lake, "depletion_alerts", outgoing, revise, every, cache=True, appends_to=[UNITS_BY_SECOND]
+    )
