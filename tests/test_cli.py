@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
@@ -82,6 +83,11 @@ def test_reports_are_published_beside_the_gold_tables(run, loaded, odd_dir):
     assert_same_rows(loaded.read("gold_sales_wide"), expected)
 
 
+def test_the_documentation_describes_every_query():
+    text = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text("utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_ready_made_queries_are_listed_and_can_be_stored(run, spark, odd_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(all_queries())
     run("query", "dq_rule_counts", "--data", odd_dir, "--output", tmp_path / "counts")

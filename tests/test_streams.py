@@ -172,6 +172,22 @@ def test_live_prices_do_not_depend_on_how_the_feeds_interleave(
     assert_same_rows(live_pricing.read_live_prices(loaded), expected)
 
 
+def test_a_late_count_rewrites_only_the_batches_that_it_precedes(spark, corner_shop, tmp_path):
+    def prices_after(name, new_sales, new_counts):
+        write_file(tmp_path / "sales" / name, new_sales)
+        write_file(tmp_path / "counts" / name, new_counts, schemas.INVENTORY_UPDATES)
+        arriving = read_feed(spark, tmp_path / "sales", schemas.SALES)
+        counts = read_feed(spark, tmp_path / "counts", schemas.INVENTORY_UPDATES)
+        live_pricing.stream_live_prices(corner_shop, arriving, counts).awaitTermination()
+        return live_pricing.read_live_prices(corner_shop).select("sale_time", "dynamic_unit_price")
+
+    morning = prices_after("morning", [(1, str(at(9)), 1, 1, 1, 0.0)], [])
+    prices_after("noon", [(2, str(at(12)), 1, 1, 1, 0.0)], [])
+    final = prices_after("late", [], [(1, at(12), "2024-03-08", 1, 2, 8)])
+    assert_same_rows(final, [(at(9), 100.0), (at(12), 120.0)])
+    assert set(morning.inputFiles()) < set(final.inputFiles())
+
+
 def test_few_counters_still_find_the_best_sellers(loaded, feed, run_with_stops, odd_dir):
     arriving, capacity = feed("live_sales", schemas.SALES), 12
     run_with_stops(

@@ -116,7 +116,7 @@ def price_and_volume_index(sales: PricedSales) -> DataFrame:
             F.sum(F.col("units") * F.col("dynamic_unit_price")).alias("value"),
         )
     )
-    by_week = Window.partitionBy("product_id").orderBy("week_start")
+    by_week = Window.partitionBy("product_id", "category").orderBy("week_start")
     old_units_at_new_prices = F.sum(F.col("before.units") * F.col("value") / F.col("units"))
     return (
         weeks.withColumn("before", F.lag(F.struct("week_start", "units", "value")).over(by_week))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.shop import open_shop
-from tillhouse.pricing import effects, point_in_time, price_list
+from tillhouse.pricing import effects, point_in_time, price_list, returns
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
 
@@ -48,6 +48,11 @@ def last_known_stock_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.price_from_last_known_stock(shop.all_sales, shop.products, shop.inventory)
 
 
+def return_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return's refund price beside the price at which the customer last bought the product."""
+    return returns.refund_gaps(open_shop(spark, data_dir).priced_sales)
+
+
 def catalog_asof_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sales priced with the base price that was in force at the moment of each sale."""
     raw = RawData(spark, data_dir)

@@ -1,10 +1,14 @@
-"""Sale ids that occur more than once."""
+"""Sale ids that occur more than once, and what re-sent sales add to the daily figures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import DAY
+from tillhouse.plans.cleaning import valid_sales
+from tillhouse.plans.enrichment import enrich
+from tillhouse.quality.rejects import date_rejection
 from tillhouse.session import materialize
 from tillhouse.sources.schemas import SALE_COLUMNS
 
@@ -32,3 +36,27 @@ def repeated_ids(all_sales: DataFrame) -> DataFrame:
         )
         .withColumn("kind", kind)
     )
+
+
+def overstatement(all_sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per day: the copies of a sale beyond the first that reach silver, their units and revenue.
+
+    The loads keep every row, so this is by how much daily gold is too high. Only the repeated
+    sales are priced.
+    """
+    extra = F.col("n_resent")
+    repeated = (
+        all_sales.where(date_rejection().isNull())
+        .groupBy(*SALE_COLUMNS)
+        .agg((F.count("*") - 1).alias("n_resent"))
+        .where(extra > 0)
+    )
+    return (
+        enrich(valid_sales(repeated), products, inventory)
+        .groupBy(DAY)
+        .agg(
+            F.sum(extra).alias("n_resent"),
+            F.sum(extra * F.col("quantity")).alias("units"),
+            F.sum(extra * F.col("total_sale_amount")).alias("revenue"),
+        )
+    )

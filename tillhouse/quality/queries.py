@@ -44,6 +44,12 @@ def sales_id_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_reuse.repeated_ids(RawData(spark, data_dir).all_sales)
 
 
+def resent_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many sales, units and revenue the re-sent rows overstate each day of gold."""
+    raw = RawData(spark, data_dir)
+    return id_reuse.overstatement(raw.all_sales, raw.products, raw.inventory)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values, range and text length of each column of the five raw files."""
     raw = RawData(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, week_start
 from tillhouse.functions.pricing import comparable_money
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.ranking import with_position, with_running_totals
 from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.session import materialize
@@ -31,13 +32,14 @@ def weekly_top_products(sales: PricedSales, products: DataFrame, top: int = 10)
     ranked = with_position(weeks, ["week_start", "category"], _best_first())
     week_before = ranked.select(
         "product_id",
+        "category",
         F.date_add("week_start", 7).alias("week_start"),
         F.col("position").alias("previous_position"),
     )
+    best = ranked.where(F.col("position") <= top)
     return (
-        ranked.where(F.col("position") <= top)
-        .join(week_before, ["product_id", "week_start"], "left")
-        .join(products.select("product_id", "product_name"), "product_id")
+        join_null_safe(best, week_before, ["product_id", "category", "week_start"], "left")
+        .join(products.select("product_id", "product_name"), "product_id", "left")
         .select(
             "week_start",
             "category",

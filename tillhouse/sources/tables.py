@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import join_null_safe
@@ -131,11 +132,17 @@ class Table:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the data folders."""
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.home.uri)
-        paths = [literal_path(f"{self.home.uri}/{folder}") for folder in folders]
-        return reader.parquet(*paths).to(self.schema)
+        return self._scan(folders).to(self.schema) if folders else no_rows(self.spark, self.schema)
+
+    def folders_with(
+        self, partitions: Collection[Partition], find: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """The data folders of those partitions that have a row which `find` lets through."""
+        if not (folders := self.folders_of(partitions)):
+            return []
+        partition = F.col(self.spec.partition_by).cast("string")
+        found = set(find(self._scan(folders)).select(WRITE, partition).distinct().collect())
+        return [folder for folder in folders if (write_of(folder), partition_of(folder)) in found]
 
     def changes_since(self, version: int) -> tuple[DataFrame, set[Partition]]:
         """What a reader who knows an earlier version needs in order to catch up.
@@ -204,6 +211,10 @@ class Table:
                 retired += [folder for folder in partitions if folder not in in_use]
         return [f"{self.home.uri}/{folder}" for folder in retired]
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.home.uri)
+        return reader.parquet(*(literal_path(f"{self.home.uri}/{folder}") for folder in folders))
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         return rows.withColumn(spec.partition_by, spec.derive()) if spec.derive else rows

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import DAY
+from tillhouse.functions.dates import DAY, week_start
 from tillhouse.operators.ranking import first_rows
 from tillhouse.plans.cleaning import dated_sales
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.tables import TableSpec
 from tillhouse.streaming.runner import Batch, start_stream
 
-SALES_COUNTERS = TableSpec("best_seller_counters")
+SALES_COUNTERS = TableSpec("best_seller_counters", "week", lambda: week_start(DAY))
 
 
 def merge_counters(stored: DataFrame | None, sales: DataFrame, capacity: int) -> DataFrame:
@@ -61,8 +61,9 @@ def stream_sales_counters(
     def merge(batch: Batch) -> None:
         table = lake.open(SALES_COUNTERS)
         if batch.is_new_to(table):
-            stored = table.read() if table.exists else None
-            table.replace(merge_counters(stored, batch.rows, capacity), batch.note)
+            weeks = table.partitions_of(batch.rows) if table.exists else []
+            merged = merge_counters(table.read(weeks) if weeks else None, batch.rows, capacity)
+            table.replace_partitions(merged, weeks, batch.note)
 
     sold = dated_sales(sales.where(F.col("product_id").isNotNull())).select(DAY, "product_id")
     return start_stream(lake, "best_sellers", sold, merge, every)

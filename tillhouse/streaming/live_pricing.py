@@ -19,7 +19,7 @@ from tillhouse.plans.enrichment import with_price, with_product, with_stock
 from tillhouse.plans.incremental import stock_for
 from tillhouse.sources.lakehouse import SILVER_PRODUCTS, Lakehouse
 from tillhouse.sources.schemas import COUNT_ORDER, STOCK_LEVELS
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import Table, TableSpec
 from tillhouse.streaming.runner import Batch, start_stream
 
 LIVE_COUNTS = TableSpec("live_stock_counts", "stock_week", lambda: week_start(DAY))
@@ -47,13 +47,33 @@ def _price_new(lake: Lakehouse, sales: DataFrame, counts: DataFrame) -> DataFram
     return _priced(with_product(stocked, lake.read(SILVER_PRODUCTS)))
 
 
-def _price_again(stored: DataFrame, new_counts: DataFrame, counts: DataFrame) -> DataFrame:
-    """All the stored sales; those that a new count precedes go through the pricing once more."""
+def _marked_as_due(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
+    """Stored sales with `is_due`, which says if one of the new counts was issued before them."""
     since = splittable(new_counts.groupBy(*_KEY).agg(F.min("updated_at").alias("since")))
-    sales = stored.join(since, _KEY, "left")
-    is_due = F.coalesce(F.col("sale_time") >= F.col("since"), F.lit(False))
-    due = _with_count_in_force(sales.where(is_due).select(*_PRICE_INPUTS), counts)
-    return _priced(due).unionByName(sales.where(~is_due).drop("since"))
+    is_due = F.col("since").isNotNull() & (F.col("sale_time") >= F.col("since"))
+    return stored.join(since, _KEY, "left").withColumn("is_due", is_due).drop("since")
+
+
+def _stale_folders(priced: Table, new_counts: DataFrame) -> list[str]:
+    """The folders with due sales. Most counts are recent, so Parquet skips the earlier files."""
+    first_counts = new_counts.groupBy(F.col(DAY).cast("string")).agg(
+        F.min("updated_at").cast("string")
+    )
+    earliest = dict(first_counts.collect())
+    bound = F.lit(min(earliest.values(), default=None)).cast("timestamp_ntz")
+
+    def due(stored: DataFrame) -> DataFrame:
+        recent = stored.where(F.col("sale_time") >= bound)
+        return _marked_as_due(recent, new_counts).where("is_due")
+
+    return priced.folders_with(earliest.keys(), due)
+
+
+def _price_again(stored: DataFrame, new_counts: DataFrame, counts: DataFrame) -> DataFrame:
+    """All the stored sales, of which the due ones go through the pricing once more."""
+    sales = _marked_as_due(stored, new_counts)
+    due = _with_count_in_force(sales.where("is_due").select(*_PRICE_INPUTS), counts)
+    return _priced(due).unionByName(sales.where(~F.col("is_due")).drop("is_due"))
 
 
 def stream_live_prices(
@@ -74,10 +94,11 @@ def stream_live_prices(
             return
 
         all_counts = known_counts.read(known_counts.partitions_of(batch.rows))
-        rows, days = _price_new(lake, batch.rows.where(~is_count).select(*_SALE), all_counts), []
-        if priced.exists and (days := priced.partitions_of(new_counts)):
-            rows = rows.unionByName(_price_again(priced.read(days), new_counts, all_counts))
-        priced.replace_partitions(rows, days, batch.note)
+        rows = _price_new(lake, batch.rows.where(~is_count).select(*_SALE), all_counts)
+        if stale := _stale_folders(priced, new_counts) if priced.exists else []:
+            stored = priced.read_folders(stale)
+            rows = rows.unionByName(_price_again(stored, new_counts, all_counts))
+        priced.replace_folders(rows, stale, batch.note)
 
     counted = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
     both = timed_sales(sales).select(*_SALE).unionByName(counted, allowMissingColumns=True)
