@@ -146,6 +146,15 @@ def test_a_load_may_stop_before_any_table(spark, loaded, landing, assert_fully_l
     assert incremental.loaded_files(restarted).count() == 3
 
 
+def test_a_restart_shows_dashboards_what_a_stopped_load_had_stored(spark, loaded, landing, odd_dir):
+    # A lakehouse without a database stores the tables and never reaches the catalog.
+    incremental.load_sales_files(loaded, landing, landing.names())
+    restarted = Lakehouse(spark, loaded.root, "restarted_shop")
+    assert incremental.load_sales_files(restarted, landing, landing.names()) == []
+    shown = spark.table("restarted_shop.gold_sales_daily")
+    assert_same_rows(shown, expected_rows(odd_dir, "plans", "incremental_gold_refresh"))
+
+
 def test_a_load_reads_none_of_the_stored_sales(loaded, landing, tmp_path, odd_dir):
     stored = list((tmp_path / "loaded" / SILVER_SALES.name).rglob("*.parquet"))
     assert stored
@@ -172,13 +181,13 @@ def test_a_name_that_has_not_landed_is_an_error(loaded, landing, name):
     assert versions(loaded) == before
 
 
-def test_receipts_and_quarantine_name_files_as_they_landed(loaded, landing, folder):
+def test_receipts_and_quarantine_name_the_loaded_files_as_they_landed(loaded, landing, folder):
     name = "till 1+2%20 [a].parquet"
     write_file(folder / name, [SALE, (2, None, *SALE[2:])])
     incremental.load_sales_files(loaded, landing, name)
     assert_same_rows(incremental.loaded_files(loaded).drop("silver_version"), [(name, 2, 1)])
     named = refresh_quarantine(loaded, landing).select("file_name").distinct()
-    assert {row.file_name for row in named.collect()} == {None, *landing.names()}
+    assert {row.file_name for row in named.collect()} == {None, name}
 
 
 def test_a_new_column_is_added_only_on_request(loaded, landing, folder):

@@ -150,9 +150,9 @@ def test_customers_lie_in_the_nearest_of_five_tight_clusters(spark, data_dir, ha
         assert ((points - means[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-@pytest.mark.parametrize("n_kinds", [1, 2])
-def test_equal_customers_share_a_cluster_even_if_there_are_few_kinds(spark, n_kinds):
-    rows = [(customer, 3, 1 + customer % n_kinds, -1.0 - customer) for customer in range(12)]
+@pytest.mark.parametrize(("n_rows", "n_kinds"), [(12, 1), (12, 2), (1, 1), (2, 2)])
+def test_equal_customers_share_a_cluster_even_if_there_are_few_kinds(spark, n_rows, n_kinds):
+    rows = [(customer, 3, 1 + customer % n_kinds, -1.0 - customer) for customer in range(n_rows)]
     columns = "customer_id long, recency_days long, frequency long, monetary double"
     clustered = cluster_customers(frame(spark, rows, columns)).collect()
     assert len({(row.frequency, row.cluster_id) for row in clustered}) == n_kinds

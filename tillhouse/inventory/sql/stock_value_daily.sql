@@ -1,4 +1,6 @@
-WITH counts AS (SELECT * FROM snapshots JOIN priced USING (product_id) WHERE stock_level IS NOT NULL),
+WITH counts AS (
+    SELECT * FROM snapshots JOIN priced USING (product_id) WHERE stock_level IS NOT NULL
+),
 days AS (
     SELECT product_id, unnest(generate_series(
         min(snapshot_date), (SELECT max(snapshot_date) FROM counts), INTERVAL 1 DAY

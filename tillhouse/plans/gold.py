@@ -69,6 +69,7 @@ def refresh_sales_daily(lake: Lakehouse, rebuild: bool = False) -> Table:
     With `rebuild`, every day is summed anew from all of silver.
     """
     gold, silver = lake.open(GOLD_SALES_DAILY), lake.open(SILVER_SALES)
+    lake.show_in_catalog(silver, gold)
     if gold.notes.get(_SILVER_VERSION) == silver.version and not rebuild:
         return gold
     totals = _refresh_totals(lake, silver, rebuild).read().sortWithinPartitions(F.desc(DAY))
@@ -117,6 +118,7 @@ def inventory_risk(inventory: DataFrame) -> DataFrame:
 def refresh_inventory_risk(lake: Lakehouse) -> Table:
     """Bring `gold_inventory_risk` up to date, relabelling only the weeks that changed."""
     gold, silver = lake.open(GOLD_INVENTORY_RISK), lake.open(SILVER_INVENTORY)
+    lake.show_in_catalog(silver, gold)
     covered, notes = gold.notes.get(_SILVER_VERSION, 0), {_SILVER_VERSION: silver.version}
     if not covered or covered < silver.replaced_at:
         return gold.replace(inventory_risk(silver.read()), notes)

@@ -58,21 +58,30 @@ def append_sales(lake: Lakehouse, sales: DataFrame) -> Table:
     return lake.open(SILVER_SALES).append(price_new_sales(lake, sales))
 
 
-def loaded_files(lake: Lakehouse) -> DataFrame:
-    """One row per load of a file into the present silver table, with its row counts."""
-    return _loaded_files(lake, lake.open(SILVER_SALES))
+def _unrecorded(silver: Table, record: Table) -> list[dict]:
+    """The receipts of silver's last load, unless the record has them already."""
+    recorded = record.notes.get("silver_version", 0)
+    return [row for row in silver.notes.get(_LAST_LOAD, []) if row["silver_version"] > recorded]
+
 
+def _as_rows(lake: Lakehouse, receipts: list[dict]) -> DataFrame:
+    return lake.spark.createDataFrame(pa.Table.from_pylist(receipts, _RECEIPT))
 
-def _loaded_files(lake: Lakehouse, silver: Table) -> DataFrame:
-    """Read the record, after copying silver's last load into it if that is still missing."""
-    record, receipts = lake.open(LOADED_FILES), silver.notes.get(_LAST_LOAD, [])
-    version = receipts[0]["silver_version"] if receipts else 0
-    if version > record.notes.get("silver_version", 0):
-        rows = lake.spark.createDataFrame(pa.Table.from_pylist(receipts, _RECEIPT))
-        record.append(rows.coalesce(1), {"silver_version": version})
-    if not record.exists:
-        return lake.spark.createDataFrame(_RECEIPT.empty_table())
-    return record.read().where(F.col("silver_version") >= silver.replaced_at)
+
+def _record_last_load(lake: Lakehouse, silver: Table) -> None:
+    record = lake.open(LOADED_FILES)
+    if receipts := _unrecorded(silver, record):
+        version = receipts[0]["silver_version"]
+        record.append(_as_rows(lake, receipts).coalesce(1), {"silver_version": version})
+
+
+def loaded_files(lake: Lakehouse) -> DataFrame:
+    """One row per load of a file into the present silver table, with its row counts."""
+    silver, record = lake.open(SILVER_SALES), lake.open(LOADED_FILES)
+    loads = _as_rows(lake, _unrecorded(silver, record))
+    if record.exists:
+        loads = record.read().unionByName(loads)
+    return loads.where(F.col("silver_version") >= silver.replaced_at)
 
 
 def _row_counts(lake: Lakehouse, landing: Landing, rows: DataFrame) -> dict[str, tuple[int, int]]:
@@ -103,8 +112,9 @@ def append_sales_files(
     silver = lake.open(SILVER_SALES)
     pending = set(names)
     if _LAST_LOAD in silver.notes:
-        loaded = _loaded_files(lake, silver).where(F.col("file_name").isin(*pending))
+        _record_last_load(lake, silver)
         if not reload:
+            loaded = loaded_files(lake).where(F.col("file_name").isin(*pending))
             pending -= {row.file_name for row in loaded.select("file_name").collect()}
     pending = sorted(pending)
     missing = [name for name in pending if not landing.has(name)]
@@ -131,8 +141,11 @@ def append_sales_files(
 
 def catch_up(lake: Lakehouse) -> None:
     """The second half: bring daily gold and the record of loaded files up to date with silver."""
-    if lake.open(SILVER_SALES).exists:
-        side_by_side(lake.spark, lambda: refresh_sales_daily(lake), lambda: loaded_files(lake))
+    silver = lake.open(SILVER_SALES)
+    if silver.exists:
+        side_by_side(
+            lake.spark, lambda: refresh_sales_daily(lake), lambda: _record_last_load(lake, silver)
+        )
 
 
 def load_sales_files(

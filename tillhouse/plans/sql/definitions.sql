@@ -56,7 +56,11 @@ all_counts AS (
         END AS risk_status
     FROM (
         SELECT * REPLACE (CASE WHEN stock_level < 0 THEN 0 ELSE stock_level END AS stock_level)
-        FROM (SELECT * FROM raw_inventory UNION ALL BY NAME SELECT DISTINCT * FROM inventory_updates)
+        FROM (
+            SELECT * FROM raw_inventory
+            UNION ALL BY NAME
+            SELECT DISTINCT * FROM inventory_updates
+        )
     )
 ),
 stock AS (SELECT * EXCLUDE (update_id, updated_at) FROM all_counts WHERE update_id IS NULL),

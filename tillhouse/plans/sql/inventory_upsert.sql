@@ -2,7 +2,8 @@ SELECT
     inventory_date, product_id, stock_level, reorder_level, risk_status,
     CASE
         WHEN update_id IS NULL THEN 'kept'
-        WHEN bool_or(update_id IS NULL) OVER (PARTITION BY inventory_date, product_id) THEN 'updated'
+        WHEN bool_or(update_id IS NULL) OVER (PARTITION BY inventory_date, product_id)
+            THEN 'updated'
         ELSE 'inserted'
     END AS action
 FROM all_counts

@@ -1,6 +1,8 @@
 WITH states AS (
     SELECT product_id, changed_at,
-        CASE WHEN is_deleted IS NOT TRUE AND base_price::VARCHAR NOT LIKE '%nan' THEN base_price END AS price
+        CASE WHEN is_deleted IS NOT TRUE AND base_price::VARCHAR NOT LIKE '%nan'
+            THEN base_price
+        END AS price
     FROM (SELECT * FROM product_updates UNION ALL BY NAME SELECT * FROM raw_products)
     QUALIFY row_number() OVER (PARTITION BY product_id, changed_at ORDER BY change_id DESC) = 1
 ),

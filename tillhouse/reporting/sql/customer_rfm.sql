@@ -9,8 +9,8 @@ WITH buyers AS (
     GROUP BY customer_id, segment
 )
 SELECT
-    *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
-    (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INTEGER AS f_score,
-    (1 + 5 * (rank() OVER (ORDER BY round(monetary, 5)) - 1) // count(*) OVER ())::INTEGER AS m_score
-FROM buyers
+    * EXCLUDE (n),
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n)::INTEGER AS r_score,
+    (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // n)::INTEGER AS f_score,
+    (1 + 5 * (rank() OVER (ORDER BY round(monetary, 5)) - 1) // n)::INTEGER AS m_score
+FROM (SELECT *, count(*) OVER () AS n FROM buyers)

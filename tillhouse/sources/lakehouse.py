@@ -48,6 +48,7 @@ class Lakehouse:
         self.root = self.home.uri
         self.database = database
         self._spell = schemas.camel_case if camel_case else str
+        self._shown: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Lakehouse:
@@ -63,13 +64,19 @@ class Lakehouse:
 
     def open(self, spec: TableSpec) -> Table:
         """The table at its current version."""
-        on_publish = self._register if self.database else None
-        return Table(self.spark, self.home.subfolder(spec.name), spec, on_publish)
+        return Table(self.spark, self.home.subfolder(spec.name), spec, self.show_in_catalog)
 
     def read(self, table: TableSpec | str) -> DataFrame:
         """The current rows of a table."""
         return self.open(TableSpec(table) if isinstance(table, str) else table).read()
 
-    def _register(self, table: Table) -> None:
-        self.create_namespace()
-        metastore.register(table, self.database, self._spell)
+    def show_in_catalog(self, *tables: Table) -> None:
+        """Point the catalog database, if there is one, at these versions of the tables.
+
+        Every write does this by itself, but a job may have stopped just before.
+        """
+        for table in tables:
+            if self.database and table.version > self._shown.get(table.spec.name, 0):
+                self.create_namespace()
+                metastore.register(table, self.database, self._spell)
+                self._shown[table.spec.name] = table.version

@@ -84,7 +84,7 @@ class Table:
         spark: SparkSession,
         home: Folder,
         spec: TableSpec,
-        on_publish: Callable[[Table], None] | None = None,
+        on_publish: Callable[[Table], None],
     ) -> None:
         self.spark = spark
         self.spec = spec
@@ -245,8 +245,7 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.spec.name} changed while this job ran.") from error
         self.version, self._manifest = self.version + 1, manifest
-        if self._on_publish:
-            self._on_publish(self)
+        self._on_publish(self)
         return self
 
     @staticmethod
