@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,7 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
         return connection.sql(with_definitions(statement)).fetchall()
 
 
+@cache
 def expected_rows(data_dir: str, package: str, name: str) -> list[tuple]:
     """The rows that the plain SQL of a ready-made query gives."""
     with connect(data_dir) as connection:

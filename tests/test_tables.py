@@ -97,7 +97,7 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake, rows):
     table = lake.open(BY_DAY).replace(rows)
     monday_files = table.read([str(MONDAY)]).inputFiles()
     changed = [(TUESDAY, 5, "inserted"), (None, None, "updated")]
-    table.upsert(frame(spark, changed, COLUMNS), ["key"])
+    table.upsert(frame(spark, changed, COLUMNS), frame(spark, changed, "day date, key long"))
     assert_same_rows(table.read(), ROWS[:3] + changed)
     assert table.read([str(MONDAY)]).inputFiles() == monday_files
 
@@ -117,11 +117,11 @@ def test_only_folders_that_are_out_of_use_count_as_retired(lake, rows):
 @both_layouts
 def test_the_catalog_shows_each_new_version(spark, tmp_path, rows, spec):
     lake = Lakehouse(spark, tmp_path / "shop's lake", f"shop_{uuid.uuid4().hex}")
-    table = lake.open(spec)
+    table, others = lake.open(spec), rows.where("key IS DISTINCT FROM 1")
     for write in (
         lambda: table.replace(rows.limit(0)),
         lambda: table.append(rows),
-        lambda: table.upsert(rows.where("key IS DISTINCT FROM 1"), ["key"]),
+        lambda: table.upsert(others, others.select("day", "key")),
         lambda: table.append(rows.selectExpr("*", "1.5D AS added")),
         lambda: table.replace(rows.selectExpr("value AS key", "day")),
     ):

@@ -82,7 +82,8 @@ def record_stock_counts(lake: Lakehouse, counts: DataFrame) -> DataFrame:
 
 def upsert_inventory(lake: Lakehouse, counts: DataFrame) -> Table:
     """Merge stock counts into the silver inventory; returns the refreshed risk table."""
-    lake.open(SILVER_INVENTORY).upsert(record_stock_counts(lake, counts), STOCK_KEY)
+    winners = record_stock_counts(lake, counts)
+    lake.open(SILVER_INVENTORY).upsert(winners, winners.select(*STOCK_KEY))
     return refresh_inventory_risk(lake)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -188,13 +188,17 @@ class Table:
         """Add to the notes, and leave the rows as they are."""
         return self._publish(self.schema, self.folders, {**self.notes, **notes}, self.replaced_at)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Notes = None) -> Table:
-        """Insert the rows in place of stored ones with equal keys; other partitions stay put."""
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> Table:
+        """Insert the rows in place of the stored ones that have one of the `keys`.
+
+        Only the partitions of those keys are rewritten, so they must hold the columns that decide
+        the partition.
+        """
         if not self.exists:
-            return self.replace(rows, notes)
-        touched = self.partitions_of(rows)
-        kept = join_null_safe(self.read(touched), rows.select(*keys), keys, "left_anti")
-        return self.replace_partitions(kept.unionByName(rows), touched, notes)
+            return self.replace(rows)
+        touched = self.partitions_of(keys)
+        kept = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
+        return self.replace_partitions(kept.unionByName(rows, allowMissingColumns=True), touched)
 
     def retired_folders(self) -> list[str]:
         """The folders that this version does not use, for a retention policy to expire.

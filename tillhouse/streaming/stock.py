@@ -54,7 +54,7 @@ def stream_current_stock(
         counted = batch.rows.select("product_id").distinct()
         stored = current.read().join(counted, "product_id", "left_semi").select(*_COUNT_COLUMNS)
         winners = latest_per(stored.unionByName(batch.rows), ["product_id"], _COUNT_PRECEDENCE)
-        current.upsert(_with_risk_and_price(lake, winners), ["product_id"])
+        current.upsert(_with_risk_and_price(lake, winners), counted)
 
     dated = snapshots(counts).select(*_COUNT_COLUMNS)
     return start_stream(lake, "current_stock", dated, upsert, every)
@@ -94,10 +94,9 @@ def stream_depletion_alerts(
             stocked = with_stock(sold, stock_for(lake, batch.rows)).where(F.col("stock_level") > 0)
             opening = F.col("stock_level").alias("opening_stock")
             seconds.append(stocked.select(*sold.columns, opening), batch.note)
-        touched = seconds.read(seconds.partitions_of(batch.rows)).join(
-            batch.rows.select("product_id", DAY).distinct(), ["product_id", DAY], "left_semi"
-        )
-        lake.open(DEPLETION_ALERTS).upsert(_depletions(touched), ["product_id", DAY])
+        touched = batch.rows.select("product_id", DAY).distinct()
+        so_far = seconds.read(seconds.partitions_of(touched)).join(touched, touched.columns, "semi")
+        lake.open(DEPLETION_ALERTS).upsert(_depletions(so_far), touched)
 
     outgoing = timed_sales(sales.where(F.col("quantity") > 0)).select(
         "product_id", DAY, "sale_time", "quantity"
