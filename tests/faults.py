@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen moment, as a lost machine would."""
+"""What a lost machine does: it stops a job at any moment, or takes its results along."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tillhouse import Lakehouse
 from tillhouse.sources.folders import Folder
@@ -27,6 +28,14 @@ def stops_before_publishing(table: TableSpec) -> Iterator[None]:
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def versions(lake: Lakehouse) -> dict[str, int]:
     """The version of every table, to tell which of them a job has written."""
     return {name: lake.open(TableSpec(name)).version for name in lake.home.names()}

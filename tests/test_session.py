@@ -7,6 +7,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.compare import assert_same_rows
+from tests.faults import lose_executor_data
+from tillhouse.registry import all_queries
 from tillhouse.session import CHECKPOINT_SETTING, default_settings, shared_folder, side_by_side
 
 
@@ -28,6 +31,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+@pytest.mark.parametrize("name", ["product_abc_classes", "dashboard_sample", "copurchase_groups"])
+def test_results_with_a_cut_lineage_outlive_the_executors(cluster, odd_dir, name):
+    result = all_queries()[name](cluster, odd_dir)
+    before = result.collect()
+    lose_executor_data(cluster)
+    assert before
+    assert_same_rows(result, before)
+
+
 def test_default_settings_give_way_and_leave_no_trace(spark):
     session = spark.newSession()
     session.conf.set("shop.given", "given")

@@ -95,7 +95,8 @@ def stream_live_prices(
 
         all_counts = known_counts.read(known_counts.partitions_of(batch.rows))
         rows = _price_new(lake, batch.rows.where(~is_count).select(*_SALE), all_counts)
-        if stale := _stale_folders(priced, new_counts) if priced.exists else []:
+        stale = _stale_folders(priced, new_counts) if priced.exists else []
+        if stale:
             stored = priced.read_folders(stale)
             rows = rows.unionByName(_price_again(stored, new_counts, all_counts))
         priced.replace_folders(rows, stale, batch.note)
