@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,3 +26,11 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     is already partitioned by the key, and would not get one.
     """
     return aggregate.hint("rebalance")
+
+
+def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Stored rows of a few fixed-width columns, broadcast only if a count finds at most `most`.
+
+    That spares a wide other side its shuffle. Beyond the bound the join is an ordinary one.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys

@@ -61,6 +61,11 @@ class Folder:
         with closing(self._files.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_bytes(self, name: str, data: bytes) -> None:
+        """Store a new small file."""
+        with closing(self._files.create(self._path(name), False)) as stream:
+            stream.write(data)
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text at once, or raise FileExistsError."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
