@@ -192,7 +192,7 @@ FORMATS = (
 )
 
 
-def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], backwards: bool) -> DataFrame:
+def _rewrite(text: Column, key: str, formats: Sequence[Format], backwards: bool) -> Column:
     if not key or not formats:
         raise ValueError("Pseudonyms need a key and at least one format.")
     anything = "(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{f.pattern})" for f in formats) + ")"
@@ -207,9 +207,9 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], backwards: bo
 
     def assembled(values: Column, outcomes: Column) -> Column:
         fillings = F.zip_with(outcomes, values, lambda outcome, old: F.coalesce(outcome.new, old))
-        changed = _interleave(F.split("text", anything), fillings)
+        changed = _interleave(F.split(text, anything), fillings)
         return F.struct(
-            F.when(F.size(values) > 0, changed).otherwise(F.col("text")).alias("text"),
+            F.when(F.size(values) > 0, changed).otherwise(text).alias("text"),
             F.filter(outcomes, lambda outcome: outcome.new.isNotNull()).kind.alias("kinds"),
         )
 
@@ -217,25 +217,27 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], backwards: bo
         outcomes = F.transform(values, lambda v: F.coalesce(*(attempt(f, v) for f in formats)))
         return let(outcomes, partial(assembled, values))
 
-    searched = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-    found = F.regexp_extract_all(searched, F.lit(anything), 0)
-    rewritten = docs.withColumn("pii_kinds", let(found, replaced))
-    return rewritten.withColumns(
-        {"text": F.col("pii_kinds.text"), "pii_kinds": F.col("pii_kinds.kinds")}
-    )
+    searched = F.when(text.rlike("[0-9@]"), text).otherwise("")
+    return let(F.regexp_extract_all(searched, F.lit(anything), 0), replaced)
 
 
-def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """The rows with pseudonyms in their whole `text`, and `pii_kinds`: the kind of each in order.
+def pseudonymize(
+    docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS, kinds: str | None = None
+) -> DataFrame:
+    """The rows with pseudonyms in their whole `text`, whose kinds go to a column named `kinds`.
 
     Where formats overlap, the leftmost match wins, then the first listed. A match that fails its
     check, such as a wrong check digit or the 30th of February, stays as it is. A null text stays
-    null and has no kinds. Every row is kept, repeated or not; a column `pii_kinds` is replaced.
+    null and has no kinds. Every row is kept, repeated or not, and no other column is touched.
     Keys derived from `key` stand in the query plan, so guard event logs as you guard the key.
     """
-    return _rewrite(docs, key, formats, backwards=False)
+    outcome = _rewrite(F.col("text"), key, formats, backwards=False)
+    if kinds is None:
+        return docs.withColumn("text", outcome.text)
+    both = F.col(kinds)
+    return docs.withColumn(kinds, outcome).withColumns({"text": both.text, kinds: both.kinds})
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo `pseudonymize`, given the same key and formats."""
-    return _rewrite(docs, key, formats, backwards=True)
+    return docs.withColumn("text", _rewrite(F.col("text"), key, formats, backwards=True).text)

@@ -12,12 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_overlaps
+from tillhouse.llm.language import fit_languages, identify_languages
+from tillhouse.llm.multi_index import build_index, candidates_for_recall, search
+from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.pseudonyms import pseudonymize
+from tillhouse.llm.quality import QualityModel, fit_quality, score_quality
 from tillhouse.llm.secret_scan import GENERIC_RULES, scan_secrets
 from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.operators.joins import join_null_safe
 
+MIN_QUALITY, MIN_TOXICITY = 0.3, 0.5
+NEIGHBOURS, TARGET_RECALL, MIN_CANDIDATES = 10, 0.96, 1000
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 4096, 1
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PSEUDONYM_KEY_SETTING = "spark.tillhouse.pseudonyms.secret"
@@ -28,6 +35,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that four fifths of the folder's quality labels teach."""
+    docs = read_table(spark, data_dir, "documents")
+    return fit_quality(docs, _training_labels(spark, data_dir, "quality"))
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's settings, or else a public one that is good for trials only."""
     if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
@@ -50,6 +72,17 @@ def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(texts, ",")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good; the fifth that is `held_out` was not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, quality_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(0, 5).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as spans, with counts and a digest of those of the generic kinds."""
 
@@ -71,17 +104,44 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where; the `held_out` fifth was not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _in_fold(0, 5).alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= MIN_TOXICITY).cast("int").alias("predicted"),
+        _listed(F.col("toxicity.spans"), "start", "end").alias("spans"),
+    )
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for personal data, and how many it got."""
-    rewritten = pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
-    return rewritten.select(
+    docs = read_table(spark, data_dir, "documents")
+    return pseudonymize(docs, pseudonym_key(spark), kinds="kinds").select(
         "doc_id",
         "text",
-        F.size("pii_kinds").cast("long").alias("n_replaced"),
-        F.array_join("pii_kinds", ",").alias("kinds"),
+        F.size("kinds").cast("long").alias("n_replaced"),
+        F.array_join("kinds", ",").alias("kinds"),
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = build_index(vectors)
+    candidates = max(candidates_for_recall(index, NEIGHBOURS, TARGET_RECALL), MIN_CANDIDATES)
+    return search(index, vectors.where(F.col("vec_id") % 100 == 0), NEIGHBOURS, candidates)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to be `kept`."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, of how many items, and where."""
     docs = read_table(spark, data_dir, "documents")
@@ -97,6 +157,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language; the quarter that is `held_out` was not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(~_in_fold(2, 4)))
+    return identify_languages(docs, model).select(
+        "doc_id",
+        _in_fold(2, 4).alias("held_out"),
+        F.col("language.nearest").alias("lang_pred"),
+        F.col("language.cosine").alias("score"),
+        "language.rejected",
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 1,024 tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
