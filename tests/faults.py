@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tillhouse import Lakehouse
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.staging import Staging
 from tillhouse.sources.tables import TableSpec
 
 
 @contextmanager
-def stops_before_publishing(table: TableSpec) -> Iterator[None]:
-    """The job in the block writes the table's data files, and then fails."""
-    publish = Folder.publish_text
+def _stops_at(owner: type, method: str, is_due: Callable[..., bool]) -> Iterator[None]:
+    original = getattr(owner, method)
 
-    def fail_for_that_table(folder: Folder, name: str, text: str) -> None:
-        if folder.uri.endswith(f"/{table.name}"):
+    def fail_when_due(*arguments):
+        if is_due(*arguments):
             raise ConnectionError("The machine is gone.")
-        publish(folder, name, text)
+        return original(*arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="machine is gone"):
-        patch.setattr(Folder, "publish_text", fail_for_that_table)
+        patch.setattr(owner, method, fail_when_due)
         yield
 
 
+def stops_before_publishing(table: TableSpec) -> AbstractContextManager[None]:
+    """The job in the block writes the table's data files, and then fails."""
+    return _stops_at(Staging, "publish", lambda staging: table.name in staging.tables)
+
+
+def stops_after_moves(n_moves: int) -> AbstractContextManager[None]:
+    """The job in the block fails once it has moved so many files or folders."""
+    calls = count()
+    return _stops_at(Folder, "move", lambda *_: next(calls) >= n_moves)
+
+
 def lose_executor_data(spark: SparkSession) -> None:
     """Make Spark forget all shuffle output and cached blocks."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
@@ -36,6 +48,6 @@ def lose_executor_data(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(cached, True)
 
 
-def versions(lake: Lakehouse) -> dict[str, int]:
-    """The version of every table, to tell which of them a job has written."""
-    return {name: lake.open(TableSpec(name)).version for name in lake.home.names()}
+def last_writes(lake: Lakehouse) -> dict[str, str | None]:
+    """The last write of every table, to tell which of them a job has changed."""
+    return {name: lake.open(TableSpec(name)).last_write for name in lake.home.names()}

@@ -22,6 +22,7 @@ SCHEMAS = {
     "file_arrivals": schemas.FILE_ARRIVALS,
     "inventory_updates": schemas.INVENTORY_UPDATES,
     "product_updates": schemas.PRODUCT_UPDATES,
+    "deliveries": schemas.DELIVERIES,
 }
 
 NAN = float("nan")
@@ -119,6 +120,20 @@ def _checkout(rng: random.Random, time: datetime) -> list[tuple]:
     ]
 
 
+def _delivery(rng: random.Random, number: int) -> tuple:
+    ordered = _LIVE_START - timedelta(rng.randrange(22))
+    wait = rng.choice([None, *(timedelta(hours=hours) for hours in (-24, 0, 72, 72, 81))])
+    return (
+        number,
+        rng.choice([*_PRODUCT_IDS[:22], 500, *[1] * 8]),
+        rng.choice([1, 2, 77, None]),
+        rng.choice([ordered, ordered, None]),
+        None if wait is None else ordered + wait,
+        rng.choice([1, 3, 4, 10, 10, 200, 0, -5, None]),
+        rng.choice([2.0, 8.55, 9.0, 9.0, 15.0, 0.0, NAN, None]),
+    )
+
+
 def _with_repeats(rng: random.Random, rows: list[tuple]) -> list[tuple]:
     rows = rows + rng.choices(rows, k=len(rows) // 8)
     rng.shuffle(rows)
@@ -183,4 +198,5 @@ def odd_shop(seed: int = 7) -> dict[str, list[tuple]]:
                 for product in [rng.choice([*_PRODUCT_IDS[:20], 500, 501, *[1] * 12])]
             ],
         ),
+        "deliveries": _with_repeats(rng, [_delivery(rng, number) for number in range(260)]),
     }

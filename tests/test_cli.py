@@ -13,7 +13,7 @@ from tests.shop import odd_shop, write_parts
 from tillhouse import Landing
 from tillhouse.cli import main
 from tillhouse.registry import all_queries
-from tillhouse.sources.lakehouse import GOLD_INVENTORY_RISK, GOLD_SALES_DAILY, SILVER_SALES
+from tillhouse.sources.lakehouse import GOLD_INVENTORY_RISK, GOLD_SALES_DAILY
 
 
 @pytest.fixture
@@ -36,14 +36,14 @@ def test_load_correct_and_maintain_a_lakehouse(run, lake, odd_dir, tmp_path):
     assert run("load", *at, *landing, first) == "Loaded 1 of 1 files.\n"
     assert run("load", *at, *landing) == "Loaded 1 of 2 files.\n"
     assert run("compact", *at) != run("compact", *at) == "Compacted 0 days.\n"
-    assert SILVER_SALES.name in run("retired", *at)
-    run("gold", *at, "--rebuild")
+    run("gold", *at, "--rebuild", "--deliveries", Path(odd_dir, "deliveries.parquet"))
+    assert_same_rows(lake.read("gold_margin_daily"), expected("pricing", "gold_margin_daily"))
     assert_same_rows(lake.read(GOLD_SALES_DAILY), expected("plans", "incremental_gold_refresh"))
     assert "daily_revenue" in run("show", *at, GOLD_SALES_DAILY.name)
 
     n_repriced = len(expected("plans", "silver_reprice"))
     counts = Path(odd_dir, "inventory_updates.parquet")
-    assert "unknown_product" in run("quarantine", *at, *landing)
+    assert "unknown_product" in run("quarantine", *at)
     assert run("restock", *at, counts, "--reprice") == f"Repriced {n_repriced} sales.\n"
     risk = [row[:5] for row in expected("plans", "inventory_upsert")]
     assert_same_rows(lake.read(GOLD_INVENTORY_RISK), risk)

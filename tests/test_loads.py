@@ -10,22 +10,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import ask, assert_same_rows, expected_rows, plan_of
-from tests.faults import stops_before_publishing, versions
+from tests.faults import last_writes, stops_after_moves, stops_before_publishing
 from tests.shop import frame, odd_shop, write_file, write_parts, write_shop
 from tillhouse import Lakehouse, Landing, RawData
 from tillhouse.functions.dates import DAY
 from tillhouse.plans import gold, incremental, notices, queries
 from tillhouse.plans.compaction import compact
 from tillhouse.plans.history import control_totals, load_history
-from tillhouse.quality.rejects import refresh_quarantine
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import (
     DAILY_TOTALS,
     GOLD_SALES_DAILY,
     LOADED_FILES,
+    REFUSED_FILES,
+    SALES_QUARANTINE,
     SILVER_PRODUCTS,
     SILVER_SALES,
 )
+from tillhouse.sources.landing import as_rows
+from tillhouse.sources.tables import TableSpec
 
 SALE = (1, "2024-03-08 10:00:00", 1, 1, 2, 0.0)
 SALE_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.SALES)
@@ -61,7 +64,7 @@ def copy_in_camel_case(source: Path, target: Path) -> None:
 def test_history_stops_at_a_failed_layer_and_a_restart_completes_it(raw, lake, odd_dir):
     with stops_before_publishing(SILVER_SALES):
         load_history(raw, lake)
-    assert not [name for name in versions(lake) if name.startswith("gold")]
+    assert not [name for name in last_writes(lake) if name.startswith("gold")]
     load_history(raw, lake)
     assert_same_rows(control_totals(lake), expected_rows(odd_dir, "plans", "full_refresh"))
 
@@ -97,8 +100,8 @@ def test_files_with_camel_case_columns_load_alike(
     load_history(RawData(spark, tmp_path), lake)
     assert_same_rows(control_totals(lake), expected_rows(odd_dir, "plans", "full_refresh"))
     assert_same_rows(RawData(spark, tmp_path).products, odd_shop()["raw_products"])
-    incremental.load_sales_files(lake, landing, first)
-    incremental.load_sales_files(lake, landing, [second, third], new_columns=True)
+    incremental.load_sales_files(lake, landing, first, new_columns=False)
+    incremental.load_sales_files(lake, landing, [second, third])
     assert_fully_loaded(lake)
 
 
@@ -108,18 +111,18 @@ def test_daily_gold_is_read_newest_first_with_undated_sales_last(loaded):
 
 
 def test_files_load_once_in_any_order_and_grouping(loaded, landing, assert_fully_loaded):
-    before = versions(loaded)
+    before = last_writes(loaded)
     first, second, third = landing.names()
     assert incremental.load_sales_files(loaded, landing, third) == [third]
     assert incremental.load_sales_files(loaded, landing, [first, third, first]) == [first]
     assert incremental.load_sales_files(loaded, landing, landing.names()) == [second]
     assert_fully_loaded(loaded)
 
-    after = versions(loaded)
+    after = last_writes(loaded)
     changed = {name for name in before if before[name] != after[name]}
     assert changed == {SILVER_SALES.name, DAILY_TOTALS.name, GOLD_SALES_DAILY.name}
     assert incremental.load_sales_files(loaded, landing, landing.names()) == []
-    assert versions(loaded) == after
+    assert last_writes(loaded) == after
 
 
 def test_a_file_is_appended_again_on_request(loaded, landing, folder):
@@ -137,8 +140,7 @@ def test_a_load_may_stop_before_any_table(spark, loaded, landing, assert_fully_l
     gold_before = loaded.read(GOLD_SALES_DAILY).collect()
     with stops_before_publishing(table):
         incremental.load_sales_files(loaded, landing, landing.names())
-    if table != LOADED_FILES:
-        assert_same_rows(loaded.read(GOLD_SALES_DAILY), gold_before)
+    assert_same_rows(loaded.read(GOLD_SALES_DAILY), gold_before)
 
     restarted = Lakehouse(spark, loaded.root)
     incremental.load_sales_files(restarted, landing, landing.names())
@@ -146,6 +148,23 @@ def test_a_load_may_stop_before_any_table(spark, loaded, landing, assert_fully_l
     assert incremental.loaded_files(restarted).count() == 3
 
 
+def test_a_load_may_stop_while_its_files_are_moved_in(spark, loaded, landing, assert_fully_loaded):
+    with stops_after_moves(4):
+        incremental.load_sales_files(loaded, landing, landing.names())
+    restarted = Lakehouse(spark, loaded.root)
+    assert incremental.load_sales_files(restarted, landing, landing.names()) == []
+    assert_fully_loaded(restarted)
+
+
+def test_a_new_file_among_many_loaded_ones_is_found_by_a_join(spark, loaded, landing):
+    receipts = "concat('old_', id) AS file_name", "1L AS rows_in_file", "1L AS rows_appended"
+    loaded.open(LOADED_FILES).append(spark.range(50_000).selectExpr(*receipts))
+    names = [*(f"old_{number}" for number in range(50_000)), "part_0.parquet"]
+    plan = plan_of(incremental.not_yet_loaded(loaded, as_rows(spark, names)))
+    assert "LeftAnti" in plan and "old_" not in plan
+    assert incremental.load_sales_files(loaded, landing, names) == ["part_0.parquet"]
+
+
 def test_a_restart_shows_dashboards_what_a_stopped_load_had_stored(spark, loaded, landing, odd_dir):
     # A lakehouse without a database stores the tables and never reaches the catalog.
     incremental.load_sales_files(loaded, landing, landing.names())
@@ -175,28 +194,28 @@ def test_gold_in_an_outdated_layout_is_replaced(loaded, odd_dir):
 
 @pytest.mark.parametrize("name", ["absent.parquet", "../loaded", "*"])
 def test_a_name_that_has_not_landed_is_an_error(loaded, landing, name):
-    before = versions(loaded)
+    before = last_writes(loaded)
     with pytest.raises(FileNotFoundError):
         incremental.load_sales_files(loaded, landing, [*landing.names(), name])
-    assert versions(loaded) == before
+    assert last_writes(loaded) == before
 
 
 def test_receipts_and_quarantine_name_the_loaded_files_as_they_landed(loaded, landing, folder):
     name = "till 1+2%20 [a].parquet"
     write_file(folder / name, [SALE, (2, None, *SALE[2:])])
     incremental.load_sales_files(loaded, landing, name)
-    assert_same_rows(incremental.loaded_files(loaded).drop("silver_version"), [(name, 2, 1)])
-    named = refresh_quarantine(loaded, landing).select("file_name").distinct()
-    assert {row.file_name for row in named.collect()} == {None, name}
+    assert_same_rows(incremental.loaded_files(loaded), [(name, 2, 1)])
+    held = loaded.read(SALES_QUARANTINE).select("sales_id", "file_name", "reason")
+    assert_same_rows(held, [(2, name, "null_date")])
 
 
-def test_a_new_column_is_added_only_on_request(loaded, landing, folder):
+def test_a_new_column_is_added_unless_it_is_declined(loaded, landing, folder):
     for name in ("ignored", "carried [1]"):
         write_file(folder / name, [(name, *SALE)], f"channel string, {SALE_DDL}")
-    incremental.load_sales_files(loaded, landing, "ignored")
+    incremental.load_sales_files(loaded, landing, "ignored", new_columns=False)
     assert "channel" not in loaded.read(SILVER_SALES).columns
 
-    incremental.load_sales_files(loaded, landing, "carried [1]", new_columns=True)
+    incremental.load_sales_files(loaded, landing, "carried [1]")
     incremental.load_sales_files(loaded, landing, "part_0.parquet")
     channels = loaded.read(SILVER_SALES).select("channel", *schemas.SALE_COLUMNS)
     assert_same_rows(channels.where("channel IS NOT NULL"), [("carried [1]", *SALE)])
@@ -205,12 +224,40 @@ def test_a_new_column_is_added_only_on_request(loaded, landing, folder):
 @pytest.mark.parametrize("names", [["bad"], ["part_0.parquet", "bad"]])
 def test_a_file_that_changes_a_type_is_refused(loaded, landing, folder, names):
     write_file(folder / "bad", [(*SALE[:5], "none")], SALE_DDL.replace("double", "string"))
-    before = versions(loaded)
-    with pytest.raises(schemas.SchemaConflict):
-        incremental.load_sales_files(loaded, landing, names, new_columns=True)
-    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
-        incremental.load_sales_files(loaded, landing, names)
-    assert versions(loaded) == before
+    before = last_writes(loaded)
+    for new_columns in (True, False):
+        with pytest.raises(schemas.SchemaConflict, match="bad: Column discount must be double"):
+            incremental.load_sales_files(loaded, landing, names, new_columns)
+    assert last_writes(loaded) == before
+
+
+@pytest.mark.parametrize(("column", "new_columns"), [("product_id", False), ("discount", True)])
+def test_a_file_that_lacks_a_column_is_refused_and_loads_once_corrected(
+    loaded, landing, folder, assert_fully_loaded, column, new_columns
+):
+    complete = pq.read_table(folder / "part_1.parquet")
+    pq.write_table(complete.drop_columns(column), folder / "part_1.parquet")
+    before = last_writes(loaded)
+    with pytest.raises(schemas.SchemaConflict, match=f"part_1.parquet: Missing columns: {column}"):
+        incremental.load_sales_files(loaded, landing, landing.names(), new_columns)
+    assert last_writes(loaded) == before
+
+    pq.write_table(complete, folder / "part_1.parquet")
+    incremental.load_sales_files(loaded, landing, landing.names(), new_columns)
+    assert_fully_loaded(loaded)
+
+
+def test_notices_carry_new_columns_and_set_aside_what_does_not_fit(spark, loaded, folder):
+    write_file(folder / "wider", [("web", *SALE)], f"channel string, {SALE_DDL}")
+    write_file(folder / "all null", [(*SALE[:5], None)])
+    write_file(folder / "narrow type", [SALE], SALE_DDL.replace("quantity bigint", "quantity int"))
+    write_file(folder / "short", [SALE], SALE_DDL.removesuffix(", discount double"))
+    write_file(folder / "own price", [(1.0, *SALE)], f"base_price double, {SALE_DDL}")
+    landing = Landing(spark, folder)
+    assert notices.load_announced_files(loaded, landing, landing.listing()) == 3
+    assert loaded.read(SILVER_SALES).where("channel = 'web'").count() == 1
+    refused = loaded.read(REFUSED_FILES).select("file_name", "missing_column")
+    assert_same_rows(refused, [("short", "discount"), ("own price", None)])
 
 
 def test_missing_and_empty_files_hold_up_no_others_and_load_once_they_are_there(
@@ -255,16 +302,17 @@ def test_a_damaged_table_is_not_blamed_on_the_files(spark, loaded, landing, tmp_
 
 def test_compaction_changes_no_row_and_later_appends_work(loaded, landing, assert_fully_loaded):
     incremental.load_sales_files(loaded, landing, landing.names()[:2])
-    scattered = loaded.read(SILVER_SALES)
+    n_files = len(loaded.read(SILVER_SALES).inputFiles())
+    scattered = loaded.read(SILVER_SALES).collect()
     with stops_before_publishing(SILVER_SALES):
-        compact(loaded.open(SILVER_SALES))
+        compact(loaded, SILVER_SALES)
     assert_same_rows(loaded.read(SILVER_SALES), scattered)
 
-    assert compact(loaded.open(SILVER_SALES))
-    assert compact(loaded.open(SILVER_SALES)) == []
+    assert compact(loaded, SILVER_SALES)
+    assert compact(loaded, SILVER_SALES) == 0
     compacted = loaded.read(SILVER_SALES)
     n_days = compacted.select(DAY).distinct().count()
-    assert len(scattered.inputFiles()) > len(compacted.inputFiles()) == n_days
+    assert n_files > len(compacted.inputFiles()) == n_days
     assert_same_rows(compacted, scattered)
 
     assert len(incremental.load_sales_files(loaded, landing, landing.names())) == 1
@@ -274,19 +322,30 @@ def test_compaction_changes_no_row_and_later_appends_work(loaded, landing, asser
 def test_compaction_leaves_large_files_alone(spark, loaded):
     def append(n_sales):
         sales = frame(spark, [(sale, *SALE[1:]) for sale in range(n_sales)], schemas.SALES)
-        return set(incremental.append_sales(loaded, sales).read(["2024-03-08"]).inputFiles())
+        incremental.append_sales(loaded, sales)
+        return set(loaded.open(SILVER_SALES).read(["2024-03-08"]).inputFiles())
 
     large = append(20_000)
     append(1)
     gold.refresh_sales_daily(loaded)
     append(2)
-    assert compact(loaded.open(SILVER_SALES), small_bytes=20_000) == ["2024-03-08"]
+    assert compact(loaded, SILVER_SALES, target_bytes=40_000) == 1
     files = append(0)
     assert large < files and len(files - large) == 1
     day = gold.refresh_sales_daily(loaded).read().where(f"{DAY} = '2024-03-08'").first()
     assert day.units_sold == 2 * 20_003
 
 
+@pytest.mark.parametrize("rows_per_file", [10, 1_100_000], ids=["tiny", "above_8_mb"])
+def test_a_day_written_once_in_many_files_is_compacted(spark, lake, rows_per_file):
+    spec = TableSpec("things", "day", rebalance=False)
+    rows = spark.range(4 * rows_per_file, numPartitions=4)
+    stored = lake.open(spec).replace(rows.selectExpr("xxhash64(id) id", "DATE '2024-03-08' day"))
+    assert len(stored.read().inputFiles()) == 4
+    assert compact(lake, spec) == 1
+    assert (len(lake.read(spec).inputFiles()), lake.read(spec).count()) == (1, 4 * rows_per_file)
+
+
 def test_a_small_load_filters_a_large_stock_table_before_shuffling_it(spark, loaded, landing):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

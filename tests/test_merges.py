@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from tests.compare import assert_same_rows, expected_rows
 from tests.faults import stops_before_publishing
-from tests.shop import frame, odd_shop
-from tillhouse.plans import corrections, gold, incremental, merges
-from tillhouse.quality.rejects import rejected_sales
+from tests.shop import frame, odd_shop, write_parts
+from tillhouse import Landing
+from tillhouse.plans import corrections, gold, incremental, merges, replay
+from tillhouse.plans.history import load_history
+from tillhouse.plans.silver import publish_price_inputs
+from tillhouse.pricing.queries import current_price_list
+from tillhouse.quality.rejects import quarantine_history, quarantine_sales
+from tillhouse.session import materialize
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import (
     GOLD_INVENTORY_RISK,
     GOLD_SALES_DAILY,
+    SALES_QUARANTINE,
     SILVER_INVENTORY,
     SILVER_PRODUCTS,
     SILVER_SALES,
@@ -41,7 +49,8 @@ def test_an_older_count_that_comes_later_overwrites_nothing(spark, loaded, odd_d
         merges.upsert_inventory(loaded, newer)
     with stops_before_publishing(GOLD_INVENTORY_RISK):
         merges.upsert_inventory(loaded, newer)
-    merges.upsert_inventory(loaded, older)
+    for counts in (newer, older):
+        merges.upsert_inventory(loaded, counts)
 
     expected = expected_rows(odd_dir, "plans", "inventory_upsert")
     assert_same_rows(loaded.read(SILVER_INVENTORY), [row[:4] for row in expected])
@@ -60,7 +69,7 @@ def test_an_older_change_neither_overwrites_nor_revives_a_product(spark, loaded,
 
 def test_repriced_sales_equal_those_loaded_after_the_counts(raw, loaded):
     incremental.append_sales(loaded, raw.live_sales.select(*schemas.SALE_COLUMNS))
-    before = loaded.read(SILVER_SALES)
+    before = materialize(loaded.read(SILVER_SALES))
     merges.upsert_inventory(loaded, raw.inventory_updates)
     assert not corrections.reprice_sales(loaded, raw.inventory_updates).isEmpty()
 
@@ -69,18 +78,74 @@ def test_repriced_sales_equal_those_loaded_after_the_counts(raw, loaded):
     assert_same_rows(loaded.read(SILVER_SALES), afresh.union(undated))
     assert_gold_follows_silver(loaded)
 
-    version = loaded.open(SILVER_SALES).version
+    last_write = loaded.open(SILVER_SALES).last_write
     assert corrections.reprice_sales(loaded, raw.inventory_updates).isEmpty()
-    assert loaded.open(SILVER_SALES).version == version
+    assert loaded.open(SILVER_SALES).last_write == last_write
+
+
+def test_one_count_reads_and_rewrites_only_its_own_day_and_week(spark, raw, loaded, tmp_path):
+    merges.upsert_inventory(loaded, raw.inventory_updates)
+    for file in (tmp_path / "loaded" / SILVER_SALES.name).rglob("*.parquet"):
+        if not file.parent.name.endswith("2024-03-04"):
+            # Deliberately corrupted, so that any read of it fails.
+            file.write_text("made up for the test")
+    count = [(999, datetime(2024, 3, 20), "2024-03-04", 1, 1, 10)]
+    risk_before = set(loaded.read(GOLD_INVENTORY_RISK).inputFiles())
+    for job in (merges.upsert_inventory, corrections.reprice_sales):
+        job(loaded, frame(spark, count, schemas.INVENTORY_UPDATES))
+    (replaced,) = risk_before - set(loaded.read(GOLD_INVENTORY_RISK).inputFiles())
+    assert "2024-03-04" in replaced
 
 
 def test_rejected_sales_are_recovered_once(raw, loaded):
-    before, rejected = loaded.read(SILVER_SALES), rejected_sales(raw.all_sales, raw.products)
-    assert corrections.recover_sales(loaded, rejected).isEmpty()
+    before = loaded.read(SILVER_SALES)
+    quarantine_sales(loaded, raw.all_sales, raw.products)
+    assert corrections.recover_sales(loaded).isEmpty()
 
     merges.upsert_products(loaded, raw.product_updates)
-    recovered = corrections.recover_sales(loaded, rejected)
+    recovered = corrections.recover_sales(loaded)
     assert not recovered.isEmpty()
-    assert corrections.recover_sales(loaded, rejected).isEmpty()
+    assert corrections.recover_sales(loaded).isEmpty()
     assert_same_rows(loaded.read(SILVER_SALES), before.union(recovered.drop("source")))
     assert_gold_follows_silver(loaded)
+
+
+def test_each_sale_is_in_silver_or_quarantine_through_withdrawal_and_relisting(
+    spark, raw, loaded, tmp_path
+):
+    names = write_parts(tmp_path / "landing", odd_shop()["live_sales"], 3)
+    landing = Landing(spark, tmp_path / "landing")
+    for number, (name, is_withdrawn) in enumerate(zip(names, [False, True, False])):
+        change = (datetime(2024, 3, 8, number), "Saw", "Tools", 5.0, 1, is_withdrawn)
+        changes = [(number, change[0], product, *change[1:]) for product in (1, 3, 500)]
+        merges.upsert_products(loaded, frame(spark, changes, schemas.PRODUCT_UPDATES))
+        quarantine_history(loaded)
+        corrections.recover_sales(loaded)
+        incremental.load_sales_files(loaded, landing, name)
+        unsold = loaded.read(SALES_QUARANTINE).where("reason = 'no_price' AND product_id = 1")
+        assert unsold.isEmpty() != is_withdrawn
+    silver, held = (loaded.read(t).to(schemas.SALES) for t in (SILVER_SALES, SALES_QUARANTINE))
+    assert_same_rows(silver.union(held), raw.all_sales.drop("file_name"))
+    assert_gold_follows_silver(loaded)
+
+
+def test_a_new_history_forgets_earlier_changes_and_counts(spark, raw, loaded, odd_dir):
+    merges.upsert_products(loaded, raw.product_updates)
+    merges.upsert_inventory(loaded, raw.inventory_updates)
+    load_history(raw, loaded)
+    expected = expected_rows(odd_dir, "pricing", "current_price_list")
+    assert_same_rows(current_price_list(spark, loaded.root), expected)
+    assert not {"catalog_changes", "stock_counts"} & set(loaded.home.names())
+
+
+def test_a_replay_of_the_feeds_can_stop_and_be_repeated(raw, lake, odd_dir):
+    publish_price_inputs(lake, raw.products, raw.inventory)
+    feeds = raw.live_sales, raw.file_arrivals, raw.product_updates, raw.inventory_updates
+    with stops_before_publishing(SILVER_INVENTORY):
+        replay.replay_feeds(lake, *feeds)
+    replay.replay_feeds(lake, *feeds)
+    expected = expected_rows(odd_dir, "plans", "live_feeds_replay")
+    assert_same_rows(replay.row_outcomes(lake), expected)
+    assert_gold_follows_silver(lake)
+    risk = [row[:5] for row in expected_rows(odd_dir, "plans", "inventory_upsert")]
+    assert_same_rows(lake.read(GOLD_INVENTORY_RISK), risk)

@@ -10,7 +10,15 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.faults import lose_executor_data
 from tillhouse.registry import all_queries
-from tillhouse.session import CHECKPOINT_SETTING, default_settings, shared_folder, side_by_side
+from tillhouse.session import (
+    CHECKPOINT_SETTING,
+    default_settings,
+    materialize,
+    scratch_space,
+    shared_folder,
+    side_by_side,
+)
+from tillhouse.sources.folders import Folder
 
 
 def cluster_session(settings):
@@ -40,6 +48,15 @@ def test_results_with_a_cut_lineage_outlive_the_executors(cluster, odd_dir, name
     assert_same_rows(result, before)
 
 
+def test_a_job_frees_what_it_materialized_and_nothing_else(spark):
+    earlier, shared = materialize(spark.range(3)), Folder(spark, shared_folder(spark))
+    before = shared.names()
+    with scratch_space(spark):
+        (own,) = side_by_side(spark, lambda: materialize(earlier))
+        assert own.count() == 3
+    assert (shared.names(), earlier.count()) == (before, 3)
+
+
 def test_default_settings_give_way_and_leave_no_trace(spark):
     session = spark.newSession()
     session.conf.set("shop.given", "given")

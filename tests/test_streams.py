@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from tests.compare import ask, assert_same_rows, expected_rows
-from tests.faults import stops_before_publishing, versions
+from tests.faults import last_writes, stops_before_publishing
 from tests.shop import frame, odd_shop, write_file, write_parts
 from tillhouse import Landing
 from tillhouse.plans.gold import refresh_sales_daily
+from tillhouse.plans.history import load_history
+from tillhouse.plans.incremental import load_sales_files
 from tillhouse.plans.merges import upsert_inventory
 from tillhouse.plans.silver import publish_price_inputs
 from tillhouse.sources import schemas
@@ -39,7 +42,7 @@ def run_with_stops(tmp_path):
         with stops_before_publishing(stop_at):
             start().awaitTermination()
         start().awaitTermination()
-        (commits,) = tmp_path.glob("loaded/stream_progress/*/commits")
+        (commits,) = tmp_path.glob("loaded/*/_progress/*/commits")
         last = max(file.name for file in commits.glob("[0-9]"))
         for receipt in [*commits.glob(f"{last}*"), *commits.glob(f".{last}*")]:
             receipt.unlink()
@@ -64,35 +67,86 @@ def at(hour):
     return datetime(2024, 3, 8, hour)
 
 
-def test_sales_reach_silver_and_gold_exactly_once(loaded, feed, run_with_stops, odd_dir):
-    arriving = feed("live_sales", schemas.SALES)
-    run_with_stops(lambda: sales.stream_into_silver(loaded, arriving), GOLD_SALES_DAILY)
-    silver, gold = loaded.read(SILVER_SALES), loaded.read(GOLD_SALES_DAILY)
-    assert_same_rows(silver, expected_rows(odd_dir, "plans", "incremental_load"))
-    assert_same_rows(gold, expected_rows(odd_dir, "streaming", "stream_gold_daily"))
+@pytest.fixture
+def assert_fully_loaded(odd_dir):
+    def check(lake):
+        silver, gold = lake.read(SILVER_SALES), lake.read(GOLD_SALES_DAILY)
+        assert_same_rows(silver, expected_rows(odd_dir, "plans", "incremental_load"))
+        assert_same_rows(gold, expected_rows(odd_dir, "streaming", "stream_gold_daily"))
+
+    return check
+
+
+@pytest.fixture
+def land(spark, tmp_path):
+    """Lands some of the three files that hold the odd shop's live sales."""
+
+    def write(*parts):
+        for part in parts:
+            write_file(tmp_path / "in" / f"{part}.parquet", odd_shop()["live_sales"][part::3])
+        return Landing(spark, tmp_path / "in")
+
+    return write
+
+
+def test_sales_reach_silver_and_gold_just_once(loaded, land, run_with_stops, assert_fully_loaded):
+    start = partial(sales.stream_into_silver, loaded, land(0, 1, 2), files_per_batch=1)
+    run_with_stops(start, GOLD_SALES_DAILY)
+    assert_fully_loaded(loaded)
+
+    before = last_writes(loaded)
+    start().awaitTermination()
+    assert last_writes(loaded) == before
+
+
+def test_named_loads_a_new_checkpoint_and_a_new_history_leave_each_file_once(
+    raw, loaded, land, assert_fully_loaded
+):
+    load_sales_files(loaded, land(0), "0.parquet")
+    sales.stream_into_silver(loaded, land(1)).awaitTermination()
+    assert load_sales_files(loaded, land(), "1.parquet") == []
+    sales.stream_into_silver(loaded, land(2), name="new_checkpoint").awaitTermination()
+    assert_fully_loaded(loaded)
+
+    load_history(raw, loaded)
+    sales.stream_into_silver(loaded, land(), name="new_checkpoint").awaitTermination()
+    assert_fully_loaded(loaded)
 
-    before = versions(loaded)
-    sales.stream_into_silver(loaded, arriving).awaitTermination()
-    assert versions(loaded) == before
+
+def test_a_stream_takes_files_with_more_columns(spark, corner_shop, tmp_path):
+    sale = (1, str(at(9)), 1, 1, 1, 0.0)
+    write_file(tmp_path / "in" / "plain", [sale])
+    write_file(tmp_path / "in" / "wider", [(*sale, "web")], schemas.LIVE_SALES[:7])
+    sales.stream_into_silver(corner_shop, Landing(spark, tmp_path / "in")).awaitTermination()
+    assert_same_rows(corner_shop.read(SILVER_SALES).select("sales_channel"), [(None,), ("web",)])
+
+
+def test_a_table_refuses_the_batches_of_another_checkpoint(spark, corner_shop, tmp_path):
+    write_file(tmp_path / "in" / "1.parquet", [(1, str(at(9)), 1, 1, 1, 0.0)])
+    arriving = read_feed(spark, tmp_path / "in", schemas.SALES)
+    sales.stream_window_totals(corner_shop, arriving).awaitTermination()
+    corner_shop.open(sales.CATEGORY_WINDOWS).home.move("_progress/stream", "_progress/mislaid")
+    with pytest.raises(Exception, match="not written with this checkpoint"):
+        sales.stream_window_totals(corner_shop, arriving).awaitTermination()
 
 
 def test_a_stream_merges_its_own_small_files(spark, corner_shop, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.streaming.runner.BATCHES_PER_COMPACTION", 5)
     write_parts(tmp_path / "in", [(1, str(at(9)), 1, 1, 1, 0.0)] * 5, 5)
-    arriving = read_feed(spark, tmp_path / "in", schemas.SALES, files_per_batch=1)
-    sales.stream_into_silver(corner_shop, arriving).awaitTermination()
+    landing = Landing(spark, tmp_path / "in")
+    sales.stream_into_silver(corner_shop, landing, files_per_batch=1).awaitTermination()
     assert len(corner_shop.read(SILVER_SALES).inputFiles()) == 1
     assert_same_rows(corner_shop.read(GOLD_SALES_DAILY), [(date(2024, 3, 8), 500.0, 5, 100.0)])
 
-    before = versions(corner_shop)
+    before = last_writes(corner_shop)
     refresh_sales_daily(corner_shop)
-    assert versions(corner_shop) == before
+    assert last_writes(corner_shop) == before
 
 
 def test_a_running_stream_picks_up_new_files_and_new_stock(spark, corner_shop, tmp_path):
     write_file(tmp_path / "in" / "1.parquet", [(1, str(at(9)), 1, 1, 1, 0.0)])
-    arriving = read_feed(spark, tmp_path / "in", schemas.SALES)
-    stream = sales.stream_into_silver(corner_shop, arriving, every="100 milliseconds")
+    landing = Landing(spark, tmp_path / "in")
+    stream = sales.stream_into_silver(corner_shop, landing, every="100 milliseconds")
     try:
         stream.processAllAvailable()
         recount = frame(spark, [(1, at(10), "2024-03-08", 1, 2, 8)], schemas.INVENTORY_UPDATES)
@@ -139,6 +193,18 @@ def test_current_stock_survives_counts_out_of_order(loaded, feed, run_with_stops
     assert_same_rows(loaded.read(stock.CURRENT_STOCK).drop("update_id"), expected)
 
 
+def test_one_count_rewrites_one_file_of_the_current_stock(spark, loaded, tmp_path):
+    def files_after(product):
+        count = (product, at(9), "2024-03-11", product, 2, 8)
+        write_file(tmp_path / "in" / f"{product}.parquet", [count], schemas.INVENTORY_UPDATES)
+        counts = read_feed(spark, tmp_path / "in", schemas.INVENTORY_UPDATES)
+        stock.stream_current_stock(loaded, counts).awaitTermination()
+        return set(loaded.read(stock.CURRENT_STOCK).inputFiles())
+
+    before, after = files_after(1), files_after(2)
+    assert len(before - after) == 1 and len(before & after) > 10
+
+
 def test_depletion_alerts_add_up_over_batches(loaded, feed, run_with_stops, odd_dir):
     arriving = feed("live_sales", schemas.SALES)
     run_with_stops(lambda: stock.stream_depletion_alerts(loaded, arriving), stock.DEPLETION_ALERTS)
@@ -146,18 +212,32 @@ def test_depletion_alerts_add_up_over_batches(loaded, feed, run_with_stops, odd_
     assert_same_rows(loaded.read(stock.DEPLETION_ALERTS), expected)
 
 
-def test_an_alert_comes_at_once_and_a_late_sale_moves_it(spark, corner_shop, tmp_path):
-    def alerts_after(hour, units):
+@pytest.fixture
+def alerts_after(spark, corner_shop, tmp_path):
+    def sell(hour, units):
         write_file(tmp_path / "in" / f"{hour}.parquet", [(1, str(at(hour)), 1, 1, units, 0.0)])
         arriving = read_feed(spark, tmp_path / "in", schemas.SALES)
         stock.stream_depletion_alerts(corner_shop, arriving).awaitTermination()
         return [row[3:] for row in corner_shop.read(stock.DEPLETION_ALERTS).collect()]
 
+    return sell
+
+
+def test_an_alert_comes_at_once_and_a_late_sale_moves_it(alerts_after):
     assert alerts_after(hour=10, units=9) == []
     assert alerts_after(hour=12, units=1) == [(at(12), 10, 10)]
     assert alerts_after(hour=8, units=2) == [(at(10), 11, 12)]
 
 
+def test_sales_that_cannot_move_an_alert_read_no_earlier_sales(alerts_after, tmp_path):
+    assert alerts_after(hour=10, units=9) == []
+    (file,) = tmp_path.glob(f"lake/{stock.UNITS_BY_SECOND.name}/*/*.parquet")
+    # Deliberately corrupted, so that any read of it fails.
+    file.write_text("made up for the test")
+    assert alerts_after(hour=12, units=2) == [(at(12), 11, 11)]
+    assert alerts_after(hour=14, units=1) == [(at(12), 11, 12)]
+
+
 @pytest.mark.parametrize(("sale_files", "count_files"), [(1, 3), (3, 2)])
 def test_live_prices_do_not_depend_on_how_the_feeds_interleave(
     loaded, feed, run_with_stops, odd_dir, sale_files, count_files

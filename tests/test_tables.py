@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from datetime import date
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.faults import stops_before_publishing
+from tests.faults import stops_after_moves, stops_before_publishing
 from tests.shop import frame
 from tillhouse import Lakehouse
 from tillhouse.sources.schemas import SchemaConflict
-from tillhouse.sources.tables import ConcurrentWrite, TableSpec
+from tillhouse.sources.tables import TableSpec
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 COLUMNS = "day date, key long, value string"
 ROWS = [(MONDAY, 1, "a"), (MONDAY, 1, "a"), (TUESDAY, 2, ""), (None, None, None)]
-BY_DAY, FLAT = TableSpec("things", "day"), TableSpec("things")
+BY_DAY, PLAIN = TableSpec("things", "day"), TableSpec("things")
+BY_NAME = TableSpec("things", "same_day", lambda: F.col("day"), flat=True)
+OTHER = TableSpec("others")
 
-both_layouts = pytest.mark.parametrize("spec", [BY_DAY, FLAT], ids=["by_day", "flat"])
+all_layouts = pytest.mark.parametrize(
+    "spec", [BY_DAY, PLAIN, BY_NAME], ids=["by_day", "plain", "by_name"]
+)
 
 
 @pytest.fixture
@@ -28,14 +33,14 @@ def rows(spark):
     return frame(spark, ROWS, COLUMNS)
 
 
-@both_layouts
+@all_layouts
 def test_replacing_twice_doubles_nothing(lake, rows, spec):
     lake.open(spec).replace(rows).replace(rows)
     assert lake.read(spec.name).dtypes == rows.dtypes
     assert_same_rows(lake.read(spec.name), ROWS)
 
 
-@both_layouts
+@all_layouts
 def test_a_table_without_rows_keeps_its_columns(lake, rows, spec):
     stored = lake.open(spec).replace(rows.where("key > 99")).read()
     assert (stored.dtypes, stored.count()) == (rows.dtypes, 0)
@@ -43,17 +48,16 @@ def test_a_table_without_rows_keeps_its_columns(lake, rows, spec):
 
 def test_reading_a_table_that_was_never_written_says_so(lake):
     with pytest.raises(FileNotFoundError, match="things"):
-        lake.read(FLAT)
+        lake.read(PLAIN)
 
 
 def test_a_table_can_be_rebuilt_from_itself_with_another_schema(lake, rows):
-    before = lake.open(FLAT).replace(rows).read()
-    lake.open(FLAT).replace(before.selectExpr("CAST(key AS string) AS key"))
-    assert_same_rows(lake.read(FLAT), [("1",), ("1",), ("2",), (None,)])
-    assert_same_rows(before, ROWS)
+    before = lake.open(PLAIN).replace(rows).read()
+    lake.open(PLAIN).replace(before.selectExpr("CAST(key AS string) AS key"))
+    assert_same_rows(lake.read(PLAIN), [("1",), ("1",), ("2",), (None,)])
 
 
-@both_layouts
+@all_layouts
 def test_append_matches_by_name_and_adds_columns(spark, lake, rows, spec):
     wider = frame(spark, [(True, 3, MONDAY)], "`is.new` boolean, key int, day date")
     lake.open(spec).replace(rows).append(wider)
@@ -61,13 +65,13 @@ def test_append_matches_by_name_and_adds_columns(spark, lake, rows, spec):
 
 
 def test_append_refuses_another_type(lake, rows):
-    table = lake.open(FLAT).replace(rows)
+    table = lake.open(PLAIN).replace(rows)
     with pytest.raises(SchemaConflict, match="key must be bigint"):
         table.append(rows.selectExpr("value AS key"))
-    assert_same_rows(lake.read(FLAT), ROWS)
+    assert_same_rows(lake.read(PLAIN), ROWS)
 
 
-@both_layouts
+@all_layouts
 def test_a_write_that_fails_leaves_no_trace_in_the_table(lake, rows, spec):
     table = lake.open(spec).replace(rows)
     with pytest.raises(Exception, match="bad row"):
@@ -78,44 +82,55 @@ def test_a_write_that_fails_leaves_no_trace_in_the_table(lake, rows, spec):
     assert_same_rows(lake.open(spec).append(rows).read(), ROWS * 2)
 
 
-def test_the_second_of_two_writers_is_refused(lake, rows):
-    one, other = lake.open(FLAT), lake.open(FLAT)
-    one.append(rows)
-    with pytest.raises(ConcurrentWrite):
-        other.append(rows)
-    assert_same_rows(lake.read(FLAT), ROWS)
+def test_tables_written_together_change_together(lake, rows):
+    with pytest.raises(ZeroDivisionError), lake.together() as draft:
+        assert_same_rows(draft.open(BY_DAY).append(rows, {"number": 1}).staged_rows(), ROWS)
+        draft.open(OTHER).append(rows.limit(1 // 0))
+    assert lake.home.names() == []
+    with lake.together() as draft:
+        draft.open(BY_DAY).append(rows, {"number": 2})
+        draft.open(OTHER).append(rows)
+    assert lake.home.names() == [OTHER.name, BY_DAY.name]
+    assert lake.open(BY_DAY).notes == {"number": 2}
 
 
-def test_every_version_is_found_again(lake, rows):
-    table = lake.open(BY_DAY)
-    for version in range(1, 10):
-        table.append(rows.limit(0), {"number": version})
-        assert lake.open(BY_DAY).notes == {"number": version}
+@pytest.mark.parametrize("n_moves", range(1, 8))
+def test_moves_that_stop_midway_are_completed_by_the_next_job(spark, lake, rows, n_moves):
+    lake.open(BY_DAY).replace(rows)
+    with stops_after_moves(n_moves), lake.together() as draft:
+        draft.open(BY_DAY).replace_partitions(rows.dropna(), [str(MONDAY)])
+        draft.open(OTHER).append(rows)
+    restarted = Lakehouse(spark, lake.root)
+    assert_same_rows(restarted.read(OTHER), ROWS)
+    assert_same_rows(restarted.read(BY_DAY), [*ROWS, ROWS[2]])
 
 
-def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake, rows):
-    table = lake.open(BY_DAY).replace(rows)
+@pytest.mark.parametrize("spec", [BY_DAY, BY_NAME], ids=["by_day", "by_name"])
+def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake, rows, spec):
+    table = lake.open(spec).replace(rows)
     monday_files = table.read([str(MONDAY)]).inputFiles()
     changed = [(TUESDAY, 5, "inserted"), (None, None, "updated")]
-    table.upsert(frame(spark, changed, COLUMNS), frame(spark, changed, "day date, key long"))
+    keys = frame(spark, changed, "day date, key long")
+    assert set(table.upsert(frame(spark, changed, COLUMNS), keys)) == {str(TUESDAY), None}
     assert_same_rows(table.read(), ROWS[:3] + changed)
-    assert table.read([str(MONDAY)]).inputFiles() == monday_files
-
-    new_rows, rewritten = table.changes_since(1)
-    assert rewritten == {str(TUESDAY), None}
-    assert_same_rows(new_rows, ROWS[2:3] + changed)
+    assert table.read([str(MONDAY)]).inputFiles() == monday_files != []
 
 
-def test_only_folders_that_are_out_of_use_count_as_retired(lake, rows):
-    table = lake.open(BY_DAY).replace(rows).replace_partitions(rows.limit(1), [str(MONDAY)])
-    (retired,) = table.retired_folders()
-    assert re.search(f"/write_id=v1-[0-9a-f]+/day={MONDAY}$", retired)
-    assert lake.open(FLAT).retired_folders() == [retired]
-    assert len(table.replace(rows).retired_folders()) == 2
+@pytest.mark.parametrize("spec", [PLAIN, BY_NAME], ids=["plain", "by_name"])
+def test_another_tool_finds_exactly_the_current_rows_and_nothing_is_deleted(
+    lake, rows, tmp_path, spec
+):
+    first_files = lake.open(spec).replace(rows).read().inputFiles()
+    lake.open(spec).replace(rows).upsert(rows.limit(0), rows.where("key = 1").select("day"))
+    with duckdb.connect() as connection:
+        seen = connection.read_parquet(f"{tmp_path}/lake/things/**/*.parquet").fetchall()
+    assert_same_rows(seen, ROWS[2:])
+    kept = {file.name for file in tmp_path.glob("lake/_writes/*/old/things/*.parquet")}
+    assert kept > {file.rpartition("/")[2] for file in first_files}
 
 
-@both_layouts
-def test_the_catalog_shows_each_new_version(spark, tmp_path, rows, spec):
+@all_layouts
+def test_the_catalog_follows_every_write(spark, tmp_path, rows, spec):
     lake = Lakehouse(spark, tmp_path / "shop's lake", f"shop_{uuid.uuid4().hex}")
     table, others = lake.open(spec), rows.where("key IS DISTINCT FROM 1")
     for write in (
@@ -125,7 +140,8 @@ def test_the_catalog_shows_each_new_version(spark, tmp_path, rows, spec):
         lambda: table.append(rows.selectExpr("*", "1.5D AS added")),
         lambda: table.replace(rows.selectExpr("value AS key", "day")),
     ):
-        stored = write().read()
-        shown = spark.table(f"{lake.database}.{spec.name}")
-        assert shown.dtypes == stored.dtypes
-        assert_same_rows(shown, stored)
+        write()
+        stored, shown = table.read(), spark.table(f"{lake.database}.{spec.name}")
+        # A catalog lists partition columns last.
+        assert sorted(shown.dtypes) == sorted(stored.dtypes)
+        assert_same_rows(shown.to(stored.schema), stored)

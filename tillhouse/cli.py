@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.plans import compaction, corrections, gold, history, incremental, merges
+from tillhouse.plans import compaction, corrections, gold, history, incremental, merges, notices
 from tillhouse.plans.shop import StoredShop
+from tillhouse.pricing.margins import publish_margins
 from tillhouse.quality import rejects
 from tillhouse.registry import all_queries, lakehouse_queries
 from tillhouse.reporting.dashboard import publish_wide_sales
-from tillhouse.session import build_session
+from tillhouse.session import build_session, scratch_space
 from tillhouse.sources import schemas
-from tillhouse.sources.lakehouse import LOADED_FILES, SILVER_SALES, Lakehouse
+from tillhouse.sources.lakehouse import SALES_QUARANTINE, Lakehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.tables import TableSpec
@@ -73,25 +75,34 @@ def _history(args: Namespace) -> None:
     """Load the raw history through bronze and silver to gold, replacing what was there."""
     lake = _lake(args)
     history.load_history(RawData(lake.spark, args.raw), lake)
+    rejects.quarantine_history(lake)
     history.control_totals(lake).show(truncate=False)
 
 
 def _load(args: Namespace) -> None:
     """Append landed sales files to silver, each only once, and refresh daily gold."""
     lake, landing = _lake(args), _landing(args)
-    names = args.files or landing.names()
-    loaded = incremental.load_sales_files(lake, landing, names, args.new_columns, args.reload)
-    print(f"Loaded {len(loaded)} of {len(names)} files.")
+    if args.files:
+        loaded = incremental.load_sales_files(
+            lake, landing, args.files, args.new_columns, args.reload
+        )
+        print(f"Loaded {len(loaded)} of {len(args.files)} files.")
+    elif args.reload:
+        raise SystemExit("Name the files to --reload.")
+    else:
+        landed = landing.listing()
+        n_loaded = notices.load_announced_files(lake, landing, landed, new_columns=args.new_columns)
+        print(f"Loaded {n_loaded} of {landed.count()} files.")
 
 
 def _watch(args: Namespace) -> None:
     """Stream sales files into silver and daily gold as they land, or as they are announced."""
     lake = _lake(args)
     if args.notices:
-        notices = read_feed(lake.spark, args.notices, schemas.FILE_ARRIVALS)
-        stream = sales.stream_announced_files(lake, _landing(args), notices, args.every)
+        arrivals = read_feed(lake.spark, args.notices, schemas.FILE_ARRIVALS)
+        stream = sales.stream_announced_files(lake, _landing(args), arrivals, args.every)
     else:
-        stream = sales.stream_into_silver(lake, _sales_feed(args), args.every)
+        stream = sales.stream_into_silver(lake, _landing(args), args.every)
     stream.awaitTermination()
 
 
@@ -116,15 +127,13 @@ def _relist(args: Namespace) -> None:
     """Merge catalog changes into silver, and recover the quarantined sales that they price."""
     lake = _lake(args)
     merges.upsert_products(lake, _read(args.changes, schemas.PRODUCT_UPDATES))
-    quarantine = lake.open(rejects.SALES_QUARANTINE)
-    if quarantine.exists:
-        print(f"Recovered {corrections.recover_sales(lake, quarantine.read()).count()} sales.")
+    if lake.open(SALES_QUARANTINE).exists:
+        print(f"Recovered {corrections.recover_sales(lake).count()} sales.")
 
 
 def _quarantine(args: Namespace) -> None:
-    """Store the historical and landed sales that the loads refuse, with the reason."""
-    lake, landing = _lake(args), _landing(args) if args.landing else None
-    rejects.refresh_quarantine(lake, landing).groupBy("reason").count().show(truncate=False)
+    """Count the sales that the loads have refused, by reason."""
+    rejects.quarantine_history(_lake(args)).groupBy("reason").count().show(truncate=False)
 
 
 def _gold(args: Namespace) -> None:
@@ -134,21 +143,16 @@ def _gold(args: Namespace) -> None:
     gold.refresh_inventory_risk(lake)
     if args.wide:
         publish_wide_sales(lake, StoredShop(lake))
+    if args.deliveries:
+        deliveries = _read(args.deliveries, schemas.DELIVERIES)
+        publish_margins(lake, StoredShop(lake).priced_sales, deliveries)
 
 
 def _compact(args: Namespace) -> None:
     """Rewrite the small files that frequent loads leave behind."""
-    tables, small_bytes = [SILVER_SALES, LOADED_FILES], args.small_mb * 2**20
-    compacted = compaction.compact_tables(_lake(args), tables, args.min_writes, small_bytes)
-    print(f"Compacted {compacted[SILVER_SALES.name]} days.")
-
-
-def _retired(args: Namespace) -> None:
-    """List the folders that no table uses any more, for a retention policy to expire."""
-    lake = _lake(args)
-    for table in (lake.open(TableSpec(name)) for name in lake.home.names()):
-        for folder in table.retired_folders() if table.exists else []:
-            print(folder)
+    lake, target_bytes = _lake(args), args.file_mb * 2**20
+    n_days, *_ = [compaction.compact(lake, spec, target_bytes) for spec in sales.LOAD_TABLES]
+    print(f"Compacted {n_days} days.")
 
 
 def _show(args: Namespace) -> None:
@@ -203,7 +207,7 @@ def _parser() -> ArgumentParser:
 
     add = command(_load)
     add_landing(add, required=True)
-    add("--new-columns", action="store_true", help="add columns that the files bring to silver")
+    add("--no-new-columns", dest="new_columns", action="store_false", help="ignore extra columns")
     add("--reload", action="store_true", help="append files again that were loaded before")
     add("files", nargs="*", help="names of the files; by default all that have landed")
 
@@ -225,18 +229,15 @@ def _parser() -> ArgumentParser:
     add = command(_relist)
     add("changes", help="Parquet file or folder of catalog changes")
 
-    add = command(_quarantine)
-    add_landing(add, required=False)
+    command(_quarantine)
 
     add = command(_gold)
     add("--rebuild", action="store_true", help="sum every day anew instead of only what changed")
     add("--wide", action="store_true", help="also rewrite all sales with customer and supplier")
+    add("--deliveries", help="also rewrite the daily margins, at the costs in this file or folder")
 
     add = command(_compact)
-    add("--min-writes", type=int, default=2, help="leave days alone that fewer loads added to")
-    add("--small-mb", type=int, default=8, help="leave files of this many megabytes alone")
-
-    command(_retired)
+    add("--file-mb", type=int, default=128, help="size of the files to aim for, in megabytes")
 
     add = command(_show)
     add("table", help="such as gold_sales_daily")
@@ -258,4 +259,5 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
-    args.run(args)
+    with nullcontext() if args.run is _queries else scratch_space(_session()):
+        args.run(args)

@@ -63,6 +63,12 @@ def price_tier() -> Column:
     return by_price_tier("scarce", "overstock", "base")
 
 
+def reported_price_tier() -> Column:
+    """As `price_tier`, but tells a base price for want of a count from one that the stock set."""
+    uncounted = F.col("stock_level").isNull() | F.col("reorder_level").isNull()
+    return F.when(uncounted, "no_stock_data").otherwise(price_tier())
+
+
 def dynamic_price() -> Column:
     """The price of one unit at the row's stock, before any discount."""
     return F.col("base_price") * price_factor()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.inventory import (
+    aging,
     demand_patterns,
     lead_times,
     replenishment,
@@ -14,6 +15,7 @@ from tillhouse.inventory import (
     value,
 )
 from tillhouse.plans.shop import open_shop
+from tillhouse.sources.raw import RawData
 
 
 def current_inventory_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +99,9 @@ def demand_pattern_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product classed by how often it sells and how much its daily units vary."""
     shop = open_shop(spark, data_dir)
     return demand_patterns.classify_demand(shop.sales, shop.products)
+
+
+def stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock on hand traced back to its deliveries, with the age and cost of each part."""
+    raw = RawData(spark, data_dir)
+    return aging.trace_stock(raw.inventory, raw.deliveries)

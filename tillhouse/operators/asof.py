@@ -1,4 +1,4 @@
-"""As-of joins: give each event the state that its key had at the event's day or second.
+"""As-of joins: give each event the state that its key had at the event's day or time.
 
 Events never enter a window themselves. Only their distinct moments do, so a window holds at
 most one row per calendar day, or per second of one day, however many events a key has. The
@@ -77,3 +77,17 @@ def join_as_of_second(
     per_second = latest_per(timed, [*keys, event_time], change_order)
     find = _states_at if keyed_by_day else _states_day_by_day
     return events.join(find(events, per_second, keys, event_time), [*keys, event_time], "left")
+
+
+def join_as_of_time(
+    events: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    event_time: str,
+    change_order: Sequence[str],
+) -> DataFrame:
+    """Like `join_as_of_second`, for events that share few times but may have a fraction there."""
+    timed = changes.withColumn(event_time, F.col(change_order[0]))
+    states = latest_per(timed, [*keys, event_time], change_order)
+    found = _states_day_by_day(events, states, keys, event_time)
+    return events.join(found, [*keys, event_time], "left")

@@ -45,8 +45,11 @@ def valid_sales(sales: DataFrame) -> DataFrame:
     """The sales that the historical load accepts, with their day.
 
     Only a missing date and the tills' marker for a corrupt one are refused. Any other
-    unreadable date gives a null day, so that the revenue is not lost.
+    unreadable date gives a null day, so that the revenue is not lost. Sales that have their day
+    are accepted already; stored ones keep it, so that a filter on it skips whole partitions.
     """
+    if DAY in sales.columns:
+        return sales
     return sales.where(F.col("sales_date") != CORRUPT_DATE).withColumn(DAY, sale_day())
 
 
@@ -59,3 +62,10 @@ def timed_sales(sales: DataFrame) -> DataFrame:
     """The sales that have an exact time, with `sale_time` and their day."""
     timed = _with_parsed(sales, "sales_date", EXACT_TIME, "timestamp_ntz", "sale_time")
     return timed.withColumn(DAY, F.col("sale_time").cast("date"))
+
+
+def receipts(deliveries: DataFrame) -> DataFrame:
+    """The delivery rows that brought goods in, with their `received_on`; a NaN cost is unknown."""
+    arrived = deliveries.where(F.col("received_at").isNotNull() & (F.col("units") > 0))
+    cost = F.when(is_priced("unit_cost"), F.col("unit_cost"))
+    return arrived.withColumns({"unit_cost": cost, "received_on": F.to_date("received_at")})

@@ -2,66 +2,54 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
-from tillhouse.plans.gold import carry_over
+from tillhouse.sources.folders import literal_path
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
-from tillhouse.sources.tables import Partition, Table, TableSpec, partition_of
+from tillhouse.sources.tables import Table, TableSpec
 
-SMALL_FILE_BYTES = 8 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
-def _scattered(table: Table, min_writes: int, small_bytes: int) -> dict[Partition, list[str]]:
-    """The folders of small files, for each partition that has at least `min_writes` of them."""
-    partitions = defaultdict(list)
-    for folder in table.folders:
-        partitions[partition_of(folder)].append(folder)
-    small = {
-        partition: [name for name in folders if table.home.mean_file_size(name) < small_bytes]
-        for partition, folders in partitions.items()
-        if len(folders) >= min_writes
-    }
-    return {partition: names for partition, names in small.items() if len(names) >= min_writes}
+def _folder_of(path: str) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
 
 
-def compact(
-    table: Table, min_writes: int = 2, small_bytes: int = SMALL_FILE_BYTES
-) -> list[Partition]:
-    """Merge the small files that `min_writes` or more writes left in a partition; returns those.
-
-    Large files are not even read, so a few late sales never cause a whole day to be rewritten.
-    Readers see the old files until the new ones are complete. The size of the new files follows
-    `spark.sql.adaptive.advisoryPartitionSizeInBytes`.
-    """
-    scattered = _scattered(table, min_writes, small_bytes)
-    if folders := [folder for folders in scattered.values() for folder in folders]:
-        rows = table.read_folders(folders)
-        table.replace_folders(rows if table.spec.partition_by else rows.hint("rebalance"), folders)
-    return list(scattered)
+def _crowded_folders(table: Table, target_bytes: int) -> DataFrame:
+    """Each `folder` whose `files` below half the target would fit into fewer: `n_needed`."""
+    reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(literal_path(table.home.uri)).where(2 * F.col("length") < target_bytes)
+    return (
+        files.groupBy(_folder_of("path").alias("folder"))
+        .agg(
+            F.collect_list(table.relative("path")).alias("files"),
+            F.ceil(F.sum("length") / target_bytes).alias("n_needed"),
+        )
+        .where(F.size("files") > F.col("n_needed"))
+    )
 
 
-def compact_tables(
-    lake: Lakehouse,
-    specs: Iterable[TableSpec],
-    min_writes: int = 2,
-    small_bytes: int = SMALL_FILE_BYTES,
-) -> dict[str, int]:
-    """Compact the tables, and return for each how many partitions that concerned.
+def compact(lake: Lakehouse, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Merge small files into ones of about `target_bytes`; returns in how many partitions.
 
-    No sale changes, so daily gold is told that it need not sum those days again.
+    Files of half that size are not even read, so a few late sales never cause a whole day to be
+    rewritten. Readers see the old files until the new ones are complete.
     """
-    n_compacted = {}
-    for table in map(lake.open, specs):
-        version_before = table.version
-        n_compacted[table.spec.name] = len(compact(table, min_writes, small_bytes))
-        if table.spec == SILVER_SALES and table.version > version_before:
-            carry_over(lake, version_before, table.version)
-    return n_compacted
+    table = lake.open(replace(spec, rebalance=False))
+    crowded = _crowded_folders(table, target_bytes).collect() if table.exists else []
+    if crowded:
+        files = [file for row in crowded for file in row.files]
+        needed = F.create_map(*(F.lit(x) for row in crowded for x in (row.folder, row.n_needed)))
+        folder = _folder_of("_file")
+        rows = table.read_files(files).withColumn("_file", F.input_file_name())
+        share = F.pmod(F.xxhash64("_file"), needed[folder])
+        merged = rows.repartition(sum(row.n_needed for row in crowded), folder, share)
+        table.replace_files(merged.drop("_file"), files)
+    return len(crowded)
 
 
 def silver_layout(lake: Lakehouse) -> DataFrame:

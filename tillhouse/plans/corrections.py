@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY
+from tillhouse.functions.dates import DAY, sale_day
 from tillhouse.functions.pricing import price_factor
-from tillhouse.plans.cleaning import dated_sales, snapshots
+from tillhouse.plans.cleaning import snapshots
 from tillhouse.plans.enrichment import with_price
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.incremental import price_new_sales
-from tillhouse.plans.merges import record_stock_counts, unseen_sales
+from tillhouse.plans.merges import record_stock_counts
+from tillhouse.plans.silver import store_sales
 from tillhouse.quality.rejects import sale_source
 from tillhouse.session import materialize
-from tillhouse.sources.lakehouse import SILVER_PRODUCTS, SILVER_SALES, Lakehouse
-from tillhouse.sources.schemas import SALE_COLUMNS, STOCK_LEVELS
+from tillhouse.sources.lakehouse import SALES_QUARANTINE, SILVER_PRODUCTS, SILVER_SALES, Lakehouse
+from tillhouse.sources.schemas import STOCK_LEVELS
 
 _STOCK_COLUMNS = ["inventory_date", *STOCK_LEVELS]
 
@@ -34,52 +35,58 @@ def _apply_counts(sales: DataFrame, counted: DataFrame) -> DataFrame:
     return with_price(joined.withColumns(former).withColumns(stock))
 
 
+def _changes(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("counted").isNotNull() & F.col("recounted")).select(
+        "sales_id",
+        "product_id",
+        DAY,
+        "quantity",
+        *STOCK_LEVELS,
+        "old_unit_price",
+        F.col("dynamic_unit_price").alias("new_unit_price"),
+        "old_amount",
+        F.col("total_sale_amount").alias("new_amount"),
+        (F.col("old_factor") != price_factor()).alias("moved"),
+    )
+
+
 def reprice_sales(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     """Reprice the stored sales whose stock was counted anew, and restate their days in gold.
 
-    Only days on which a sale really changes are rewritten, so a second run writes no sales.
-    Returns the sales that moved into another price tier.
+    Only the days of these counts are read, and only those on which a sale really changes are
+    rewritten, so a second run writes no sales. Returns the sales that moved into another tier.
     """
-    counted = snapshots(record_stock_counts(lake, counts), DAY).select(
-        "product_id", DAY, F.struct(*_STOCK_COLUMNS).alias("counted")
-    )
     silver = lake.open(SILVER_SALES)
-    sales = _apply_counts(silver.read(silver.partitions_of(counted)), counted)
-    changed = materialize(
-        sales.where(F.col("counted").isNotNull() & F.col("recounted")).select(
-            "sales_id",
-            "product_id",
-            DAY,
-            "quantity",
-            *STOCK_LEVELS,
-            "old_unit_price",
-            F.col("dynamic_unit_price").alias("new_unit_price"),
-            "old_amount",
-            F.col("total_sale_amount").alias("new_amount"),
-            (F.col("old_factor") != price_factor()).alias("moved"),
+    with lake.together() as draft:
+        counted = snapshots(record_stock_counts(draft, counts), DAY).select(
+            "product_id", DAY, F.struct(*_STOCK_COLUMNS).alias("counted")
         )
-    )
-    if stale_days := silver.partitions_of(changed):
-        corrected = _apply_counts(silver.read(stale_days), counted)
-        silver.replace_partitions(corrected.to(silver.schema), stale_days)
+        sales = _apply_counts(silver.read(silver.partitions_of(counted)), counted)
+        changed = materialize(_changes(sales))
+        if stale_days := silver.partitions_of(changed):
+            corrected = _apply_counts(silver.read(stale_days), counted)
+            store_sales(draft, corrected.to(silver.schema), replacing=stale_days)
     refresh_sales_daily(lake)
     return changed.where("moved").drop("moved")
 
 
-def recover_sales(lake: Lakehouse, rejected: DataFrame) -> DataFrame:
-    """Append the rejected sales whose product now has a silver price, and refresh gold.
+def recover_sales(lake: Lakehouse) -> DataFrame:
+    """Move the dated sales whose product now has a price from the quarantine to silver and gold.
 
-    `rejected` has the sale columns and `file_name`, as in the quarantine table. Sales that
-    silver already holds are left out, so a second run appends nothing. Returns the appended
-    rows with their `source`, 'history' or 'live'.
+    A second run finds nothing to move. Returns the appended rows with their `source`, 'history'
+    or 'live'.
     """
-    silver = lake.open(SILVER_SALES)
-    dated = dated_sales(rejected.select(*SALE_COLUMNS, sale_source().alias("source")))
-    sellable = materialize(dated.join(lake.read(SILVER_PRODUCTS), "product_id", "left_semi"))
-    missing = materialize(unseen_sales(silver, sellable))
-    recovered = price_new_sales(lake, missing)
-    if not missing.isEmpty():
-        silver.append(recovered.drop("source"))
-    if silver.exists:
+    priced = lake.read(SILVER_PRODUCTS).select("product_id", F.lit(True).alias("_priced"))
+    held = lake.read(SALES_QUARANTINE).join(priced, "product_id", "left")
+    is_sellable = F.col("_priced").isNotNull() & sale_day().isNotNull()
+    sourced = held.where(is_sellable).withColumn("_source", sale_source())
+    sellable = materialize(sourced.drop("_priced", "file_name", "reason"))
+    recovered = price_new_sales(lake, sellable)
+    if not sellable.isEmpty():
+        with lake.together() as draft:
+            store_sales(draft, recovered.drop("_source"))
+            quarantine = draft.open(SALES_QUARANTINE)
+            quarantine.replace(held.where(~is_sellable).to(quarantine.schema), quarantine.notes)
+    if lake.open(SILVER_SALES).exists:
         refresh_sales_daily(lake)
-    return recovered
+    return recovered.withColumnRenamed("_source", "source")

@@ -50,14 +50,19 @@ def with_price(sales: DataFrame) -> DataFrame:
     return priced.withColumn("total_sale_amount", sale_amount())
 
 
+def extra_columns(sales: DataFrame) -> list[str]:
+    """What the sales have beyond the sale columns, none of which may be named like silver's own."""
+    extra = [name for name in sales.columns if name not in SALE_COLUMNS]
+    if reserved := [name for name in extra if name.lower() in SILVER_COLUMNS]:
+        raise SchemaConflict(f"Sales must not bring their own {', '.join(reserved)}.")
+    return extra
+
+
 def enrich(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Join cleaned sales to product and stock, and price them. Extra columns ride along.
 
     Stock is joined first so that product names, which can be long, cross one shuffle less.
     """
-    extra = [name for name in sales.columns if name not in (*SALE_COLUMNS, DAY)]
-    reserved = [name for name in extra if name.lower() in SILVER_COLUMNS]
-    if reserved:
-        raise SchemaConflict(f"Sales must not bring their own {', '.join(reserved)}.")
+    extra = extra_columns(sales.drop(DAY))
     priced = with_price(with_product(with_stock(sales, inventory), products))
     return priced.select(*SILVER_COLUMNS, *(f"`{name}`" for name in extra))

@@ -1,12 +1,14 @@
 """The gold layer: daily sales and stock risk for the dashboard.
 
-Each gold table notes the silver version that it reflects. A refresh reads only what silver has
-gained since then, so its cost follows the new rows and not the history. It does nothing if gold
-is current, and catches up by itself if an earlier run stopped before reaching gold.
+Daily gold is read off a table of sums per day. A load adds its own rows to those sums as it stores
+them, so its cost follows the new rows and not the history. Each gold table notes the write that it
+reflects: a refresh does nothing if it is current, and catches up if a run stopped before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from tillhouse.sources.lakehouse import (
     SILVER_SALES,
     Lakehouse,
 )
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Partition, Table
 
-_SILVER_VERSION = "silver_version"
+_REFLECTS = "reflects"
 
 
 def daily_totals(silver_sales: DataFrame) -> DataFrame:
@@ -46,41 +48,28 @@ def daily_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def _refresh_totals(lake: Lakehouse, silver: Table, rebuild: bool) -> Table:
-    stored = lake.open(DAILY_TOTALS)
-    covered = 0 if rebuild else stored.notes.get(_SILVER_VERSION, 0)
-    if covered and covered == silver.version:
-        return stored
-    new_rows, rewritten_days = silver.changes_since(covered)
-    totals = daily_totals(new_rows)
-    if covered:
-        day = F.coalesce(F.col(DAY).cast("string"), F.lit(""))
-        still_valid = stored.read().where(~day.isin([day or "" for day in rewritten_days]))
-        sums = [F.sum(name).alias(name) for name in totals.columns if name != DAY]
-        totals = still_valid.unionByName(totals).groupBy(DAY).agg(*sums)
-    return stored.replace(totals, {_SILVER_VERSION: silver.version})
+def add_to_totals(totals: Table, sales: DataFrame, replacing: Collection[Partition] = ()) -> None:
+    """Add new silver sales to the stored sums; the days that they are `replacing` start at zero."""
+    day = F.coalesce(F.col(DAY).cast("string"), F.lit(""))
+    still_valid = totals.read().where(~day.isin([value or "" for value in replacing]))
+    sums = [F.sum(name).alias(name) for name in still_valid.columns if name != DAY]
+    totals.replace(still_valid.unionByName(daily_totals(sales)).coalesce(1).groupBy(DAY).agg(*sums))
 
 
 def refresh_sales_daily(lake: Lakehouse, rebuild: bool = False) -> Table:
     """Bring `gold_sales_daily` up to date with silver.
 
-    Days that gained sales are added to, days that were rewritten are summed anew, and all other
-    days keep their figures. A table that something else wrote is replaced, schema and all.
-    With `rebuild`, every day is summed anew from all of silver.
+    A table that something else wrote is replaced, schema and all. After a new history, and with
+    `rebuild`, every day is summed anew from all of silver.
     """
-    gold, silver = lake.open(GOLD_SALES_DAILY), lake.open(SILVER_SALES)
+    gold, totals, silver = map(lake.open, (GOLD_SALES_DAILY, DAILY_TOTALS, SILVER_SALES))
     lake.show_in_catalog(silver, gold)
-    if gold.notes.get(_SILVER_VERSION) == silver.version and not rebuild:
+    if rebuild or not totals.exists:
+        totals.replace(daily_totals(silver.read()))
+    if gold.notes.get(_REFLECTS) == totals.last_write:
         return gold
-    totals = _refresh_totals(lake, silver, rebuild).read().sortWithinPartitions(F.desc(DAY))
-    return gold.replace(daily_figures(totals), {_SILVER_VERSION: silver.version})
-
-
-def carry_over(lake: Lakehouse, silver_version: int, same_rows_at: int) -> None:
-    """Let daily figures that reflect one version of silver stand for a later one with its rows."""
-    for table in map(lake.open, (DAILY_TOTALS, GOLD_SALES_DAILY)):
-        if table.notes.get(_SILVER_VERSION) == silver_version:
-            table.annotate({_SILVER_VERSION: same_rows_at})
+    newest_first = totals.read().coalesce(1).sortWithinPartitions(F.desc(DAY))
+    return gold.replace(daily_figures(newest_first), {_REFLECTS: totals.last_write})
 
 
 def read_sales_daily(lake: Lakehouse) -> DataFrame:
@@ -116,16 +105,23 @@ def inventory_risk(inventory: DataFrame) -> DataFrame:
 
 
 def refresh_inventory_risk(lake: Lakehouse) -> Table:
-    """Bring `gold_inventory_risk` up to date, relabelling only the weeks that changed."""
+    """Rebuild `gold_inventory_risk` from the silver inventory, unless it reflects that already."""
     gold, silver = lake.open(GOLD_INVENTORY_RISK), lake.open(SILVER_INVENTORY)
     lake.show_in_catalog(silver, gold)
-    covered, notes = gold.notes.get(_SILVER_VERSION, 0), {_SILVER_VERSION: silver.version}
-    if not covered or covered < silver.replaced_at:
-        return gold.replace(inventory_risk(silver.read()), notes)
-    if covered == silver.version:
+    if gold.exists and gold.notes.get(_REFLECTS) == silver.last_write:
         return gold
-    new_rows, rewritten_weeks = silver.changes_since(covered)
-    return gold.replace_partitions(inventory_risk(new_rows), rewritten_weeks, notes)
+    return gold.replace(inventory_risk(silver.read()), {_REFLECTS: silver.last_write})
+
+
+def restate_stock(lake: Lakehouse, records: DataFrame, keys: DataFrame) -> None:
+    """Upsert clean stock records into silver, and relabel the same weeks of a current gold."""
+    with lake.together() as draft:
+        gold, silver = draft.open(GOLD_INVENTORY_RISK), draft.open(SILVER_INVENTORY)
+        is_current = gold.exists and gold.notes.get(_REFLECTS) == silver.last_write
+        weeks = silver.upsert(records, keys)
+        if is_current:
+            labelled = inventory_risk(silver.staged_rows())
+            gold.replace_partitions(labelled, weeks, {_REFLECTS: silver.last_write})
 
 
 def refresh_gold(lake: Lakehouse) -> None:

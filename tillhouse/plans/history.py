@@ -33,7 +33,8 @@ def load_history(raw: RawData, lake: Lakehouse) -> None:
     """Build bronze, silver and gold, each from the stored layer before it.
 
     A layer that fails stops the load. Every table is replaced, so running it again is safe.
-    Sales files that were loaded on top of an earlier history count as not loaded afterwards.
+    Sales files that were loaded on top of an earlier history count as not loaded afterwards, and
+    earlier stock counts and catalog changes as not merged.
     """
     load_bronze(raw, lake)
     build_silver(lake)

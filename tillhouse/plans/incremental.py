@@ -1,50 +1,71 @@
 """Loading newly landed sales files on top of the history, each exactly once.
 
-The names of the files are published in the same step as their silver rows. The `loaded_files`
-table and daily gold are then caught up from silver, so a run may stop anywhere: the next one
+A load stores four things in one step: the accepted rows in silver, their sums per day, the refused
+rows in the quarantine, and the names of its files in `loaded_files`. Named loads, notices and the
+stream all go by that one record. Daily gold follows, so a run may stop anywhere: the next one
 neither appends a file again nor leaves gold stale.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import DAY, sale_day, week_start
 from tillhouse.plans.cleaning import dated_sales
-from tillhouse.plans.enrichment import enrich
+from tillhouse.plans.enrichment import enrich, extra_columns
 from tillhouse.plans.gold import refresh_sales_daily
+from tillhouse.plans.silver import store_sales
+from tillhouse.quality.rejects import live_rejection
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import (
     LOADED_FILES,
+    SALES_QUARANTINE,
     SILVER_INVENTORY,
     SILVER_PRODUCTS,
     SILVER_SALES,
     Lakehouse,
 )
-from tillhouse.sources.landing import LANDED_AT, Landing
-from tillhouse.sources.tables import Table
-
-_LAST_LOAD = "last_file_load"
-_RECEIPT = pa.schema(
-    {
-        "file_name": pa.string(),
-        "rows_in_file": pa.int64(),
-        "rows_appended": pa.int64(),
-        "silver_version": pa.int64(),
-    }
+from tillhouse.sources.landing import LANDED_AT, Landing, as_rows
+from tillhouse.sources.schemas import (
+    SALE_COLUMNS,
+    SALES,
+    SchemaConflict,
+    evolve,
+    with_snake_case_names,
 )
+from tillhouse.sources.tables import no_rows
+
+_RECEIPT = "file_name string, rows_in_file long, rows_appended long"
+
+
+class RefusedFiles(SchemaConflict):
+    """Some files cannot be loaded as they are; `faults` says why, by name."""
+
+    def __init__(self, faults: Mapping[str, SchemaConflict]) -> None:
+        super().__init__(" ".join(f"{name}: {fault}" for name, fault in faults.items()))
+        self.faults = faults
+
+
+def _day_and_week(day: Column) -> Column:
+    return F.struct(day.cast("string"), week_start(day).cast("string"))
+
+
+def _stock_of(lake: Lakehouse, days_and_weeks: set[Row]) -> DataFrame:
+    stock = lake.open(SILVER_INVENTORY).read({week for _, week in days_and_weeks})
+    return stock.where(F.col("inventory_date").isin([day for day, _ in days_and_weeks]))
 
 
 def stock_for(lake: Lakehouse, sales: DataFrame) -> DataFrame:
     """The stored stock records of the days on which the dated sales were made."""
-    days = sales.select(DAY).distinct()
-    found = days.select(F.col(DAY).cast("string"), week_start(DAY).cast("string")).collect()
-    stock = lake.open(SILVER_INVENTORY).read({week for _, week in found})
-    return stock.where(F.col("inventory_date").isin([day for day, _ in found]))
+    days = sales.select(DAY).distinct().select(_day_and_week(F.col(DAY)))
+    return _stock_of(lake, {row[0] for row in days.collect()})
 
 
 def price_new_sales(lake: Lakehouse, sales: DataFrame) -> DataFrame:
@@ -53,116 +74,147 @@ def price_new_sales(lake: Lakehouse, sales: DataFrame) -> DataFrame:
     return enrich(dated, lake.read(SILVER_PRODUCTS), stock_for(lake, dated))
 
 
-def append_sales(lake: Lakehouse, sales: DataFrame) -> Table:
+def append_sales(lake: Lakehouse, sales: DataFrame) -> None:
     """Append sales that came in no file. Nothing is recorded, so doing it twice doubles them."""
-    return lake.open(SILVER_SALES).append(price_new_sales(lake, sales))
-
+    store_sales(lake, price_new_sales(lake, sales))
 
-def _unrecorded(silver: Table, record: Table) -> list[dict]:
-    """The receipts of silver's last load, unless the record has them already."""
-    recorded = record.notes.get("silver_version", 0)
-    return [row for row in silver.notes.get(_LAST_LOAD, []) if row["silver_version"] > recorded]
 
-
-def _as_rows(lake: Lakehouse, receipts: list[dict]) -> DataFrame:
-    return lake.spark.createDataFrame(pa.Table.from_pylist(receipts, _RECEIPT))
+def loaded_files(lake: Lakehouse) -> DataFrame:
+    """One row per load of a file into the present silver table, with its row counts."""
+    record = lake.open(LOADED_FILES)
+    return record.read() if record.exists else no_rows(lake.spark, StructType.fromDDL(_RECEIPT))
 
 
-def _record_last_load(lake: Lakehouse, silver: Table) -> None:
-    record = lake.open(LOADED_FILES)
-    if receipts := _unrecorded(silver, record):
-        version = receipts[0]["silver_version"]
-        record.append(_as_rows(lake, receipts).coalesce(1), {"silver_version": version})
+def not_yet_loaded(lake: Lakehouse, files: DataFrame) -> DataFrame:
+    """The distinct values of `file_name` that the record of loaded files lacks."""
+    return files.select("file_name").join(loaded_files(lake), "file_name", "left_anti").distinct()
 
 
-def loaded_files(lake: Lakehouse) -> DataFrame:
-    """One row per load of a file into the present silver table, with its row counts."""
-    silver, record = lake.open(SILVER_SALES), lake.open(LOADED_FILES)
-    loads = _as_rows(lake, _unrecorded(silver, record))
-    if record.exists:
-        loads = record.read().unionByName(loads)
-    return loads.where(F.col("silver_version") >= silver.replaced_at)
+def store_load(lake: Lakehouse, priced: DataFrame, rejected: DataFrame, files: DataFrame) -> None:
+    """Store the rows of some files and their receipts, all or none.
 
+    `rejected` has `file_name` and `reason`, and `files` has `file_name` and `rows_in_file`.
+    """
 
-def _row_counts(lake: Lakehouse, landing: Landing, rows: DataFrame) -> dict[str, tuple[int, int]]:
-    """For each file that has rows, how many it has and how many of them silver accepts."""
-    per_product = rows.groupBy(LANDED_AT, "product_id").agg(
-        F.count("*").alias("n_rows"), F.count(sale_day()).alias("n_dated")
-    )
-    priced = lake.read(SILVER_PRODUCTS).select("product_id", F.lit(True).alias("priced"))
-    accepted = F.when(F.col("priced"), F.col("n_dated")).otherwise(0)
-    per_file = (
-        per_product.join(priced, "product_id", "left")
-        .groupBy(LANDED_AT)
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum(accepted).alias("n_accepted"))
-        .groupBy(landing.file_name())
-        .sum("n_rows", "n_accepted")
+    def account(draft: Lakehouse) -> None:
+        held = draft.open(SALES_QUARANTINE).append(rejected.hint("rebalance")).staged_rows()
+        entries = files.withColumn("rows_appended", F.col("rows_in_file")).unionByName(
+            held.select("file_name", F.lit(-1).alias("rows_appended")), allowMissingColumns=True
+        )
+        sums = (F.sum(name).alias(name) for name in ("rows_in_file", "rows_appended"))
+        draft.open(LOADED_FILES).append(entries.groupBy("file_name").agg(*sums))
+
+    with lake.together() as draft:
+        side_by_side(lake.spark, lambda: store_sales(draft, priced), lambda: account(draft))
+
+
+def _fit_for_silver(lake: Lakehouse, schema: StructType) -> StructType:
+    silver, sales = lake.open(SILVER_SALES), with_snake_case_names(no_rows(lake.spark, schema))
+    if extra_columns(sales) and silver.exists:
+        evolve(silver.schema, sales.schema)
+    return schema
+
+
+def _judge_each(
+    lake: Lakehouse, landing: Landing, names: Iterable[str], new_columns: bool
+) -> StructType:
+    """The columns of the files, taken one by one; raises RefusedFiles for those that do not fit."""
+    schema, faults = SALES, {}
+    for name in names:
+        try:
+            found = landing.columns([name])
+            if new_columns:
+                schema = _fit_for_silver(lake, evolve(schema, found))
+        except SchemaConflict as fault:
+            faults[name] = fault
+    if faults:
+        raise RefusedFiles(faults)
+    return schema
+
+
+def _all_columns(lake: Lakehouse, landing: Landing, names: Sequence[str]) -> StructType:
+    try:
+        return _fit_for_silver(lake, landing.columns(names))
+    except SchemaConflict:
+        return _judge_each(lake, landing, names, new_columns=True)
+
+
+def _contents(landing: Landing, rows: DataFrame) -> list[Row]:
+    """For each part of a file that has rows: how many, their days, and if a column is all null."""
+    parts = rows.groupBy(LANDED_AT).agg(
+        F.count("*").alias("n_rows"),
+        F.transform(F.collect_set(sale_day()), _day_and_week).alias("days"),
+        (F.least(*map(F.count, SALE_COLUMNS)) == 0).alias("is_suspect"),
     )
-    return {name: (n_rows, n_accepted) for name, n_rows, n_accepted in per_file.collect()}
+    return parts.withColumn("file_name", landing.file_name()).collect()
 
 
-def append_sales_files(
-    lake: Lakehouse,
-    landing: Landing,
-    names: Sequence[str],
-    new_columns: bool = False,
-    reload: bool = False,
+def append_files(
+    lake: Lakehouse, landing: Landing, names: Sequence[str], new_columns: bool = True
 ) -> list[str]:
-    """The first half of `load_sales_files`: append to silver, and leave gold for later."""
-    silver = lake.open(SILVER_SALES)
-    pending = set(names)
-    if _LAST_LOAD in silver.notes:
-        _record_last_load(lake, silver)
-        if not reload:
-            loaded = loaded_files(lake).where(F.col("file_name").isin(*pending))
-            pending -= {row.file_name for row in loaded.select("file_name").collect()}
-    pending = sorted(pending)
-    missing = [name for name in pending if not landing.has(name)]
-    if missing:
-        raise FileNotFoundError(f"Not in {landing.folder.uri}: {', '.join(missing)}")
-    if not pending:
-        return []
+    """Append landed files, loaded before or not, and leave gold for later; returns their names.
 
-    rows = landing.read(pending, new_columns)
-    counts, priced = side_by_side(
-        lake.spark,
-        lambda: _row_counts(lake, landing, rows),
-        lambda: price_new_sales(lake, rows.drop(LANDED_AT)),
+    A file without rows gets no receipt, so that it can still be loaded if it is sent again.
+    """
+    if not names:
+        return []
+    rows = landing.read(names, _all_columns(lake, landing, names) if new_columns else None)
+    try:
+        try:
+            parts = _contents(landing, rows.persist())
+        except (Py4JJavaError, PySparkException):
+            _judge_each(lake, landing, names, new_columns)
+            raise
+        # Only its footer tells a missing column from one that holds nothing but nulls.
+        _judge_each(lake, landing, {p.file_name for p in parts if p.is_suspect}, new_columns)
+        if parts:
+            _append_rows(lake, landing, rows, parts)
+    finally:
+        rows.unpersist()
+    return sorted({part.file_name for part in parts})
+
+
+def _append_rows(lake: Lakehouse, landing: Landing, rows: DataFrame, parts: Sequence[Row]) -> None:
+    products = lake.read(SILVER_PRODUCTS)
+    stock = _stock_of(lake, {day for part in parts for day in part.days})
+    on_sale = products.select("product_id", F.lit(True).alias("_on_sale"))
+    rejected = (
+        rows.join(on_sale, "product_id", "left")
+        .withColumn("reason", live_rejection(F.col("_on_sale").isNotNull()))
+        .where(F.col("reason").isNotNull())
+        .withColumn("file_name", landing.file_name())
+        .drop("_on_sale", LANDED_AT)
     )
-    # A file without rows gets no receipt, so that it can still be loaded if it is sent again.
-    receipts = [
-        dict(zip(_RECEIPT.names, (name, *counts[name], silver.version + 1)))
-        for name in sorted(counts)
-    ]
-    if receipts:
-        silver.append(priced, {_LAST_LOAD: receipts})
-    return sorted(counts)
+    counts = {"file_name": [p.file_name for p in parts], "rows_in_file": [p.n_rows for p in parts]}
+    priced = enrich(dated_sales(rows.drop(LANDED_AT)), products, stock)
+    store_load(lake, priced, rejected, lake.spark.createDataFrame(pa.table(counts)))
 
 
 def catch_up(lake: Lakehouse) -> None:
-    """The second half: bring daily gold and the record of loaded files up to date with silver."""
-    silver = lake.open(SILVER_SALES)
-    if silver.exists:
-        side_by_side(
-            lake.spark, lambda: refresh_sales_daily(lake), lambda: _record_last_load(lake, silver)
-        )
+    """Bring daily gold up to date with silver, if there is any."""
+    if lake.open(SILVER_SALES).exists:
+        refresh_sales_daily(lake)
 
 
 def load_sales_files(
     lake: Lakehouse,
     landing: Landing,
     names: str | Iterable[str],
-    new_columns: bool = False,
+    new_columns: bool = True,
     reload: bool = False,
 ) -> list[str]:
     """Append the named file or files to silver, refresh daily gold, and return the names loaded.
 
-    A file that was loaded before is skipped, unless `reload` asks to append its rows again.
-    Rows are never deduplicated, and a sale of any age counts on its own day. With
-    `new_columns`, columns that the files add are added to silver. A file that changes the type
-    of a column is refused, and nothing is appended.
+    A file that was loaded before is skipped, unless `reload` asks to append its rows again. Rows
+    are never deduplicated, and a sale of any age counts on its own day. Columns that the files
+    add are added to silver, unless `new_columns` is off. If a file lacks a sale column or changes
+    the type of a column, RefusedFiles is raised and nothing is appended.
     """
-    names = [names] if isinstance(names, str) else list(names)
-    loaded = append_sales_files(lake, landing, names, new_columns, reload)
+    pending = {names} if isinstance(names, str) else set(names)
+    if not reload and lake.open(LOADED_FILES).exists:
+        pending = {row[0] for row in not_yet_loaded(lake, as_rows(lake.spark, pending)).collect()}
+    if missing := sorted(name for name in pending if not landing.has(name)):
+        raise FileNotFoundError(f"Not in {landing.folder.uri}: {', '.join(missing)}")
+    loaded = append_files(lake, landing, sorted(pending), new_columns)
     catch_up(lake)
     return loaded

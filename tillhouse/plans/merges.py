@@ -16,8 +16,9 @@ from tillhouse.functions.dates import DAY
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.latest import latest_per
 from tillhouse.plans.cleaning import clean_inventory, dated_sales, priced_products
-from tillhouse.plans.gold import refresh_inventory_risk
+from tillhouse.plans.gold import refresh_inventory_risk, restate_stock
 from tillhouse.plans.incremental import price_new_sales
+from tillhouse.plans.silver import store_sales
 from tillhouse.session import materialize
 from tillhouse.sources.lakehouse import (
     CATALOG_CHANGES,
@@ -58,32 +59,33 @@ def merge_new_sales(lake: Lakehouse, sales: DataFrame) -> Table:
 
     Different sales that share an id are all kept, and stored rows are never touched.
     """
-    silver = lake.open(SILVER_SALES)
-    unseen = unseen_sales(silver, dated_sales(sales.select(*SALE_COLUMNS)))
-    return silver.append(price_new_sales(lake, materialize(unseen.distinct())))
+    unseen = unseen_sales(lake.open(SILVER_SALES), dated_sales(sales.select(*SALE_COLUMNS)))
+    store_sales(lake, price_new_sales(lake, materialize(unseen.distinct())))
+    return lake.open(SILVER_SALES)
 
 
 def _keep_latest(
     table: Table, messages: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Merge messages into a table of winners; returns the partitions they touched."""
+    """Merge messages into a staged table of winners; returns the winners of their keys."""
     if not table.exists:
-        return table.replace(latest_per(messages, keys, order)).read()
+        return table.replace(latest_per(messages, keys, order)).staged_rows()
     touched = table.partitions_of(messages)
     winners = latest_per(table.read(touched).unionByName(messages), keys, order)
-    return table.replace_partitions(winners, touched).read(touched)
+    return table.replace_partitions(winners, touched).staged_rows().join(messages, keys, "semi")
 
 
-def record_stock_counts(lake: Lakehouse, counts: DataFrame) -> DataFrame:
-    """Store the counts; returns the clean winners of all weeks that they concern."""
-    winners = _keep_latest(lake.open(STOCK_COUNTS), counts, STOCK_KEY, COUNT_ORDER)
+def record_stock_counts(draft: Lakehouse, counts: DataFrame) -> DataFrame:
+    """Within `Lakehouse.together`, store the counts; returns the clean winners of their keys."""
+    winners = _keep_latest(draft.open(STOCK_COUNTS), counts, STOCK_KEY, COUNT_ORDER)
     return clean_inventory(winners.select(*INVENTORY.fieldNames()))
 
 
 def upsert_inventory(lake: Lakehouse, counts: DataFrame) -> Table:
     """Merge stock counts into the silver inventory; returns the refreshed risk table."""
-    winners = record_stock_counts(lake, counts)
-    lake.open(SILVER_INVENTORY).upsert(winners, winners.select(*STOCK_KEY))
+    with lake.together() as draft:
+        winners = record_stock_counts(draft, counts)
+        restate_stock(draft, winners, winners.select(*STOCK_KEY))
     return refresh_inventory_risk(lake)
 
 
@@ -100,11 +102,13 @@ def upsert_products(lake: Lakehouse, changes: DataFrame) -> Table:
 
     A product that is withdrawn or loses its price leaves the table, and can return later.
     """
-    products = lake.open(SILVER_PRODUCTS)
-    winners = _keep_latest(lake.open(CATALOG_CHANGES), changes, ["product_id"], CHANGE_ORDER)
-    on_sale = priced_products(winners.where(~F.col("is_deleted"))).select(*PRODUCTS.fieldNames())
-    unchanged = products.read().join(winners, "product_id", "left_anti")
-    return products.replace(unchanged.unionByName(on_sale, allowMissingColumns=True))
+    with lake.together() as draft:
+        products = draft.open(SILVER_PRODUCTS)
+        winners = _keep_latest(draft.open(CATALOG_CHANGES), changes, ["product_id"], CHANGE_ORDER)
+        on_sale = priced_products(winners.where(~F.col("is_deleted"))).select(*PRODUCTS.names)
+        unchanged = products.read().join(winners, "product_id", "left_anti")
+        products.replace(unchanged.unionByName(on_sale, allowMissingColumns=True))
+    return lake.open(SILVER_PRODUCTS)
 
 
 def products_with_last_change(lake: Lakehouse) -> DataFrame:

@@ -1,51 +1,71 @@
-"""Loading sales files when the storage service announces them."""
+"""Unattended loads: of the files that a notice, a stream or a listing of the folder names."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.incremental import append_sales_files, catch_up, loaded_files
-from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.plans.incremental import (
+    RefusedFiles,
+    append_files,
+    catch_up,
+    loaded_files,
+    not_yet_loaded,
+)
+from tillhouse.sources.lakehouse import REFUSED_FILES, Lakehouse
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.schemas import MissingColumns, SchemaConflict
 
 _log = logging.getLogger(__name__)
 
 
-def _append_sound_files(lake: Lakehouse, landing: Landing, names: Sequence[str]) -> int:
-    """Append the files, and return how many that were. Bad ones are singled out by halving."""
-    try:
-        return len(append_sales_files(lake, landing, names))
-    except (Py4JJavaError, PySparkException):
-        if landing.are_readable(names):
-            raise
-    if len(names) == 1:
-        _log.error("%s is not a readable sales file, and was not loaded.", names[0])
-        return 0
-    halves = names[: len(names) // 2], names[len(names) // 2 :]
-    return sum(_append_sound_files(lake, landing, half) for half in halves)
+def _record_refusals(lake: Lakehouse, faults: Mapping[str, SchemaConflict]) -> None:
+    for name, fault in faults.items():
+        _log.error("%s is not a sound sales file, and was not loaded. %s", name, fault)
+    missing = (f.columns[0] if isinstance(f, MissingColumns) else None for f in faults.values())
+    refusals = {
+        "file_name": list(faults),
+        "missing_column": pa.array(missing, pa.string()),
+        "reason": [str(fault) for fault in faults.values()],
+    }
+    rows = lake.spark.createDataFrame(pa.table(refusals)).coalesce(1)
+    lake.open(REFUSED_FILES).append(rows.withColumn("refused_at", F.current_timestamp()))
+
+
+def _append_sound_files(
+    lake: Lakehouse, landing: Landing, names: Sequence[str], new_columns: bool
+) -> list[str]:
+    while True:
+        try:
+            return append_files(lake, landing, names, new_columns)
+        except RefusedFiles as refused:
+            _record_refusals(lake, refused.faults)
+            names = [name for name in names if name not in refused.faults]
 
 
 def load_announced_files(
-    lake: Lakehouse, landing: Landing, notices: DataFrame, files_per_load: int = 1000
+    lake: Lakehouse,
+    landing: Landing,
+    notices: DataFrame,
+    files_per_load: int = 1000,
+    new_columns: bool = True,
 ) -> int:
-    """Load every announced file that is not loaded yet, and return how many that were.
+    """Load each `file_name` of the notices that is not loaded yet; returns how many that were.
 
-    Notices come twice, late and for files that never land. A missing, empty or unreadable file
-    holds up no other, and is tried again with its next notice. A backlog is worked off
-    `files_per_load` at a time.
+    Notices come twice, late and for files that never land. A missing, empty or faulty file holds
+    up no other, and is tried again with its next notice; a faulty one is listed in the table
+    `refused_files`. A backlog is worked off `files_per_load` at a time.
     """
-    waiting = notices.select("file_name").distinct().join(loaded_files(lake), "file_name", "anti")
-    landed = (row.file_name for row in waiting.toLocalIterator() if landing.has(row.file_name))
+    waiting = not_yet_loaded(lake, notices).toLocalIterator()
+    landed = (row.file_name for row in waiting if landing.has(row.file_name))
     n_loaded = 0
     for names in batched(landed, files_per_load):
-        n_loaded += _append_sound_files(lake, landing, names)
+        n_loaded += len(_append_sound_files(lake, landing, names, new_columns))
         catch_up(lake)
     if not n_loaded:
         # Even without a new file, gold may be stale from a run that stopped.

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY, sale_day
-from tillhouse.plans.cleaning import dated_sales, snapshots
+from tillhouse.functions.dates import DAY
+from tillhouse.plans.cleaning import dated_sales, snapshots, valid_sales
 
 
 def product_days(sales: DataFrame, *also_by: Column | str) -> DataFrame:
@@ -41,8 +41,8 @@ def daily_demand(sales: DataFrame) -> DataFrame:
 
 def sales_period(sales: DataFrame) -> tuple[Column, Column]:
     """The first and the last day of the sales as literals; both are null without a dated sale."""
-    day = F.unix_date(sale_day())
-    first, last = sales.agg(F.min(day), F.max(day)).first()
+    day = F.unix_date(DAY)
+    first, last = valid_sales(sales).agg(F.min(day), F.max(day)).first()
     return tuple(F.date_from_unix_date(F.lit(number).cast("int")) for number in (first, last))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import DAY
@@ -17,17 +20,19 @@ from tillhouse.plans import (
     incremental,
     merges,
     notices,
+    replay,
     silver,
 )
 from tillhouse.plans.scratch import (
     history_and_landed_files,
     lake_with_history,
     lake_with_live_sales,
+    lake_with_price_inputs,
     price_inputs_and_landed_files,
 )
-from tillhouse.quality.reconciliation import silver_against_gold
+from tillhouse.quality.reconciliation import gold_as_published, silver_against_gold
 from tillhouse.quality.rejects import quarantine_sales
-from tillhouse.session import side_by_side
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.lakehouse import BRONZE, DAILY_TOTALS, SILVER_SALES, Lakehouse
 from tillhouse.sources.landing import LANDED_AT
 from tillhouse.sources.raw import RawData
@@ -192,7 +197,7 @@ def gold_after_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all live sales files on top of the history; returns the whole silver table."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
-    incremental.load_sales_files(lake, landing, landing.names())
+    incremental.load_sales_files(lake, landing, landing.names(), new_columns=False)
     return lake.read(SILVER_SALES)
 
 
@@ -200,7 +205,7 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the history, then load all live files; returns the refreshed gold."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
     gold.refresh_sales_daily(lake)
-    incremental.load_sales_files(lake, landing, landing.names())
+    incremental.load_sales_files(lake, landing, landing.names(), new_columns=False)
     return gold.read_sales_daily(lake)
 
 
@@ -208,8 +213,8 @@ def gold_touched_days_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all live files; returns the gold days that they touched, before and after."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
     gold.refresh_sales_daily(lake)
-    totals_before = lake.read(DAILY_TOTALS)
-    incremental.load_sales_files(lake, landing, landing.names())
+    totals_before = materialize(lake.read(DAILY_TOTALS))
+    incremental.load_sales_files(lake, landing, landing.names(), new_columns=False)
     return gold.restated_days(totals_before, lake)
 
 
@@ -220,7 +225,7 @@ def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
     gold.refresh_sales_daily(lake)
-    incremental.append_sales_files(lake, landing, landing.names())
+    incremental.append_files(lake, landing, landing.names())
 
     reopened = Lakehouse(spark, lake.root)
     incremental.load_sales_files(reopened, landing, landing.names())
@@ -230,7 +235,7 @@ def incremental_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_append_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load live files of which some bring `sales_channel`; returns silver with that column."""
     lake, landing = history_and_landed_files(RawData(spark, data_dir), "sales_channel")
-    incremental.load_sales_files(lake, landing, landing.names(), new_columns=True)
+    incremental.load_sales_files(lake, landing, landing.names())
     stored = lake.read(SILVER_SALES)
     # The result has the same columns even if no file has brought the new one yet.
     return stored.to(evolve(stored.schema, StructType([LIVE_SALES["sales_channel"]])))
@@ -253,9 +258,9 @@ def silver_merge_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stock counts; returns the risk table and what happened to each record."""
     raw, lake = RawData(spark, data_dir), Lakehouse.scratch(spark)
-    before = silver.publish_inventory(lake, raw.inventory).read()
+    silver.publish_inventory(lake, raw.inventory)
     risk = merges.upsert_inventory(lake, raw.inventory_updates)
-    return merges.with_upsert_action(risk.read(), before, raw.inventory_updates)
+    return merges.with_upsert_action(risk.read(), raw.inventory, raw.inventory_updates)
 
 
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,13 +283,13 @@ def rejected_sales_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the catalog changes, then append and return the rejected sales they make sellable."""
     raw = RawData(spark, data_dir)
     lake = lake_with_live_sales(raw)
-    quarantined, *_ = side_by_side(
+    side_by_side(
         spark,
         lambda: quarantine_sales(lake, raw.all_sales, raw.products),
         lambda: gold.refresh_sales_daily(lake),
         lambda: merges.upsert_products(lake, raw.product_updates),
     )
-    return corrections.recover_sales(lake, quarantined)
+    return corrections.recover_sales(lake)
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +297,32 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, landing = history_and_landed_files(RawData(spark, data_dir))
     names = landing.names()
     for run in (names[: len(names) // 2], names[len(names) // 2 :]):
-        incremental.append_sales_files(lake, landing, run)
-    compaction.compact(lake.open(SILVER_SALES))
+        incremental.append_files(lake, landing, run)
+    compaction.compact(lake, SILVER_SALES)
     return compaction.silver_layout(lake)
+
+
+def gold_reporting_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a tool that opens the gold folders sees after the history, new sales and new counts."""
+    raw = RawData(spark, data_dir)
+    lake, landing = history_and_landed_files(raw)
+    stages = {
+        "history": lambda: gold.refresh_gold(lake),
+        "sales": lambda: incremental.load_sales_files(lake, landing, landing.names()),
+        "stock": lambda: merges.upsert_inventory(lake, raw.inventory_updates),
+    }
+    views = []
+    for stage, run in stages.items():
+        run()
+        seen = gold_as_published(spark, lake.root)
+        views.append(materialize(seen.select(F.lit(stage).alias("stage"), "*")))
+    return reduce(DataFrame.unionByName, views)
+
+
+def live_feeds_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each announced file by the catalog and stock of its moment; returns each row's fate."""
+    raw = RawData(spark, data_dir)
+    lake = lake_with_price_inputs(raw)
+    feeds = raw.live_sales, raw.file_arrivals, raw.product_updates, raw.inventory_updates
+    replay.replay_feeds(lake, *feeds)
+    return replay.row_outcomes(lake)

@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import DAY
 from tillhouse.plans.bronze import read_bronze
+from tillhouse.plans.cleaning import dated_sales, valid_sales
 from tillhouse.plans.priced_sales import PricedSales, SalesToPrice, StoredSales
 from tillhouse.sources.lakehouse import CATALOG_CHANGES, SILVER_INVENTORY, SILVER_SALES, Lakehouse
 from tillhouse.sources.raw import RawData
@@ -22,6 +24,12 @@ class RawShop(RawData):
         """The silver sales that loading the history would give."""
         return SalesToPrice(self.sales, self.products, self.inventory)
 
+    @cached_property
+    def all_priced_sales(self) -> PricedSales:
+        """The silver sales that loading the history and all live files would give."""
+        live = dated_sales(self.live_sales.select(*SALE_COLUMNS))
+        return SalesToPrice(valid_sales(self.sales).union(live), self.products, self.inventory)
+
 
 class StoredShop:
     """A shop as its lakehouse has it now, with all loaded sales, counts and catalog changes."""
@@ -37,10 +45,15 @@ class StoredShop:
         """The stored silver sales."""
         return StoredSales(self.lake.read(SILVER_SALES))
 
+    @property
+    def all_priced_sales(self) -> PricedSales:
+        """The same as `priced_sales`."""
+        return self.priced_sales
+
     @cached_property
     def sales(self) -> DataFrame:
-        """The sales that the loads accepted, as they were sent."""
-        return self.priced_sales.rows().select(*SALE_COLUMNS)
+        """The sales that the loads accepted, as they were sent, and the day they lie under."""
+        return self.priced_sales.rows().select(*SALE_COLUMNS, DAY)
 
     @property
     def all_sales(self) -> DataFrame:

@@ -2,31 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.cleaning import clean_inventory, priced_products, valid_sales
 from tillhouse.plans.enrichment import enrich
+from tillhouse.plans.gold import add_to_totals
 from tillhouse.session import side_by_side
-from tillhouse.sources.lakehouse import SILVER_INVENTORY, SILVER_PRODUCTS, SILVER_SALES, Lakehouse
-from tillhouse.sources.tables import Table
+from tillhouse.sources.lakehouse import (
+    CATALOG_CHANGES,
+    DAILY_TOTALS,
+    LOADED_FILES,
+    REFUSED_FILES,
+    SALES_QUARANTINE,
+    SILVER_INVENTORY,
+    SILVER_PRODUCTS,
+    SILVER_SALES,
+    STOCK_COUNTS,
+    Lakehouse,
+)
+from tillhouse.sources.tables import Partition, Table, TableSpec
+
+
+def _start_afresh(lake: Lakehouse, spec: TableSpec, rows: DataFrame, *records: TableSpec) -> Table:
+    """Replace a table, and with it the `records` of what had been added to the old one."""
+    with lake.together() as draft:
+        for record in records:
+            draft.open(record).withdraw()
+        draft.open(spec).replace(rows)
+    return lake.open(spec)
 
 
 def publish_products(lake: Lakehouse, products: DataFrame) -> Table:
-    """Replace the silver products with those of the catalog that have a price."""
-    return lake.open(SILVER_PRODUCTS).replace(priced_products(products))
+    """Replace the silver products with those that have a price; earlier changes are forgotten."""
+    return _start_afresh(lake, SILVER_PRODUCTS, priced_products(products), CATALOG_CHANGES)
 
 
 def publish_inventory(lake: Lakehouse, inventory: DataFrame) -> Table:
-    """Replace the silver inventory, with negative stock set to zero."""
-    return lake.open(SILVER_INVENTORY).replace(clean_inventory(inventory))
+    """Replace the silver inventory, with negative stock as zero; earlier counts are forgotten."""
+    return _start_afresh(lake, SILVER_INVENTORY, clean_inventory(inventory), STOCK_COUNTS)
 
 
 def publish_sales(
     lake: Lakehouse, sales: DataFrame, products: DataFrame, inventory: DataFrame
 ) -> Table:
-    """Replace the silver sales with the cleaned and priced history."""
-    return lake.open(SILVER_SALES).replace(enrich(valid_sales(sales), products, inventory))
+    """Replace the silver sales with the cleaned and priced history; no file counts as loaded."""
+    records = DAILY_TOTALS, LOADED_FILES, REFUSED_FILES, SALES_QUARANTINE
+    priced = enrich(valid_sales(sales), products, inventory)
+    return _start_afresh(lake, SILVER_SALES, priced, *records)
+
+
+def store_sales(lake: Lakehouse, priced: DataFrame, replacing: Collection[Partition] = ()) -> None:
+    """Append priced sales to silver, maybe `replacing` whole days, and to the daily sums."""
+    with lake.together() as draft:
+        silver = draft.open(SILVER_SALES).replace_partitions(priced, replacing)
+        if (totals := draft.open(DAILY_TOTALS)).exists:
+            add_to_totals(totals, silver.staged_rows(), replacing)
 
 
 def publish_price_inputs(lake: Lakehouse, products: DataFrame, inventory: DataFrame) -> None:

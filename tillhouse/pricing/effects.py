@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, week_start
-from tillhouse.functions.pricing import OVERSTOCK_FACTOR, SCARCE_FACTOR, by_price_tier, price_tier
+from tillhouse.functions.pricing import (
+    OVERSTOCK_FACTOR,
+    SCARCE_FACTOR,
+    by_price_tier,
+    reported_price_tier,
+)
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.session import materialize
@@ -85,11 +90,10 @@ def replay_price_rules(
 
 def discounts_by_tier(sales: PricedSales) -> DataFrame:
     """Sales, units and revenue per category, price tier and discount, and the share of the tier."""
-    uncounted = F.col("stock_level").isNull() | F.col("reorder_level").isNull()
     tier_keys = ["category", "price_tier"]
     cells = materialize(
         sales.by_product_day("discount")
-        .withColumn("price_tier", F.when(uncounted, "no_stock_data").otherwise(price_tier()))
+        .withColumn("price_tier", reported_price_tier())
         .groupBy(*tier_keys, "discount")
         .agg(*(F.sum(name).alias(name) for name in ("n_sales", "units", "revenue")))
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.shop import open_shop
-from tillhouse.pricing import effects, point_in_time, price_list, returns
+from tillhouse.plans.shop import RawShop, open_shop
+from tillhouse.pricing import effects, margins, point_in_time, price_list, returns
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
 
@@ -66,3 +66,9 @@ def base_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawData(spark, data_dir)
     table = Lakehouse.scratch(spark).open(point_in_time.BASE_PRICE_HISTORY)
     return table.replace(point_in_time.price_periods(raw.products, raw.product_updates)).read()
+
+
+def gold_margin_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the gross margin of all sales per day, category and price tier."""
+    shop, lake = RawShop(spark, data_dir), Lakehouse.scratch(spark)
+    return margins.publish_margins(lake, shop.all_priced_sales, shop.deliveries).read()

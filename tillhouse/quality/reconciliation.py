@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, sale_day
+from tillhouse.functions.pricing import HEALTHY
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.quality.rejects import date_rejection
-from tillhouse.sources.lakehouse import GOLD_SALES_DAILY, SILVER_PRODUCTS, SILVER_SALES, Lakehouse
+from tillhouse.sources.lakehouse import (
+    GOLD_INVENTORY_RISK,
+    GOLD_SALES_DAILY,
+    SILVER_PRODUCTS,
+    SILVER_SALES,
+    Lakehouse,
+)
+from tillhouse.sources.schemas import STOCK_KEY
 
 
 def _stored_figures(lake: Lakehouse) -> DataFrame:
@@ -55,3 +63,23 @@ def reconcile_layers(lake: Lakehouse, all_sales: DataFrame) -> DataFrame:
         .withColumnRenamed("daily_revenue", "gold_revenue")
         .drop("units_sold", "average_selling_price")
     )
+
+
+def gold_as_published(spark: SparkSession, root: str) -> DataFrame:
+    """Control totals of both gold tables, opened as plain Parquet like any reporting tool would."""
+    at_risk = F.count_if(F.col("risk_status") != HEALTHY).alias("n_at_risk")
+    tables = {
+        GOLD_SALES_DAILY.name: ([DAY], "units_sold", F.sum("daily_revenue").alias("revenue")),
+        GOLD_INVENTORY_RISK.name: (STOCK_KEY, "stock_level", at_risk),
+    }
+    sales, risk = (
+        spark.read.parquet(f"{root}/{name}").agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct(F.struct(*key)).alias("n_keys"),
+            F.sum(units).alias("units"),
+            own_figure,
+        )
+        for name, (key, units, own_figure) in tables.items()
+    )
+    return sales.unionByName(risk, allowMissingColumns=True)

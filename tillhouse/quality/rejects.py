@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import CORRUPT_DATE, sale_day
 from tillhouse.functions.pricing import is_priced
 from tillhouse.plans.bronze import read_bronze
-from tillhouse.plans.incremental import loaded_files
-from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.landing import LANDED_AT, Landing
+from tillhouse.sources.lakehouse import SALES_QUARANTINE, Lakehouse
 from tillhouse.sources.schemas import SALE_COLUMNS
-from tillhouse.sources.tables import TableSpec
-
-SALES_QUARANTINE = TableSpec("sales_quarantine")
 
 _DATE_FAULTS = ("null_date", "sentinel_date", "malformed_date")
 
@@ -74,25 +69,22 @@ def quarantine_sales(lake: Lakehouse, all_sales: DataFrame, products: DataFrame)
     return lake.open(SALES_QUARANTINE).replace(rejected_sales(all_sales, products)).read()
 
 
-def _offered_files(lake: Lakehouse, landing: Landing) -> list[str]:
-    recorded = {row.file_name for row in loaded_files(lake).select("file_name").toLocalIterator()}
-    return [name for name in landing.names() if name in recorded or not recorded]
+def live_rejection(has_price: Column) -> Column:
+    """Why a load of new files refuses a sale, or null.
 
+    It knows only what is on sale, so `no_price` stands for unknown, unpriced and withdrawn alike.
+    """
+    return F.coalesce(_date_fault(), F.when(~has_price, "no_price"))
 
-def refresh_quarantine(lake: Lakehouse, landing: Landing | None = None) -> DataFrame:
-    """Quarantine from the stored bronze sales and the loaded files, by the bronze catalog.
 
-    A file that still waits is left out, or its sales could be both recovered and loaded. A
-    stream from the folder takes every file and records no names, so let it catch up first.
-    """
-    sales = read_bronze(lake, "sales").withColumn("file_name", F.lit(None).cast("string"))
-    catalog = read_bronze(lake, "products")
-    if not landing or not (names := _offered_files(lake, landing)):
-        return quarantine_sales(lake, sales, catalog)
-    landed = landing.read(names).withColumnRenamed(LANDED_AT, "file_name")
-    rejected = rejected_sales(sales.unionByName(landed, allowMissingColumns=True), catalog)
-    named = rejected.withColumn("file_name", landing.file_name("file_name"))
-    return lake.open(SALES_QUARANTINE).replace(named).read()
+def quarantine_history(lake: Lakehouse) -> DataFrame:
+    """Add what the historical load refused to the quarantine, once, and return the whole table."""
+    quarantine = lake.open(SALES_QUARANTINE)
+    if not quarantine.notes.get("has_history"):
+        sales = read_bronze(lake, "sales").withColumn("file_name", F.lit(None).cast("string"))
+        rejected = rejected_sales(sales, read_bronze(lake, "products"))
+        quarantine.append(rejected, {"has_history": True})
+    return quarantine.read()
 
 
 def orphaned_sales(all_sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ _ONLY_ON_RAW_DATA = {
     "base_price_history",
     "catalog_asof_pricing",
     "channel_sales_daily",
+    "gold_margin_daily",
     "sales_wide_mart",
+    "stock_aging",
 }
 
 

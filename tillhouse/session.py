@@ -7,12 +7,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import literal_path
+from tillhouse.sources.folders import ScratchFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +29,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
 }
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -77,7 +80,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_job_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Free all that is materialized within the block at its end, as a recurring job should."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    before = _job_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _job_folder.reset(before)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -98,5 +113,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     All of them finish before the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [job.result() for job in running]

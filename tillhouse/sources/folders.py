@@ -51,11 +51,6 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\0"))
         return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
-    def mean_file_size(self, name: str) -> float:
-        """The bytes per file in the folder of that name."""
-        summary = self._files.getContentSummary(self._path(name))
-        return summary.getLength() / max(summary.getFileCount(), 1)
-
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         with closing(self._files.open(self._path(name))) as stream:
@@ -66,10 +61,20 @@ class Folder:
         with closing(self._files.create(self._path(name), False)) as stream:
             stream.write(data)
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once, or raise FileExistsError."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self.has(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder within this one; `new_name` must be free."""
+        target = self._path(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri}.")
+
+
+class ScratchFolder(Folder):
+    """A new folder with a random name inside `parent`, which its maker may discard again."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/job-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._files.delete(self._path(""), True)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.dates import DAY, stock_day, week_start
 from tillhouse.session import scratch_folder
 from tillhouse.sources import metastore, schemas
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.staging import Staging, complete_moves
 from tillhouse.sources.tables import Table, TableSpec
 
 
@@ -22,7 +27,13 @@ SILVER_PRODUCTS = TableSpec("silver_products")
 SILVER_INVENTORY = TableSpec("silver_inventory", "stock_week", _stock_week)
 
 GOLD_SALES_DAILY = TableSpec("gold_sales_daily")
-GOLD_INVENTORY_RISK = TableSpec("gold_inventory_risk", "stock_week", _stock_week, rebalance=False)
+GOLD_INVENTORY_RISK = TableSpec(
+    "gold_inventory_risk", "stock_week", _stock_week, rebalance=False, flat=True
+)
+
+# What the loads turn away.
+SALES_QUARANTINE = TableSpec("sales_quarantine")
+REFUSED_FILES = TableSpec("refused_files")
 
 # Bookkeeping that lets the loads work on what is new instead of on the whole history.
 DAILY_TOTALS = TableSpec("daily_sales_totals")
@@ -32,7 +43,7 @@ CATALOG_CHANGES = TableSpec("catalog_changes")
 
 
 class Lakehouse:
-    """All tables of one shop, each in its own folder under `root`.
+    """All tables of one shop, each a plain Parquet folder `<root>/<table>`.
 
     With a `database`, every table that is written also appears in the Spark catalog, so that SQL
     users and reporting tools can ask for `<database>.gold_sales_daily`. A database serves one
@@ -47,8 +58,9 @@ class Lakehouse:
         self.home = Folder(spark, str(root))
         self.root = self.home.uri
         self.database = database
-        self._spell = schemas.camel_case if camel_case else str
-        self._shown: dict[str, int] = {}
+        self._camel_case = camel_case
+        self._shown: dict[str, str] = {}
+        self._joint_staging: Staging | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Lakehouse:
@@ -63,20 +75,43 @@ class Lakehouse:
             metastore.create_database(self.spark, self.database, self.root)
 
     def open(self, spec: TableSpec) -> Table:
-        """The table at its current version."""
-        return Table(self.spark, self.home.subfolder(spec.name), spec, self.show_in_catalog)
+        """The table as it is now."""
+        complete_moves(self.home, spec.name)
+        return Table(self.spark, self.home.subfolder(spec.name), spec, self._staging)
 
     def read(self, table: TableSpec | str) -> DataFrame:
         """The current rows of a table."""
         return self.open(TableSpec(table) if isinstance(table, str) else table).read()
 
+    @contextmanager
+    def together(self) -> Iterator[Lakehouse]:
+        """This lakehouse, but its writes take effect at the end of the block, all or none.
+
+        Each table may be written once, and reads as before until then.
+        """
+        with self._staging() as staging:
+            draft = copy(self)
+            draft._joint_staging = staging
+            yield draft
+
     def show_in_catalog(self, *tables: Table) -> None:
-        """Point the catalog database, if there is one, at these versions of the tables.
+        """Bring the catalog database, if there is one, up to date with these tables.
 
         Every write does this by itself, but a job may have stopped just before.
         """
-        for table in tables:
-            if self.database and table.version > self._shown.get(table.spec.name, 0):
+        for table in tables if self.database else ():
+            if table.exists and table.last_write != self._shown.get(table.spec.name):
                 self.create_namespace()
-                metastore.register(table, self.database, self._spell)
-                self._shown[table.spec.name] = table.version
+                metastore.register(table, self.database, self._camel_case)
+                self._shown[table.spec.name] = table.last_write
+
+    @contextmanager
+    def _staging(self) -> Iterator[Staging]:
+        if self._joint_staging:
+            yield self._joint_staging
+            return
+        staging = Staging(self.home)
+        yield staging
+        staging.publish()
+        if self.database:
+            self.show_in_catalog(*(self.open(TableSpec(name)) for name in staging.tables))

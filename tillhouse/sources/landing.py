@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fnmatch import fnmatchcase
 from typing import override
 from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,12 @@ from tillhouse.sources.tables import NULL_PARTITION
 
 LANDED_AT = "_landed_at"
 
-_SIGNS_OF_A_BAD_FILE = ("PARQUET_COLUMN_DATA_TYPE_MISMATCH", "is not a Parquet file")
+_SIGNS_OF_NO_PARQUET = ("is not a Parquet file", "UNABLE_TO_INFER_SCHEMA")
+
+
+def as_rows(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """Names of files as rows of `file_name`, to be joined rather than built into a condition."""
+    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -57,40 +63,42 @@ class Landing:
         is_sales_file = fnmatchcase(name, self.pattern) and re.fullmatch(r"[^/_.][^/]*", entry)
         return bool(is_sales_file) and self.folder.has(entry)
 
-    def read(self, names: Sequence[str], new_columns: bool = False) -> DataFrame:
-        """The sales in the named files, and in no others.
+    def listing(self) -> DataFrame:
+        """The `names` as rows of `file_name`."""
+        return as_rows(self.spark, self.names())
+
+    def read(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The sales in the named files and in no others, with the sale columns or a wider `schema`.
 
-        Columns beyond the sales schema are read only with `new_columns`. The column `LANDED_AT`
-        has the path that a row came from, which `file_name` turns into the name of its file.
+        The column `LANDED_AT` has the path that a row came from, which `file_name` turns into the
+        name of its file.
         """
-        paths = [literal_path(f"{self.folder.uri}/{self._entry(name)}") for name in names]
-        schema = self._full_schema(paths) if new_columns else in_both_spellings(SALES)
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        reader = self.spark.read.schema(schema or in_both_spellings(SALES))
+        rows = reader.parquet(*map(self._path, names))
         return with_snake_case_names(rows.withColumn(LANDED_AT, F.col("_metadata.file_path")))
 
-    def are_readable(self, names: Sequence[str]) -> bool:
-        """Read the files through; false if one is no Parquet or has a column of the wrong type."""
+    def columns(self, names: Sequence[str]) -> StructType:
+        """The schema that reads all columns of the files, from their footers.
+
+        Raises SchemaConflict if they are not Parquet, disagree on a type, or lack a sale column.
+        """
+        reader = self.spark.read.option("mergeSchema", True)
         try:
-            self.read(names).write.format("noop").mode("append").save()
+            return require(SALES, reader.parquet(*map(self._path, names)).schema)
         except (Py4JJavaError, PySparkException) as error:
-            if any(sign in str(error) for sign in _SIGNS_OF_A_BAD_FILE):
-                return False
+            if "CANNOT_MERGE" in str(error):
+                raise SchemaConflict("The files disagree on the type of a column.") from error
+            if any(sign in str(error) for sign in _SIGNS_OF_NO_PARQUET):
+                raise SchemaConflict("Not a readable Parquet file.") from error
             raise
-        return True
 
     def file_name(self, landed_at: str = LANDED_AT) -> Column:
         """The name of the file behind a path. It is costly, so take it of as few rows as can be."""
         depth = len(re.split("/+", self.folder.uri))
         return _percent_decoded(F.split(landed_at, "/+")[depth])
 
-    def _full_schema(self, paths: Sequence[str]) -> StructType:
-        try:
-            found = self.spark.read.option("mergeSchema", True).parquet(*paths).schema
-        except (Py4JJavaError, PySparkException) as error:
-            if "CANNOT_MERGE" in str(error):
-                raise SchemaConflict("The files disagree on the type of a column.") from error
-            raise
-        return require(SALES, found)
+    def _path(self, name: str) -> str:
+        return literal_path(f"{self.folder.uri}/{self._entry(name)}")
 
     def _entry(self, name: str) -> str:
         return name
@@ -122,12 +130,15 @@ class UnpackedArchive(Landing):
         return "" if encoded == NULL_PARTITION else unquote(encoded)
 
 
-def unpack_archive(archive: DataFrame, optional_column: str | None = None) -> Landing:
+def unpack_archive(
+    archive: DataFrame, optional_column: str | None = None, folder: str | None = None
+) -> Landing:
     """Restore the landed files from a table of their rows, to load a recorded feed again.
 
-    A file gets `optional_column` only if one of its rows has a value there.
+    A file gets `optional_column` only if one of its rows has a value there. The files join
+    those in `folder`, by default a new one.
     """
-    folder = scratch_folder(archive.sparkSession, "landing")
+    folder = folder or scratch_folder(archive.sparkSession, "landing")
 
     def land(rows: DataFrame, *extra: str) -> None:
         files = rows.select(*SALE_COLUMNS, *extra, "file_name").hint("rebalance", "file_name")

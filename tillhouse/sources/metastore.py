@@ -1,29 +1,19 @@
-"""Showing the lakehouse's tables in the Spark catalog, for SQL users and reporting tools.
-
-Each table appears as a view over an external table whose partitions are its data folders.
-Replacing the view switches readers to a new version in one step. No data file is listed or
-opened for this, so it costs the same whatever the size of the table.
-"""
+"""Naming the lakehouse's folders in the Spark catalog, as ordinary external tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-
 from pyspark.sql import SparkSession
 
-from tillhouse.sources.tables import WRITE, Table, partition_of, write_of
+from tillhouse.sources.schemas import camel_case
+from tillhouse.sources.tables import Table
 
 
 def _name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _text(value: str | None) -> str:
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _is_one_of(expression: str, values: Collection[str]) -> str:
-    return f"{expression} IN ({', '.join(map(_text, sorted(values)))})" if values else "false"
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -31,52 +21,30 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(location)}")
 
 
-def _known_folders(table: Table, external: str) -> set[str]:
-    """The partitions of the external table, which is first made anew if its columns differ."""
-    spark, column = table.spark, table.spec.partition_by
-    layout = {WRITE: "string", **({column: "date"} if column else {})}
-    stored = {field.name: field.dataType.simpleString() for field in table.schema}
-    columns = {name: kind for name, kind in stored.items() if name != column} | layout
-    if spark.catalog.tableExists(external):
-        if spark.table(external).dtypes == list(columns.items()):
-            return {row[0] for row in spark.sql(f"SHOW PARTITIONS {external}").collect()}
-        spark.sql(f"DROP TABLE {external}")
-    declared = ", ".join(f"{_name(name)} {kind}" for name, kind in columns.items())
-    spark.sql(
-        f"CREATE EXTERNAL TABLE {external} ({declared}) USING parquet"
-        f" PARTITIONED BY ({', '.join(map(_name, layout))}) LOCATION {_text(table.home.uri)}"
-    )
-    return set()
-
-
-def _partition_clause(table: Table, folder: str) -> str:
-    values = [f"{_name(WRITE)} = {_text(write_of(folder))}"]
-    if table.spec.partition_by:
-        values.append(f"{_name(table.spec.partition_by)} = {_text(partition_of(folder))}")
-    return f"PARTITION ({', '.join(values)})"
-
-
-def _is_current(table: Table, retired: Collection[str]) -> str:
-    condition = _is_one_of(_name(WRITE), set(map(write_of, table.folders)))
-    if not table.spec.partition_by:
-        return condition
-    folder = f"concat_ws('', {_name(WRITE)}, {_name(table.spec.partition_by)})"
-    rewritten = _is_one_of(folder, [write_of(f) + (partition_of(f) or "") for f in retired])
-    return f"{condition} AND NOT {rewritten}"
-
-
-def register(table: Table, database: str, spell: Callable[[str], str] = str) -> None:
-    """Make `<database>.<table>` show the table's current version, with respelled column names."""
-    spark, name = table.spark, table.spec.name
-    columns = (f"{_name(column)} AS {_name(spell(column))}" for column in table.schema.names)
-    external = _name(database, f"{name}__folders")
-    known, current = _known_folders(table, external), set(table.folders)
-    if added := [_partition_clause(table, folder) for folder in current - known]:
-        spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(added)}")
+def _declare(table: Table, name: str) -> None:
+    spark, layout = table.spark, table.folder_column
+    stored = {f.name: f.dataType.simpleString() for f in table.schema if f.name not in layout}
+    columns = list((stored | layout).items())
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes != columns:
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise FileExistsError(f"{name} belongs to something else than this lakehouse.")
+        spark.sql(f"DROP TABLE {name}")
+    declared = ", ".join(f"{_name(column)} {kind}" for column, kind in columns)
+    partitioning = f"PARTITIONED BY ({_name(*layout)})" if layout else ""
     spark.sql(
-        f"CREATE OR REPLACE VIEW {_name(database, name)} AS"
-        f" SELECT {', '.join(columns)} FROM {external}"
-        f" WHERE {_is_current(table, known - current)}"
+        f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({declared}) USING parquet {partitioning}"
+        f" LOCATION {_text(table.home.uri)}"
     )
-    if retired := [_partition_clause(table, folder) for folder in known - current]:
-        spark.sql(f"ALTER TABLE {external} DROP IF EXISTS {', '.join(retired)}")
+    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if layout else f"REFRESH TABLE {name}")
+
+
+def register(table: Table, database: str, in_camel_case: bool = False) -> None:
+    """Make the table known as `<database>.<table>`, which is a view if it respells the columns."""
+    name = _name(database, table.spec.name)
+    if not in_camel_case:
+        _declare(table, name)
+        return
+    stored = _name(database, f"{table.spec.name}_as_stored")
+    _declare(table, stored)
+    columns = ", ".join(f"{_name(c)} AS {_name(camel_case(c))}" for c in table.schema.names)
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {stored}")

@@ -87,6 +87,11 @@ class RawData:
         """Catalog changes sent after the history; each restates one product."""
         return self._read("product_updates", schemas.PRODUCT_UPDATES)
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The loads of goods ordered from suppliers, with their cost."""
+        return self._read("deliveries", schemas.DELIVERIES)
+
     @cached_property
     def all_sales(self) -> DataFrame:
         """Historical and live sales together; `file_name` is null for the history."""

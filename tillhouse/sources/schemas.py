@@ -46,6 +46,15 @@ INVENTORY_UPDATES = _schema(*_schema(update_id=_LONG, updated_at=_TIME), *INVENT
 PRODUCT_UPDATES = _schema(
     *_schema(change_id=_LONG, changed_at=_TIME), *PRODUCTS, is_deleted=BooleanType()
 )
+DELIVERIES = _schema(
+    delivery_id=_LONG,
+    product_id=_LONG,
+    supplier_id=_LONG,
+    ordered_at=_TIME,
+    received_at=_TIME,
+    units=_LONG,
+    unit_cost=_DOUBLE,
+)
 
 # The five subjects of the historical load.
 HISTORY = {
@@ -73,6 +82,14 @@ class SchemaConflict(ValueError):
     """Incoming data lacks a required column or gives a column an incompatible type."""
 
 
+class MissingColumns(SchemaConflict):
+    """Incoming data lacks the required `columns`."""
+
+    def __init__(self, columns: list[str]) -> None:
+        super().__init__(f"Missing columns: {', '.join(columns)}.")
+        self.columns = columns
+
+
 def evolve(current: StructType, incoming: StructType) -> StructType:
     """`current` plus the columns that only `incoming` has; shared ones must keep their type."""
     known = {field.name.lower(): field.dataType.simpleString() for field in current}
@@ -117,5 +134,5 @@ def require(declared: StructType, incoming: StructType) -> StructType:
     present = set(map(_snake_case, incoming.names))
     missing = [name for name in declared.names if name not in present]
     if missing:
-        raise SchemaConflict(f"Missing columns: {', '.join(missing)}.")
+        raise MissingColumns(missing)
     return evolve(in_both_spellings(declared), incoming)

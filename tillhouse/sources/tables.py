@@ -1,24 +1,19 @@
-"""Parquet tables that are written first and published afterwards.
-
-Overwriting Parquet in place leaves a table unreadable if the job stops, and a plain append
-cannot tell whether it has already happened. So every write goes to a new folder, and becomes
-visible only when a small numbered manifest names that folder:
+"""Tables as plain Parquet folders, which hold their current rows and nothing else.
 
     silver_sales_enriched/
-        write_id=v1-5be1c0de/sales_date_only=2024-03-03/part-...parquet
-        write_id=v2-0c9d44a7/sales_date_only=2024-03-04/part-...parquet
-        _manifests/1.json, 2.json
+        sales_date_only=2024-03-03/part-...parquet
+        _table.json
 
-Files are never changed or removed, so a DataFrame keeps showing the version it was read from.
-A table takes any number of readers, and one writer at a time.
+Any tool can read such a folder. `_table.json` spares this library a merge of all footers to learn
+the columns, and holds the notes of the jobs. A table has one writer at a time, and as with any
+Parquet folder a DataFrame does not outlive the rewrite of its files.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,31 +24,36 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.schemas import evolve
+from tillhouse.sources.staging import Staging
 
-WRITE = "write_id"
 # What Spark calls the folder of a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FACTS = "_table.json"
 
 Partition = str | None
 Notes = Mapping[str, Any] | None
 
 
-class ConcurrentWrite(RuntimeError):
-    """Another job published first. Nothing has changed, and the job can be run again."""
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """The name and layout of a table.
 
-    `partition_by` names a date column; `derive` computes it if the rows lack it.
+    `partition_by` names a date or integer column; `derive` computes it if the rows lack it.
     `rebalance` gathers each partition before writing, and splits those too large for one task.
+    A `flat` table names its files after their partition instead of putting them into folders, so
+    that other readers see no derived column.
     """
 
     name: str
     partition_by: str | None = None
     derive: Callable[[], Column] | None = None
     rebalance: bool = True
+    flat: bool = False
+
+    @property
+    def has_folders(self) -> bool:
+        """Whether the files lie in one folder per partition."""
+        return bool(self.partition_by) and not self.flat
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -61,22 +61,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
-def write_of(folder: str) -> str:
-    """The name of the write that made a data folder."""
-    return folder.partition("/")[0].partition("=")[2]
-
-
-def partition_of(folder: str) -> Partition:
-    """The partition value in a data folder's name; None for null and for unpartitioned tables."""
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", NULL_PARTITION) else value
-
-
 class Table:
-    """A table at the version that was current when it was opened, or that it last wrote.
+    """One table of a lakehouse, whose writes go through `staging`.
 
-    `notes` are small facts that are published together with the rows, such as the last stream
-    batch they include. They last until the whole table is replaced.
+    `notes` are small facts that are stored together with the rows, such as the last stream batch
+    they include. They last until the whole table is replaced.
     """
 
     def __init__(
@@ -84,74 +73,67 @@ class Table:
         spark: SparkSession,
         home: Folder,
         spec: TableSpec,
-        on_publish: Callable[[Table], None],
+        staging: Callable[[], AbstractContextManager[Staging]],
     ) -> None:
         self.spark = spark
         self.spec = spec
         self.home = home
-        self._on_publish = on_publish
-        self.version = self._latest_version()
-        self._manifest = self._read_manifest(self.version)
+        self._staging = staging
+        self._facts = json.loads(home.read_text(_FACTS)) if home.has(_FACTS) else {}
+        self._draft = home
 
     @property
     def exists(self) -> bool:
-        """Whether anything has been published, even if it had no rows."""
-        return self.version > 0
+        """Whether the table has been written, even if without rows."""
+        return bool(self._facts)
 
     @property
     def schema(self) -> StructType:
         """The columns of the table, including those that later appends added."""
         if not self.exists:
-            raise FileNotFoundError(f"No table has been published in {self.home.uri}.")
-        return StructType.fromJson(self._manifest["schema"])
+            raise FileNotFoundError(f"There is no table in {self.home.uri}.")
+        return StructType.fromJson(self._facts["schema"])
 
     @property
-    def folders(self) -> list[str]:
-        """The data folders of this version, relative to the table."""
-        return self._manifest["folders"]
+    def folder_column(self) -> dict[str, str]:
+        """The name and type of the column that names the table's folders, if it has any."""
+        return self._facts["folder_column"]
 
     @property
     def notes(self) -> Mapping[str, Any]:
         """What the writers recorded along with the rows."""
-        return self._manifest["notes"]
+        return self._facts.get("notes", {})
 
     @property
-    def replaced_at(self) -> int:
-        """The version at which the whole table was last replaced."""
-        return self._manifest["replaced_at"]
-
-    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        """The data folders that hold those partitions."""
-        wanted = set(partitions)
-        return [folder for folder in self.folders if partition_of(folder) in wanted]
+    def last_write(self) -> str | None:
+        """The id of the last write, by which a derived table can tell whether it is current."""
+        return self._facts.get("last_write")
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or only those of some partitions, in which case no others are even listed."""
-        folders = self.folders if partitions is None else self.folders_of(partitions)
-        return self.read_folders(folders)
+        """All rows, or only those of some partitions, whose files alone are then listed."""
+        return self.read_files([""] if partitions is None else self._entries_of(partitions))
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        return self._scan(self.home, paths).to(self.schema)
+
+    def staged_rows(self) -> DataFrame:
+        """Within `Lakehouse.together`, the rows just written, without computing them again."""
+        return self._scan(self._draft, [""]).to(self.schema)
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the data folders."""
-        return self._scan(folders).to(self.schema) if folders else no_rows(self.spark, self.schema)
+    def relative(self, path: str) -> Column:
+        """The part of a data file's path that lies within the table."""
+        return F.substring_index(path, "/", -2 if self.spec.has_folders else -1)
 
-    def folders_with(
+    def files_with(
         self, partitions: Collection[Partition], find: Callable[[DataFrame], DataFrame]
     ) -> list[str]:
-        """The data folders of those partitions that have a row which `find` lets through."""
-        if not (folders := self.folders_of(partitions)):
+        """The files of those partitions that have a row which `find` lets through."""
+        if not (entries := self._entries_of(partitions)):
             return []
-        partition = F.col(self.spec.partition_by).cast("string")
-        found = set(find(self._scan(folders)).select(WRITE, partition).distinct().collect())
-        return [folder for folder in folders if (write_of(folder), partition_of(folder)) in found]
-
-    def changes_since(self, version: int) -> tuple[DataFrame, set[Partition]]:
-        """What a reader who knows an earlier version needs in order to catch up.
-
-        Returns the rows to add, and the rewritten partitions whose earlier rows to forget.
-        """
-        before, now = set(self._read_manifest(version)["folders"]), set(self.folders)
-        rewritten = set(map(partition_of, before - now))
-        return self.read_folders((now - before).union(self.folders_of(rewritten))), rewritten
+        file = self.relative("_metadata.file_path")
+        found = find(self._scan(self.home, entries).withColumn("_file", file))
+        return [row[0] for row in found.select("_file").distinct().collect()]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong in."""
@@ -161,113 +143,102 @@ class Table:
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
     def replace(self, rows: DataFrame, notes: Notes = None) -> Table:
-        """Replace the rows, the schema and the notes."""
-        return self._publish(rows.schema, self._write(rows), notes or {}, self.version + 1)
+        """Replace the rows, the schema, the notes and whatever else lies in the table's folder."""
+        with self._staging() as staging:
+            self._write(staging, rows, notes or {})
+            if self.home.has(""):
+                staging.retire(self.spec.name)
+            staging.add(self.spec.name)
+        return self
+
+    def withdraw(self) -> None:
+        """Take the table out of the lakehouse, as if it had never been written."""
+        if self.exists:
+            with self._staging() as staging:
+                staging.retire(self.spec.name)
 
     def append(self, rows: DataFrame, notes: Notes = None) -> Table:
         """Add rows, matching columns by name. New columns read as null in the earlier rows."""
-        return self.replace_folders(rows, (), notes)
+        return self.replace_files(rows, (), notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], notes: Notes = None
     ) -> Table:
-        """Drop the given partitions and append the rows, in one step."""
-        return self.replace_folders(rows, self.folders_of(partitions), notes)
+        """Append the rows in place of the given partitions."""
+        return self.replace_files(rows, self._entries_of(partitions), notes)
 
-    def replace_folders(
-        self, rows: DataFrame, folders: Collection[str], notes: Notes = None
-    ) -> Table:
-        """Drop the given data folders and append the rows, in one step."""
-        if not self.exists:
+    def replace_files(self, rows: DataFrame, paths: Collection[str], notes: Notes = None) -> Table:
+        """Append the rows in place of the given files or folders."""
+        if not self.home.has(""):
             return self.replace(rows, notes)
-        schema, notes = evolve(self.schema, rows.schema), {**self.notes, **(notes or {})}
-        kept = sorted(set(self.folders).difference(folders))
-        return self._publish(schema, kept + self._write(rows.to(schema)), notes, self.replaced_at)
-
-    def annotate(self, notes: Mapping[str, Any]) -> Table:
-        """Add to the notes, and leave the rows as they are."""
-        return self._publish(self.schema, self.folders, {**self.notes, **notes}, self.replaced_at)
+        outdated = {*paths, _FACTS} if self.exists else set()
+        staying = set(self.home.names()) - outdated if self.spec.has_folders else set()
+        rows = rows.to(evolve(self.schema, rows.schema)) if self.exists else rows
+        with self._staging() as staging:
+            self._write(staging, rows, {**self.notes, **(notes or {})})
+            added = {_FACTS, *self._draft.names()}
+            for folder in added & staying:
+                added.remove(folder)
+                added.update(f"{folder}/{file}" for file in self._draft.subfolder(folder).names())
+            for path in sorted(outdated | added):
+                if path in outdated:
+                    staging.retire(f"{self.spec.name}/{path}")
+                if path in added:
+                    staging.add(f"{self.spec.name}/{path}")
+        return self
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> Table:
+    def upsert(self, rows: DataFrame, keys: DataFrame, notes: Notes = None) -> list[Partition]:
         """Insert the rows in place of the stored ones that have one of the `keys`.
 
-        Only the partitions of those keys are rewritten, so they must hold the columns that decide
-        the partition.
+        Only the partitions of those keys are rewritten and returned, so the keys must hold the
+        columns that decide the partition.
         """
-        if not self.exists:
-            return self.replace(rows)
         touched = self.partitions_of(keys)
-        kept = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
-        return self.replace_partitions(kept.unionByName(rows, allowMissingColumns=True), touched)
-
-    def retired_folders(self) -> list[str]:
-        """The folders that this version does not use, for a retention policy to expire.
-
-        A folder that is still being written is listed too, so expire only old ones.
-        """
-        in_use, retired = set(self.folders), []
-        writes_in_use = set(map(write_of, in_use))
-        for write in self.home.names():
-            if write_of(write) not in writes_in_use:
-                retired.append(write)
-            elif write not in in_use:
-                partitions = (f"{write}/{name}" for name in self.home.subfolder(write).names())
-                retired += [folder for folder in partitions if folder not in in_use]
-        return [f"{self.home.uri}/{folder}" for folder in retired]
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.home.uri)
-        return reader.parquet(*(literal_path(f"{self.home.uri}/{folder}") for folder in folders))
+        if self.exists:
+            kept = join_null_safe(self.read(touched), keys, keys.columns, "left_anti")
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        self.replace_partitions(rows, touched, notes)
+        return touched
+
+    def _entries_of(self, partitions: Collection[Partition]) -> list[str]:
+        entries = self.home.names() if partitions and self.exists else []
+        if not (column := self.spec.partition_by):
+            return entries
+        sign = "-" if self.spec.flat else "="
+        wanted = {f"{column}{sign}{value or NULL_PARTITION}" for value in partitions}
+        return [entry for entry in entries if entry.partition(".")[0] in wanted]
+
+    def _scan(self, folder: Folder, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", folder.uri)
+        return reader.parquet(*(literal_path(f"{folder.uri}/{path}") for path in paths))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
         return rows.withColumn(spec.partition_by, spec.derive()) if spec.derive else rows
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{WRITE}=v{self.version + 1}-{uuid.uuid4().hex[:8]}"
-        target, column = f"{self.home.uri}/{folder}", self.spec.partition_by
-        if not column:
-            rows.write.parquet(target)
-            return [folder]
-        rows = self._with_partition(rows)
-        if self.spec.rebalance:
-            rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(target)
-        return [f"{folder}/{name}" for name in self.home.subfolder(folder).names()]
-
-    def _publish(
-        self, schema: StructType, folders: list[str], notes: Mapping[str, Any], replaced_at: int
-    ) -> Table:
-        manifest = {
-            "schema": schema.toNullable().jsonValue(),
-            "folders": folders,
+    def _write(self, staging: Staging, rows: DataFrame, notes: Mapping[str, Any]) -> None:
+        spec, column = self.spec, self.spec.partition_by
+        draft, laid_out = staging.folder.subfolder(spec.name), self._with_partition(rows)
+        if column and spec.rebalance:
+            laid_out = laid_out.hint("rebalance", column)
+        if spec.flat:
+            nested = f"{spec.name}.nested"
+            laid_out.write.parquet(f"{staging.folder.uri}/{nested}", partitionBy=column)
+            for folder in staging.folder.subfolder(nested).names():
+                for file in staging.folder.subfolder(f"{nested}/{folder}").names():
+                    flattened = f"{spec.name}/{folder.replace('=', '-')}.{file}"
+                    staging.folder.move(f"{nested}/{folder}/{file}", flattened)
+            if not staging.folder.has(spec.name):
+                no_rows(self.spark, rows.schema).write.parquet(draft.uri)
+        else:
+            laid_out.write.parquet(draft.uri, partitionBy=column)
+        self._draft = draft
+        self._facts = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "folder_column": {column: dict(laid_out.dtypes)[column]} if spec.has_folders else {},
             "notes": dict(notes),
-            "replaced_at": replaced_at,
+            "last_write": staging.name,
         }
-        try:
-            self.home.publish_text(self._manifest_name(self.version + 1), json.dumps(manifest))
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.spec.name} changed while this job ran.") from error
-        self.version, self._manifest = self.version + 1, manifest
-        self._on_publish(self)
-        return self
-
-    @staticmethod
-    def _manifest_name(version: int) -> str:
-        return f"_manifests/{version}.json"
-
-    def _read_manifest(self, version: int) -> dict[str, Any]:
-        if version == 0:
-            return {"folders": [], "notes": {}, "replaced_at": 0}
-        return json.loads(self.home.read_text(self._manifest_name(version)))
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last one without listing them all."""
-
-        def absent(version: int) -> bool:
-            return not self.home.has(self._manifest_name(version))
-
-        beyond = 1
-        while not absent(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+        draft.write_bytes(_FACTS, json.dumps(self._facts).encode())

@@ -66,7 +66,7 @@ def stream_sales_counters(
             table.replace_partitions(merged, weeks, batch.note)
 
     sold = dated_sales(sales.where(F.col("product_id").isNotNull())).select(DAY, "product_id")
-    return start_stream(lake, "best_sellers", sold, merge, every)
+    return start_stream(lake, SALES_COUNTERS, sold, merge, every)
 
 
 def read_best_sellers(lake: Lakehouse, top: int = 20) -> DataFrame:

@@ -54,8 +54,8 @@ def _marked_as_due(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
     return stored.join(since, _KEY, "left").withColumn("is_due", is_due).drop("since")
 
 
-def _stale_folders(priced: Table, new_counts: DataFrame) -> list[str]:
-    """The folders with due sales. Most counts are recent, so Parquet skips the earlier files."""
+def _stale_files(priced: Table, new_counts: DataFrame) -> list[str]:
+    """The files with due sales. Most counts are recent, so Parquet skips the earlier ones."""
     first_counts = new_counts.groupBy(F.col(DAY).cast("string")).agg(
         F.min("updated_at").cast("string")
     )
@@ -66,7 +66,7 @@ def _stale_folders(priced: Table, new_counts: DataFrame) -> list[str]:
         recent = stored.where(F.col("sale_time") >= bound)
         return _marked_as_due(recent, new_counts).where("is_due")
 
-    return priced.folders_with(earliest.keys(), due)
+    return priced.files_with(earliest.keys(), due)
 
 
 def _price_again(stored: DataFrame, new_counts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -95,16 +95,16 @@ def stream_live_prices(
 
         all_counts = known_counts.read(known_counts.partitions_of(batch.rows))
         rows = _price_new(lake, batch.rows.where(~is_count).select(*_SALE), all_counts)
-        stale = _stale_folders(priced, new_counts) if priced.exists else []
+        stale = _stale_files(priced, new_counts) if priced.exists else []
         if stale:
-            stored = priced.read_folders(stale)
+            stored = priced.read_files(stale)
             rows = rows.unionByName(_price_again(stored, new_counts, all_counts))
-        priced.replace_folders(rows, stale, batch.note)
+        priced.replace_files(rows, stale, batch.note)
 
     counted = snapshots(counts, DAY).withColumn("counted", F.struct(*STOCK_LEVELS)).select(*_COUNT)
     both = timed_sales(sales).select(*_SALE).unionByName(counted, allowMissingColumns=True)
     tables = [LIVE_COUNTS, LIVE_PRICED_SALES]
-    return start_stream(lake, "live_prices", both, price, every, cache=True, appends_to=tables)
+    return start_stream(lake, LIVE_PRICED_SALES, both, price, every, cache=True, appends_to=tables)
 
 
 def read_live_prices(lake: Lakehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import gold, silver
 from tillhouse.plans.scratch import lake_with_history, lake_with_price_inputs
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
+from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import INVENTORY_UPDATES, SALES
 from tillhouse.streaming import best_sellers, live_pricing, sales, stock
@@ -21,11 +22,16 @@ def _count_feed(raw: RawData) -> DataFrame:
     return read_feed(raw.spark, raw.path("inventory_updates"), INVENTORY_UPDATES)
 
 
+def _stream_recorded_sales(lake: Lakehouse, raw: RawData) -> None:
+    recording = Landing(raw.spark, raw.folder.uri, "live_sales.parquet")
+    sales.stream_into_silver(lake, recording, new_columns=False).awaitTermination()
+
+
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, price and append the live sales to an empty silver table, and return it."""
     raw = RawData(spark, data_dir)
     lake = lake_with_price_inputs(raw)
-    sales.stream_into_silver(lake, _sales_feed(raw), with_gold=False).awaitTermination()
+    _stream_recorded_sales(lake, raw)
     return lake.read(SILVER_SALES)
 
 
@@ -34,7 +40,7 @@ def stream_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawData(spark, data_dir)
     lake = lake_with_history(raw)
     gold.refresh_sales_daily(lake)
-    sales.stream_into_silver(lake, _sales_feed(raw)).awaitTermination()
+    _stream_recorded_sales(lake, raw)
     return gold.read_sales_daily(lake)
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.plans.compaction import compact_tables
+from tillhouse.plans.compaction import compact
+from tillhouse.session import scratch_space
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.sources.schemas import in_both_spellings, with_snake_case_names
+from tillhouse.sources.landing import LANDED_AT, Landing
+from tillhouse.sources.schemas import SALES, in_both_spellings, with_snake_case_names
 from tillhouse.sources.tables import Table, TableSpec, no_rows
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -20,6 +24,18 @@ _BATCH_BYTES_PER_CORE = 128 * 2**20
 BATCHES_PER_COMPACTION = 60
 
 
+class ForeignProgress(RuntimeError):
+    """A stream's checkpoint and its table do not belong together; rows could be lost or doubled."""
+
+
+def _reader(spark: SparkSession, schema: StructType, n_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(in_both_spellings(schema)).option("maxFileAge", "36500d")
+    if n_files:
+        return reader.option("maxFilesPerTrigger", n_files)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+
+
 def read_feed(
     spark: SparkSession,
     path: str,
@@ -32,68 +48,75 @@ def read_feed(
     Only files whose name fits the `pattern` are read. A backlog is worked off in batches of one
     input split per core, or of `files_per_batch`.
     """
-    reader = spark.readStream.schema(in_both_spellings(schema)).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    reader = _reader(spark, schema, files_per_batch)
     parent, _, name = literal_path(Folder(spark, str(path)).uri).rpartition("/")
     # Spark streams a single file only if it is given as a pattern.
     rows = reader.parquet(f"{parent}/{{{name}}}" + ("" if pattern == "*" else f"/{pattern}"))
     return with_snake_case_names(rows).select(*schema.names)
 
 
+def read_landed(landing: Landing, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the sales that arrive in the landing folder, each with the path it was `LANDED_AT`."""
+    reader = _reader(landing.spark, SALES, files_per_batch).option("recursiveFileLookup", True)
+    rows = reader.parquet(f"{literal_path(landing.folder.uri)}/{{{landing.pattern}}}")
+    return with_snake_case_names(rows.withColumn(LANDED_AT, F.col("_metadata.file_path")))
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows of one micro-batch. After a stop, Spark delivers the last batch once more."""
 
     rows: DataFrame
-    stream: str
+    checkpoint_id: str
     number: int
 
     @property
-    def note(self) -> dict[str, int]:
-        """What to publish along with this batch's rows, so that a replay is recognised."""
-        return {f"stream:{self.stream}": self.number}
+    def note(self) -> dict[str, list]:
+        """What to store along with this batch's rows, so that a replay is recognised."""
+        return {"last_batch": [self.checkpoint_id, self.number]}
 
     def is_new_to(self, table: Table) -> bool:
-        """False if the table was already published with this batch's note or a later one."""
-        return table.notes.get(f"stream:{self.stream}", -1) < self.number
+        """False if the table has this batch, and an error unless it has the one before."""
+        checkpoint_id, last = table.notes.get("last_batch", [self.checkpoint_id, -1])
+        if checkpoint_id != self.checkpoint_id or last not in (self.number - 1, self.number):
+            raise ForeignProgress(
+                f"{table.spec.name} was not written with this checkpoint. Restore the one that it"
+                " was, or move the table's folder away to build it anew."
+            )
+        return last < self.number
 
 
 def start_stream(
     lake: Lakehouse,
-    name: str,
+    sink: TableSpec,
     stream: DataFrame,
     handle: Callable[[Batch], object],
     every: str | None = None,
-    output_mode: str = "append",
     cache: bool = False,
     appends_to: Sequence[TableSpec] = (),
+    name: str = "stream",
 ) -> StreamingQuery:
     """Call `handle` for each batch: `every` so often, or until the present files are done.
 
-    A `cache` pays for a job that reads its batch more than two or three times. The stream is the
-    only writer of the tables that it `appends_to`, so it also merges their small files.
+    The checkpoint `name` lies in the folder of the `sink`, so a table that is replaced takes it
+    along and the stream starts over. A `cache` pays for a job that reads its batch more than two
+    or three times. The stream also merges the small files of the tables that it `appends_to`.
     """
+    progress = lake.open(sink).home.subfolder(f"_progress/{name}")
 
     def deliver(rows: DataFrame, number: int) -> None:
         # A stream's own session may have adaptive execution off, and with it the handling of
         # skewed joins. A union takes the session of its first side.
         rows = no_rows(lake.spark, rows.schema).unionByName(rows)
+        checkpoint_id = json.loads(progress.read_text("metadata"))["id"]
         try:
-            handle(Batch(rows.persist() if cache else rows, name, number))
+            with scratch_space(lake.spark):
+                handle(Batch(rows.persist() if cache else rows, checkpoint_id, number))
         finally:
             rows.unpersist()
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            compact_tables(lake, appends_to)
+        for spec in appends_to if (number + 1) % BATCHES_PER_COMPACTION == 0 else ():
+            compact(lake, spec)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(deliver)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{lake.root}/stream_progress/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", progress.uri)
+    return writer.trigger(**trigger).start()

@@ -8,21 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.pricing import by_price_tier
 from tillhouse.plans.cleaning import timed_sales
-from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.incremental import price_new_sales
 from tillhouse.plans.notices import load_announced_files
 from tillhouse.session import default_settings
-from tillhouse.sources.lakehouse import LOADED_FILES, SILVER_SALES, Lakehouse
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.lakehouse import LOADED_FILES, SALES_QUARANTINE, SILVER_SALES, Lakehouse
+from tillhouse.sources.landing import LANDED_AT, Landing
 from tillhouse.sources.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import TableSpec
-from tillhouse.streaming.runner import Batch, start_stream
+from tillhouse.streaming.runner import Batch, read_landed, start_stream
 
 DISTINCT_SALES = TableSpec("distinct_live_sales")
 CATEGORY_WINDOWS = TableSpec(
     "category_windows", "window_day", lambda: F.col("window_start").cast("date")
 )
 
+LOAD_TABLES = (SILVER_SALES, SALES_QUARANTINE, LOADED_FILES)
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,21 +34,26 @@ _STATE_ON_DISK = {
 
 
 def stream_into_silver(
-    lake: Lakehouse, sales: DataFrame, every: str | None = None, with_gold: bool = True
+    lake: Lakehouse,
+    landing: Landing,
+    every: str | None = None,
+    new_columns: bool = True,
+    files_per_batch: int | None = None,
+    name: str = "landed_files",
 ) -> StreamingQuery:
-    """Clean, price and append arriving sales to silver, and refresh daily gold after each batch.
+    """Load the sales files as they land, and refresh daily gold after each batch.
 
-    Every batch is priced from the silver products and stock as they are stored at that moment.
+    The record of loaded files decides what is new, and the checkpoint `name` only saves work. So
+    no file is doubled or skipped after named loads, a lost checkpoint or a new history. Each file
+    is loaded with its own columns, and priced from the silver tables of that moment.
     """
 
     def load(batch: Batch) -> None:
-        silver = lake.open(SILVER_SALES)
-        if batch.is_new_to(silver):
-            silver.append(price_new_sales(lake, batch.rows), batch.note)
-        if with_gold:
-            refresh_sales_daily(lake)
+        files = batch.rows.distinct().select(landing.file_name().alias("file_name"))
+        load_announced_files(lake, landing, files, new_columns=new_columns)
 
-    return start_stream(lake, "silver_sales", sales, load, every, appends_to=[SILVER_SALES])
+    origins = read_landed(landing, files_per_batch).select(LANDED_AT)
+    return start_stream(lake, SILVER_SALES, origins, load, every, appends_to=LOAD_TABLES, name=name)
 
 
 def stream_announced_files(
@@ -58,8 +64,9 @@ def stream_announced_files(
     def load(batch: Batch) -> None:
         load_announced_files(lake, landing, batch.rows)
 
-    tables = [SILVER_SALES, LOADED_FILES]
-    return start_stream(lake, "announced_files", notices, load, every, appends_to=tables)
+    return start_stream(
+        lake, SILVER_SALES, notices, load, every, appends_to=LOAD_TABLES, name="announced_files"
+    )
 
 
 def stream_distinct_sales(
@@ -67,9 +74,9 @@ def stream_distinct_sales(
 ) -> StreamingQuery:
     """Append each sale when it is first seen, and drop its repeats however late they come.
 
-    This is an aggregate, because `dropDuplicates` would send every copy of a sale to the one task
-    that holds its state. The state has every sale seen, which no heap would hold. So it is kept
-    in RocksDB, unless the session names another state store.
+    Repeats are first dropped per input partition, so that the copies of one sale never all meet in
+    the task that holds its state. The state has every sale seen, which no heap would hold. So it
+    is kept in RocksDB, unless the session names another state store.
     """
 
     def append(batch: Batch) -> None:
@@ -80,17 +87,11 @@ def stream_distinct_sales(
             # The state of a replayed batch is committed only once all its rows are computed.
             batch.rows.count()
 
-    # In a stream the current time is the start of the batch, and a replay gets the same one.
-    first_seen = (
-        sales.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SALE_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("only_in_this_batch"))
-        .where("only_in_this_batch")
-        .select(*SALE_COLUMNS)
-    )
+    salted = sales.select(*SALE_COLUMNS, F.spark_partition_id().alias("salt"))
+    first_seen = salted.dropDuplicates().drop("salt").dropDuplicates()
     with default_settings(sales.sparkSession, _STATE_ON_DISK):
         return start_stream(
-            lake, "distinct_sales", first_seen, append, every, "update", appends_to=[DISTINCT_SALES]
+            lake, DISTINCT_SALES, first_seen, append, every, appends_to=[DISTINCT_SALES]
         )
 
 
@@ -136,4 +137,4 @@ def stream_window_totals(
         sums = totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
         table.replace_partitions(sums, days, batch.note)
 
-    return start_stream(lake, "category_windows", timed_sales(sales), add, every)
+    return start_stream(lake, CATEGORY_WINDOWS, timed_sales(sales), add, every)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import DAY
 from tillhouse.functions.pricing import dynamic_price, risk_status
@@ -12,12 +13,18 @@ from tillhouse.operators.latest import latest_per
 from tillhouse.plans.cleaning import latest_snapshots, snapshots, timed_sales
 from tillhouse.plans.enrichment import with_stock
 from tillhouse.plans.incremental import stock_for
+from tillhouse.session import materialize
 from tillhouse.sources.lakehouse import SILVER_INVENTORY, SILVER_PRODUCTS, Lakehouse
 from tillhouse.sources.schemas import COUNT_ORDER, INVENTORY_UPDATES, STOCK_LEVELS
-from tillhouse.sources.tables import TableSpec
+from tillhouse.sources.tables import Table, TableSpec, no_rows
 from tillhouse.streaming.runner import Batch, start_stream
 
-CURRENT_STOCK = TableSpec("current_stock")
+STOCK_BUCKETS = 32
+
+CURRENT_STOCK = TableSpec(
+    "current_stock", "bucket", lambda: F.pmod(F.hash("product_id"), F.lit(STOCK_BUCKETS))
+)
+UNITS_BY_DAY = TableSpec("live_units_by_day", DAY)
 UNITS_BY_SECOND = TableSpec("live_units_by_second", DAY)
 DEPLETION_ALERTS = TableSpec("depletion_alerts", DAY)
 
@@ -26,6 +33,13 @@ DEPLETION_ALERTS = TableSpec("depletion_alerts", DAY)
 _COUNT_PRECEDENCE = ["snapshot_date", *COUNT_ORDER]
 _COUNT_COLUMNS = ["product_id", "snapshot_date", *STOCK_LEVELS, *COUNT_ORDER]
 
+_PRODUCT_DAY = ["product_id", DAY]
+_MOMENT = ["depleted_at", "units_at_depletion"]
+_DAY_TOTALS = (
+    f"product_id long, {DAY} date, opening_stock long, depleted_at timestamp_ntz,"
+    " units_at_depletion long, units_sold long, last_sale_at timestamp_ntz"
+)
+
 
 def _with_risk_and_price(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     prices = lake.read(SILVER_PRODUCTS).select("product_id", "base_price")
@@ -41,7 +55,8 @@ def stream_current_stock(
 ) -> StreamingQuery:
     """Keep each product's current stock, risk and price, starting from the silver inventory.
 
-    A batch competes with the stored counts of its products, so replaying it changes nothing.
+    A batch competes with the stored counts of its products, so replaying it changes nothing. It
+    rewrites only the buckets of those products.
     """
     table = lake.open(CURRENT_STOCK)
     if not table.exists:
@@ -52,55 +67,101 @@ def stream_current_stock(
     def upsert(batch: Batch) -> None:
         current = lake.open(CURRENT_STOCK)
         counted = batch.rows.select("product_id").distinct()
-        stored = current.read().join(counted, "product_id", "left_semi").select(*_COUNT_COLUMNS)
+        nearby = current.read(current.partitions_of(counted))
+        stored = nearby.join(counted, "product_id", "left_semi").select(*_COUNT_COLUMNS)
         winners = latest_per(stored.unionByName(batch.rows), ["product_id"], _COUNT_PRECEDENCE)
         current.upsert(_with_risk_and_price(lake, winners), counted)
 
     dated = snapshots(counts).select(*_COUNT_COLUMNS)
-    return start_stream(lake, "current_stock", dated, upsert, every)
+    return start_stream(lake, CURRENT_STOCK, dated, upsert, every)
 
 
 def _depletions(units_by_second: DataFrame) -> DataFrame:
     # The frame of an ordered window takes in all rows of the same second.
-    so_far = F.sum("units").over(Window.partitionBy("product_id", DAY).orderBy("sale_time"))
+    so_far = F.sum("units").over(Window.partitionBy(*_PRODUCT_DAY).orderBy("sale_time"))
     used_up = F.col("so_far") >= F.col("opening_stock")
-    return (
-        units_by_second.withColumn("so_far", so_far)
-        .where(used_up)
-        .groupBy("product_id", DAY, "opening_stock")
-        .agg(
-            F.min("sale_time").alias("depleted_at"),
-            F.min("so_far").alias("units_at_depletion"),
-            F.max("so_far").alias("units_sold"),
-        )
+    moment = F.min(F.struct("sale_time", "so_far")).alias("moment")
+    running = units_by_second.withColumn("so_far", so_far)
+    return running.where(used_up).groupBy(*_PRODUCT_DAY).agg(moment)
+
+
+def _advance(before: DataFrame, sold: DataFrame) -> DataFrame:
+    """The new totals of the products and days `sold`, and whether their moment `may_move`."""
+    added = sold.groupBy(*_PRODUCT_DAY).agg(
+        F.max("opening_stock").alias("stock"),
+        F.sum("units").alias("units"),
+        F.min("sale_time").alias("first"),
+        F.max("sale_time").alias("last"),
+    )
+    total = F.zeroifnull("units_sold") + F.col("units")
+    recounted = F.col("stock") != F.col("opening_stock")
+    settled = ((F.col("first") > F.col("depleted_at")) & ~recounted).eqNullSafe(True)
+    # Unless a sale is late or the stock was recounted, all earlier sales can count as one.
+    needs_seconds = ((F.col("first") < F.col("last_sale_at")) | recounted).eqNullSafe(True)
+    earlier = F.struct(F.col("last_sale_at").alias("sale_time"), F.col("units_sold").alias("units"))
+    return added.join(before, _PRODUCT_DAY, "left").select(
+        *_PRODUCT_DAY,
+        F.col("stock").alias("opening_stock"),
+        *(F.when(settled, F.col(name)).alias(name) for name in _MOMENT),
+        total.alias("units_sold"),
+        F.greatest("last", "last_sale_at").alias("last_sale_at"),
+        ((total >= F.col("stock")) & ~settled).alias("may_move"),
+        needs_seconds.alias("needs_seconds"),
+        earlier.alias("earlier"),
     )
 
 
+def _with_moments(advanced: DataFrame, sold: DataFrame, seconds: Table) -> DataFrame:
+    """The totals with the moment of depletion, found anew where it may have moved."""
+    moving, second = advanced.where("may_move"), [*_PRODUCT_DAY, "sale_time", "units"]
+    summed_up = moving.where(~F.col("needs_seconds")).select(*_PRODUCT_DAY, "earlier.*")
+    timeline = sold.select(*second).unionByName(summed_up.dropna())
+    if seconds.exists:
+        late = moving.where("needs_seconds")
+        stored = seconds.read(seconds.partitions_of(late)).join(late, _PRODUCT_DAY, "semi")
+        timeline = timeline.unionByName(stored.select(*second))
+    found = _depletions(timeline.join(moving.select(*_PRODUCT_DAY, "opening_stock"), _PRODUCT_DAY))
+    moment = {
+        "depleted_at": F.coalesce("moment.sale_time", "depleted_at"),
+        "units_at_depletion": F.coalesce("moment.so_far", "units_at_depletion"),
+    }
+    return advanced.join(found, _PRODUCT_DAY, "left").withColumns(moment)
+
+
 def stream_depletion_alerts(
     lake: Lakehouse, sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Store an alert as soon as a day's sales reach a product's opening stock, and revise it.
 
-    A late sale can move that moment earlier, so the units are kept per second. That is at most
-    86,400 rows per product and day, however many sales there are.
+    A batch adds to a running total per product and day. The units are also kept per second, but
+    those are read only where a late sale may move the moment of depletion.
     """
-
-    def revise(batch: Batch) -> None:
-        sold = batch.rows.groupBy("product_id", DAY, "sale_time").agg(
-            F.sum("quantity").alias("units")
-        )
-        seconds = lake.open(UNITS_BY_SECOND)
-        if batch.is_new_to(seconds):
-            stocked = with_stock(sold, stock_for(lake, batch.rows)).where(F.col("stock_level") > 0)
-            opening = F.col("stock_level").alias("opening_stock")
-            seconds.append(stocked.select(*sold.columns, opening), batch.note)
-        touched = batch.rows.select("product_id", DAY).distinct()
-        so_far = seconds.read(seconds.partitions_of(touched)).join(touched, touched.columns, "semi")
-        lake.open(DEPLETION_ALERTS).upsert(_depletions(so_far), touched)
+    schema = StructType.fromDDL(_DAY_TOTALS)
+
+    def revise(draft: Lakehouse, batch: Batch) -> None:
+        units = batch.rows.groupBy(*_PRODUCT_DAY, "sale_time").agg(F.sum("quantity").alias("units"))
+        stocked = with_stock(units, stock_for(lake, batch.rows)).where(F.col("stock_level") > 0)
+        new_seconds = stocked.select(*units.columns, F.col("stock_level").alias("opening_stock"))
+        sold = draft.open(UNITS_BY_SECOND).append(new_seconds).staged_rows()
+
+        totals = draft.open(UNITS_BY_DAY)
+        days = totals.partitions_of(sold)
+        before = totals.read(days) if totals.exists else no_rows(lake.spark, schema)
+        advanced = materialize(_advance(before, sold))
+        changed = _with_moments(advanced, sold, lake.open(UNITS_BY_SECOND)).to(schema)
+        after = before.join(advanced, _PRODUCT_DAY, "anti").unionByName(changed)
+        stored = totals.replace_partitions(after, days, batch.note).staged_rows()
+        alerts = stored.where(F.col("depleted_at").isNotNull()).drop("last_sale_at")
+        draft.open(DEPLETION_ALERTS).replace_partitions(alerts, days)
+
+    def handle(batch: Batch) -> None:
+        if batch.is_new_to(lake.open(UNITS_BY_DAY)):
+            with lake.together() as draft:
+                revise(draft, batch)
 
     outgoing = timed_sales(sales.where(F.col("quantity") > 0)).select(
-        "product_id", DAY, "sale_time", "quantity"
+        *_PRODUCT_DAY, "sale_time", "quantity"
     )
     return start_stream(
-        lake, "depletion_alerts", outgoing, revise, every, cache=True, appends_to=[UNITS_BY_SECOND]
+        lake, DEPLETION_ALERTS, outgoing, handle, every, appends_to=[UNITS_BY_SECOND]
     )
