@@ -53,7 +53,7 @@ def test_transitions_carry_a_tag_to_a_token_that_says_nothing_itself():
 
 
 def test_document_labels_mark_the_insults_but_not_a_much_copied_text():
-    texts = [*map(insulting, [0] * 80 + [*range(1, 40)]), *(prose(n, 60) for n in range(40, 140))]
+    texts = [*map(insulting, [0] * 80 + [*range(40)]), *(prose(n, 60) for n in range(40, 140))]
     spans = mark_toxic_words(texts, [1] * 120 + [0] * 100)
     marked = [[text[start:end] for start, end in found] for text, found in zip(texts, spans)]
     assert marked == [[word for word in text.split() if word in INSULTS] for text in texts]
