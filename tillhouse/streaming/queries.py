@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import gold, silver
+from tillhouse.plans import gold, incremental, silver
 from tillhouse.plans.scratch import lake_with_history, lake_with_price_inputs
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import INVENTORY_UPDATES, SALES
+from tillhouse.sources.tables import no_rows
 from tillhouse.streaming import best_sellers, live_pricing, sales, stock
 from tillhouse.streaming.runner import read_feed
 
@@ -32,6 +33,8 @@ def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawData(spark, data_dir)
     lake = lake_with_price_inputs(raw)
     _stream_recorded_sales(lake, raw)
+    if not lake.open(SILVER_SALES).exists:
+        incremental.append_sales(lake, no_rows(spark, SALES))
     return lake.read(SILVER_SALES)
 
 
