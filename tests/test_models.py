@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from tests.compare import ask, assert_same_rows, expected_rows
 from tests.shop import frame
 from tillhouse import RawData
-from tillhouse.functions.dates import sale_day, stock_day
+from tillhouse.functions.dates import DAY, sale_day, stock_day
+from tillhouse.functions.pricing import price_factor
 from tillhouse.models import queries
 from tillhouse.models.customers import cluster_customers, predict_repeat_purchases
 from tillhouse.models.demand import forecast_last_week
 from tillhouse.models.price_factors import optimize_price_factors
+from tillhouse.models.price_response import demand_curves
 from tillhouse.models.recommendations import recommend_products
 from tillhouse.models.stockouts import predict_stockouts
+from tillhouse.plans.product_days import counted_days_with_demand
+from tillhouse.session import materialize
 from tillhouse.sources import schemas
 
 DAYS_AGO = "(SELECT last_day FROM period) - sales_date_only"
@@ -234,6 +238,8 @@ def test_price_factors_are_the_best_ones_for_a_planted_response(spark):
     *observed, never_counted = sorted(chosen.collect())
     factors = [(row.surcharge_pct, row.markdown_pct) for row in (*observed, never_counted)]
     assert factors == [(30, 0), (0, 20), (30, 0), (20, 10)]
+    assert all(row.at_limit and row.is_extrapolated for row in observed)
+    assert not never_counted.at_limit and not never_counted.is_extrapolated
 
     for row in observed:
         counts, response = planted[row.product_id]
@@ -250,6 +256,23 @@ def test_price_factors_are_the_best_ones_for_a_planted_response(spark):
         assert row.present_revenue == pytest.approx(revenues[20, 10], rel=1e-3)
 
 
+def test_demand_curves_foresee_held_out_days_better_than_a_flat_rate(spark, large_sample_dir):
+    raw = RawData(spark, large_sample_dir)
+    days = materialize(counted_days_with_demand(raw.sales, raw.inventory))
+    held_out = F.unix_date(DAY) % 4 == 0
+    curves = demand_curves(days.where(~held_out), raw.products)
+    response = 1 + F.col("sensitivity") * (price_factor() - F.col("mean_factor"))
+    tiers = (
+        days.where(held_out & (F.col("stock_level") > 0) & F.col("reorder_level").isNotNull())
+        .join(curves, "product_id")
+        .groupBy(price_factor())
+        .agg(F.sum("demand"), F.sum("rate"), F.sum(F.col("rate") * response))
+    )
+    # Shares of the three tiers, since the held-out days may be busier or quieter on the whole.
+    _, actual, flat, curved = (np.divide(units, sum(units)) for units in zip(*tiers.collect()))
+    assert np.abs(curved - actual).sum() <= 0.5 * np.abs(flat - actual).sum()
+
+
 def test_every_priced_product_gets_factors_no_worse_than_the_present_ones(spark, data_dir):
     rows = queries.price_factor_optimization(spark, data_dir).collect()
     assert_same_rows([row[:1] for row in rows], ask(data_dir, "SELECT product_id FROM priced"))

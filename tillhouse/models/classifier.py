@@ -11,33 +11,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
 
-# Examples whose features agree to this step count as alike. It suits flags and logarithms.
-_FEATURE_STEP = 0.1
-
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: str) -> Column:
-    """Fit the chance of a boolean outcome, and return the model as a column expression.
+    """Fit the chance of a boolean outcome on all examples; returns it as a column expression.
 
-    The examples are read once and counted by kind, and the fit iterates over those counts.
     Features must not be null. If the examples do not show both outcomes, the model is their
     smoothed frequency.
     """
-    steps = {f"x{n}": F.rint(value / _FEATURE_STEP) for n, value in enumerate(features)}
-    kinds = materialize(
-        examples.groupBy(*((step * _FEATURE_STEP).alias(name) for name, step in steps.items())).agg(
-            F.count("*").alias("n_examples"), F.count_if(outcome).alias("n_true")
-        )
-    )
-    n_examples, n_true = kinds.agg(F.sum("n_examples"), F.sum("n_true")).fillna(0).first()
+    values = F.array(*features).cast("array<double>").alias("features")
+    stored = materialize(examples.select(values, F.col(outcome).cast("double").alias("label")))
+    n_examples, n_true = stored.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_true in (0, n_examples):
         return F.lit((n_true + 1) / (n_examples + 2))
-    training = kinds.select(
-        array_to_vector(F.array(*steps)).alias("features"),
-        (F.col("n_true") / F.col("n_examples")).alias("label"),
-        "n_examples",
-    )
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="n_examples", regParam=1e-4, tol=1e-2
-    ).fit(training)
+    training = stored.withColumn("features", array_to_vector("features"))
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

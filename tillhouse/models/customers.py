@@ -28,9 +28,7 @@ def cluster_customers(behaviour: DataFrame, n_clusters: int = 5, seed: int = 0)
     point = [(axis - mean) / sd if sd else F.lit(0.0) for axis, (mean, sd) in zip(axes, scales)]
     points = rows.withColumn("features", array_to_vector(F.array(*point)))
     # The default solver can fail if there are fewer distinct points than clusters.
-    kmeans = KMeans(
-        k=n_clusters, seed=seed, maxIter=100, tol=1e-2, solver="row", predictionCol="cluster_id"
-    )
+    kmeans = KMeans(k=n_clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id")
     return kmeans.fit(points).transform(points).drop("features")
 
 

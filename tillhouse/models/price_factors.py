@@ -114,6 +114,10 @@ def optimize_price_factors(
     markdown where they respond and the stock lasts. The choices stay near the observed prices,
     because demand is not known beyond them. Without evidence a product keeps the present rule.
 
+    `at_limit` marks a product whose best choice is the highest surcharge or markdown on offer, so
+    that a wider search might have gone further. `is_extrapolated` marks one whose choice lies
+    beyond the present rule, at a price that the shop has never tried.
+
     `sensitivity` is the relative change in demand per relative change in price, learned from
     `n_days` on offer. The two revenues are expected over the recorded cycles, before discounts.
     """
@@ -132,6 +136,11 @@ def optimize_price_factors(
         .join(catalog.where(F.col("sensitivity").isNotNull()), "product_id")
     )
     choices = sorted({*product(surcharges_pct, markdowns_pct), tuple(PRESENT_RULE.values())})
+    surcharge, markdown = F.col("best.surcharge_pct"), F.col("best.markdown_pct")
+    top_surcharge, top_markdown = map(max, zip(*choices))
+    tried_surcharge, tried_markdown = PRESENT_RULE.values()
+    at_limit = (surcharge == top_surcharge) | (markdown == top_markdown)
+    is_extrapolated = (surcharge > tried_surcharge) | (markdown > tried_markdown)
     return catalog.join(_best_choices(cycles, choices), "product_id", "left").select(
         "product_id",
         "category",
@@ -141,4 +150,6 @@ def optimize_price_factors(
         *(F.coalesce(f"best.{name}", F.lit(pct)).alias(name) for name, pct in PRESENT_RULE.items()),
         "present_revenue",
         F.col("best.revenue").alias("optimized_revenue"),
+        at_limit.eqNullSafe(True).alias("at_limit"),
+        is_extrapolated.eqNullSafe(True).alias("is_extrapolated"),
     )
