@@ -1,7 +1,7 @@
 """How long scarce stock waits for a delivery, and the reorder level that would bridge the wait.
 
-The shop keeps no purchase orders. So a wait is read from the counts: it begins with the first
-count below the reorder level and ends with the next one that is not.
+A wait is read from the counts, so it includes the time until someone orders: it begins with the
+first count below the reorder level and ends with the next one that is not.
 """
 
 from __future__ import annotations
@@ -62,8 +62,10 @@ def review_reorder_levels(inventory: DataFrame, service_level: float = 0.95) ->
     """The reorder level at which a product would outlast `service_level` of its waits.
 
     That is the usual draw over the usual wait, plus a safety stock for the spread of the draw.
-    Products that have not yet ended a wait, or have fewer than two ordinary days, are left out.
+    Every counted product has a row. What needs an ended wait, or two ordinary days, is null
+    without them.
     """
+    counted = snapshots(inventory).select("product_id").distinct()
     safety_factor = NormalDist().inv_cdf(service_level)
     usual_need = F.col("daily_draw") * F.col("lead_days")
     return (
@@ -75,7 +77,7 @@ def review_reorder_levels(inventory: DataFrame, service_level: float = 0.95) ->
             F.avg("drawn").alias("daily_draw"),
             F.stddev_samp("drawn").alias("draw_deviation"),
         )
-        .dropna()
+        .join(counted, "product_id", "right")
         .withColumn("safety_stock", safety_factor * F.col("draw_deviation") * F.sqrt("lead_days"))
         .withColumn("needed_level", usual_need + F.col("safety_stock"))
     )

@@ -17,12 +17,13 @@ SELECT
     -- The 95th percentile of the standard normal distribution.
     1.6448536269514722 * draw_deviation * sqrt(lead_days) AS safety_stock,
     daily_draw * lead_days + safety_stock AS needed_level
-FROM (
+FROM (SELECT DISTINCT product_id FROM snapshots)
+LEFT JOIN (
     SELECT product_id, arg_max(reorder_level, snapshot_date) AS reorder_level
     FROM complete GROUP BY ALL
-)
-JOIN (SELECT product_id, avg(waited) AS lead_days FROM waits GROUP BY ALL) USING (product_id)
-JOIN (
+) USING (product_id)
+LEFT JOIN (SELECT product_id, avg(waited) AS lead_days FROM waits GROUP BY ALL) USING (product_id)
+LEFT JOIN (
     SELECT product_id, avg(drawn) AS daily_draw, stddev_samp(drawn) AS draw_deviation
-    FROM draws GROUP BY ALL HAVING count(*) > 1
+    FROM draws GROUP BY ALL
 ) USING (product_id)

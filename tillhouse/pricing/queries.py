@@ -50,7 +50,7 @@ def last_known_stock_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return's refund price beside the price at which the customer last bought the product."""
-    return returns.refund_gaps(open_shop(spark, data_dir).priced_sales)
+    return returns.refund_gaps(open_shop(spark, data_dir).all_priced_sales)
 
 
 def catalog_asof_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DAY
-from tillhouse.operators.asof import join_as_of_day
+from tillhouse.functions.dates import DAY, sale_time
+from tillhouse.operators.asof import join_as_of_second
 from tillhouse.plans.priced_sales import PricedSales
 from tillhouse.session import materialize
 
 _BUYER_AND_PRODUCT = ["customer_id", "product_id"]
 
 
+def _moment(untimed_second: int) -> Column:
+    untimed = F.col(DAY).cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(untimed_second))
+    return F.coalesce(sale_time(), untimed)
+
+
 def refund_gaps(sales: PricedSales) -> DataFrame:
-    """Each dated return beside the customer's last purchase of the product up to that day.
+    """Each dated return beside the customer's last purchase of the product up to that moment.
 
-    A return is a sale with a negative quantity. `refunded_too_much` is what the change of the
-    unit price in between costs the shop, before discounts. It is null without such a purchase.
+    A return is a sale with a negative quantity. Without a time, a purchase counts at the start of
+    its day and a return at the end. `refunded_too_much` is what the change of the unit price in
+    between costs the shop, before discounts. It is null without such a purchase.
     """
     quantity, price = F.col("quantity"), F.col("dynamic_unit_price")
+    shown = ["sales_id", *_BUYER_AND_PRODUCT, DAY, "quantity"]
     returns = materialize(
         sales.where(quantity < 0)
         .rows()
         .where(F.col(DAY).isNotNull())
-        .select("sales_id", *_BUYER_AND_PRODUCT, DAY, quantity, price.alias("refund_price"))
+        .select(*shown, price.alias("refund_price"), _moment(86_399).alias("returned_at"))
     )
     returners = materialize(returns.select(*_BUYER_AND_PRODUCT).distinct())
-    purchases = (
+    purchases = materialize(
         sales.where(quantity > 0)
         .rows()
         .where(F.col(DAY).isNotNull())
         .join(returners, _BUYER_AND_PRODUCT, "left_semi")
-        .groupBy(*_BUYER_AND_PRODUCT, F.col(DAY).alias("purchase_date"))
-        .agg(F.max(price).alias("purchase_price"))
+        .select(*_BUYER_AND_PRODUCT, _moment(0).alias("bought_at"), price.alias("purchase_price"))
     )
+    order = ["bought_at", "purchase_price"]
     gap = -quantity * (F.col("refund_price") - F.col("purchase_price"))
-    return join_as_of_day(returns, purchases, _BUYER_AND_PRODUCT, DAY, "purchase_date").select(
-        *returns.columns, "purchase_date", "purchase_price", gap.alias("refunded_too_much")
+    return join_as_of_second(returns, purchases, _BUYER_AND_PRODUCT, "returned_at", order).select(
+        *shown,
+        "refund_price",
+        F.to_date("bought_at").alias("purchase_date"),
+        "purchase_price",
+        gap.alias("refunded_too_much"),
     )

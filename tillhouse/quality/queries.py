@@ -76,7 +76,7 @@ def late_sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_sale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odd quantities and discounts that pass the cleaning, and what they add to each day."""
-    return plausibility.implausible_sales(RawShop(spark, data_dir).priced_sales)
+    return plausibility.implausible_sales(RawShop(spark, data_dir).all_priced_sales)
 
 
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

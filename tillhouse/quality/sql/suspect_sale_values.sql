@@ -11,6 +11,6 @@ SELECT
     count(*) AS n_sales,
     sum(quantity)::BIGINT AS units,
     sum(total_sale_amount) AS revenue
-FROM silver
+FROM loaded
 WHERE fault IS NOT NULL
 GROUP BY ALL

@@ -28,6 +28,7 @@ _ONLY_ON_RAW_DATA = {
     "base_price_history",
     "catalog_asof_pricing",
     "channel_sales_daily",
+    "checkout_hours",
     "gold_margin_daily",
     "sales_wide_mart",
     "stock_aging",

@@ -56,8 +56,8 @@ def channel_sales_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkout_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checkouts per weekday and hour, to size the live load and to find its quiet hours."""
-    return traffic.checkouts_by_hour(open_shop(spark, data_dir).sales)
+    """Historical and live checkouts per weekday and hour, to size the load and find quiet hours."""
+    return traffic.checkouts_by_hour(RawData(spark, data_dir).all_sales)
 
 
 def top_products_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

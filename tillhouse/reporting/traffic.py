@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import DAY
 from tillhouse.plans.cleaning import timed_sales
 from tillhouse.plans.priced_sales import PricedSales
+from tillhouse.quality.rejects import sale_source
 
 
 def sales_by_channel(sales: PricedSales) -> DataFrame:
@@ -26,22 +27,32 @@ def sales_by_channel(sales: PricedSales) -> DataFrame:
     )
 
 
-def checkouts_by_hour(sales: DataFrame) -> DataFrame:
-    """Per weekday (0 is Monday) and hour: checkouts, their lines, and the most in one minute."""
-    return (
-        timed_sales(sales.where(F.col("customer_id").isNotNull()))
-        .groupBy("customer_id", "sale_time")
+def checkouts_by_hour(all_sales: DataFrame) -> DataFrame:
+    """Per source, weekday (0 is Monday) and hour: checkouts, their lines, and the most in a minute.
+
+    A checkout is one known customer at one exact time. `all_sales` has a `file_name`, which is
+    null for the history. A source with any checkout has all 168 hours, the quiet ones as 0.
+    """
+    hour_of_week = (F.weekday("sale_time") * 24 + F.hour("sale_time")).alias("slot")
+    busy = (
+        timed_sales(all_sales.where(F.col("customer_id").isNotNull()))
+        .groupBy(sale_source().alias("source"), "customer_id", "sale_time")
         .count()
-        .groupBy(
-            F.col("sale_time").cast("date").alias(DAY),
-            F.hour("sale_time").alias("hour"),
-            F.minute("sale_time"),
-        )
+        .groupBy("source", hour_of_week, F.to_date("sale_time"), F.minute("sale_time"))
         .agg(F.count("*").alias("n_checkouts"), F.sum("count").alias("n_lines"))
-        .groupBy(F.weekday(DAY).alias("weekday"), "hour")
+        .groupBy("source", "slot")
         .agg(
             F.sum("n_checkouts").alias("n_checkouts"),
             F.sum("n_lines").alias("n_lines"),
             F.max("n_checkouts").alias("peak_per_minute"),
         )
     )
+    figures, slot = busy.columns[2:], F.col("slot")
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot, F.struct(*figures)))).alias("week")
+    weeks = busy.groupBy("source").agg(by_slot)
+    return weeks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(167)))).select(
+        "source",
+        (slot / 24).cast("int").alias("weekday"),
+        (slot % 24).alias("hour"),
+        *(F.zeroifnull(F.col("week")[slot][name]).alias(name) for name in figures),
+    )
