@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from tests.compare import plan_of
 from tillhouse.functions.dates import DAY
+from tillhouse.inventory.replenishment import recent_demand
 from tillhouse.operators.joins import splittable
 from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.enrichment import enrich
+from tillhouse.plans.shop import StoredShop
 from tillhouse.plans.silver import publish_sales
-from tillhouse.pricing.point_in_time import price_from_catalog_in_force, price_from_last_known_stock
+from tillhouse.pricing.point_in_time import (
+    price_from_catalog_in_force,
+    price_from_last_known_stock,
+    price_periods,
+)
 from tillhouse.registry import all_queries
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
+from tillhouse.sources.raw import RawData
 
 N_SALES = 60_000
 
@@ -99,6 +106,24 @@ def test_one_stored_day_is_read_without_the_others(loaded):
     assert re.search(rf"PartitionFilters: \[[^]]*{DAY}", plan_of(one_day))
 
 
+def test_a_reorder_list_reads_only_the_stored_days_that_it_needs(session, loaded):
+    shop = StoredShop(Lakehouse(session, loaded.root))
+    assert re.search(r"PartitionFilters: \[[^]]*datediff", plan_of(recent_demand(shop.sales)))
+
+
+def test_repeated_changes_are_reduced_before_the_first_shuffle(session, odd_dir):
+    raw = RawData(session, odd_dir)
+    lines = plan_of(price_periods(raw.products, raw.product_updates)).splitlines()
+    first_scan = next(number for number, line in enumerate(lines) if "FileScan" in line)
+    first_shuffle = max(number for number in range(first_scan) if "Exchange" in lines[number])
+    assert "partial_max_by" in lines[first_shuffle + 1]
+
+
+def test_the_cube_multiplies_sums_and_not_sales(session, odd_dir):
+    plan = plan_of(all_queries()["revenue_cube"](session, odd_dir))
+    assert "partial_count(1)" in plan.rpartition("Expand")[2]
+
+
 def test_a_best_seller_is_priced_by_many_tasks(hot_shop):
     sales, products, inventory = hot_shop
     assert largest_share(enrich(valid_sales(sales), products, inventory)) < 0.2

@@ -20,21 +20,25 @@ def _order_size(stock: Column, reorder: Column) -> Column:
     return OVERSTOCK_MULTIPLE * reorder - stock
 
 
-def reorder_list(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The products below their reorder level, numbered per supplier from the most urgent."""
-    stock, reorder = F.col("stock_level"), F.col("reorder_level")
-    latest = latest_snapshots(inventory.where(stock.isNotNull() & reorder.isNotNull()))
+def recent_demand(sales: DataFrame) -> DataFrame:
+    """The units of each product in the last 28 days; of stored sales, only those days are read."""
     _, last_day = sales_period(sales)
-    recent = (
+    return (
         dated_sales(sales)
         .where((F.col("quantity") > 0) & (F.datediff(last_day, DAY) < COVER_DAYS))
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_28d"))
     )
+
+
+def reorder_list(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The products below their reorder level, numbered per supplier from the most urgent."""
+    stock, reorder = F.col("stock_level"), F.col("reorder_level")
+    latest = latest_snapshots(inventory.where(stock.isNotNull() & reorder.isNotNull()))
     orders = (
         latest.where(stock < reorder)
         .join(products, "product_id")
-        .join(recent, "product_id", "left")
+        .join(recent_demand(sales), "product_id", "left")
         .select(
             "product_id",
             "supplier_id",

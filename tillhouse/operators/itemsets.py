@@ -72,8 +72,18 @@ def _pruned_pairs(
     stem: Sequence[str],
     min_baskets: int,
     narrow: int,
+    only_counts: bool,
 ) -> DataFrame:
-    """Every meeting of items a < b in a group, at least for all the pairs that are frequent."""
+    """Every meeting of items a < b in a group, at least for all the pairs that are frequent.
+
+    With `only_counts`, rows stand for `n_baskets` meetings and name no basket.
+    """
+
+    def reduced(meetings: DataFrame) -> DataFrame:
+        if not only_counts:
+            return meetings
+        return meetings.groupBy(*stem, "a", "b").agg(F.count("*").alias("n_baskets"))
+
     group = [*basket, *stem]
     wide = materialize(members.join(wide_groups, group))
     widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), *basket)
@@ -84,19 +94,16 @@ def _pruned_pairs(
         .select(*group, "item")
     )
     taking_part = wide.join(sitting_out, [*group, "item"], "left_anti")
-    met = materialize(
-        _narrow_pairs(members.join(wide_groups, group, "left_anti"), group).unionByName(
-            _tiled_pairs(taking_part, group, narrow)
-        )
-    )
-    candidates = met.select(*stem, "a", "b").distinct()
+    in_narrow = _narrow_pairs(members.join(wide_groups, group, "left_anti"), group)
+    met = materialize(reduced(in_narrow.unionByName(_tiled_pairs(taking_part, group, narrow))))
+    candidates = met.drop("n_baskets") if only_counts else met.select(*stem, "a", "b").distinct()
 
     def missed(absent: str, other: str) -> DataFrame:
         return candidates.join(sitting_out.withColumnRenamed("item", absent), [*stem, absent]).join(
             wide.select(*group, F.col("item").alias(other)), [*group, other], "left_semi"
         )
 
-    return met.unionByName(missed("a", "b").unionByName(missed("b", "a")).distinct())
+    return met.unionByName(reduced(missed("a", "b").unionByName(missed("b", "a")).distinct()))
 
 
 def frequent_itemsets(
@@ -113,7 +120,8 @@ def frequent_itemsets(
     any_wide = True
     for size in range(1, max_size + 1):
         *stem, last = items = item_columns(size)
-        counts = occurrences.groupBy(*items).agg(F.count("*").alias("n_baskets"))
+        total = F.sum("n_baskets") if "n_baskets" in occurrences.columns else F.count("*")
+        counts = occurrences.groupBy(*items).agg(total.alias("n_baskets"))
         frequent = counts.where(F.col("n_baskets") >= min_baskets)
         if size == max_size:
             yield frequent
@@ -125,12 +133,13 @@ def frequent_itemsets(
         yield frequent
 
         members, group = occurrences.withColumnRenamed(last, "item"), [*basket, *stem]
+        is_last = size + 1 == max_size
         # Groups only shrink from one size to the next.
         wide_groups = _wide_groups(members, group, narrow) if any_wide else None
         if any_wide := wide_groups is not None:
-            pairs = _pruned_pairs(members, wide_groups, basket, stem, min_baskets, narrow)
+            pairs = _pruned_pairs(members, wide_groups, basket, stem, min_baskets, narrow, is_last)
         else:
             pairs = _narrow_pairs(members, group)
         occurrences = pairs.withColumnsRenamed({"a": last, "b": f"item_{size + 1}"})
-        if size + 1 < max_size:
+        if not is_last:
             occurrences = materialize(occurrences)

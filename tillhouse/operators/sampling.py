@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import broadcast_if_few, join_null_safe
 from tillhouse.operators.ranking import with_position
 from tillhouse.operators.sequences import count_up_to
 from tillhouse.session import materialize
@@ -15,14 +15,19 @@ from tillhouse.session import materialize
 _LOTS = 2**53
 
 
+def _lot(columns: Sequence[str], copy: Column, seed: int) -> Column:
+    """A number in [0, 1) from a hash of a row's contents and of its number as a copy."""
+    # The hash skips nulls, so it is also told where they are.
+    nulls = [F.isnull(name) for name in columns]
+    return F.pmod(F.xxhash64(F.lit(seed), *columns, *nulls, copy), F.lit(_LOTS)) / _LOTS
+
+
 def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
-    """Give each row a `_lot` in [0, 1) from a hash of its contents and its number as a `_copy`."""
+    """Give each row its number as a `_copy` and its `_lot`."""
     # Grouped as one struct, so that Spark cannot reuse a partitioning by a single, hot column.
     counted = rows.groupBy(F.struct(*rows.columns).alias("_row")).agg(F.count("*").alias("_n"))
     copies = count_up_to(counted.select("_row.*", "_n"), "_n", "_copy")
-    # The hash skips nulls, so it is also told where they are.
-    nulls = [F.isnull(name) for name in rows.columns]
-    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, *nulls, "_copy"), F.lit(_LOTS)) / _LOTS
+    lot = _lot(rows.columns, F.col("_copy"), seed)
     return copies.select(*rows.columns, "_copy", lot.alias("_lot"))
 
 
@@ -34,13 +39,22 @@ def stratified_sample(
     The lowest lots win, and each copy of a row has its own. Only the low end is stored and
     ranked: about twice the quota plus `reserve` rows. If that leaves a stratum short, which
     happens to fewer than one in a million, the reserve grows. It never affects who is drawn.
+
+    Of most rows only a fingerprint is shuffled: one that has no copy is judged as it is scanned.
     """
     size, quota = F.col("_size"), F.col("_quota")
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("_size"))
     quotas = materialize(sizes.withColumn("_quota", F.ceil(size / one_in)))
-    lots = join_null_safe(_with_lots(rows, seed), quotas, strata)
+    printed = rows.withColumn("_print", F.xxhash64(*rows.columns))
+    prints = printed.groupBy("_print").agg(F.count("*").alias("_n"))
+    repeated = broadcast_if_few(materialize(prints.where(F.col("_n") > 1)))
+    marked = join_null_safe(printed.join(repeated, "_print", "left"), quotas, strata)
+    first_lot = _lot(rows.columns, F.lit(1).cast("long"), seed)
     while True:
-        contenders = materialize(lots.where(F.col("_lot") * size < 2 * quota + reserve))
+        bound = (2 * quota + reserve) / size
+        hopeful = marked.where((first_lot < bound) | F.col("_n").isNotNull()).select(*rows.columns)
+        lots = join_null_safe(_with_lots(hopeful, seed), quotas, strata)
+        contenders = materialize(lots.where(F.col("_lot") < bound))
         filled = join_null_safe(quotas, contenders.groupBy(*strata).count(), strata, "left")
         if filled.where(F.zeroifnull("count") < quota).isEmpty():
             break

@@ -94,9 +94,9 @@ def price_periods(products: DataFrame, changes: DataFrame) -> DataFrame:
     block = ["product_id", "minute"]
     within = Window.partitionBy(*block).orderBy("changed_at")
     # A struct is never null, so the catalog's own row joins on its missing minute like any other.
-    states = states.withColumn("minute", F.struct(minute)).repartition(*block)
     candidates = (
-        latest_per(states, [*block, "changed_at"], ["change_id"])
+        latest_per(states, ["product_id", "changed_at"], ["change_id"])
+        .withColumn("minute", F.struct(minute))
         .withColumn("opens_minute", F.row_number().over(within) == 1)
         .withColumn("same_price", F.col("base_price").eqNullSafe(F.lag("base_price").over(within)))
         .where(F.col("opens_minute") | ~F.col("same_price"))

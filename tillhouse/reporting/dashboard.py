@@ -71,10 +71,19 @@ def sales_cube(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFra
     `total_level` adds 4 if the category is summed over, 2 for the segment and 1 for the country.
 
     A customer has one segment. So once the sales are summed per customer for the four
-    combinations of category and country, distinct customers are a plain count of rows.
+    combinations of category and country, distinct customers are a plain count of rows. Only the
+    finest of those sums is taken over the sales themselves.
     """
+    sums = {
+        "n_sales": F.count("*"),
+        "units": F.sum("quantity"),
+        "revenue": F.sum("total_sale_amount"),
+        "price_sum": F.sum("dynamic_unit_price"),
+    }
     per_customer = (
         silver_sales.join(suppliers, "supplier_id", "left")
+        .groupBy("customer_id", "category", "country")
+        .agg(*(total.alias(name) for name, total in sums.items()))
         .groupingSets(
             [
                 ["customer_id", "category", "country"],
@@ -88,10 +97,7 @@ def sales_cube(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFra
         )
         .agg(
             (4 * F.grouping("category") + F.grouping("country")).alias("level"),
-            F.count("*").alias("n_sales"),
-            F.sum("quantity").alias("units"),
-            F.sum("total_sale_amount").alias("revenue"),
-            F.sum("dynamic_unit_price").alias("price_sum"),
+            *(F.sum(name).alias(name) for name in sums),
         )
     )
     cell = ["level", "category", "country"]
