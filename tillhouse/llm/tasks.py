@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -17,28 +19,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import shared_folder
 from tillhouse.sources.folders import Folder
 
 SLICE_BYTES = 1 << 20
 _ARCHIVE = "tillhouse-tasks.zip"
+_shipping = threading.Lock()
 
 TextFunction = Callable[[Column | str], Column]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed on them."""
-    package = Path(__file__).resolve().parents[1]
-    context = spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library even where it is not installed on them."""
+    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            # Not a job's scratch space, since executors that join later fetch it too.
+            folder = Folder(spark, f"{shared_folder(spark)}/library-{uuid.uuid4().hex}")
+            folder.write_bytes(_ARCHIVE, _zipped(package))
+            context.addPyFile(f"{folder.uri}/{_ARCHIVE}")
 
 
 def readable(text: Column | str) -> Column:
