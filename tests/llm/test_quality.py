@@ -46,7 +46,7 @@ def test_odd_rows_and_no_rows(model, odd_docs, no_docs):
     rows = score_quality(odd_docs, model).collect()
     assert len(rows) == len(ODD_ROWS)
     assert all(row.score == pytest.approx(model.score(row.text or "")) for row in rows)
-    assert all(0 <= row.score <= 1 for row in rows)
+    assert all(0 <= row.score <= bool((row.text or "").strip()) for row in rows)
     kept = drop_low_quality(odd_docs, model, 0.5).collect()
     assert [row.score for row in kept] == ["mine"] * sum(row.score >= 0.5 for row in rows)
     assert score_quality(no_docs, model).collect() == []

@@ -49,7 +49,9 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: str) -> float:
-        """The probability of label 1."""
+        """The probability of label 1; a text without words has nothing worth keeping."""
+        if not text or text.isspace():
+            return 0.0
         mean = self.logits.take(feature_rows(text), axis=1).mean(axis=1, dtype=np.float64)
         return float(_softmax(mean + self.bias)[1])
 
@@ -93,7 +95,7 @@ def fit_quality(
     """Learn from at most `max_docs` whole labelled texts, of at most `max_bytes` together.
 
     `labels` has `doc_id` and a `label` of 0 or 1; other rows are ignored. Both classes are sampled
-    evenly, and the bias restores their shares. Unless there are texts of both, every score is the
+    evenly, and the bias restores their shares. Unless there are texts of both, a score is the
     smoothed share of label 1, which is 0.5 without any labels.
     """
     sample = sample_labelled(docs, labels.where("label IN (0, 1)"), max_docs, max_bytes)
@@ -106,7 +108,7 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows with a `score`: the probability that their whole `text` is good.
 
-    A null text is scored as an empty one, and equal texts get equal scores. Every row is kept,
+    A null, empty or blank text scores 0, and equal texts get equal scores. Every row is kept,
     repeated or not, and a column named `score` is replaced.
     """
     return docs.withColumn("score", per_text(docs.sparkSession, model.score, "double")("text"))
