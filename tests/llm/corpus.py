@@ -17,9 +17,9 @@ DOCS = "doc_id long, text string"
 SYLLABLES = "ba ke lo mi nu ra se ti vo zu an el or".split()
 
 # Names that the operators give to results and to intermediate columns.
-CLASHING = """score label count group item place data component component_id bands digest sketch first
+CLASHING = """score label count group item place data component component_id bands digest sketch
 n n_tokens n_bytes language toxicity secrets kinds start end length offset piece ids sequence_id
-item_id trigram cell shard rank query_id row one other version""".split()
+first item_id trigram cell shard rank query_id row one other version""".split()
 
 
 def prose(seed: int, n_words: int, syllables: Sequence[str] = SYLLABLES) -> str:

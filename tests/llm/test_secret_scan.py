@@ -15,6 +15,7 @@ from tillhouse.llm.trigrams import ANY_TEXT, trigram_postings, trigram_query
 from tillhouse.session import materialize
 
 RULES = GENERIC_RULES + FORMAT_RULES
+OTHER_PATTERNS = ["a(bc|de)+f", "ab{2,5}c?d", "x[^a]yz[0-2]é.*end", "(ab){4}c"]
 # All of these credentials are made up for the test.
 PLANTED = [
     (20, "😀é PassWord = 'hunter22' and API_KEY:abcdef, apikey\": \"x1/+_.=-"),
@@ -47,10 +48,7 @@ def satisfies(query, text):
     return all(met) if query.needs_all else any(met)
 
 
-@pytest.mark.parametrize(
-    "pattern",
-    [*(rule.pattern for rule in RULES), "a(bc|de)+f", "ab{2,5}c?d", "x[^a]yz[0-2]é.*end", "(ab){4}c"],
-)
+@pytest.mark.parametrize("pattern", [rule.pattern for rule in RULES] + OTHER_PATTERNS)
 @settings(deadline=None, database=None, max_examples=15)
 @given(st.data())
 def test_every_match_satisfies_the_trigram_query(pattern, data):

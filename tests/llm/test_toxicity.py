@@ -66,6 +66,20 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(model):
     assert [text[start:end] for start, end in spans] == ["Grumpkin", "SNARFWIT", "dolthead"]
 
 
+def test_annotated_phrases_are_tagged_whole_and_only_in_their_context(spark):
+    phrase, harmless = "utter grumpkin", "happy grumpkin"
+    texts = [f"{phrase if n % 2 else harmless} {prose(n, 30)}" for n in range(100)]
+    marks = [(n, 0, len(phrase)) for n in range(1, 100, 2)] + [(1, None, 3), (None, 0, 3)]
+    model = fit_toxicity(
+        table(spark, enumerate(texts)),
+        table(spark, [(n, n % 2) for n in range(100)], LABELS),
+        spans=table(spark, marks, "doc_id long, start long, end long"),
+    )
+    toxic, clean = model.judge(pa.array([f"ba {phrase} ke", f"ba {harmless} ke"]))
+    assert toxic[0] > 0.5 > clean[0]
+    assert (toxic[1], clean[1]) == ([(3, 3 + len(phrase))], [])
+
+
 def test_odd_rows_and_no_rows(model, odd_docs, no_docs):
     verdicts = [row.toxicity for row in score_toxicity(odd_docs, model).collect()]
     assert len(verdicts) == len(ODD_ROWS)

@@ -15,8 +15,9 @@ MAX_LABELS = 1_000
 
 @dataclass(frozen=True)
 class Sample:
-    """Distinct texts with their labels, and how many rows of each label there were in all."""
+    """Distinct texts with their ids and labels, and how many rows each label has in all."""
 
+    ids: list[int]
     texts: list[str]
     labels: list[Hashable]
     population: dict[Hashable, int]
@@ -33,7 +34,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
     if len(population) > min(MAX_LABELS, max_docs):
         raise ValueError(f"There are more than {min(MAX_LABELS, max_docs)} different labels.")
     if not population:
-        return Sample([], [], {})
+        return Sample([], [], [], {})
     docs_each, bytes_each = max_docs // len(population), max_bytes // len(population)
 
     # Thinned to twice its share first, so that no task ranks all rows of a label.
@@ -45,10 +46,12 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     copies = texts.groupBy("label", readable("text").alias("text"))
-    distinct = copies.agg(F.min("place").alias("place"))
+    distinct = copies.agg(F.min("place"), F.min_by("doc_id", "place"))
+    distinct = distinct.toDF("label", "text", "place", "doc_id")
     size = F.octet_length("text")
     in_turn = Window.partitionBy("label").orderBy("place", "text")
     fits = (F.sum(size).over(in_turn) <= bytes_each) & (F.row_number().over(in_turn) <= docs_each)
     kept = distinct.where(size <= bytes_each).withColumn("fits", fits).where("fits")
-    drawn = sorted(kept.select("place", "label", "text").collect())
-    return Sample([row.text for row in drawn], [row.label for row in drawn], population)
+    drawn = sorted(kept.select("place", "label", "text", "doc_id").collect())
+    columns = ([row[name] for row in drawn] for name in ("doc_id", "text", "label"))
+    return Sample(*columns, population)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.crf import ChainField, Chains, fit_field
 from tillhouse.llm.hashing import BASE, Words, buckets, lower_case, runs
@@ -159,16 +160,31 @@ def fit_tagger(
     return ToxicityModel(field, *_fit_curve(peaks, labels))
 
 
+def _annotated(spans: DataFrame, ids: Sequence[int]) -> list[list[Span]]:
+    wanted = spans.select("doc_id", "start", "end").dropna().where(F.col("doc_id").isin(*ids))
+    by_id = dict(wanted.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end"))).collect())
+    return [by_id.get(doc_id, []) for doc_id in ids]
+
+
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 3_000, max_bytes: int = 8_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: DataFrame | None = None,
+    max_docs: int = 3_000,
+    max_bytes: int = 8_000_000,
 ) -> ToxicityModel:
     """Learn from at most `max_docs` whole labelled texts, of at most `max_bytes` together.
 
     `labels` has `doc_id` and a `label` of 0 or 1 (toxic); other rows are ignored. If only one
-    label occurs, all scores lean to it, and without any they are 0.5.
+    label occurs, all scores lean to it, and without any they are 0.5. `spans` (`doc_id`, `start`,
+    `end`) marks the toxic words; without it they are derived from the labels.
     """
     sample = sample_labelled(docs, labels.where("label IN (0, 1)"), max_docs, max_bytes)
-    return fit_tagger(sample.texts, mark_toxic_words(sample.texts, sample.labels), sample.labels)
+    if spans is None:
+        marks = mark_toxic_words(sample.texts, sample.labels)
+    else:
+        marks = _annotated(spans, sample.ids)
+    return fit_tagger(sample.texts, marks, sample.labels)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
