@@ -22,7 +22,9 @@ from tillhouse.llm.hashing import BASE, Words, buckets, lower_case, runs
 from tillhouse.llm.tasks import per_text, readable
 from tillhouse.session import materialize
 
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 4_000_000
+# What an item takes up in the index, however short it is.
+_LEAST_CHARACTERS = 50
 _OVERLAPS = "array<struct<item_id:long, start:long, end:long, n_words:long, n_equal:long>>"
 
 
@@ -133,7 +135,7 @@ def _finders(benchmark: DataFrame, rule: OverlapRule, block_characters: int) ->
             yield finder(block)
             block, characters = [], 0
         block.append((item_id, text))
-        characters += len(text)
+        characters += max(len(text), _LEAST_CHARACTERS)
     yield finder(block)
 
 
