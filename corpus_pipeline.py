@@ -7,11 +7,13 @@ or repeated rows, or on none at all; its docstring says what becomes of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.near_duplicates import drop_near_duplicates
-from tillhouse.llm.packing import pack_pieces
+from tillhouse.llm.packing import assemble_sequences, pack_pieces
 from tillhouse.llm.pseudonyms import pseudonymize
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import (
@@ -22,13 +24,13 @@ from tillhouse.llm.queries import (
     quality_model,
     read_table,
 )
-from tillhouse.session import materialize
+from tillhouse.session import build_session, scratch_folder, scratch_space
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects; it learns from the folder's labelled documents.
 
-    Each row is judged by its text alone, a null one as empty, so repeated rows share their fate.
+    Each row is judged by its text alone, so repeated rows share their fate. Null and blank go.
     """
     return drop_low_quality(docs, quality_model(spark, sf_dir), MIN_QUALITY)
 
@@ -71,6 +73,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Clean a corpus and write it as sequences of token ids."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
