@@ -18,7 +18,7 @@ from tillhouse.plans.incremental import load_sales_files
 from tillhouse.plans.merges import upsert_inventory
 from tillhouse.plans.silver import publish_price_inputs
 from tillhouse.sources import schemas
-from tillhouse.sources.lakehouse import GOLD_SALES_DAILY, SILVER_SALES
+from tillhouse.sources.lakehouse import GOLD_SALES_DAILY, REFUSED_FILES, SILVER_SALES
 from tillhouse.streaming import best_sellers, live_pricing, sales, stock
 from tillhouse.streaming.runner import read_feed
 
@@ -113,12 +113,15 @@ def test_named_loads_a_new_checkpoint_and_a_new_history_leave_each_file_once(
     assert_fully_loaded(loaded)
 
 
-def test_a_stream_takes_files_with_more_columns(spark, corner_shop, tmp_path):
+def test_a_stream_takes_wider_files_and_passes_over_broken_ones(spark, corner_shop, tmp_path):
     sale = (1, str(at(9)), 1, 1, 1, 0.0)
     write_file(tmp_path / "in" / "plain", [sale])
     write_file(tmp_path / "in" / "wider", [(*sale, "web")], schemas.LIVE_SALES[:7])
+    # Deliberately broken for the test.
+    (tmp_path / "in" / "garbled").write_text("made up for the test")
     sales.stream_into_silver(corner_shop, Landing(spark, tmp_path / "in")).awaitTermination()
     assert_same_rows(corner_shop.read(SILVER_SALES).select("sales_channel"), [(None,), ("web",)])
+    assert_same_rows(corner_shop.read(REFUSED_FILES).select("file_name"), [("garbled",)])
 
 
 def test_a_table_refuses_the_batches_of_another_checkpoint(spark, corner_shop, tmp_path):

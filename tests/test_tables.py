@@ -82,6 +82,14 @@ def test_a_write_that_fails_leaves_no_trace_in_the_table(lake, rows, spec):
     assert_same_rows(lake.open(spec).append(rows).read(), ROWS * 2)
 
 
+def test_the_second_of_two_writers_of_a_new_table_is_refused(lake, rows):
+    one, other = lake.open(PLAIN), lake.open(PLAIN)
+    one.append(rows)
+    with pytest.raises(FileExistsError):
+        other.append(rows)
+    assert_same_rows(lake.read(PLAIN), ROWS)
+
+
 def test_tables_written_together_change_together(lake, rows):
     with pytest.raises(ZeroDivisionError), lake.together() as draft:
         assert_same_rows(draft.open(BY_DAY).append(rows, {"number": 1}).staged_rows(), ROWS)

@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import DAY
 from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.cleaning import clean_inventory, priced_products, valid_sales
 from tillhouse.plans.enrichment import enrich
@@ -50,7 +51,7 @@ def publish_sales(
 ) -> Table:
     """Replace the silver sales with the cleaned and priced history; no file counts as loaded."""
     records = DAILY_TOTALS, LOADED_FILES, REFUSED_FILES, SALES_QUARANTINE
-    priced = enrich(valid_sales(sales), products, inventory)
+    priced = enrich(valid_sales(sales.drop(DAY)), products, inventory)
     return _start_afresh(lake, SILVER_SALES, priced, *records)
 
 

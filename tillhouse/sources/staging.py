@@ -41,9 +41,13 @@ class Staging:
         self._moves.append((f"_writes/{self.name}/new/{path}", path))
 
     def publish(self) -> None:
-        """Carry out the plan."""
+        """Carry out the plan, unless another writer has taken one of its places meanwhile."""
         if not self._moves:
             return
+        vacated = {source for source, _ in self._moves}
+        for _, target in self._moves:
+            if target not in vacated and self._root.has(target):
+                raise FileExistsError(f"{target} was written while this job ran.")
         plan = f"_writes/{self.name}/moves.json"
         content = {"tables": sorted(self.tables), "moves": self._moves}
         self._root.write_bytes(plan, json.dumps(content).encode())

@@ -55,7 +55,7 @@ def read_feed(
     return with_snake_case_names(rows).select(*schema.names)
 
 
-def read_landed(landing: Landing, files_per_batch: int | None = None) -> DataFrame:
+def read_landed(landing: Landing, files_per_batch: int) -> DataFrame:
     """Stream the sales that arrive in the landing folder, each with the path it was `LANDED_AT`."""
     reader = _reader(landing.spark, SALES, files_per_batch).option("recursiveFileLookup", True)
     rows = reader.parquet(f"{literal_path(landing.folder.uri)}/{{{landing.pattern}}}")

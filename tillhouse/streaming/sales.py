@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from tillhouse.plans.incremental import price_new_sales
 from tillhouse.plans.notices import load_announced_files
 from tillhouse.session import default_settings
 from tillhouse.sources.lakehouse import LOADED_FILES, SALES_QUARANTINE, SILVER_SALES, Lakehouse
-from tillhouse.sources.landing import LANDED_AT, Landing
+from tillhouse.sources.landing import LANDED_AT, Landing, as_rows
 from tillhouse.sources.schemas import SALE_COLUMNS
 from tillhouse.sources.tables import TableSpec
 from tillhouse.streaming.runner import Batch, read_landed, start_stream
@@ -38,7 +40,7 @@ def stream_into_silver(
     landing: Landing,
     every: str | None = None,
     new_columns: bool = True,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 1000,
     name: str = "landed_files",
 ) -> StreamingQuery:
     """Load the sales files as they land, and refresh daily gold after each batch.
@@ -49,7 +51,12 @@ def stream_into_silver(
     """
 
     def load(batch: Batch) -> None:
-        files = batch.rows.distinct().select(landing.file_name().alias("file_name"))
+        try:
+            names = batch.rows.distinct().select(landing.file_name()).collect()
+            files = as_rows(lake.spark, [name for (name,) in names])
+        except (Py4JJavaError, PySparkException):
+            # One unreadable file would fail this batch for ever. The load will single it out.
+            files = landing.listing()
         load_announced_files(lake, landing, files, new_columns=new_columns)
 
     origins = read_landed(landing, files_per_batch).select(LANDED_AT)
