@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -39,6 +40,20 @@ def lower_case(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
+def passages(text: str, most: int = 100_000) -> Iterator[str]:
+    """The whole text in parts of at most `most` characters, cut before a space where there is one.
+
+    Hashing takes dozens of bytes per character, so counts over a book are added up part by part.
+    """
+    start = 0
+    while len(text) - start > most:
+        space = text.rfind(" ", start + 1, start + most)
+        end = space if space > 0 else start + most
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 @cache
 def character_class(pattern: str) -> np.ndarray:
     """For each code point, whether it matches the one-character pattern."""

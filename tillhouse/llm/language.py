@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from tillhouse.llm.hashing import (
     code_points,
     lower_case,
     ngram_hashes,
+    passages,
 )
 from tillhouse.llm.samples import sample_labelled
 from tillhouse.llm.tasks import per_text, readable, ship_library, slices
@@ -34,8 +36,7 @@ LONGEST_NGRAM = 3
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
-def ngram_counts(text: str) -> np.ndarray:
-    """How often each bucket occurs among the n-grams; all zero for a text without a letter."""
+def _passage_counts(text: str) -> np.ndarray:
     points = code_points(f" {lower_case(text)} ")
     if not character_class(LETTER).take(points).any():
         return np.zeros(1 << BUCKET_BITS, np.int64)
@@ -47,6 +48,11 @@ def ngram_counts(text: str) -> np.ndarray:
     return np.bincount(rows, minlength=1 << BUCKET_BITS)
 
 
+def ngram_counts(text: str) -> np.ndarray:
+    """How often each bucket occurs among the n-grams; all zero for a text without a letter."""
+    return reduce(np.add, map(_passage_counts, passages(text)))
+
+
 def _unit_vector(text: str, idf: np.ndarray) -> SparseVector:
     counts = ngram_counts(text)
     present = np.flatnonzero(counts > 0)

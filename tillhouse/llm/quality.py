@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.hashing import BASE, Words, buckets, ngram_hashes
+from tillhouse.llm.hashing import BASE, Words, buckets, ngram_hashes, passages
 from tillhouse.llm.samples import sample_labelled
 from tillhouse.llm.tasks import per_text
 
@@ -52,12 +52,16 @@ class QualityModel:
         """The probability of label 1; a text without words has nothing worth keeping."""
         if not text or text.isspace():
             return 0.0
-        mean = self.logits.take(feature_rows(text), axis=1).mean(axis=1, dtype=np.float64)
-        return float(_softmax(mean + self.bias)[1])
+        total, count = np.zeros(2), 0
+        for rows in map(feature_rows, passages(text)):
+            total += self.logits.take(rows, axis=1).sum(axis=1, dtype=np.float64)
+            count += len(rows)
+        return float(_softmax(total / count + self.bias)[1])
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    rows, counts = np.unique(feature_rows(text).astype(np.int32), return_counts=True)
+    found = [feature_rows(passage).astype(np.int32) for passage in passages(text)]
+    rows, counts = np.unique(np.concatenate(found), return_counts=True)
     return rows, (counts / counts.sum()).astype(np.float32)
 
 
