@@ -21,6 +21,8 @@ VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "GB82 WEST 1234 5698 7654 32": "bank_account",
+    "GB82WEST12345698765432": "bank_account",
     "+1 (013) 555-0199": "phone",
     "013-555-0199": "phone",
     "+49 30 1234567": "phone",
@@ -35,6 +37,7 @@ VALID = {
 }
 INVALID = [
     "4111111111111112",
+    "GB83WEST12345698765432",
     "256.1.1.1",
     "1.2.3.4.5",
     "666-12-3456",
@@ -91,6 +94,9 @@ def test_pseudonyms_are_valid_and_equal_across_layouts(rewritten):
     assert passes_luhn(new["4111111111111111"]) and passes_luhn(new["3782-822463-10005"])
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert re.sub(r"\D", "", new["+1 (013) 555-0199"]) == "1" + new["013-555-0199"].replace("-", "")
+    account = new["GB82WEST12345698765432"]
+    assert new["GB82 WEST 1234 5698 7654 32"].replace(" ", "") == account
+    assert int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97 == 1
     assert ipaddress.ip_address(new["192.0.2.45"]).version == 4
     day = date.fromisoformat(new["2000-02-29"])
     assert datetime.strptime(new["29.02.2000"], "%d.%m.%Y").date() == day

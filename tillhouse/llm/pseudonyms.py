@@ -86,6 +86,22 @@ def _card(value: Column, permutation: Permutation) -> Column:
     return let(_digits(value), rewritten)
 
 
+def _bank_account(value: Column, permutation: Permutation) -> Column:
+    """Permutes the digits of an IBAN's account, and computes new check digits."""
+
+    def check_digits(account: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+        remainder = F.aggregate(
+            symbols, F.lit(0), lambda rest, x: F.concat(rest, F.conv(x, 36, 10)).cast("int") % 97
+        )
+        return F.format_string("%02d", 98 - remainder)
+
+    country, check, account = (F.substring(value, *place) for place in ((1, 2), (3, 2), (5, 50)))
+    moved = let(_digits(account), lambda d: _permute_tail(d, F.size(d), permutation))
+    whole = let(_with_digits(account, moved), lambda new: F.concat(country, check_digits(new), new))
+    return F.when(check == check_digits(account), whole)
+
+
 def _phone(value: Column, permutation: Permutation) -> Column:
     """Permutes the last ten digits, but never the first after a plus."""
 
@@ -175,6 +191,7 @@ def _whole_word(*patterns: str) -> str:
 
 
 _CARD = _whole_word(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}")
+_IBAN = _whole_word(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?")
 _PHONE = _whole_word(
     r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
     r"\+\d{8,15}",
@@ -183,6 +200,7 @@ _PHONE = _whole_word(
 FORMATS = (
     Format("email", r"[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}\.){1,8}\p{L}{2,}", _email),
     Format("card", _CARD, _card),
+    Format("bank_account", _IBAN, _bank_account),
     Format("ip_address", _whole_word(r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"), _ip_address),
     Format("social_security", _whole_word(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("date", r"\d{4}-\d\d-\d\d(?!\d)", partial(_date, "yMd")),
