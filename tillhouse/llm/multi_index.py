@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.clustering import kmeans, nearest_centroids, squared_distances
 from tillhouse.llm.hashing import mix
 from tillhouse.llm.tasks import ship_library
+from tillhouse.operators.sequences import spread
 from tillhouse.session import materialize
 
 MAX_CENTROIDS = 1024
@@ -244,8 +245,7 @@ def search(
 
     asked = _usable(queries).where(F.size("embedding") == dimensions).toDF("query_id", "embedding")
     # Queries are small but slow to route, so they are not left in partitions sized by bytes.
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    asked = asked.repartition(partitions, "query_id")
+    asked = spread(asked, "query_id")
     shard, cells = F.lit(None).cast("long"), F.lit(None).cast("array<long>")
     routed = asked.withColumns({"shard": shard, "cells": cells}).schema
     visits = materialize(asked.mapInArrow(route, routed))
