@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.folders import ScratchFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 RECOMMENDED_SETTINGS = {
     # Stock compresses so well that its size on disk would let millions of rows be broadcast.
@@ -48,7 +49,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     builder = builder.config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark, RECOMMENDED_SETTINGS)
+    # Spark would start one task for each folder of a day or a landed file, only to list it.
+    listers = max(spark.sparkContext.defaultParallelism, 8)
+    _fill_in(spark, RECOMMENDED_SETTINGS | {_LISTING_TASKS: str(listers)})
     return spark
 
 
