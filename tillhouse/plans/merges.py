@@ -22,7 +22,6 @@ from tillhouse.plans.silver import store_sales
 from tillhouse.session import materialize
 from tillhouse.sources.lakehouse import (
     CATALOG_CHANGES,
-    SILVER_INVENTORY,
     SILVER_PRODUCTS,
     SILVER_SALES,
     STOCK_COUNTS,
