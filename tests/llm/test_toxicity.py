@@ -61,7 +61,7 @@ def test_document_labels_mark_the_insults_but_not_a_much_copied_text():
 
 def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(model):
     text = f"İ😀 {LONG_TEXT} Grumpkin, ba SNARFWIT ke dolthead!"
-    (clean, _), (score, spans) = model.judge(pa.array([LONG_TEXT, text]))
+    (clean, _), (score, spans) = model.assess(pa.array([LONG_TEXT, text]))
     assert clean < 0.1 and score > 0.9
     assert [text[start:end] for start, end in spans] == ["Grumpkin", "SNARFWIT", "dolthead"]
 
@@ -75,7 +75,7 @@ def test_annotated_phrases_are_tagged_whole_and_only_in_their_context(spark):
         table(spark, [(n, n % 2) for n in range(100)], LABELS),
         spans=table(spark, marks, "doc_id long, start long, end long"),
     )
-    toxic, clean = model.judge(pa.array([f"ba {phrase} ke", f"ba {harmless} ke"]))
+    toxic, clean = model.assess(pa.array([f"ba {phrase} ke", f"ba {harmless} ke"]))
     assert toxic[0] > 0.5 > clean[0]
     assert (toxic[1], clean[1]) == ([(3, 3 + len(phrase))], [])
 
@@ -91,7 +91,7 @@ def test_odd_rows_and_no_rows(model, odd_docs, no_docs):
     ("labels", "side"), [([], 0), ([(0, 0), (1, 0)], -1), ([(3, 1), (None, 0), (4, None)], 1)]
 )
 def test_too_few_labels_give_a_leaning_score(spark, odd_docs, labels, side):
-    ((score, _),) = fit_toxicity(odd_docs, table(spark, labels, LABELS)).judge(pa.array(["any"]))
+    ((score, _),) = fit_toxicity(odd_docs, table(spark, labels, LABELS)).assess(pa.array(["any"]))
     assert np.sign(score - 0.5) == side
 
 

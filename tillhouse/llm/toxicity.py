@@ -63,7 +63,7 @@ class ToxicityModel:
     intercept: float
     slope: float
 
-    def judge(self, texts: pa.Array) -> list[tuple[float, list[Span]]]:
+    def assess(self, texts: pa.Array) -> list[tuple[float, list[Span]]]:
         """The score and the toxic spans of each text."""
         words = [Words(lower_case(text)) for text in texts.to_pylist()]
         if not words:
@@ -195,5 +195,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     one. Every row is kept, repeated or not, and a column named `toxicity` is replaced.
     """
     fields = "struct<score:double, spans:array<struct<start:long, end:long>>>"
-    judge = per_slice(docs.sparkSession, model.judge, fields, most_bytes=1 << 17)
-    return docs.withColumn("toxicity", judge("text"))
+    assess = per_slice(docs.sparkSession, model.assess, fields, most_bytes=1 << 17)
+    return docs.withColumn("toxicity", assess("text"))

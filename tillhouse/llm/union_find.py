@@ -47,7 +47,7 @@ def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     about `links_per_task` of them to stars; those that overlap are then merged by joins.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Forest()
         for batch in batches:
             forest.unite(zip(*(ends.to_pylist() for ends in batch.columns)))
@@ -58,5 +58,5 @@ def components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
 
     ship_library(links.sparkSession)
     tasks = links.count() // links_per_task + 1
-    stars = links.coalesce(tasks).mapInArrow(contract, "node long, root long")
+    stars = links.coalesce(tasks).mapInArrow(unite, "node long, root long")
     return smallest_connected(stars, "node", "root")
