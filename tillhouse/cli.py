@@ -75,7 +75,6 @@ def _history(args: Namespace) -> None:
     """Load the raw history through bronze and silver to gold, replacing what was there."""
     lake = _lake(args)
     history.load_history(RawData(lake.spark, args.raw), lake)
-    rejects.quarantine_history(lake)
     history.control_totals(lake).show(truncate=False)
 
 

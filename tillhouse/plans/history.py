@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.plans.bronze import load_bronze
 from tillhouse.plans.gold import refresh_gold
 from tillhouse.plans.silver import build_silver
+from tillhouse.quality.rejects import quarantine_history
+from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.sources.raw import RawData
 from tillhouse.sources.schemas import with_snake_case_names
@@ -34,11 +36,11 @@ def load_history(raw: RawData, lake: Lakehouse) -> None:
 
     A layer that fails stops the load. Every table is replaced, so running it again is safe.
     Sales files that were loaded on top of an earlier history count as not loaded afterwards, and
-    earlier stock counts and catalog changes as not merged.
+    earlier stock counts and catalog changes as not merged. Refused sales go to the quarantine.
     """
     load_bronze(raw, lake)
     build_silver(lake)
-    refresh_gold(lake)
+    side_by_side(lake.spark, lambda: refresh_gold(lake), lambda: quarantine_history(lake))
 
 
 def control_totals(lake: Lakehouse) -> DataFrame:
