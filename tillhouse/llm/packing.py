@@ -21,7 +21,6 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.segments import SEGMENTED_BYTES, SegmentMemo, read_tokenizer, split_segments
 from tillhouse.llm.tasks import per_slice, ship_library
-from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.session import materialize
 
 ID_BYTES = 4
@@ -149,8 +148,7 @@ def pack_pieces(
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}.")
     items = stored.select(F.xxhash64(_ITEM).alias("group"), F.col(_ITEM).alias("item"), "length")
     groups, full = max(1, math.ceil(count / group_size)), math.ceil(nearly_full * capacity)
-    places = materialize(_place(items, groups, capacity, full, group_size))
-    places = broadcast_if_few(places.toDF(_ITEM, "sequence_id", "offset"))
+    places = _place(items, groups, capacity, full, group_size).toDF(_ITEM, "sequence_id", "offset")
     return stored.join(places, _ITEM).drop(_ITEM)
 
 
