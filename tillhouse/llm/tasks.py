@@ -76,9 +76,12 @@ def per_slice(
     shared = spark.sparkContext.broadcast(compute)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = map(shared.value, slices(texts, most_bytes))
-        return pa.concat_arrays([pa.array(part, kind) for part in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, most_bytes):
+                yield pa.array(shared.value(part), kind)
+            # Arrow would keep what it has freed, also while the worker lies idle.
+            pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(apply, returns)
     return lambda text: function(readable(text))
