@@ -244,8 +244,9 @@ def search(
             yield batch.append_column("shard", pa.array(shards))
 
     asked = _usable(queries).where(F.size("embedding") == dimensions).toDF("query_id", "embedding")
-    # Queries are small but slow to route, so they are not left in partitions sized by bytes.
-    asked = spread(asked, "query_id")
+    # Queries are small but slow to route, so they are not left in partitions sized by bytes. They
+    # are stored first, or Spark would keep those that the grouping by id has made.
+    asked = spread(materialize(asked), "query_id")
     shard, cells = F.lit(None).cast("long"), F.lit(None).cast("array<long>")
     routed = asked.withColumns({"shard": shard, "cells": cells}).schema
     visits = materialize(asked.mapInArrow(route, routed))
