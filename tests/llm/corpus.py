@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 DOCS = "doc_id long, text string"
 SYLLABLES = "ba ke lo mi nu ra se ti vo zu an el or".split()
+# What tokenizers split differently, for random texts to be put together from.
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aé語1'.", "'s", "the", "  ", "<|endoftext|>"]
 
 # Names that the operators give to results and to intermediate columns.
 CLASHING = """score label count group item place data component component_id bands digest sketch

@@ -6,13 +6,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, stored_texts, table, with_clashing_columns
-from tillhouse.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
-from tillhouse.llm.queries import PACKING_TOKENIZER, packed_pieces
+from tests.llm.corpus import FRAGMENTS, ODD_ROWS, stored_texts, table, with_clashing_columns
+from tillhouse.llm.packing import PieceCutter, assemble_sequences, best_fit, cut_pieces, pack_pieces
+from tillhouse.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from tillhouse.llm.segments import read_tokenizer
 
 
@@ -34,6 +37,30 @@ def count_gapless_sequences(rows, capacity):
     return len(filled)
 
 
+@pytest.fixture(scope="module", params=[PACKING_TOKENIZER, COUNTING_TOKENIZER])
+def assert_encoded_like_whole_texts(request):
+    settings_json = read_tokenizer(request.param)
+    tokenizer, cutter = Tokenizer.from_str(settings_json), PieceCutter(settings_json, 10**9, 1)
+
+    def check(texts):
+        for text, (ids,) in zip(texts, cutter.cut(pa.array(texts, pa.string())), strict=True):
+            expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+            assert np.frombuffer(ids, "<u4").tolist() == expected
+
+    return check
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
+def test_any_text_gets_the_ids_of_the_library(assert_encoded_like_whole_texts, texts):
+    assert_encoded_like_whole_texts(texts)
+
+
+def test_remembered_words_of_any_script_are_right_in_another_order(assert_encoded_like_whole_texts):
+    words = [f" {chr(point)}a{chr(point)}" for point in range(0x3100)]
+    assert_encoded_like_whole_texts(["".join(words), "".join(reversed(words))])
+
+
 def test_an_item_goes_to_the_fullest_bin_with_room_and_the_oldest_among_equals():
     assert best_fit([6, 7, 6, 3, 4, 4], 10) == ([0, 1, 2, 1, 0, 2], [0, 0, 0, 7, 6, 6])
 

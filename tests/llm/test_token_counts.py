@@ -7,13 +7,11 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, stored_texts
+from tests.llm.corpus import FRAGMENTS, ODD_ROWS, stored_texts
 from tillhouse.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts
 from tillhouse.llm.segments import SegmentMemo, read_tokenizer
 from tillhouse.llm.token_counts import TokenCounter, count_merges, count_tokens
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aé語1'.", "'s", "the", "  ", "<|endoftext|>"]
-
 
 @pytest.fixture(scope="module")
 def encoded_length():
