@@ -7,7 +7,8 @@ A bucket may hold a third of the corpus, so its members are never paired with ea
 3. Where the other members still lie in several components, they are regrouped by their rarest
    shingles (prefix filtering, Xiao et al., 2008). That loses no link, and parts the documents that
    only share a passage. Each is compared with the most central member of its groups.
-4. Whoever is still outside that member's component is compared with those that it could yet match.
+4. Whoever is still outside a group's largest component is compared with those it could yet match,
+   by the position of the shared shingle and by parity bitmaps (Sandes et al., 2020).
 
 Every link is confirmed on the full shingle sets.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from tillhouse.operators.joins import broadcast_if_few, splittable
 from tillhouse.session import materialize
 
 Count = int | Column
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -59,9 +62,10 @@ class Likeness:
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ids (`one`, `other`) of those pairs of texts that are linked."""
         for batch in batches:
-            linked = []
+            # A leader's text comes again and again.
+            shingles_of, linked = cache(partial(shingle_set, words=self.words)), []
             for texts in zip(batch["one_text"], batch["other_text"]):
-                one, other = (shingle_set(text.as_py(), self.words) for text in texts)
+                one, other = (shingles_of(text.as_py()) for text in texts)
                 shared = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(self.reaches(shared, len(one), len(other)))
             yield batch.select(["one", "other"]).filter(pa.array(linked, pa.bool_()))
@@ -95,10 +99,18 @@ def _undecided(members: DataFrame, *facts: Column) -> DataFrame:
     return members.join(splittable(groups), "group")
 
 
+def _parity(shingle: Column) -> Column:
+    """A bitmap in which each shingle flips one bit, so that two differ no more than their sets."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright(shingle, 6), F.lit(_PARITY_WORDS))
+    return F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS)))
+
+
 def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each text's rarest shingles as its `group`s, so many that linked texts must share one.
 
     `rest` counts the shingles from that one on, which bounds the overlap if it is the first shared.
+    `centrality` is the mean frequency of the text's shingles.
     """
     sets = per_slice(texts.sparkSession, likeness.sets, "array<long>")("text")
     keys = texts.select("doc_id", "component", F.xxhash64("text").alias("version"), "text")
@@ -107,31 +119,36 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     # Unique shingles would sort first and match nothing, so their number is all that counts.
     shared = F.when(F.col("count") > 1, F.struct("count", "group"))
     ordered = counted.groupBy("doc_id", "component", "version").agg(
-        F.count("*").alias("size"), F.sort_array(F.collect_list(shared)).alias("shared")
-    )
-    places = ordered.select(
-        "doc_id", "component", "size", F.size("shared").alias("n"), F.posexplode("shared.group")
+        F.count("*").alias("size"),
+        F.avg("count").alias("centrality"),
+        _parity(F.col("group")).alias("parity"),
+        F.sort_array(F.collect_list(shared), asc=False).alias("shared"),
     )
-    rest = (F.col("n") - F.col("pos")).cast("long").alias("rest")
-    members = places.select(F.col("col").alias("group"), "doc_id", "component", "size", rest)
+    facts = ["doc_id", "component", "size", "centrality", "parity"]
+    places = ordered.select(*facts, F.posexplode("shared.group").alias("commoner", "group"))
+    members = places.select("group", *facts, (F.col("commoner").cast("long") + 1).alias("rest"))
     return materialize(members.where(100 * F.col("rest") >= likeness.percent * F.col("size")))
 
 
 def _contenders(members: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of undecided groups that could match the smallest one, with a `leader`."""
-    # The member with the fewest rarer shingles has the least that the others lack.
-    centrality = F.struct((F.col("size") - F.col("rest")).alias("rarer"), "doc_id", "component")
-    grouped = _undecided(members, F.min("size").alias("least"), F.min(centrality).alias("leader"))
+    leader = F.max(F.struct("centrality", "doc_id", "component")).alias("leader")
+    grouped = _undecided(members, F.min("size").alias("least"), leader)
     hopeful = likeness.reaches(F.col("rest"), F.col("size"), F.col("least"))
     return materialize(grouped.where(hopeful).drop("least"))
 
 
 def _outsider_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each member outside its leader's component, with those of others that it may still match."""
-    one = members.where(F.col("component") != F.col("leader.component")).alias("a")
-    may_match = likeness.reaches(F.least("a.rest", "b.rest"), F.col("a.size"), F.col("b.size"))
+    """Each member outside its group's largest component, with the others it may still match."""
+    parties = members.groupBy("group", "component").count()
+    largest = F.max(F.struct("count", "component")).component.alias("component")
+    majorities = splittable(parties.groupBy("group").agg(largest))
+    outsiders = materialize(members.join(majorities, ["group", "component"], "left_anti"))
+    sizes, one, other = (F.col("a.size"), F.col("b.size")), F.col("a.parity"), F.col("b.parity")
+    unshared = sum(F.bit_count(one[n].bitwiseXOR(other[n])) for n in range(_PARITY_WORDS))
+    may_match = likeness.reaches(F.least("a.rest", "b.rest", (sum(sizes) - unshared) / 2), *sizes)
     apart = (F.col("a.group") == F.col("b.group")) & (F.col("a.component") != F.col("b.component"))
-    pairs = one.join(members.alias("b"), apart & may_match)
+    pairs = outsiders.alias("a").join(members.alias("b"), apart & may_match)
     return pairs.select(F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other"))
 
 
