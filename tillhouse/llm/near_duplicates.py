@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +63,7 @@ class Likeness:
         """The ids (`one`, `other`) of those pairs of texts that are linked."""
         for batch in batches:
             # A leader's text comes again and again.
-            shingles_of, linked = cache(partial(shingle_set, words=self.words)), []
+            shingles_of, linked = lru_cache(8)(partial(shingle_set, words=self.words)), []
             for texts in zip(batch["one_text"], batch["other_text"]):
                 one, other = (shingles_of(text.as_py()) for text in texts)
                 shared = len(np.intersect1d(one, other, assume_unique=True))
