@@ -3,14 +3,18 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, prose, stored_rows, stored_texts, table
-from tillhouse.llm.decontamination import OverlapRule, SeedIndex, drop_contaminated, find_overlaps
+from tillhouse.llm.bloom import bloom_filter
+from tillhouse.llm.decontamination import drop_contaminated, find_overlaps
 from tillhouse.llm.queries import benchmark_contamination
+from tillhouse.llm.spaced_seeds import OverlapRule, SeedIndex
 
 ITEMS = "item_id long, text string"
+SIZED_ITEMS = [(n, prose(n, size)) for n, size in enumerate([5, 6, 12, 13, 14, 20, 30])]
 
 
 def overlaps_by_brute_force(text, item):
@@ -23,21 +27,43 @@ def overlaps_by_brute_force(text, item):
     )
 
 
-def test_random_excerpts_with_random_substitutions():
+def random_excerpts():
     draw = random.Random(0)
-    items = [(n, prose(n, size)) for n, size in enumerate([5, 6, 12, 13, 14, 20, 30])]
-    index, outcomes = SeedIndex(items, OverlapRule()), []
     for seed in range(400):
-        excerpt = draw.choice(items)[1].split()[draw.choice([0, 0, 2, 9]) :]
+        excerpt = draw.choice(SIZED_ITEMS)[1].split()[draw.choice([0, 0, 2, 9]) :]
         rate = draw.choice([0, 0.15, 0.3])
         changed = ["swapped" if draw.random() < rate else word for word in excerpt]
-        text = " ".join([prose(100 + seed, seed % 4), *changed, prose(900 + seed, seed % 3)])
-        expected = {n for n, item in items if overlaps_by_brute_force(text, item)}
+        yield " ".join([prose(100 + seed, seed % 4), *changed, prose(900 + seed, seed % 3)])
+
+
+def test_random_excerpts_with_random_substitutions():
+    index, outcomes = SeedIndex(SIZED_ITEMS, OverlapRule()), []
+    for text in random_excerpts():
+        expected = {n for n, item in SIZED_ITEMS if overlaps_by_brute_force(text, item)}
         assert {found[0] for found in index.overlaps(text)} == expected
         outcomes.append(bool(expected))
     assert 100 < sum(outcomes) < 300
 
 
+def test_a_joined_benchmark_gives_the_overlaps_of_a_broadcast_one(cluster):
+    every_item = " ".join(item for _, item in SIZED_ITEMS)
+    rows = list(enumerate([*random_excerpts(), *[every_item] * 200]))
+    index = SeedIndex(SIZED_ITEMS, OverlapRule())
+    expected = [(n, *map(int, found)) for n, text in rows for found in index.overlaps(text)]
+    benchmark = table(cluster, SIZED_ITEMS, ITEMS)
+    assert_same_rows(find_overlaps(table(cluster, rows), benchmark, block_characters=200), expected)
+
+
+@pytest.mark.parametrize(("max_words", "most_mistaken"), [(10**6, 0.005), (500, 0.1), (1, 1)])
+def test_the_seed_filter_loses_no_key_however_small_it_is(spark, max_words, most_mistaken):
+    keys, others = np.random.default_rng(0).integers(1 << 64, size=(2, 5000), dtype=np.uint64)
+    rows = table(spark, zip([None, *keys.view(np.int64).tolist()]), "seed long")
+    known = bloom_filter(rows, "seed", max_words)
+    assert len(known.words) <= max_words
+    assert known.may_hold(keys).all()
+    assert known.may_hold(others).mean() <= most_mistaken
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask"):
         OverlapRule(masks=("111111",))
@@ -66,7 +92,9 @@ def test_odd_rows_with_the_benchmark_in_one_block_or_many(spark, odd_docs, block
 
 
 def test_no_documents_or_no_benchmark(spark, odd_docs, no_docs):
-    assert find_overlaps(no_docs, table(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
+    benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
+    assert find_overlaps(no_docs, benchmark).collect() == []
+    assert find_overlaps(no_docs, benchmark, block_characters=10).collect() == []
     assert drop_contaminated(odd_docs, table(spark, [], ITEMS)).count() == len(ODD_ROWS)
 
 

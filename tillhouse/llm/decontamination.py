@@ -1,142 +1,97 @@
 """Finding benchmark passages in documents by spaced seeds, even with words replaced.
 
-A mask picks some positions of a short run of words and ignores the others. The masked hashes of
-the benchmark are joined with those of each document inside the task that reads it, so no text is
-shuffled. Each hit aligns an item with the document, and the alignment is then checked word by word.
+The seeds of a small benchmark are broadcast, and joined with those of each document inside the
+task that reads it. Those of a large one stay in a table, and the result is the same:
 
-Words are runs of letters and digits in lower case, so punctuation and layout do not matter.
+1. A Bloom filter of bounded size spares most seeds of the documents the shuffle.
+2. The rest are joined with the table. Each carries a byte of every word around it, so the join
+   itself discards the hits that are only a common phrase.
+3. A text that is left meets the items that it hit, and is checked once however often it occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
+import math
+from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.hashing import BASE, Words, buckets, lower_case, runs
-from tillhouse.llm.tasks import per_text, readable
+from tillhouse.llm.bloom import bloom_filter
+from tillhouse.llm.spaced_seeds import OverlapRule, SeedFilter, SeedIndex, probes
+from tillhouse.llm.tasks import per_slice, per_text, readable
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.session import materialize
 
 BLOCK_CHARACTERS = 4_000_000
 # What an item takes up in the index, however short it is.
 _LEAST_CHARACTERS = 50
-_OVERLAPS = "array<struct<item_id:long, start:long, end:long, n_words:long, n_equal:long>>"
+_FIELDS = ("item_id", "start", "end", "n_words", "n_equal")
+_OVERLAPS = f"array<struct<{', '.join(f'{name}:long' for name in _FIELDS)}>>"
+_PROBES = "array<struct<seed:long, around:array<tinyint>>>"
 
 
-@dataclass(frozen=True)
-class OverlapRule:
-    """An overlap is `window` aligned words of which at most `substitutions` differ.
+def _distinct_items(benchmark: DataFrame, block_characters: int) -> tuple[DataFrame, int]:
+    """The stored items, each numbered as `item`, and how many blocks they fill."""
+    texts = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
+    distinct = texts.where(F.col("text") != "").distinct()
+    items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
+    (size,) = items.agg(F.sum(F.greatest(F.length("text"), F.lit(_LEAST_CHARACTERS)))).first()
+    return items, math.ceil((size or 0) / block_characters)
 
-    An item shorter than the window must appear whole and unchanged, and one shorter than every
-    mask is too short to tell from chance. The masks (1: compared, 0: ignored) are checked to hit
-    every placement of the substitutions, so the seeds lose no overlap.
-    """
 
-    window: int = 13
-    substitutions: int = 3
-    masks: tuple[str, ...] = ("111111", "11110011", "101010111", "1101001011", "110010001011")
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + at for at, bit in enumerate(mask) if bit == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(compared.isdisjoint(replaced) for compared in placements):
-                raise ValueError(f"No mask survives substitutions at {replaced}.")
-
-    def seeds(self, words: np.ndarray) -> Iterator[np.ndarray]:
-        """For each mask, its hash at every position where it fits."""
-        for number, mask in enumerate(self.masks):
-            count = max(len(words) - len(mask) + 1, 0)
-            hashes = np.full(count, number, np.uint64)
-            for at, bit in enumerate(mask):
-                if bit == "1":
-                    hashes *= BASE
-                    hashes += words[at : at + count]
-            yield hashes
-
-    def stretches(self, equal: np.ndarray, item_words: int) -> Iterator[np.ndarray]:
-        """The positions of the equal words in each run of windows that pass."""
-        width = min(self.window, item_words)
-        if len(equal) < width:
-            return
-        needed = width - (self.substitutions if width == self.window else 0)
-        ones = np.ones(width, np.int32)
-        passing = np.convolve(equal, ones, "valid") >= needed
-        for start, end in zip(*runs(np.convolve(passing, ones) > 0)):
-            yield start + np.flatnonzero(equal[start:end])
-
-
-class SeedIndex:
-    """The sorted seeds of some benchmark items, each with its item and position."""
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], rule: OverlapRule) -> None:
-        self._rule = rule
-        self._ids = [item_id for item_id, _ in items]
-        self._words = [Words(lower_case(text)).hashes() for _, text in items]
-        parts = [seeds for words in self._words for seeds in rule.seeds(words)]
-        seeds = np.concatenate([np.empty(0, np.uint64), *parts])
-        order = np.argsort(seeds)
-        bounds = np.cumsum([0, *map(len, parts)])
-        part = np.searchsorted(bounds, order, "right") - 1
-        self._seeds = seeds[order]
-        self._items = (part // len(rule.masks)).astype(np.int32)
-        self._positions = (order - bounds[part]).astype(np.int32)
-        # One lookup in this table spares most seeds of a document the binary search.
-        self._bits = min(len(seeds).bit_length() + 5, 25)
-        self._occupied = np.zeros(1 << self._bits, bool)
-        self._occupied[buckets(seeds, self._bits)] = True
-
-    def _alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Each item that shares a seed, with the word of the document at which it would begin."""
-        found = set()
-        for seeds in self._rule.seeds(words):
-            places = np.flatnonzero(self._occupied.take(buckets(seeds, self._bits)))
-            firsts = self._seeds.searchsorted(seeds[places])
-            lasts = self._seeds.searchsorted(seeds[places], "right")
-            for hit in np.flatnonzero(lasts > firsts):
-                same = slice(firsts[hit], lasts[hit])
-                shifts = places[hit] - self._positions[same]
-                found.update(zip(self._items[same].tolist(), shifts.tolist()))
-        return found
-
-    def overlaps(self, text: str) -> list[tuple]:
-        """The verified overlaps of a text with the items."""
-        words = Words(lower_case(text))
-        hashes, found = words.hashes(), []
-        for item, shift in sorted(self._alignments(hashes)):
-            wanted = self._words[item]
-            low, high = max(shift, 0), min(shift + len(wanted), len(hashes))
-            equal = hashes[low:high] == wanted[low - shift : high - shift]
-            for places in self._rule.stretches(equal, len(wanted)):
-                first, last = low + places[0], low + places[-1]
-                span = words.starts[first], words.ends[last]
-                found.append((self._ids[item], *span, last - first + 1, len(places)))
-        return found
-
-
-def _finders(benchmark: DataFrame, rule: OverlapRule, block_characters: int) -> Iterator[Column]:
-    """The overlaps of `text` with each block of distinct items; there is at least one block."""
-
-    def finder(block: list) -> Column:
-        return per_text(benchmark.sparkSession, SeedIndex(block, rule).overlaps, _OVERLAPS)("text")
-
-    items = materialize(benchmark.select("item_id", readable("text").alias("text")).distinct())
-    block, characters = [], 0
-    for item_id, text in items.where(F.col("text") != "").toLocalIterator():
-        if block and characters + len(text) > block_characters:
-            yield finder(block)
-            block, characters = [], 0
-        block.append((item_id, text))
-        characters += max(len(text), _LEAST_CHARACTERS)
-    yield finder(block)
+def _broadcast_overlaps(items: DataFrame, rule: OverlapRule) -> Column:
+    """The overlaps of `text` with items that fit into one block."""
+    index = SeedIndex(items.select("item_id", "text").collect(), rule)
+    return per_text(items.sparkSession, index.overlaps, _OVERLAPS)("text")
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(readable(text), 256))
+
+
+def _hits(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Rows (`digest`, `item`) that share a seed, and enough words around it for an overlap."""
+
+    def seeds_of(rows: DataFrame, key: str, wanted: SeedFilter | None = None) -> DataFrame:
+        found = per_slice(rows.sparkSession, partial(probes, rule=rule, wanted=wanted), _PROBES)
+        return rows.select(key, F.inline_outer(found("text")))
+
+    known = materialize(seeds_of(items, "item").withColumnRenamed("around", "expected"))
+    seen = seeds_of(texts, "digest", bloom_filter(known, "seed").may_hold)
+    around, expected = F.col("around"), F.col("expected")
+    places = range(len(rule.surroundings))
+    equal = sum(F.when(around[at] == expected[at], 1).otherwise(0) for at in places)
+    needed = F.least(F.lit(rule.window - rule.substitutions), F.size(F.array_compact(expected)))
+    hits = seen.join(known.withColumn("needed", needed), "seed").where(equal >= F.col("needed"))
+    return materialize(hits.select("digest", "item").distinct())
+
+
+def _verify(rule: OverlapRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct({name: pa.int64() for name in _FIELDS}))
+    for batch in batches:
+        found = []
+        for text, items in zip(batch["text"], batch["items"]):
+            index = SeedIndex([(item["item_id"], item["text"]) for item in items.as_py()], rule)
+            found.append(index.overlaps(text.as_py()))
+        yield batch.select(["digest"]).append_column("overlaps", pa.array(found, kind))
+
+
+def _joined_overlaps(
+    docs: DataFrame, items: DataFrame, rule: OverlapRule, blocks: int
+) -> DataFrame:
+    """The overlaps of each distinct text, by its `digest`; a row holds one block's items at most."""
+    texts = docs.select(_digest("text").alias("digest"), readable("text").alias("text"))
+    hits = _hits(texts, items, rule)
+    digests = broadcast_if_few(materialize(hits.select("digest").distinct()))
+    suspects = texts.join(digests, "digest", "left_semi").distinct()
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    gathered = F.collect_list(F.struct("item_id", "text")).alias("items")
+    met = hits.join(items, "item").groupBy("digest", block).agg(gathered).join(suspects, "digest")
+    verified = met.mapInArrow(partial(_verify, rule), f"digest binary, overlaps {_OVERLAPS}")
+    return materialize(verified.select("digest", F.inline("overlaps")))
 
 
 def find_overlaps(
@@ -147,17 +102,17 @@ def find_overlaps(
 ) -> DataFrame:
     """Rows (`doc_id`, `item_id`, `start`, `end`, `n_words`, `n_equal`), one for each overlap.
 
-    `benchmark` has `item_id` and `text`. It is broadcast in blocks of at most `block_characters`,
-    or of one longer item, and the documents are read once per block. Offsets are code points of
-    the document, the end exclusive. Null and empty texts overlap nothing, and null ids are
-    reported as null. A repeated item counts once; a repeated document is reported each time.
-    Other columns are ignored.
+    `benchmark` has `item_id` and `text`. It is broadcast if it has at most `block_characters`, and
+    joined otherwise. Offsets are code points of the document, the end exclusive. Null and empty
+    texts overlap nothing, and null ids are reported as null. A repeated item counts once; a
+    repeated document is reported each time. Other columns are ignored.
     """
-    by_block = (
-        docs.select("doc_id", F.inline_outer(overlaps)).where(F.col("start").isNotNull())
-        for overlaps in _finders(benchmark, rule, block_characters)
-    )
-    return reduce(DataFrame.unionByName, by_block)
+    items, blocks = _distinct_items(benchmark, block_characters)
+    if blocks <= 1:
+        found = docs.select("doc_id", F.inline_outer(_broadcast_overlaps(items, rule)))
+        return found.where(F.col("start").isNotNull())
+    ids = docs.select("doc_id", _digest("text").alias("digest"))
+    return ids.join(_joined_overlaps(docs, items, rule, blocks), "digest").drop("digest")
 
 
 def drop_contaminated(
@@ -167,7 +122,8 @@ def drop_contaminated(
     block_characters: int = BLOCK_CHARACTERS,
 ) -> DataFrame:
     """The rows, unchanged, in whose `text` `find_overlaps` finds nothing."""
-    for number, overlaps in enumerate(_finders(benchmark, rule, block_characters)):
-        # Stored between blocks, so that a task never holds more than one index.
-        docs = (materialize(docs) if number else docs).where(F.size(overlaps) == 0)
-    return docs
+    items, blocks = _distinct_items(benchmark, block_characters)
+    if blocks <= 1:
+        return docs.where(F.size(_broadcast_overlaps(items, rule)) == 0)
+    found = materialize(_joined_overlaps(docs, items, rule, blocks).select("digest").distinct())
+    return docs.join(broadcast_if_few(found), _digest(docs["text"]) == found["digest"], "left_anti")

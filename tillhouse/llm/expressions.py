@@ -33,3 +33,8 @@ def running_sums(numbers: Column, block: int = 256) -> Column:
         return F.transform(firsts, lambda first: F.slice(values, first, block))
 
     return F.flatten(let(let(numbers, cut), by_block))
+
+
+def one_bit(number: Column) -> Column:
+    """The 64-bit word with only the bit set that the number's lowest six bits name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tillhouse.llm.expressions import one_bit
 from tillhouse.llm.superminhash import band_keys, shingle_set
 from tillhouse.llm.tasks import per_slice, readable
 from tillhouse.llm.union_find import components
@@ -101,8 +102,7 @@ def _undecided(members: DataFrame, *facts: Column) -> DataFrame:
 
 def _parity(shingle: Column) -> Column:
     """A bitmap in which each shingle flips one bit, so that two differ no more than their sets."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
-    word = F.pmod(F.shiftright(shingle, 6), F.lit(_PARITY_WORDS))
+    bit, word = one_bit(shingle), F.pmod(F.shiftright(shingle, 6), F.lit(_PARITY_WORDS))
     return F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS)))
 
 
