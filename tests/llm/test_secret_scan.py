@@ -70,6 +70,13 @@ def test_odd_rows_stay_in_the_jvm(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
 
 
+def test_a_crowded_bitmap_changes_no_result_and_no_text_is_shuffled(cluster):
+    rows = [*PLANTED, *((n, f"token={'x' * (n % 9)}" if n % 2 else "plain") for n in range(30, 300))]
+    scanned = scan_secrets(table(cluster, rows), bitmap_words=2)
+    assert_same_rows(found_spans(scanned), [(i, spans_by_brute_force(text)) for i, text in rows])
+    assert "hashpartitioning" not in plan_of(scanned)
+
+
 def test_a_stored_index_decides_which_documents_are_verified(spark):
     docs, rules = table(spark, PLANTED[:3]), GENERIC_RULES[:1]
     postings = materialize(trigram_postings(docs.where("doc_id < 22")))

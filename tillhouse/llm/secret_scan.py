@@ -3,17 +3,21 @@
 Each rule's expression is turned into a trigram query. The postings of those trigrams are
 intersected per document, and an expression then runs only on the documents that satisfy its query.
 A rule without mandatory trigrams runs on all of them.
+
+The candidates reach the texts as a broadcast bitmap of bounded size, so no text is ever shuffled.
+A document that shares its bit with a candidate is verified too, which changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import let, running_sums
+from tillhouse.llm.expressions import let, one_bit, running_sums
 from tillhouse.llm.trigrams import (
     ANY_TEXT,
     TrigramQuery,
@@ -21,10 +25,10 @@ from tillhouse.llm.trigrams import (
     trigram_postings,
     trigram_query,
 )
-from tillhouse.operators.joins import broadcast_if_few, join_null_safe
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS
 from tillhouse.session import materialize
 
-_CANDIDATE_RULES = "_candidate_rules"
+_WORD, _BITS = "_candidate_word", "_candidate_bits"
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,25 @@ FORMAT_RULES = (
 )
 
 
-def _candidates(postings: DataFrame, queries: dict[int, TrigramQuery]) -> DataFrame:
-    """The documents that satisfy any query, with the numbers of those that they do."""
+def _word(words: int) -> Column:
+    """The word of the bitmap that holds a document's bits."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(words))
+
+
+def _bit(number: int) -> Column:
+    """The bit of that word which makes the document a candidate for a rule."""
+    return one_bit(F.xxhash64(F.col("doc_id").cast("long"), F.lit(number)))
+
+
+def _candidates(postings: DataFrame, queries: dict[int, TrigramQuery], words: int) -> DataFrame:
+    """A bitmap of at most `words` rows, with a bit set for each document and query it satisfies."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
     lists = postings.where(F.col("trigram").isin(wanted))
     present = lists.groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
-    met = [F.when(query.holds(F.col("trigrams")), number) for number, query in queries.items()]
-    numbers = F.array_compact(F.array(*met).cast("array<int>")).alias(_CANDIDATE_RULES)
-    return materialize(present.select("doc_id", numbers).where(F.size(_CANDIDATE_RULES) > 0))
+    met = (F.when(q.holds(F.col("trigrams")), _bit(n)).otherwise(0) for n, q in queries.items())
+    bits = reduce(Column.bitwiseOR, met, F.lit(0).cast("long"))
+    bitmap = present.groupBy(_word(words).alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
+    return materialize(bitmap.where(F.col(_BITS) != 0))
 
 
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:
@@ -103,6 +118,7 @@ def scan_secrets(
     docs: DataFrame,
     rules: Sequence[SecretRule] = GENERIC_RULES + FORMAT_RULES,
     postings: DataFrame | None = None,
+    bitmap_words: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """The rows with `secrets`: the spans (`kind`, `start`, `end`) in their whole `text`.
 
@@ -113,10 +129,11 @@ def scan_secrets(
     """
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
-    candidates = _candidates(trigram_postings(docs) if postings is None else postings, indexed)
+    postings = trigram_postings(docs) if postings is None else postings
+    bitmap = F.broadcast(_candidates(postings, indexed, bitmap_words))
     by_rule = [
         F.when(
-            F.array_contains(_CANDIDATE_RULES, number) if number in indexed else F.lit(True),
+            F.col(_BITS).bitwiseAND(_bit(number)) != 0 if number in indexed else F.lit(True),
             _spans(F.col("text"), rule, number),
         )
         for number, rule in enumerate(rules)
@@ -127,7 +144,5 @@ def scan_secrets(
         F.sort_array(F.array_compact(F.flatten(F.array_compact(found)))),
         lambda s: F.struct(kinds[s.rule].alias("kind"), s.start.alias("start"), s.end.alias("end")),
     )
-    marked = join_null_safe(
-        docs.drop(_CANDIDATE_RULES), broadcast_if_few(candidates), ["doc_id"], "left"
-    )
-    return marked.withColumn("secrets", secrets).drop(_CANDIDATE_RULES)
+    marked = docs.drop(_BITS).withColumn(_WORD, _word(bitmap_words)).join(bitmap, _WORD, "left")
+    return marked.withColumn("secrets", secrets).drop(_WORD, _BITS)
