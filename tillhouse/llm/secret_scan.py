@@ -81,15 +81,25 @@ def _bit(number: int) -> Column:
     return one_bit(F.xxhash64(F.col("doc_id").cast("long"), F.lit(number)))
 
 
+def _presence(postings: DataFrame, wanted: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """A row of flags per document that has any wanted trigram, and the test for each trigram."""
+    place = F.array_position(F.lit(wanted).cast("array<string>"), F.col("trigram")) - 1
+    lists = postings.where(F.col("trigram").isin(wanted)).select("doc_id", place.alias("place"))
+    names = [f"flags_{number}" for number in range(len(wanted) // 64 + 1)]
+    word, bit = F.shiftright("place", 6), one_bit(F.col("place"))
+    flags = (F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(len(names)))
+    tests = {t: F.bit_get(names[at // 64], F.lit(at % 64)) == 1 for at, t in enumerate(wanted)}
+    return lists.groupBy("doc_id").agg(*flags).toDF("doc_id", *names), tests
+
+
 def _candidates(postings: DataFrame, queries: dict[int, TrigramQuery], words: int) -> DataFrame:
     """A bitmap of at most `words` rows, with a bit set for each document and query it satisfies."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
-    lists = postings.where(F.col("trigram").isin(wanted))
-    present = lists.groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
-    met = (F.when(q.holds(F.col("trigrams")), _bit(n)).otherwise(0) for n, q in queries.items())
+    flagged, present = _presence(postings, wanted)
+    met = (F.when(query.holds(present), _bit(n)).otherwise(0) for n, query in queries.items())
     bits = reduce(Column.bitwiseOR, met, F.lit(0).cast("long"))
-    bitmap = present.groupBy(_word(words).alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))
-    return materialize(bitmap.where(F.col(_BITS) != 0))
+    marks = flagged.select(_word(words).alias(_WORD), bits.alias(_BITS)).where(F.col(_BITS) != 0)
+    return materialize(marks.groupBy(_WORD).agg(F.bit_or(_BITS).alias(_BITS)))
 
 
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:

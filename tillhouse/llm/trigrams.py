@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as syntax
@@ -32,12 +32,9 @@ class TrigramQuery:
         """Every trigram that the query asks about."""
         return set().union(*({t} if isinstance(t, str) else t.trigrams() for t in self.terms))
 
-    def holds(self, present: Column) -> Column:
-        """Whether an array of trigrams satisfies the query."""
-        tests = (
-            F.array_contains(present, term) if isinstance(term, str) else term.holds(present)
-            for term in self.terms
-        )
+    def holds(self, present: Mapping[str, Column]) -> Column:
+        """Whether the query is satisfied, given for each trigram whether it is present."""
+        tests = (present[t] if isinstance(t, str) else t.holds(present) for t in self.terms)
         join = operator.and_ if self.needs_all else operator.or_
         return reduce(join, tests, F.lit(self.needs_all))
 
