@@ -60,6 +60,13 @@ def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(cluster):
     assert_same_rows(found, neighbours_by_brute_force(rows, 5))
 
 
+def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark):
+    points = 1e8 + np.random.default_rng(0).normal(0, 1e-3, (200, 4))
+    vectors = table(spark, rows := list(enumerate(points.tolist())), VECTORS)
+    found = search(build_index(vectors), vectors.where("vec_id % 20 = 0"), 10, len(rows))
+    assert_same_rows(found, neighbours_by_brute_force(rows, 20))
+
+
 def test_odd_vectors_take_no_part(spark):
     usable = [(0, [1.0]), (1, [3.0]), (2, [-1.0]), (3, [1.0])]
     odd = [None, [], [0.0], [None], [math.nan], [math.inf], [1.0, 1.0]]

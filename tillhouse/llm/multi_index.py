@@ -30,6 +30,8 @@ from tillhouse.session import materialize
 MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 8
 _TRIAL_QUERIES = 200
+# Far above the rounding error of a dot product, relative to the squared lengths of its vectors.
+_ROUNDING = 1e-9
 _MATCHES = "query_id long, vec_id long, cell long, score double"
 
 Batches = Iterator[pa.RecordBatch]
@@ -165,17 +167,28 @@ def build_index(
     return MultiIndex(entries, spark.sparkContext.broadcast(layout))
 
 
+def _shortlist(estimates: np.ndarray, errors: np.ndarray, k: int) -> np.ndarray:
+    """Which values may be among the `k` smallest, ties included, if each is off by its error."""
+    bound = np.partition(estimates + errors, k - 1)[k - 1] if len(estimates) > k else math.inf
+    return ~(estimates - errors > bound)
+
+
 def _rerank(queries: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """Each query's `k` nearest other entries, among those in its `cells` if it names any."""
+    """Each query's `k` nearest other entries, among those in its `cells` if it names any.
+
+    Dot products rule most entries out; the distances of the rest come from their differences.
+    """
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
     vectors = _matrix(entries["embedding"], dimensions)
-    query_ids = queries["query_id"].to_numpy()
+    query_ids, lengths = queries["query_id"].to_numpy(), np.square(vectors).sum(axis=1)
     counts, rows, scores = [], [np.empty(0, int)], [np.empty(0)]
     for number, query in enumerate(_matrix(queries["embedding"], dimensions)):
         eligible = ids != query_ids[number]
         if "cells" in queries.column_names:
             eligible &= np.isin(cells, queries["cells"][number].values.to_numpy())
+        estimates, errors = lengths - 2 * (vectors @ query), _ROUNDING * (lengths + query @ query)
         members = np.flatnonzero(eligible)
+        members = members[_shortlist(estimates[members], errors[members], k)]
         distances = np.sqrt(np.square(vectors[members] - query).sum(axis=1))
         nearest = np.lexsort((ids[members], distances))[:k]
         counts.append(len(nearest))
