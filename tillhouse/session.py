@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     # Filter stored stock by the products of a new sales file before it is shuffled.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    # Streams and caches clone the session; with one class loader they share its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
