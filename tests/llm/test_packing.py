@@ -61,6 +61,14 @@ def test_remembered_words_of_any_script_are_right_in_another_order(assert_encode
     assert_encoded_like_whole_texts(["".join(words), "".join(reversed(words))])
 
 
+def test_words_that_normalization_resizes_keep_their_own_ids(assert_encoded_like_whole_texts):
+    # Marks that compose or change places, Hangul parts, and letters that decompose or grow.
+    letters = "aeJİΣǰ.'\u0301\u0323\u0307\u030c\u0344\u0958\u0f73\u1100\u1161\u11a8\u2000\ufb2c"
+    draw = random.Random(2)
+    words = [draw.choice(" \n") + "".join(draw.choices(letters, k=4)) for _ in range(20_000)]
+    assert_encoded_like_whole_texts(["".join(words), "".join(reversed(words))])
+
+
 def test_an_item_goes_to_the_fullest_bin_with_room_and_the_oldest_among_equals():
     assert best_fit([6, 7, 6, 3, 4, 4], 10) == ([0, 1, 2, 1, 0, 2], [0, 0, 0, 7, 6, 6])
 

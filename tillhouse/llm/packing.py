@@ -12,14 +12,21 @@ import math
 import os
 from bisect import bisect_left, insort
 from collections.abc import Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from tillhouse.llm.segments import SEGMENTED_BYTES, SegmentMemo, read_tokenizer, split_segments
+from tokenizers import Encoding, Tokenizer
+
+from tillhouse.llm.segments import (
+    SEGMENTED_BYTES,
+    SegmentMemo,
+    joinable_runs,
+    read_tokenizer,
+    split_segments,
+)
 from tillhouse.llm.tasks import per_slice, ship_library
 from tillhouse.session import materialize
 
@@ -38,20 +45,28 @@ class PieceCutter:
         self._end = end_id.to_bytes(ID_BYTES, "little")
         self._memo = SegmentMemo(pa.list_(pa.uint32()))
         probe = ["One", " of", " the", "  few.", "\n\nIt's", "\t12"]
-        whole, *parts = self._encode(["".join(probe), *probe])
-        if whole != [token for part in parts for token in part]:
+        apart = [token for word in probe for token in self._encode(word).ids]
+        if self._encode("".join(probe)).ids != apart:
             raise ValueError("The tokenizer must treat each word apart from the one before it.")
 
-    def _encode(self, segments: list[str]) -> list[list[int]]:
-        # Spark gives a task one core, whereas the library would take them all.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _encode_segments(self, segments: list[str]) -> pa.Array:
+        """The ids of each segment. Many share a call, since one costs as much as a word does."""
+        ids, bounds = [], [0]
+        for run in joinable_runs(segments):
+            encoding = self._encode("".join(run))
+            starts, before = [start for start, _ in encoding.offsets], len(ids)
+            bounds += [before + bisect_left(starts, end) for end in accumulate(map(len, run[:-1]))]
+            ids += encoding.ids
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
 
     def cut(self, texts: pa.Array) -> list[list[bytes]]:
         """The pieces of each text."""
         segments, bounds = split_segments(texts)
-        by_segment = self._memo.values(segments, self._encode)
+        by_segment = self._memo.values(segments, self._encode_segments)
         ids = by_segment.values.to_numpy().astype("<u4", copy=False)
         bounds = by_segment.offsets.to_numpy()[bounds]
         wholes = (ids[start:end].tobytes() + self._end for start, end in zip(bounds, bounds[1:]))

@@ -7,8 +7,9 @@ reaches from a word into the following white space, so a text's tokens are those
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,18 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return segments, np.searchsorted(starts, bounds)
 
 
+def joinable_runs(segments: Sequence[str], most: int = 128) -> Iterator[list[str]]:
+    """All segments in order, in runs of at most `most` that keep their tokens when joined."""
+    run: list[str] = []
+    for segment in segments:
+        if run and (len(run) == most or segment[0] not in whitespace or run[-1][-1].isspace()):
+            yield run
+            run = []
+        run.append(segment)
+    if run:
+        yield run
+
+
 class SegmentMemo:
     """Remembers one value per segment, and starts afresh when it outgrows `most_bytes`."""
 
@@ -48,7 +61,7 @@ class SegmentMemo:
         self._known = self._empty
         self._most_bytes = most_bytes
 
-    def values(self, segments: pa.Array, compute: Callable[[list[str]], list]) -> pa.Array:
+    def values(self, segments: pa.Array, compute: Callable[[list[str]], Sequence]) -> pa.Array:
         """The value of each segment; `compute` is asked for those not seen before."""
         if self._known.nbytes > self._most_bytes:
             self._known = self._empty
