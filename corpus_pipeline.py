@@ -25,6 +25,7 @@ from tillhouse.llm.queries import (
     read_table,
 )
 from tillhouse.session import build_session, scratch_folder, scratch_space
+from tillhouse.sources.folders import literal_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,13 +72,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Each result is nearly as large as the corpus, so only the last one outlives the run.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_space(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    *earlier, last = (name for name, _ in STAGES)
+    lasting = scratch_folder(spark, last)
+    with scratch_space(spark):
+        folders = [*(scratch_folder(spark, name) for name in earlier), lasting]
+        for (_, stage), folder in zip(STAGES, folders):
+            with scratch_space(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            docs = spark.read.parquet(literal_path(folder))
     return docs
 
 
