@@ -1,10 +1,14 @@
 """Each stage takes effect, keeps its columns, and copes with odd rows and with none."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import prose, table
 from tillhouse.llm.queries import checksummed_pieces
+from tillhouse.session import shared_folder
 
 ITEM = prose(1000, 20)
 CLEAN = [(n, prose(n, 80)) for n in range(40)]
@@ -35,6 +39,13 @@ def test_only_clean_documents_are_packed_and_only_personal_data_changes(spark, c
     assert [row.doc_id for row in untouched if packed[row.doc_id] != row.ids] == [PERSONAL[0]]
 
 
+def test_a_run_leaves_only_its_last_result_in_the_shared_folder(spark, corpus_dir):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    result = {Path(urlparse(uri).path) for uri in run(spark, corpus_dir).inputFiles()}
+    assert result and set(shared.rglob("*.parquet")) == before | result
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES, ids=dict(STAGES))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, odd_docs, no_docs, name, stage):
     result = stage(spark, odd_docs, corpus_dir)
