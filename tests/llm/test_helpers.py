@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import table
 from tillhouse.llm.expressions import running_sums
 from tillhouse.llm.hashing import WORD_CHARACTER, Words, lower_case, passages
-from tillhouse.llm.tasks import per_text, slices
+from tillhouse.llm.tasks import BATCH_BYTES, BATCH_SETTING, per_text, slices
 
 quick = settings(deadline=None, database=None)
 
@@ -51,3 +51,15 @@ def test_broken_utf8_reaches_python_as_a_replacement_character(spark):
     # Deliberately corrupted text, made up for the test.
     docs = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert docs.select(per_text(spark, str.upper, "string")("text")).first()[0] == "A�B"
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_sets_a_size(spark):
+    def largest_batch(session):
+        size = F.arrow_udf(lambda batch: pa.repeat(batch.nbytes, len(batch)), "long")
+        texts = session.range(0, 120, 1, 1).select(F.rpad("id", 100_000, "x").alias("text"))
+        return texts.agg(F.max(size(per_text(session, str.upper, "string")("text")))).first()[0]
+
+    session = spark.newSession()
+    assert largest_batch(session) < 1.1 * BATCH_BYTES
+    session.conf.set(BATCH_SETTING, "64m")
+    assert largest_batch(session) >= 12_000_000

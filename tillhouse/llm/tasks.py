@@ -23,6 +23,7 @@ from tillhouse.session import shared_folder
 from tillhouse.sources.folders import Folder
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _ARCHIVE = "tillhouse-tasks.zip"
 _shipping = threading.Lock()
 
@@ -71,8 +72,12 @@ def per_slice(
     """A column function whose `compute` maps an Arrow slice of texts to one value for each.
 
     `compute` is broadcast with the model that it is bound to, which must be of bounded size.
+    A session that sets no size for Arrow batches gets a small one, since an executor holds each
+    batch several times over outside its heap.
     """
     ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     shared = spark.sparkContext.broadcast(compute)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
