@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize
+
 MAX_BROADCAST_KEYS = 2_000_000
 
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 2**20
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,3 +39,29 @@ def broadcast_if_few(keys: DataFrame, most: int = MAX_BROADCAST_KEYS) -> DataFra
     That spares a wide other side its shuffle. Beyond the bound the join is an ordinary one.
     """
     return F.broadcast(keys) if keys.count() <= most else keys
+
+
+class KeyFilter:
+    """A Bloom filter of `keys`, to keep the rows that cannot match one out of a shuffle.
+
+    Only its at most `max_words` 64-bit words are broadcast, however many keys there are. A fuller
+    filter lets more rows through to the exact join, but never turns away one that matches.
+    """
+
+    def __init__(self, keys: DataFrame, max_words: int = _MAX_WORDS) -> None:
+        n_words = min(keys.count() // _KEYS_PER_WORD + 1, max_words)
+        digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+        a, b, c = (
+            F.call_function("shiftleft", one, F.shiftright(digest, at).bitwiseAND(63).cast("int"))
+            for at in (0, 6, 12)
+        )
+        self._mask = a.bitwiseOR(b).bitwiseOR(c)
+        self._word = F.shiftrightunsigned(digest, 18) % n_words
+        words = keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._mask).alias("_bits"))
+        self._words = F.broadcast(materialize(words))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, in columns of the same types, and the others."""
+        probed = rows.join(self._words, self._word == F.col("_word"), "left")
+        may_match = F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
+        return tuple(probed.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, sale_day
 from tillhouse.functions.pricing import price_factor
+from tillhouse.operators.joins import KeyFilter
 from tillhouse.plans.cleaning import snapshots
 from tillhouse.plans.enrichment import with_price
 from tillhouse.plans.gold import refresh_sales_daily
@@ -17,6 +18,7 @@ from tillhouse.quality.rejects import sale_source
 from tillhouse.session import materialize
 from tillhouse.sources.lakehouse import SALES_QUARANTINE, SILVER_PRODUCTS, SILVER_SALES, Lakehouse
 from tillhouse.sources.schemas import STOCK_LEVELS
+from tillhouse.sources.tables import written_unsorted
 
 _STOCK_COLUMNS = ["inventory_date", *STOCK_LEVELS]
 
@@ -54,18 +56,24 @@ def reprice_sales(lake: Lakehouse, counts: DataFrame) -> DataFrame:
     """Reprice the stored sales whose stock was counted anew, and restate their days in gold.
 
     Only the days of these counts are read, and only those on which a sale really changes are
-    rewritten, so a second run writes no sales. Returns the sales that moved into another tier.
+    rewritten, so a second run writes no sales. Sales without a count are copied from file to file,
+    past the join. Returns the sales that moved into another tier.
     """
     silver = lake.open(SILVER_SALES)
+    id_type = silver.schema["product_id"].dataType
     with lake.together() as draft:
         counted = snapshots(record_stock_counts(draft, counts), DAY).select(
             "product_id", DAY, F.struct(*_STOCK_COLUMNS).alias("counted")
         )
-        sales = _apply_counts(silver.read(silver.partitions_of(counted)), counted)
-        changed = materialize(_changes(sales))
+        has_count = KeyFilter(counted.select(F.col("product_id").cast(id_type), DAY))
+        candidates, _ = has_count.split(silver.read(silver.partitions_of(counted)))
+        checked = materialize(_apply_counts(candidates, counted))
+        changed = _changes(checked)
         if stale_days := silver.partitions_of(changed):
-            corrected = _apply_counts(silver.read(stale_days), counted)
-            store_sales(draft, corrected.to(silver.schema), replacing=stale_days)
+            _, uncounted = has_count.split(silver.read(stale_days))
+            corrected = checked.where(F.col(DAY).cast("string").isin(stale_days)).to(silver.schema)
+            days = written_unsorted(uncounted.union(corrected.hint("rebalance", DAY)))
+            store_sales(draft, days, replacing=stale_days, gathered=True)
     refresh_sales_daily(lake)
     return changed.where("moved").drop("moved")
 

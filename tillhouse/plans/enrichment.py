@@ -1,7 +1,8 @@
 """Turning a cleaned sale into a silver sale; batch, incremental and streaming loads share it.
 
 Catalog and stock both grow with the shop, so neither join carries a broadcast hint. Spark
-broadcasts a side that is small, and otherwise splits the partitions of best sellers.
+broadcasts a side that is small, and otherwise splits the partitions of best sellers. Sales that are
+about to be stored are joined in slices of days instead, so that only narrow rows are shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DAY
 from tillhouse.functions.pricing import dynamic_price, sale_amount
+from tillhouse.operators.slices import SLICE, Slices, join_columns
 from tillhouse.plans.cleaning import priced_products, snapshots
 from tillhouse.sources.schemas import INVENTORY, PRODUCTS, SALE_COLUMNS, SchemaConflict
 
@@ -35,13 +37,16 @@ SILVER_COLUMNS = [
 
 def with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add the catalog columns; rows of unknown or unpriced products drop out."""
-    return sales.join(priced_products(products).select(*PRODUCTS.fieldNames()), "product_id")
+    catalog = priced_products(products).select(join_columns(products, *PRODUCTS.names))
+    return sales.join(catalog, join_columns(catalog, "product_id"))
 
 
 def with_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add the product's stock record of the very day, or nulls if it was not counted then."""
-    stock = snapshots(inventory.select(*INVENTORY.fieldNames()), DAY)
-    return sales.join(stock, ["product_id", DAY], "left")
+    stock = snapshots(inventory.select(join_columns(inventory, *INVENTORY.names)), DAY)
+    # Slices are merged in the order of their days, which spares the writer a sort of its own.
+    keys = [DAY, "product_id", SLICE] if SLICE in stock.columns else ["product_id", DAY]
+    return sales.join(stock, keys, "left")
 
 
 def with_price(sales: DataFrame) -> DataFrame:
@@ -61,8 +66,31 @@ def extra_columns(sales: DataFrame) -> list[str]:
 def enrich(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Join cleaned sales to product and stock, and price them. Extra columns ride along.
 
-    Stock is joined first so that product names, which can be long, cross one shuffle less.
+    Stock is joined first so that product names, which can be long, cross one shuffle less. If the
+    catalog was sent to slices, stock comes last instead, to leave the rows in the order of days.
     """
     extra = extra_columns(sales.drop(DAY))
-    priced = with_price(with_product(with_stock(sales, inventory), products))
+    if SLICE in products.columns:
+        joined = with_stock(with_product(sales, products), inventory)
+    else:
+        joined = with_product(with_stock(sales, inventory), products)
+    priced = with_price(joined)
     return priced.select(*SILVER_COLUMNS, *(f"`{name}`" for name in extra))
+
+
+def day_slices(sales: DataFrame) -> Slices:
+    """The layout in which cleaned sales are priced on their way into a table of days."""
+    return Slices(sales, DAY, "product_id")
+
+
+def enrich_in_slices(
+    slices: Slices, sales: DataFrame, products: DataFrame, inventory: DataFrame
+) -> DataFrame:
+    """The rows of `enrich` with their `SLICE`, in which further tables can be joined to them."""
+    stock = slices.by_partition_and_key(snapshots(inventory, DAY))
+    return enrich(slices.deal(sales), slices.by_key(products.select(*PRODUCTS.names)), stock)
+
+
+def enrich_by_day(sales: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The rows of `enrich`, gathered by day. The sales are read twice, but shuffled only once."""
+    return enrich_in_slices(day_slices(sales), sales, products, inventory).drop(SLICE)

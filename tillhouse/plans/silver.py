@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import DAY
 from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.cleaning import clean_inventory, priced_products, valid_sales
-from tillhouse.plans.enrichment import enrich
+from tillhouse.plans.enrichment import enrich_by_day
 from tillhouse.plans.gold import add_to_totals
 from tillhouse.session import side_by_side
 from tillhouse.sources.lakehouse import (
@@ -26,6 +27,10 @@ from tillhouse.sources.lakehouse import (
 )
 from tillhouse.sources.tables import Partition, Table, TableSpec
 
+# Gathered sales lie in runs of one product, which compress better than a dictionary's numbers.
+_MANY_VALUED = "product_id", "customer_id", "base_price", "dynamic_unit_price", "total_sale_amount"
+_GATHERED_SALES = replace(SILVER_SALES, rebalance=False, plain=_MANY_VALUED)
+
 
 def _start_afresh(lake: Lakehouse, spec: TableSpec, rows: DataFrame, *records: TableSpec) -> Table:
     """Replace a table, and with it the `records` of what had been added to the old one."""
@@ -51,14 +56,24 @@ def publish_sales(
 ) -> Table:
     """Replace the silver sales with the cleaned and priced history; no file counts as loaded."""
     records = DAILY_TOTALS, LOADED_FILES, REFUSED_FILES, SALES_QUARANTINE
-    priced = enrich(valid_sales(sales.drop(DAY)), products, inventory)
-    return _start_afresh(lake, SILVER_SALES, priced, *records)
+    priced = enrich_by_day(valid_sales(sales.drop(DAY)), products, inventory)
+    _start_afresh(lake, _GATHERED_SALES, priced, *records)
+    return lake.open(SILVER_SALES)
+
 
+def store_sales(
+    lake: Lakehouse,
+    priced: DataFrame,
+    replacing: Collection[Partition] = (),
+    gathered: bool = False,
+) -> None:
+    """Append priced sales to silver, maybe `replacing` whole days, and to the daily sums.
 
-def store_sales(lake: Lakehouse, priced: DataFrame, replacing: Collection[Partition] = ()) -> None:
-    """Append priced sales to silver, maybe `replacing` whole days, and to the daily sums."""
+    Sales that are `gathered` by day already are written without a shuffle.
+    """
+    spec = _GATHERED_SALES if gathered else SILVER_SALES
     with lake.together() as draft:
-        silver = draft.open(SILVER_SALES).replace_partitions(priced, replacing)
+        silver = draft.open(spec).replace_partitions(priced, replacing)
         if (totals := draft.open(DAILY_TOTALS)).exists:
             add_to_totals(totals, silver.staged_rows(), replacing)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from math import ceil
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +34,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Packs sales into far fewer bytes than Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
+_NARROW_ROW_BYTES = 64
+_MIN_TASK_ROWS = 10_000
+
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -68,6 +76,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def rows_per_task(spark: SparkSession, n_rows: int) -> int:
+    """How many of `n_rows` narrow rows a task should take, so that its memory does not grow.
+
+    Spark applies its advisory partition size to compressed bytes, which may unpack to ten times
+    as many. This applies it to the rows in memory, and still gives every core some work.
+    """
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").strip().lower()
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size).groups()
+    most = int(number) * 1024 ** "bkmgtp".index(unit) // _NARROW_ROW_BYTES
+    return max(min(most, ceil(n_rows / spark.sparkContext.defaultParallelism)), _MIN_TASK_ROWS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
@@ -108,7 +128,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     they take part in an ordinary join, which Spark splits where it is skewed.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
 
 

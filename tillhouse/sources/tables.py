@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.session import PARQUET_CODEC
 from tillhouse.sources.folders import Folder, literal_path
 from tillhouse.sources.schemas import evolve
 from tillhouse.sources.staging import Staging
@@ -29,6 +30,8 @@ from tillhouse.sources.staging import Staging
 # What Spark calls the folder of a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FACTS = "_table.json"
+# One more than the files that Spark packs into a task by default. Beyond it, Spark sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "33"}
 
 Partition = str | None
 Notes = Mapping[str, Any] | None
@@ -41,7 +44,7 @@ class TableSpec:
     `partition_by` names a date or integer column; `derive` computes it if the rows lack it.
     `rebalance` gathers each partition before writing, and splits those too large for one task.
     A `flat` table names its files after their partition instead of putting them into folders, so
-    that other readers see no derived column.
+    that other readers see no derived column. The `plain` columns get no Parquet dictionary.
     """
 
     name: str
@@ -49,6 +52,7 @@ class TableSpec:
     derive: Callable[[], Column] | None = None
     rebalance: bool = True
     flat: bool = False
+    plain: tuple[str, ...] = ()
 
     @property
     def has_folders(self) -> bool:
@@ -61,6 +65,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """Rows of which a task holds few partitions, to be streamed into their files as they come.
+
+    Spark would first sort, and so hold, all rows of the task. The setting that spares this goes
+    into a copy of the session, since it must not change under other jobs that are writing.
+    """
+    session = rows.sparkSession.newSession()
+    settings = _OPEN_FILES | rows.sparkSession.conf.getAll
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    # A union takes the session of its first side.
+    return no_rows(session, rows.schema).union(rows)
+
+
 class Table:
     """One table of a lakehouse, whose writes go through `staging`.
 
@@ -121,7 +139,7 @@ class Table:
         """Within `Lakehouse.together`, the rows just written, without computing them again."""
         return self._scan(self._draft, [""]).to(self.schema)
 
-    def relative(self, path: str) -> Column:
+    def relative(self, path: Column | str) -> Column:
         """The part of a data file's path that lies within the table."""
         return F.substring_index(path, "/", -2 if self.spec.has_folders else -1)
 
@@ -223,9 +241,11 @@ class Table:
         draft, laid_out = staging.folder.subfolder(spec.name), self._with_partition(rows)
         if column and spec.rebalance:
             laid_out = laid_out.hint("rebalance", column)
+        encodings = {f"parquet.enable.dictionary#{name}": "false" for name in spec.plain}
+        writer = laid_out.write.options(compression=PARQUET_CODEC, **encodings)
         if spec.flat:
             nested = f"{spec.name}.nested"
-            laid_out.write.parquet(f"{staging.folder.uri}/{nested}", partitionBy=column)
+            writer.parquet(f"{staging.folder.uri}/{nested}", partitionBy=column)
             for folder in staging.folder.subfolder(nested).names():
                 for file in staging.folder.subfolder(f"{nested}/{folder}").names():
                     flattened = f"{spec.name}/{folder.replace('=', '-')}.{file}"
@@ -233,7 +253,7 @@ class Table:
             if not staging.folder.has(spec.name):
                 no_rows(self.spark, rows.schema).write.parquet(draft.uri)
         else:
-            laid_out.write.parquet(draft.uri, partitionBy=column)
+            writer.parquet(draft.uri, partitionBy=column)
         self._draft = draft
         self._facts = {
             "schema": rows.schema.toNullable().jsonValue(),
