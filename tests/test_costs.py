@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, expected_rows
 from tests.costs import costs_of
 from tests.shop import write_shop
 from tillhouse import RawData
+from tillhouse.models import recommendations
 from tillhouse.operators import joins
 from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.corrections import reprice_sales
@@ -68,3 +69,19 @@ def test_a_key_filter_loses_no_match_however_full_it_is(spark, max_words):
     maybe, never = joins.KeyFilter(spark.range(0, 5000, 10), max_words).split(rows)
     assert never.where("id % 10 = 0").isEmpty()
     assert_same_rows(maybe.union(never), rows)
+
+
+def test_related_products_cross_the_network_as_one_row_per_purchase(cluster, busy_dir):
+    raw = RawData(cluster, busy_dir)
+    lists = recommendations.recommend_products(raw.sales, raw.customers, raw.products, test_days=0)
+    with costs_of(cluster) as costs:
+        assert len(lists.collect()) == 10 * N_SALES // 20
+    assert 0 < costs.shuffled_rows < 4 * N_SALES
+
+
+def test_a_shared_account_gets_the_same_list_from_many_tasks(spark, sample_dir, monkeypatch):
+    raw = RawData(spark, sample_dir)
+    inputs = raw.sales, raw.customers, raw.products
+    in_one_task = recommendations.recommend_products(*inputs)
+    monkeypatch.setattr(recommendations, "_MAX_PRODUCTS_IN_A_TASK", 12)
+    assert_same_rows(recommendations.recommend_products(*inputs), in_one_task)

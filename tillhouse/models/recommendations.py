@@ -7,13 +7,14 @@ ones that the customer lacks, so scoring those and the ones with a bonus gives t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.affinity import basket_lines, product_pairs
 from tillhouse.functions.dates import DAY
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.operators.ranking import with_position
-from tillhouse.operators.sequences import count_up_to
+from tillhouse.operators.sequences import count_up_to, spread_for
 from tillhouse.plans.cleaning import dated_sales, priced_products
 from tillhouse.plans.product_days import sales_period
 from tillhouse.session import materialize, side_by_side
@@ -27,30 +28,42 @@ _MIN_CONFIDENCE = 0.01
 _TASTE_WEIGHT = 0.5
 _HALF_TRUST = 5
 
+# A customer with more products, such as a shared guest account, is scored by many tasks.
+_MAX_PRODUCTS_IN_A_TASK = 20_000
+
 _PAIR = ["customer_id", "product_id"]
+_LEAD = ["n_both", "n_buyers", "companion"]
+
+
+def _chance() -> Column:
+    return F.col("n_both") / F.col("n_checkouts")
 
 
 def _companions(lines: DataFrame) -> DataFrame:
-    """Rows (`product_id`, `companion`, `chance`): the share of its checkouts that have both."""
+    """Each `companion` of a `product_id`, which is in `n_both` of the product's `n_checkouts`."""
     directions = [
         F.struct(
             F.col(f"product_{one}").alias("product_id"),
             F.col(f"product_{other}").alias("companion"),
-            (F.col("n_both") / F.col(f"n_{one}")).alias("chance"),
+            "n_both",
+            F.col(f"n_{one}").alias("n_checkouts"),
         )
         for one, other in ("ab", "ba")
     ]
     pairs = product_pairs(lines).where(F.col("lift") >= _MIN_LIFT)
     rules = pairs.select(F.inline(F.array(*directions)))
-    return materialize(rules.where(F.col("chance") >= _MIN_CONFIDENCE))
+    return materialize(rules.where(_chance() >= _MIN_CONFIDENCE))
+
 
+def _popularity(n_owned: int) -> Column:
+    return F.col("n_buyers") / max(n_owned, 1)
 
-def _chart(owned: DataFrame) -> DataFrame:
+
+def _chart(owned: DataFrame, n_owned: int) -> DataFrame:
     """The products by `position`, each with its `popularity`: its share of all first purchases."""
     per_product = owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
     ranked = with_position(per_product, [], [F.desc("n_buyers"), "product_id"])
-    popularity = F.col("n_buyers") / max(owned.count(), 1)
-    return materialize(ranked.select("product_id", "position", popularity.alias("popularity")))
+    return materialize(ranked.withColumn("popularity", _popularity(n_owned)))
 
 
 def _buyers(owned: DataFrame, chart: DataFrame, top: int) -> DataFrame:
@@ -68,73 +81,110 @@ def _buyers(owned: DataFrame, chart: DataFrame, top: int) -> DataFrame:
     return materialize(
         owned.join(materialize(habits), "customer_id")
         .join(chart, "product_id")
-        .groupBy("customer_id", "weight")
+        .groupBy("customer_id", "weight", "n_products")
         .agg((F.count_if(in_the_way) + top).alias("depth"))
         .join(floors, "depth", "left")
     )
 
 
-def _candidates(
-    bought: DataFrame, buyers: DataFrame, chart: DataFrame, companions: DataFrame
+def _leads(companions: DataFrame, chart: DataFrame) -> DataFrame:
+    """One row per product, with arrays of its `companion`s, their `n_both` and `n_buyers`."""
+    charted = chart.select(F.col("product_id").alias("companion"), "n_buyers")
+    return materialize(
+        companions.join(charted, "companion")
+        .groupBy("product_id", "n_checkouts")
+        .agg(F.sort_array(F.collect_list(F.struct(*_LEAD))).alias("leads"))
+        .select("product_id", "n_checkouts", *(f"leads.{name}" for name in _LEAD))
+    )
+
+
+def _evidence(
+    bought: DataFrame, buyers: DataFrame, chart: DataFrame, leads: DataFrame
 ) -> DataFrame:
+    """The purchases, the earlier ones with their `_leads`, and the head of the chart as leads."""
+    popular = count_up_to(buyers, "depth", "position").join(chart, "position")
+    alone = {"companion": "product_id", "n_both": F.lit(0).cast("long"), "n_buyers": "n_buyers"}
+    lead = [F.array(value).alias(name) for name, value in alone.items()]
+    return (
+        bought.where(F.col("n_before") > 0)
+        .join(leads, "product_id", "left")
+        .unionByName(bought.where(F.col("n_before") == 0), allowMissingColumns=True)
+        .unionByName(popular.select("customer_id", *lead), allowMissingColumns=True)
+    )
+
+
+def _candidates(evidence: DataFrame, buyers: DataFrame, n_owned: int) -> DataFrame:
     """The products that can make a customer's list, with their `score` and `hit`.
 
     The purchases join the candidates in one aggregation, which both excludes what a customer
-    already has and marks the hits.
+    already has and marks the hits. An empty lead at the end of each row stands for its purchase.
     """
-    popular = count_up_to(buyers, "depth", "position").join(chart, "position")
-    bonus = (F.col("weight") * F.col("n_before") * F.col("chance")).alias("bonus")
-    related = (
-        bought.where(F.col("n_before") > 0)
-        .join(buyers, "customer_id")
-        .join(companions, "product_id")
-        .select("customer_id", F.col("companion").alias("product_id"), bonus, "floor")
-    )
+    padded = F.concat(F.coalesce("companion", F.array()), F.array(F.lit(None)))
+    counts = (F.coalesce(name, F.array()).alias(name) for name in ("n_both", "n_buyers"))
+    unpacked = F.inline(F.arrays_zip(padded.alias("companion"), *counts))
+    bonus = F.col("weight") * F.col("n_before") * _chance()
     return (
-        popular.select(*_PAIR, F.lit(0.0).alias("bonus"), "floor")
-        .unionByName(related)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_PAIR)
+        evidence.join(buyers, "customer_id")
+        .select(*_PAIR, "n_before", "n_checkouts", "weight", "floor", unpacked)
+        .groupBy("customer_id", F.coalesce("companion", "product_id").alias("product_id"))
         .agg(
-            F.sum("bonus").alias("bonus"),
+            F.sum(F.zeroifnull(bonus)).alias("bonus"),
             F.zeroifnull(F.max("floor")).alias("floor"),
-            F.max("n_before").alias("n_before"),
+            F.max("n_buyers").alias("n_buyers"),
+            F.max(F.when(F.isnull("companion"), F.col("n_before"))).alias("n_before"),
         )
-        .where(F.col("bonus").isNotNull() & (F.zeroifnull("n_before") == 0))
-        .join(chart, "product_id")
-        .withColumn("score", F.col("popularity") + F.col("bonus"))
+        .where(F.col("n_buyers").isNotNull() & (F.zeroifnull("n_before") == 0))
+        .withColumn("score", _popularity(n_owned) + F.col("bonus"))
         .where(F.col("score") >= F.col("floor"))
         .select(*_PAIR, "score", F.isnotnull("n_before").alias("hit"))
     )
 
 
+def _on_record(sales: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """The sales whose `key` is listed. If few keys are not, that takes no shuffle of the sales."""
+    unknown = materialize(sales.select(key).distinct().join(listed, key, "left_anti"))
+    return sales.where(F.col(key).isNotNull()).join(broadcast_if_few(unknown), key, "left_anti")
+
+
 def recommend_products(
     sales: DataFrame, customers: DataFrame, products: DataFrame, top: int = 10, test_days: int = 14
 ) -> DataFrame:
     """Recommend from the purchases before the last `test_days`; `hit` tells if it came true."""
     is_before = F.datediff(sales_period(sales)[1], DAY) >= test_days
-    dated = dated_sales(sales)
-
-    def on_record(rows: DataFrame) -> DataFrame:
-        priced = rows.join(priced_products(products), "product_id", "left_semi")
-        return priced.join(customers, "customer_id", "left_semi")
+    priced = _on_record(sales, "product_id", priced_products(products))
+    purchases = dated_sales(_on_record(priced, "customer_id", customers))
 
-    def who_bought_what() -> tuple[DataFrame, DataFrame, DataFrame]:
-        counted = dated.groupBy(*_PAIR).agg(F.count_if(is_before).alias("n_before"))
-        bought = materialize(on_record(counted))
+    def who_bought_what() -> tuple[DataFrame, DataFrame, DataFrame, int]:
+        bought = materialize(purchases.groupBy(*_PAIR).agg(F.count_if(is_before).alias("n_before")))
         owned = bought.where(F.col("n_before") > 0)
-        chart = _chart(owned)
-        return bought, _buyers(owned, chart, top), chart
+        n_owned = owned.count()
+        chart = _chart(owned, n_owned)
+        return bought, _buyers(owned, chart, top), chart, n_owned
 
-    (bought, buyers, chart), companions = side_by_side(
+    (bought, buyers, chart, n_owned), companions = side_by_side(
         sales.sparkSession,
         who_bought_what,
-        lambda: _companions(on_record(basket_lines(dated.where(is_before)))),
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        _candidates(bought, buyers, chart, companions)
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= top)
-        .select("customer_id", "position", "product_id", "score", "hit")
+        lambda: _companions(basket_lines(purchases.where(is_before))),
     )
+    leads = _leads(companions, chart)
+    sizes = leads.select("product_id", F.size("companion").alias("size")).join(chart, "product_id")
+    n_leads = sizes.agg(F.sum(F.col("size") * F.col("n_buyers"))).first()[0] or 0
+    n_rows = n_leads + bought.count() + top * buyers.count()
+
+    def lists(evidence: DataFrame, of: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+        return (
+            _candidates(evidence, of, n_owned)
+            .withColumn("position", F.row_number().over(best_first))
+            .where(F.col("position") <= top)
+            .select("customer_id", "position", "product_id", "score", "hit")
+        )
+
+    # Leads are unpacked, summed and ranked in the task of their customer, after the only shuffle.
+    is_large = F.col("n_products") > _MAX_PRODUCTS_IN_A_TASK
+    usual, large = buyers.where(~is_large), buyers.where(is_large)
+    large_ids = broadcast_if_few(large.select("customer_id"))
+    packed = _evidence(bought.join(large_ids, "customer_id", "left_anti"), usual, chart, leads)
+    loose = _evidence(bought.join(large_ids, "customer_id", "left_semi"), large, chart, leads)
+    gathered = (spread_for(rows, n_rows, "customer_id") for rows in (packed, usual))
+    return lists(*gathered) if large.isEmpty() else lists(*gathered).union(lists(loose, large))

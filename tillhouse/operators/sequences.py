@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import rows_per_task
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply; Spark would merge them by their present size."""
@@ -13,6 +17,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_for(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition rows that come to about `n_rows`, so that more rows give more tasks, not larger."""
+    n_tasks = ceil(n_rows / rows_per_task(rows.sparkSession, n_rows))
+    return rows.repartition(max(n_tasks, 1), *keys)
+
+
 def count_up_to(rows: DataFrame, limit: str, name: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row with the numbers from 1 to its `limit`, which is at least 1, as `name`.
 
