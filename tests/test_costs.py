@@ -16,6 +16,7 @@ from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.corrections import reprice_sales
 from tillhouse.plans.enrichment import enrich
 from tillhouse.plans.scratch import lake_with_history
+from tillhouse.reporting.queries import sales_wide_mart
 from tillhouse.sources.lakehouse import SILVER_SALES
 
 N_SALES = 24_000
@@ -85,3 +86,11 @@ def test_a_shared_account_gets_the_same_list_from_many_tasks(spark, sample_dir,
     in_one_task = recommendations.recommend_products(*inputs)
     monkeypatch.setattr(recommendations, "_MAX_PRODUCTS_IN_A_TASK", 12)
     assert_same_rows(recommendations.recommend_products(*inputs), in_one_task)
+
+
+def test_the_wide_table_is_not_shuffled_once_it_is_wide(cluster, busy_dir):
+    with costs_of(cluster) as costs:
+        wide = sales_wide_mart(cluster, busy_dir)
+    assert N_SALES <= costs.shuffled_rows < 2.5 * N_SALES
+    assert len(wide.inputFiles()) == 3
+    assert_same_rows(wide, expected_rows(busy_dir, "reporting", "sales_wide_mart"))

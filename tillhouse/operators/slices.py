@@ -81,6 +81,14 @@ class Slices:
         """Each row of `other` in every slice that may hold its key, or in all if it is small."""
         return F.broadcast(other) if _is_small(other) else self._gather(self._joined_to_keys(other))
 
+    def by_reference(self, referrers: DataFrame, other: DataFrame, column: str) -> DataFrame:
+        """As `by_key`, for a table of which `referrers` name a row for each key in `column`."""
+        if _is_small(other):
+            return F.broadcast(other)
+        needs = self._joined_to_keys(referrers).select(column, SLICE).distinct()
+        # A slice needs a bounded number of them, and hashing those keeps its own rows in order.
+        return self._gather(needs.join(other, column)).hint("shuffle_hash")
+
     def _joined_to_keys(self, other: DataFrame) -> DataFrame:
         needs = self._in_all_slices(self._keys).select(self._key, SLICE)
         return needs.distinct().join(other, self._key)

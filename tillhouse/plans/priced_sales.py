@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
 from tillhouse.functions.pricing import dynamic_price
+from tillhouse.operators.slices import SLICE, join_columns
 from tillhouse.plans.cleaning import valid_sales
-from tillhouse.plans.enrichment import enrich, with_price, with_product, with_stock
+from tillhouse.plans.enrichment import (
+    day_slices,
+    enrich,
+    enrich_in_slices,
+    with_price,
+    with_product,
+    with_stock,
+)
 from tillhouse.plans.product_days import product_days
-from tillhouse.sources.schemas import STOCK_LEVELS
+from tillhouse.sources.schemas import SALE_COLUMNS, STOCK_LEVELS
 
 _PICKED_BY = [DAY, "category", "sales_id", "product_id", "customer_id", "quantity", "discount"]
 
@@ -42,6 +50,10 @@ class PricedSales(ABC):
     def rows(self) -> DataFrame:
         """One row per sale, with the columns of the silver table."""
 
+    @abstractmethod
+    def with_parties(self, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+        """The `rows` with their customer and supplier, or nulls if unknown, gathered by day."""
+
     @abstractmethod
     def by_product_day(self, *also_by: Column | str) -> DataFrame:
         """The sums of `product_days` with their category, supplier, stock, prices and `revenue`."""
@@ -59,6 +71,11 @@ class StoredSales(PricedSales):
     def rows(self) -> DataFrame:
         return self.sales
 
+    @override
+    def with_parties(self, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+        sold = self.sales.join(customers, "customer_id", "left")
+        return sold.join(suppliers, "supplier_id", "left").hint("rebalance", DAY)
+
     @override
     def by_product_day(self, *also_by: Column | str) -> DataFrame:
         terms = ["category", "supplier_id", "base_price", *STOCK_LEVELS, "dynamic_unit_price"]
@@ -80,6 +97,15 @@ class SalesToPrice(PricedSales):
     def rows(self) -> DataFrame:
         return enrich(valid_sales(self.sales), self.products, self.inventory)
 
+    @override
+    def with_parties(self, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+        # Customers are joined while the sales are narrow. All else is sent to the slices of days.
+        sales = valid_sales(self.sales).select(*SALE_COLUMNS, DAY)
+        slices, sold = day_slices(sales), sales.join(customers, "customer_id", "left")
+        priced = enrich_in_slices(slices, sold, self.products, self.inventory)
+        named = slices.by_reference(self.products, suppliers, "supplier_id")
+        return priced.join(named, join_columns(named, "supplier_id"), "left").drop(SLICE)
+
     @override
     def by_product_day(self, *also_by: Column | str) -> DataFrame:
         sums = with_stock(product_days(valid_sales(self.sales), *also_by), self.inventory)

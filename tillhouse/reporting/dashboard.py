@@ -13,7 +13,7 @@ from tillhouse.plans.shop import Shop
 from tillhouse.sources.lakehouse import GOLD_INVENTORY_RISK, GOLD_SALES_DAILY, Lakehouse
 from tillhouse.sources.tables import Table, TableSpec
 
-SALES_WIDE = TableSpec("gold_sales_wide", DAY)
+SALES_WIDE = TableSpec("gold_sales_wide", DAY, rebalance=False)
 
 
 def daily_overview(lake: Lakehouse) -> DataFrame:
@@ -35,33 +35,29 @@ def daily_overview(lake: Lakehouse) -> DataFrame:
     )
 
 
-def wide_sales(silver_sales: DataFrame, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Every silver sale with its customer and supplier, or nulls where they are unknown."""
-    return (
-        silver_sales.join(suppliers, "supplier_id", "left")
-        .join(customers, "customer_id", "left")
-        .select(
-            "sales_id",
-            DAY,
-            "product_id",
-            "product_name",
-            "category",
-            "supplier_id",
-            "supplier_name",
-            "country",
-            "customer_id",
-            "customer_name",
-            "segment",
-            "quantity",
-            "dynamic_unit_price",
-            "total_sale_amount",
-        )
+def wide_sales(sales: PricedSales, customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Every silver sale with its customer and supplier, or nulls if unknown, gathered by day."""
+    return sales.with_parties(customers, suppliers).select(
+        "sales_id",
+        DAY,
+        "product_id",
+        "product_name",
+        "category",
+        "supplier_id",
+        "supplier_name",
+        "country",
+        "customer_id",
+        "customer_name",
+        "segment",
+        "quantity",
+        "dynamic_unit_price",
+        "total_sale_amount",
     )
 
 
 def publish_wide_sales(lake: Lakehouse, shop: Shop) -> Table:
     """Replace the stored wide table with the `wide_sales` of the shop."""
-    wide = wide_sales(shop.priced_sales.rows(), shop.customers, shop.suppliers)
+    wide = wide_sales(shop.priced_sales, shop.customers, shop.suppliers)
     return lake.open(SALES_WIDE).replace(wide)
 
 
