@@ -9,14 +9,17 @@ import pytest
 from tests.compare import assert_same_rows, expected_rows
 from tests.costs import costs_of
 from tests.shop import write_shop
-from tillhouse import RawData
+from tillhouse import Landing, RawData
 from tillhouse.models import recommendations
 from tillhouse.operators import joins
 from tillhouse.plans.cleaning import valid_sales
 from tillhouse.plans.corrections import reprice_sales
 from tillhouse.plans.enrichment import enrich
-from tillhouse.plans.scratch import lake_with_history
+from tillhouse.plans.incremental import load_sales_files
+from tillhouse.plans.scratch import lake_with_history, lake_with_price_inputs
+from tillhouse.plans.silver import publish_inventory
 from tillhouse.reporting.queries import sales_wide_mart
+from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import SILVER_SALES
 
 N_SALES = 24_000
@@ -94,3 +97,26 @@ def test_the_wide_table_is_not_shuffled_once_it_is_wide(cluster, busy_dir):
     assert N_SALES <= costs.shuffled_rows < 2.5 * N_SALES
     assert len(wide.inputFiles()) == 3
     assert_same_rows(wide, expected_rows(busy_dir, "reporting", "sales_wide_mart"))
+
+
+def test_a_backlog_of_sales_is_not_shuffled_once_it_is_priced(spark, busy_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    raw = RawData(session, busy_dir)
+    lake = lake_with_price_inputs(raw)
+    raw.sales.crossJoin(session.range(10)).drop("id").write.parquet(str(tmp_path / "backlog"))
+    with costs_of(session) as costs:
+        load_sales_files(lake, Landing(session, tmp_path), "backlog")
+    assert 0 < costs.shuffled_rows < 2.1 * 10 * N_SALES
+    assert lake.read(SILVER_SALES).where("stock_level = 60").count() == 10 * N_SALES
+
+
+@pytest.mark.parametrize(("n_records", "n_files"), [(400_000, 4), (4000, 2)])
+def test_stock_is_shuffled_only_to_avoid_small_files(spark, lake, n_records, n_files):
+    day = "if(id % 2 = 0, '2024-03-01', '2024-03-08')"
+    records = spark.range(n_records, numPartitions=2).selectExpr(day, "id", "-1L", "5L")
+    with costs_of(spark) as costs:
+        stored = publish_inventory(lake, records.toDF(*schemas.INVENTORY.names)).read()
+    assert costs.shuffled_rows < 5000
+    assert stored.where("stock_level = 0").count() == n_records
+    assert len(stored.inputFiles()) == n_files

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import DAY, sale_day, week_start
 from tillhouse.plans.cleaning import dated_sales
-from tillhouse.plans.enrichment import enrich, extra_columns
+from tillhouse.plans.enrichment import enrich, enrich_by_day, extra_columns
 from tillhouse.plans.gold import refresh_sales_daily
 from tillhouse.plans.silver import store_sales
 from tillhouse.quality.rejects import live_rejection
@@ -43,6 +43,8 @@ from tillhouse.sources.schemas import (
 from tillhouse.sources.tables import no_rows
 
 _RECEIPT = "file_name string, rows_in_file long, rows_appended long"
+# Below this many rows, counting a load into slices takes longer than the shuffles that it saves.
+_BULK_ROWS = 200_000
 
 
 class RefusedFiles(SchemaConflict):
@@ -90,10 +92,17 @@ def not_yet_loaded(lake: Lakehouse, files: DataFrame) -> DataFrame:
     return files.select("file_name").join(loaded_files(lake), "file_name", "left_anti").distinct()
 
 
-def store_load(lake: Lakehouse, priced: DataFrame, rejected: DataFrame, files: DataFrame) -> None:
+def store_load(
+    lake: Lakehouse,
+    priced: DataFrame,
+    rejected: DataFrame,
+    files: DataFrame,
+    gathered: bool = False,
+) -> None:
     """Store the rows of some files and their receipts, all or none.
 
     `rejected` has `file_name` and `reason`, and `files` has `file_name` and `rows_in_file`.
+    `gathered` tells that the priced rows lie together by day already.
     """
 
     def account(draft: Lakehouse) -> None:
@@ -105,7 +114,11 @@ def store_load(lake: Lakehouse, priced: DataFrame, rejected: DataFrame, files: D
         draft.open(LOADED_FILES).append(entries.groupBy("file_name").agg(*sums))
 
     with lake.together() as draft:
-        side_by_side(lake.spark, lambda: store_sales(draft, priced), lambda: account(draft))
+        side_by_side(
+            lake.spark,
+            lambda: store_sales(draft, priced, gathered=gathered),
+            lambda: account(draft),
+        )
 
 
 def _fit_for_silver(lake: Lakehouse, schema: StructType) -> StructType:
@@ -186,8 +199,10 @@ def _append_rows(lake: Lakehouse, landing: Landing, rows: DataFrame, parts: Sequ
         .drop("_on_sale", LANDED_AT)
     )
     counts = {"file_name": [p.file_name for p in parts], "rows_in_file": [p.n_rows for p in parts]}
-    priced = enrich(dated_sales(rows.drop(LANDED_AT)), products, stock)
-    store_load(lake, priced, rejected, lake.spark.createDataFrame(pa.table(counts)))
+    is_bulk = sum(counts["rows_in_file"]) >= _BULK_ROWS
+    price = enrich_by_day if is_bulk else enrich
+    priced = price(dated_sales(rows.drop(LANDED_AT)), products, stock)
+    store_load(lake, priced, rejected, lake.spark.createDataFrame(pa.table(counts)), is_bulk)
 
 
 def catch_up(lake: Lakehouse) -> None:

@@ -25,7 +25,7 @@ from tillhouse.sources.lakehouse import (
     STOCK_COUNTS,
     Lakehouse,
 )
-from tillhouse.sources.tables import Partition, Table, TableSpec
+from tillhouse.sources.tables import Partition, Table, TableSpec, written_unsorted
 
 # Gathered sales lie in runs of one product, which compress better than a dictionary's numbers.
 _MANY_VALUED = "product_id", "customer_id", "base_price", "dynamic_unit_price", "total_sale_amount"
@@ -48,7 +48,11 @@ def publish_products(lake: Lakehouse, products: DataFrame) -> Table:
 
 def publish_inventory(lake: Lakehouse, inventory: DataFrame) -> Table:
     """Replace the silver inventory, with negative stock as zero; earlier counts are forgotten."""
-    return _start_afresh(lake, SILVER_INVENTORY, clean_inventory(inventory), STOCK_COUNTS)
+    spec, records = SILVER_INVENTORY, clean_inventory(inventory)
+    if lake.open(spec).fills_files(records):
+        spec, records = replace(spec, rebalance=False), written_unsorted(records)
+    _start_afresh(lake, spec, records, STOCK_COUNTS)
+    return lake.open(SILVER_INVENTORY)
 
 
 def publish_sales(

@@ -32,6 +32,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FACTS = "_table.json"
 # One more than the files that Spark packs into a task by default. Beyond it, Spark sorts the rest.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "33"}
+_LARGE_FILE_ROWS = 100_000
 
 Partition = str | None
 Notes = Mapping[str, Any] | None
@@ -160,6 +161,13 @@ class Table:
         values = self._with_partition(rows).select(self.spec.partition_by).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
+    def fills_files(self, rows: DataFrame) -> bool:
+        """Whether the rows would make large files as they lie, so that a shuffle gains nothing."""
+        if (n_rows := rows.count()) < _LARGE_FILE_ROWS:
+            return False
+        files = self._with_partition(rows).select(self.spec.partition_by, F.spark_partition_id())
+        return n_rows >= _LARGE_FILE_ROWS * files.distinct().count()
+
     def replace(self, rows: DataFrame, notes: Notes = None) -> Table:
         """Replace the rows, the schema, the notes and whatever else lies in the table's folder."""
         with self._staging() as staging:
