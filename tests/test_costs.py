@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from tests.compare import assert_same_rows, expected_rows
 from tests.costs import costs_of
-from tests.shop import write_shop
+from tests.shop import frame, write_shop
 from tillhouse import Landing, RawData
+from tillhouse.inventory.shortfalls import snapshot_gaps
 from tillhouse.models import recommendations
 from tillhouse.operators import joins
 from tillhouse.plans.cleaning import valid_sales
@@ -120,3 +121,25 @@ def test_stock_is_shuffled_only_to_avoid_small_files(spark, lake, n_records, n_f
     assert costs.shuffled_rows < 5000
     assert stored.where("stock_level = 0").count() == n_records
     assert len(stored.inputFiles()) == n_files
+
+
+def test_more_stock_records_are_searched_for_gaps_by_more_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    day = "if(id % 2 = 0, '2024-03-01', '2024-03-08')"
+    records = session.range(200_000).selectExpr(day, "id div 2", "1L", "5L")
+    gaps = snapshot_gaps(records.toDF(*schemas.INVENTORY.names), frame(session, [], schemas.SALES))
+    with costs_of(session) as costs:
+        assert gaps.toArrow().num_rows == 100_000
+    assert 0 < costs.task_rows < 20_000
+
+
+def test_a_gap_takes_no_sales_of_the_counted_days_and_no_count_twice(spark):
+    counted = [(1, 3), (1, 8), (4, None), (4, None), (5, -2), (7, 1)]
+    counts = [(f"2024-03-0{day}", 1, stock, 5) for day, stock in counted]
+    sales = [(1, f"2024-03-0{day}", 1, 1, 1, 0.0) for day in (1, 2, 2, 3, 4, 5, 7, 8)]
+    inventory = frame(spark, counts, schemas.INVENTORY)
+    gaps = snapshot_gaps(inventory, frame(spark, sales, schemas.SALES))
+    first, second = (date(2024, 3, 2), date(2024, 3, 3)), (date(2024, 3, 6), date(2024, 3, 6))
+    assert_same_rows(gaps, [(1, *first, 2, 8, 3), (1, *second, 1, 0, 0)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY, days_between
+from tillhouse.operators.sequences import spread_for
 from tillhouse.plans.cleaning import dated_sales, priced_products, snapshots
 from tillhouse.plans.enrichment import with_product
 from tillhouse.plans.product_days import counted_days_with_demand, product_days
@@ -14,26 +15,38 @@ from tillhouse.plans.product_days import counted_days_with_demand, product_days
 def snapshot_gaps(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """The runs of days between two counts of a product, and the sales that fell into them.
 
-    Those sales found no stock record and went at the base price.
+    Those sales found no stock record and went at the base price. They are the difference of a
+    running total between the two counts, so each product's days are sorted once and never grouped.
     """
     counts = snapshots(inventory, DAY).select("product_id", DAY, "stock_level")
     sold = product_days(dated_sales(sales)).select("product_id", DAY, "n_sales")
-    is_count = F.col("n_sales").isNull()
+    days = counts.unionByName(sold, allowMissingColumns=True)
     by_day = Window.partitionBy("product_id").orderBy(DAY)
-    after_count = F.when(F.col(DAY) > F.col("counted_on"), F.col("n_sales")).otherwise(0)
-    by_count = Window.partitionBy("product_id").orderBy("counted_on")
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    n_sold = F.sum(F.zeroifnull("n_sales"))
+    sold_by_morning = F.col("sold_by_night") - F.col("sold_that_day")
     return (
-        counts.unionByName(sold, allowMissingColumns=True)
-        .withColumn("counted_on", F.max(F.when(is_count, F.col(DAY))).over(by_day))
-        .groupBy("product_id", "counted_on")
-        .agg(F.max("stock_level").alias("stock_before"), F.sum(after_count).alias("n_sales"))
-        .withColumn("gap_end", F.date_sub(F.lead("counted_on").over(by_count), 1))
-        .where(F.col("gap_end") > F.col("counted_on"))
+        spread_for(days, inventory.count() + sales.count(), "product_id")
+        .withColumns(
+            {
+                "stock_before": F.max("stock_level").over(same_day),
+                "sold_by_night": n_sold.over(by_day),
+                "sold_that_day": n_sold.over(same_day),
+            }
+        )
+        .where(F.col("n_sales").isNull())
+        .withColumns(
+            {
+                "gap_end": F.date_sub(F.lead(DAY).over(by_day), 1),
+                "n_sales": F.lead(sold_by_morning).over(by_day) - F.col("sold_by_night"),
+            }
+        )
+        .where(F.col("gap_end") > F.col(DAY))
         .select(
             "product_id",
-            F.date_add("counted_on", 1).alias("gap_start"),
+            F.date_add(DAY, 1).alias("gap_start"),
             "gap_end",
-            days_between("counted_on", "gap_end").alias("n_days"),
+            days_between(DAY, "gap_end").alias("n_days"),
             "stock_before",
             "n_sales",
         )
