@@ -9,11 +9,12 @@ import pytest
 from tests.compare import assert_same_rows, expected_rows
 from tests.costs import costs_of
 from tests.shop import frame, write_shop
-from tillhouse import Landing, RawData
+from tillhouse import Lakehouse, Landing, RawData
 from tillhouse.inventory.shortfalls import snapshot_gaps
 from tillhouse.models import recommendations
 from tillhouse.operators import joins
 from tillhouse.plans.cleaning import valid_sales
+from tillhouse.plans.compaction import compact
 from tillhouse.plans.corrections import reprice_sales
 from tillhouse.plans.enrichment import enrich
 from tillhouse.plans.incremental import load_sales_files
@@ -22,6 +23,7 @@ from tillhouse.plans.silver import publish_inventory
 from tillhouse.reporting.queries import sales_wide_mart
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import SILVER_SALES
+from tillhouse.sources.tables import TableSpec
 
 N_SALES = 24_000
 
@@ -143,3 +145,14 @@ def test_a_gap_takes_no_sales_of_the_counted_days_and_no_count_twice(spark):
     gaps = snapshot_gaps(inventory, frame(spark, sales, schemas.SALES))
     first, second = (date(2024, 3, 2), date(2024, 3, 3)), (date(2024, 3, 6), date(2024, 3, 6))
     assert_same_rows(gaps, [(1, *first, 2, 8, 3), (1, *second, 1, 0, 0)])
+
+
+def test_compaction_streams_each_new_file_through_a_task_of_its_own(spark, tmp_path):
+    lake, spec = Lakehouse(spark, tmp_path), TableSpec("things", "day", rebalance=False)
+    rows = spark.range(20_000, numPartitions=3).selectExpr("id", "int(id % 20) AS day")
+    lake.open(spec).replace(rows)
+    with costs_of(spark) as costs:
+        assert compact(lake, spec) == 20
+    assert (costs.task_rows, costs.writer_bytes) == (1000, 0)
+    assert len(lake.read(spec).inputFiles()) == 20
+    assert_same_rows(lake.read(spec), rows)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DAY
 from tillhouse.sources.folders import literal_path
 from tillhouse.sources.lakehouse import SILVER_SALES, Lakehouse
-from tillhouse.sources.tables import Table, TableSpec
+from tillhouse.sources.tables import Table, TableSpec, written_unsorted
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -20,13 +21,16 @@ def _folder_of(path: str) -> Column:
 
 
 def _crowded_folders(table: Table, target_bytes: int) -> DataFrame:
-    """Each `folder` whose `files` below half the target would fit into fewer: `n_needed`."""
+    """Each `folder` whose `files` below half the target fit into fewer, and each file's `share`."""
     reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load(literal_path(table.home.uri)).where(2 * F.col("length") < target_bytes)
+    so_far = F.sum("length").over(Window.partitionBy("folder").orderBy("path"))
     return (
-        files.groupBy(_folder_of("path").alias("folder"))
+        files.withColumn("folder", _folder_of("path"))
+        .withColumn("share", F.floor((so_far - F.col("length")) / target_bytes))
+        .groupBy("folder")
         .agg(
-            F.collect_list(table.relative("path")).alias("files"),
+            F.collect_list(F.struct(table.relative("path"), "share")).alias("files"),
             F.ceil(F.sum("length") / target_bytes).alias("n_needed"),
         )
         .where(F.size("files") > F.col("n_needed"))
@@ -37,18 +41,24 @@ def compact(lake: Lakehouse, spec: TableSpec, target_bytes: int = TARGET_FILE_BY
     """Merge small files into ones of about `target_bytes`; returns in how many partitions.
 
     Files of half that size are not even read, so a few late sales never cause a whole day to be
-    rewritten. Readers see the old files until the new ones are complete.
+    rewritten. Readers see the old files until the new ones are complete. Each task streams the
+    rows of one new file, so its memory grows neither with a partition nor with the table.
     """
     table = lake.open(replace(spec, rebalance=False))
     crowded = _crowded_folders(table, target_bytes).collect() if table.exists else []
     if crowded:
-        files = [file for row in crowded for file in row.files]
-        needed = F.create_map(*(F.lit(x) for row in crowded for x in (row.folder, row.n_needed)))
-        folder = _folder_of("_file")
-        rows = table.read_files(files).withColumn("_file", F.input_file_name())
-        share = F.pmod(F.xxhash64("_file"), needed[folder])
-        merged = rows.repartition(sum(row.n_needed for row in crowded), folder, share)
-        table.replace_files(merged.drop("_file"), files)
+        tasks, task_of = {}, {}
+        for row in crowded:
+            for file, share in row.files:
+                task_of[file] = tasks.setdefault((row.folder, share), len(tasks))
+        plan = pa.table({"_file": list(task_of), "_task": pa.array(task_of.values(), pa.int32())})
+        merged = (
+            table.read_files(task_of)
+            .withColumn("_file", table.relative(F.input_file_name()))
+            .join(F.broadcast(lake.spark.createDataFrame(plan)), "_file", "left")
+            .repartitionById(len(tasks), F.zeroifnull("_task"))
+        )
+        table.replace_files(written_unsorted(merged.drop("_file", "_task")), task_of)
     return len(crowded)
 
 
