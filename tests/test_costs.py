@@ -20,6 +20,7 @@ from tillhouse.plans.enrichment import enrich
 from tillhouse.plans.incremental import load_sales_files
 from tillhouse.plans.scratch import lake_with_history, lake_with_price_inputs
 from tillhouse.plans.silver import publish_inventory
+from tillhouse.quality.profile import profile_columns
 from tillhouse.reporting.queries import sales_wide_mart
 from tillhouse.sources import schemas
 from tillhouse.sources.lakehouse import SILVER_SALES
@@ -156,3 +157,14 @@ def test_compaction_streams_each_new_file_through_a_task_of_its_own(spark, tmp_p
     assert (costs.task_rows, costs.writer_bytes) == (1000, 0)
     assert len(lake.read(spec).inputFiles()) == 20
     assert_same_rows(lake.read(spec), rows)
+
+
+def test_more_distinct_values_are_profiled_by_more_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    before = session.conf.getAll
+    with costs_of(session) as costs:
+        (column,) = profile_columns({"things": session.range(6_000_000)}).collect()
+    assert (column.n_distinct, column.max_number) == (6_000_000, 5_999_999)
+    assert 0 < costs.task_rows < 2_500_000
+    assert session.conf.getAll == before

@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
+from tillhouse.session import default_settings, materialize
+
+# A distinct value takes a few bytes in a file or a shuffle, but about eighty in a hash table.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+_CELLS_PER_TASK = 2_000_000
+
 
 def _cell(position: int, field: StructField) -> Column:
     """A value in the slot for its type, so that large integers stay distinct. NaN is null."""
@@ -28,6 +37,15 @@ def _cell(position: int, field: StructField) -> Column:
     )
 
 
+def _in_small_tasks(figures: DataFrame, n_cells: int) -> DataFrame:
+    """Compute the figures now, in tasks that grow in number with the cells, but not in size."""
+    spark = figures.sparkSession
+    n_tasks = max(n_cells // _CELLS_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    enough_tasks = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks)}
+    with default_settings(spark, _SMALL_TASKS | enough_tasks):
+        return materialize(figures)
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, missing values, exact distinct values, range and longest text of every column.
 
@@ -56,6 +74,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length("text")).cast("long").alias("max_length"),
         )
     )
+    n_cells = sum(rows.count() * len(rows.columns) for rows in tables.values())
     columns = (
         figures.sparkSession.range(1)
         .select(F.posexplode(F.array(*labels)))
@@ -63,7 +82,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         .toDF("position", "table_name", "column_name")
     )
     return (
-        columns.join(figures, "position", "left")
+        columns.join(_in_small_tasks(figures, n_cells), "position", "left")
         .fillna(0, ["n_rows", "n_missing", "n_distinct"])
         .drop("position")
     )
